@@ -1,0 +1 @@
+"""Parquet tables whose writes become visible as whole commits."""

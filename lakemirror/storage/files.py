@@ -1,0 +1,48 @@
+"""The few file operations that commits need, on any file system Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds ``location``. Nothing here deletes a file."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def names(self, folder: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
+    def size(self, path: str) -> int:
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a new file appear whole or not at all, by writing a hidden draft and renaming it."""
+        draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+            raise FileExistsError(f"another writer has created {path}")

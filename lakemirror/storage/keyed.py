@@ -1,0 +1,247 @@
+"""A copy-on-write table of records, changed in batches of inserts, upserts and deletes."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lakemirror.frames import collect_bounded, local_frame
+from lakemirror.functions.names import folder_name, folder_name_sql
+from lakemirror.functions.sql_text import identifier
+from lakemirror.model import BatchId
+from lakemirror.storage.versioned import Commit, VersionedTable
+
+INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
+# An insert that doesn't look its keys up: faster, and a stored key is then there twice.
+APPEND = "append"
+
+HISTORY_FIELDS = (
+    "batch_no int, write_kind string, writes bigint, rejected bigint, inserted bigint,"
+    " updated bigint, deleted bigint, not_found bigint, rows_after bigint"
+)
+
+# The partition for writes without a key; ``folder_name`` never gives a name like it.
+_REJECTED = "-rejected"
+_WRITER = "batches"
+_MAX_PARTITIONS = 1_000_000
+
+
+class RecordLayout(NamedTuple):
+    """The columns that make a record's key, and those by which the later of two writes wins."""
+
+    partition_column: str
+    key_column: str
+    order: Sequence[str]
+
+    @property
+    def key(self) -> list[str]:
+        return [self.partition_column, self.key_column]
+
+    @property
+    def is_valid_sql(self) -> str:
+        """Whether no part of the key is null or empty. Never null."""
+        return " and ".join(f"coalesce({identifier(name)}, '') != ''" for name in self.key)
+
+    @property
+    def folder_sql(self) -> str:
+        folder = folder_name_sql(identifier(self.partition_column))
+        return f"if({self.is_valid_sql}, {folder}, '{_REJECTED}')"
+
+
+class WriteBatch(NamedTuple):
+    """The writes for one commit, with the partitions they name and their counts."""
+
+    number: int
+    kind: str
+    rows: DataFrame
+    partitions: Sequence[str] = ()
+    writes: int = 0
+    rejected: int = 0
+    keys: int = 0
+
+
+class KeyedTable:
+    """A keyed table that exists at ``location``.
+
+    A commit rewrites only the partitions that hold one of its keys; reading is a plain scan.
+    Batches are numbered by the caller, and one that is not above the last published is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        stored = VersionedTable(spark, location).head().properties
+        self.name: str = stored["name"]
+        self.layout = RecordLayout(*stored["layout"])
+        self.table = VersionedTable(
+            spark, location, self.layout.folder_sql, sort_by=[self.layout.key_column]
+        )
+
+    @classmethod
+    def create_if_absent(
+        cls, spark: SparkSession, location: str, name: str, schema: StructType, layout: RecordLayout
+    ) -> KeyedTable:
+        """Open the table, creating it first if the location holds none."""
+        VersionedTable(spark, location).create(schema, {"name": name, "layout": layout, "rows": 0})
+        return cls(spark, location)
+
+    def write(self, kind: str, rows: DataFrame, batch_no: int) -> None:
+        """Apply ``rows`` as one batch. For a delete they need hold only the key columns."""
+        whole = self._empty().unionByName(rows, allowMissingColumns=True)
+        for batch in self.pending(whole, F.lit(batch_no), F.lit(kind)):
+            self.commit(batch)
+
+    def commit(self, batch: WriteBatch) -> Commit:
+        """Apply a pending batch, whole or not at all."""
+        return self.table.publish(self.prepare(batch))
+
+    def pending(self, writes: DataFrame, number: Column, kind: Column) -> list[WriteBatch]:
+        """The batches among ``writes`` that are not published yet, counted in a single pass."""
+        last = self.table.head().progress.get(_WRITER)
+        counts = (
+            (writes if last is None else writes.where(number > last))
+            .groupBy(number.alias("number"), kind.alias("kind"), F.expr(self.layout.folder_sql))
+            .agg(
+                F.count_distinct(F.struct(*self.layout.key, *self.layout.order)),
+                F.count_distinct(F.struct(*self.layout.key)),
+            )
+        )
+        figures = defaultdict(dict)
+        for *batch, folder, count, keys in collect_bounded(counts, _MAX_PARTITIONS, "partitions"):
+            figures[tuple(batch)][folder] = (count, keys)
+        batches = []
+        for (batch_no, batch_kind), folders in sorted(figures.items()):
+            rejected, _ = folders.pop(_REJECTED, (0, 0))
+            total = rejected + sum(count for count, _ in folders.values())
+            keys = sum(keys for _, keys in folders.values())
+            rows = writes.where(number == batch_no)
+            batches.append(WriteBatch(batch_no, batch_kind, rows, [*folders], total, rejected, keys))
+        return batches
+
+    def prepare(self, batch: WriteBatch) -> Commit:
+        """Write a batch's files and return its commit, which nobody sees until it is published."""
+        if batch.kind not in (INSERT, UPSERT, DELETE, APPEND):
+            raise ValueError(f"batch {batch.number} has the unknown kind {batch.kind!r}")
+        head, layout = self.table.head(), self.layout
+        rows = batch.rows.select(*map(identifier, StructType.fromJson(head.schema).names))
+        valid = rows.where(layout.is_valid_sql)
+        hit, found_keys, found_rows = self._look_up(batch, valid)
+
+        written = self._records(batch.kind, valid)
+        if hit:
+            untouched = self.table.read(head.version, hit).join(valid, layout.key, "left_anti")
+            written = written.unionByName(untouched)
+        if batch.rejected:
+            written = written.unionByName(rows.where(f"not ({layout.is_valid_sql})").distinct())
+        segments = [segment.without(hit) for segment in head.segments]
+        segments.append(self.table.write(written, rebalance=True))
+
+        report = _figures(batch, found_keys, head.properties["rows"] - found_rows)
+        return head.successor(
+            batch.kind,
+            BatchId(_WRITER, batch.number),
+            segments=segments,
+            properties=head.properties | {"rows": report["rows_after"]},
+            report=report,
+        )
+
+    def read(self, as_of: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The records after the last batch up to ``as_of``, of all ``partitions`` or of some."""
+        commit = self._commit_as_of(as_of)
+        folders = _folders(commit) if partitions is None else [*map(folder_name, partitions)]
+        return self.table.read(commit.version, folders)
+
+    def rejected(self) -> DataFrame:
+        """The writes that were kept apart for lack of a key."""
+        return self.table.read(partitions=[_REJECTED])
+
+    def history(self) -> DataFrame:
+        """What each commit wrote, as recorded when it was published."""
+        reports = self.table.reports(HISTORY_FIELDS).where("batch_no is not null")
+        return reports.drop("version", "operation")
+
+    def changes_between(self, earlier: int, later: int) -> DataFrame:
+        """The keys whose record differs after two batches: ``change_kind``, ``old`` and ``new``.
+
+        Partitions that no commit in between has written are not read.
+        """
+        commits = {"old": self._commit_as_of(earlier), "new": self._commit_as_of(later)}
+        before, after = (_folders(commit) for commit in commits.values())
+        changed = [name for name in before | after if before.get(name) != after.get(name)]
+        old, new = (
+            self.table.read(commit.version, changed).select(*self.layout.key, F.struct("*").alias(side))
+            for side, commit in commits.items()
+        )
+        old_write, new_write = (
+            F.struct(*(F.col(side)[name] for name in self.layout.order)) for side in commits
+        )
+        kind = (
+            F.when(F.isnull("old"), "insert")
+            .when(F.isnull("new"), "delete")
+            .when(old_write != new_write, "update")
+        )
+        paired = old.join(new, self.layout.key, "full")
+        return paired.withColumn("change_kind", kind).where("change_kind is not null")
+
+    def _look_up(self, batch: WriteBatch, valid: DataFrame) -> tuple[list[str], int, int]:
+        """The partitions that hold keys of the batch, and how many keys and records those are."""
+        candidates = _folders(self.table.head()).keys() & batch.partitions
+        if batch.kind == APPEND or not candidates:
+            return [], 0, 0
+        key = self.layout.key
+        stored = self.table.read(partitions=candidates).join(valid, key, "left_semi")
+        counts = stored.groupBy(F.expr(self.layout.folder_sql)).agg(
+            F.count_distinct(F.struct(*key)), F.count("*")
+        )
+        found = collect_bounded(counts, len(candidates), "partitions")
+        return [row[0] for row in found], sum(row[1] for row in found), sum(row[2] for row in found)
+
+    def _records(self, kind: str, valid: DataFrame) -> DataFrame:
+        """The records that a batch's valid writes add."""
+        if kind == DELETE:
+            return self._empty()
+        if kind == APPEND:
+            return valid.distinct()
+        last = F.max_by(F.struct(*map(identifier, valid.columns)), F.struct(*self.layout.order))
+        return valid.groupBy(*reversed(self.layout.key)).agg(last.alias("last")).select("last.*")
+
+    def _commit_as_of(self, batch_no: int | None) -> Commit:
+        return next(
+            commit
+            for commit in self.table.commits()
+            if batch_no is None or commit.progress.get(_WRITER, batch_no) <= batch_no
+        )
+
+    def _empty(self) -> DataFrame:
+        return local_frame(self.table.spark, [], StructType.fromJson(self.table.head().schema))
+
+
+def _folders(commit: Commit) -> dict[str, list[str]]:
+    """The segments that hold each partition of records."""
+    holders = defaultdict(list)
+    for segment in commit.segments:
+        for partition in segment.without([_REJECTED]).partitions:
+            holders[partition].append(segment.folder)
+    return dict(holders)
+
+
+def _figures(batch: WriteBatch, found: int, rows_left: int) -> dict[str, int | str]:
+    """A commit's report, given how many of its keys were stored and how many records it leaves."""
+    counts = {"inserted": 0, "updated": 0, "deleted": 0, "not_found": 0}
+    if batch.kind == APPEND:
+        counts["inserted"] = batch.writes - batch.rejected
+    elif batch.kind == DELETE:
+        counts |= {"deleted": found, "not_found": batch.keys - found}
+    else:
+        counts |= {"updated": found, "inserted": batch.keys - found}
+    return {
+        "batch_no": batch.number,
+        "write_kind": batch.kind,
+        "writes": batch.writes,
+        "rejected": batch.rejected,
+        **counts,
+        "rows_after": rows_left + counts["inserted"] + counts["updated"],
+    }

@@ -1,0 +1,227 @@
+"""Targets: the typed, keyed lake tables that mirror source tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lakemirror.functions.conversion import VALUE_COLUMNS
+from lakemirror.functions.names import folder_name
+from lakemirror.functions.sql_text import identifier, literal
+from lakemirror.model import (
+    HASH_PARTITIONS,
+    LOG_START,
+    BatchId,
+    DeleteMode,
+    Position,
+    TableName,
+    TargetColumn,
+    TargetSchema,
+)
+from lakemirror.operators.events import POSITION
+from lakemirror.operators.row_state import KEY, ROW_KEY_SQL, STATE, RowLayout
+from lakemirror.storage.versioned import Commit, VersionedTable
+
+CELL_SCHEMA = (
+    "db string, tbl string, row_key string, column_name string,"
+    " text_value string, long_value bigint, double_value double, bool_value boolean"
+)
+LAST_WRITE_SCHEMA = (
+    "db string, tbl string, row_key string, op string, file_no bigint, pos bigint, row_no int"
+)
+
+_BEFORE_LOG = Position(-1, 0, 0)
+# Stands in for a msg_id that is above all real ones.
+_AFTER_MESSAGES = 2**62
+
+
+class TargetOptions(NamedTuple):
+    """Fixed when a target is created, so that no restart can change them.
+
+    Changes before ``start`` are never applied.
+    """
+
+    deletes: DeleteMode = DeleteMode.IGNORE
+    whole_images: bool = False
+    start: Position = LOG_START
+
+
+DEFAULT_OPTIONS = TargetOptions()
+
+
+class Target:
+    """A target at ``location``, spread over hash partitions by its primary key."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.table = VersionedTable(
+            spark,
+            location,
+            partition_by=_partition_sql(KEY),
+            fold=lambda rows, commit: _layout(commit).fold(rows),
+            sort_by=[KEY],
+        )
+
+    @property
+    def schema(self) -> TargetSchema:
+        return _layout(self.table.head()).schema
+
+    @property
+    def options(self) -> TargetOptions:
+        stored = self.table.head().properties
+        return TargetOptions(
+            DeleteMode(stored["deletes"]), stored["whole_images"], Position(*stored["start"])
+        )
+
+    @property
+    def is_loaded(self) -> bool:
+        """Whether a snapshot has been loaded since the target was created."""
+        return self.table.head().properties["loaded"]
+
+    def create(
+        self, schema: TargetSchema, options: TargetOptions = DEFAULT_OPTIONS, drop: bool = False
+    ) -> Target:
+        """Create the target if it is absent. With ``drop``, it starts empty even if it exists."""
+        if not schema.key:
+            raise ValueError(f"{schema.table} has no primary key")
+        layout = RowLayout(schema, options.deletes, options.whole_images)
+        properties = asdict(layout) | {"start": options.start, "loaded": False}
+        self.table.create(layout.stored_ddl, properties, drop)
+        return self
+
+    def load(self, rows: DataFrame, hand_over: Position = LOG_START) -> Commit:
+        """Replace the content with a stamped snapshot in target form, with one row per key.
+
+        The same commit records ``hand_over``, the position from which the log takes over.
+        """
+        head = self.table.head()
+        stored = _layout(head).from_rows(rows, (*_BEFORE_LOG, 0), head.version + 1)
+        segments = [self.table.write(stored, rebalance=True)]
+        properties = head.properties | {"start": hand_over, "loaded": True}
+        return self.table.publish(head.successor("load", segments=segments, properties=properties))
+
+    def merge(
+        self,
+        events: DataFrame | None,
+        stamp: str,
+        *,
+        additions: Iterable[TargetColumn] = (),
+        unknown_columns: Iterable[str] = (),
+        batch: BatchId | None = None,
+        report: Mapping[str, Any] | None = None,
+    ) -> Commit:
+        """Add columns and apply events as one commit, which writes only the rows they touch.
+
+        The values of ``unknown_columns`` are kept out of sight, in case a statement adds them.
+        """
+        head = self.table.head()
+        layout = _layout(head).widened(additions, unknown_columns)
+        commit = head.successor(
+            "merge",
+            batch,
+            schema=StructType.fromDDL(layout.stored_ddl).jsonValue(),
+            properties=head.properties | asdict(layout),
+            report=dict(report or {}),
+        )
+        if events is not None:
+            commit = self.table.with_rows(commit, layout.from_events(events, stamp, commit.version))
+        return self.table.publish(commit)
+
+    def correct(self, rows: DataFrame, is_gone: str, report: Mapping[str, Any]) -> Commit:
+        """Overwrite or, where the SQL condition ``is_gone`` holds, delete rows, as one commit.
+
+        The corrections outrank all changes up to the position reached, even late ones.
+        """
+        commit = self.table.head().successor("correct", report=dict(report))
+        at = (*self.position_reached(), _AFTER_MESSAGES + commit.version)
+        stored = _layout(commit).from_rows(rows, at, commit.version, is_gone)
+        return self.table.publish(self.table.with_rows(commit, stored))
+
+    def compact(self) -> Commit:
+        """Merge all segments into one, after which reading is a plain scan."""
+        head = self.table.head()
+        merged = self.table.write(_layout(head).with_added_columns(self.table.read(head.version)))
+        return self.table.publish(head.successor("compact", segments=[merged]))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the last."""
+        return self.read_with_marks(version).drop(KEY, STATE)
+
+    def read_with_marks(self, version: int | None = None) -> DataFrame:
+        """:meth:`read` with each row's stored key and merge marks."""
+        commit = self.table.commit(version)
+        return _layout(commit).current(self.table.read(commit.version))
+
+    def look_up(self, *key: object) -> DataFrame:
+        """The row with these key values, read from its hash partition alone."""
+        head = self.table.head()
+        stored_key = _layout(head).key_sql([literal(str(value)) for value in key])
+        place = self.table.spark.sql(f"select {stored_key}, {_partition_sql(stored_key)}")
+        text, partition = place.first()
+        rows = self.table.read(head.version, [str(partition)]).where(F.col(KEY) == text)
+        return _layout(head).current(rows).drop(KEY, STATE)
+
+    def position_reached(self) -> Position:
+        """The greatest position among the changes applied; one before the log if there are none."""
+        last = f"max(greatest({STATE}.written.at, {STATE}.deleted.at))"
+        at = self.table.read().selectExpr(last).first()[0]
+        return Position(at.file_no, at.pos, at.row_no) if at else _BEFORE_LOG
+
+    def cells(self) -> DataFrame:
+        """The non-null cells, in ``CELL_SCHEMA``, which is the same for all targets."""
+        cells = ", ".join(_cell_sql(column) for column in self.schema.columns)
+        has_value = " or ".join(f"{name} is not null" for name in VALUE_COLUMNS)
+        return self._by_row_key(f"inline(array({cells}))").where(has_value)
+
+    def last_writes(self) -> DataFrame:
+        """The op and position of each row's last write, in ``LAST_WRITE_SCHEMA``."""
+        written = f"{STATE}.written"
+        return self._by_row_key(f"{written}.op", *(f"{written}.at.{name}" for name in POSITION))
+
+    def _by_row_key(self, *expressions: str) -> DataFrame:
+        db, tbl = map(literal, self.schema.table)
+        row = (f"{db} as db", f"{tbl} as tbl", f"{ROW_KEY_SQL} as row_key")
+        return self.read_with_marks().selectExpr(*row, *expressions)
+
+
+class Warehouse:
+    """A folder of targets, with one table for the messages that their syncs set aside."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = location.rstrip("/")
+
+    def target(self, table: TableName) -> Target:
+        """The target named ``db_tbl``, in its database's folder so that equal names stay apart."""
+        folders = f"{folder_name(table.db)}/{folder_name(table.route)}"
+        return Target(self.spark, f"{self.location}/targets/{folders}")
+
+    def set_aside(self, job: str) -> VersionedTable:
+        """The messages that ``job`` did not apply, each with its reason."""
+        return VersionedTable(self.spark, f"{self.location}/set_aside/{folder_name(job)}")
+
+
+def _layout(commit: Commit) -> RowLayout:
+    stored = commit.properties
+    schema, deletes = TargetSchema.from_dict(stored["schema"]), DeleteMode(stored["deletes"])
+    return RowLayout(schema, deletes, stored["whole_images"], stored["extras"])
+
+
+def _partition_sql(stored_key: str) -> str:
+    # Spark shuffles by the same hash, so a merging task meets few partitions and writes few files.
+    return f"pmod(hash({stored_key}), {HASH_PARTITIONS})"
+
+
+def _cell_sql(column: TargetColumn) -> str:
+    # A float goes by way of its digits, so that 1.64 doesn't become 1.6399999856948853.
+    name = identifier(column.name)
+    value = f"string({name})" if column.type == "float" else name
+    values = (
+        f"cast({value if column.type in types else 'null'} as {types[-1]}) as {value_column}"
+        for value_column, types in VALUE_COLUMNS.items()
+    )
+    return f"struct({literal(column.name)} as column_name, {', '.join(values)})"

@@ -1,0 +1,242 @@
+"""A Parquet table that readers see only as whole commits.
+
+Spark writes each commit's rows to a new folder below ``data/``, a *segment*. The commit itself is
+a numbered JSON file in ``commits/`` that lists the segments of that version, and is written last.
+A writer that dies leaves a folder that nobody reads; files are never changed or removed, so every
+version stays readable. A table takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lakemirror.frames import as_struct, local_frame
+from lakemirror.model import BatchId
+from lakemirror.storage.files import Files
+
+_PARTITION = "__part"
+# Appended segments are merged once this many of similar size have piled up.
+_MERGE_FAN_IN = 4
+
+
+class Segment(NamedTuple):
+    """A folder of Parquet files and, if it is partitioned, the partitions that still count."""
+
+    folder: str
+    size: int
+    partitions: Sequence[str] | None = None
+
+    def without(self, partitions: Collection[str]) -> Segment:
+        return self._replace(partitions=sorted(set(self.partitions) - set(partitions)))
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One version. ``report`` describes this commit alone; the other fields carry over."""
+
+    version: int
+    operation: str
+    schema: dict[str, Any]
+    segments: Sequence[Segment] = ()
+    properties: dict[str, Any] = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
+    report: dict[str, Any] = field(default_factory=dict)
+
+    def includes(self, batch: BatchId | None) -> bool:
+        """Whether ``batch`` went into this version or an earlier one."""
+        last = self.progress.get(batch.writer) if batch else None
+        return last is not None and batch.number <= last
+
+    def successor(self, operation: str, batch: BatchId | None = None, **changes: Any) -> Commit:
+        """The next version, not yet published."""
+        progress = {**self.progress, batch.writer: batch.number} if batch else self.progress
+        fresh = {"version": self.version + 1, "progress": progress, "report": {}}
+        return replace(self, operation=operation, **{**fresh, **changes})
+
+
+class VersionedTable:
+    """A table at ``location``.
+
+    ``partition_by`` is a SQL expression that gives each row's folder name. ``fold`` is for tables
+    with one row per key: it turns a version's rows into one per key. With it, an update is just
+    an appended row, so a commit costs what its batch costs, however large the table is.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_by: str | None = None,
+        fold: Callable[[DataFrame, Commit], DataFrame] | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self._partition_by = partition_by
+        self._fold = fold
+        self._sort_by = sort_by
+        self._files = Files(spark, location)
+        self._head: Commit | None = None
+
+    def exists(self) -> bool:
+        return self._head is not None or self._files.exists(self._commit_path(1))
+
+    def head(self) -> Commit:
+        """The last published commit, found by doubling steps instead of listing all commits."""
+        version, step = self._head.version if self._head else 0, 1
+        while step:
+            if self._files.exists(self._commit_path(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version == 0:
+            raise FileNotFoundError(f"no table at {self.location}")
+        self._head = self.commit(version)
+        return self._head
+
+    def commit(self, version: int | None = None) -> Commit:
+        """The commit with this number, or the last one."""
+        if version is None:
+            return self.head()
+        if self._head and self._head.version == version:
+            return self._head
+        return _parse_commit(self._files.read_text(self._commit_path(version)))
+
+    def commits(self) -> Iterator[Commit]:
+        """All commits, newest first."""
+        return map(self.commit, range(self.head().version, 0, -1))
+
+    def reports(self, fields: str) -> DataFrame:
+        """One row per commit: ``version``, ``operation`` and these ``fields`` of its report."""
+        reader = self.spark.read.schema(f"version int, operation string, report struct<{fields}>")
+        return reader.json(f"{self.location}/commits").select("version", "operation", "report.*")
+
+    def read(
+        self, version: int | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the last; of a partitioned table, maybe only some."""
+        return self._scan(self.commit(version), partitions)
+
+    def create(
+        self, schema: str | StructType, properties: dict[str, Any] | None = None, drop: bool = False
+    ) -> Commit:
+        """Create the table if it is absent. With ``drop``, start it afresh even if it exists."""
+        head = self.head() if self.exists() else None
+        if head and not drop:
+            return head
+        version = head.version + 1 if head else 1
+        fields = as_struct(schema).jsonValue()
+        return self.publish(Commit(version, "create", fields, properties=properties or {}))
+
+    def adopt(self, path: str, schema: str | StructType) -> Commit:
+        """Make existing Parquet files the first version, where they lie, unless there is one."""
+        if self.exists():
+            return self.head()
+        files = Files(self.spark, path)
+        segment = Segment(files.absolute(path), files.size(path))
+        return self.publish(Commit(1, "adopt", as_struct(schema).jsonValue(), [segment]))
+
+    def append(self, rows: DataFrame, batch: BatchId | None = None) -> Commit:
+        """Add ``rows`` as one commit, unless ``batch`` is in the table already."""
+        head = self._head_or_empty(rows.schema)
+        if head.includes(batch):
+            return head
+        return self.publish(self.with_rows(head.successor("append", batch), rows))
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        keep_other_partitions: bool = False,
+        report: dict[str, Any] | None = None,
+    ) -> Commit:
+        """Replace the table's rows, or only those of the partitions that ``rows`` fall into."""
+        head = self._head_or_empty(rows.schema)
+        new = self.write(rows)
+        kept = [old.without(new.partitions) for old in head.segments if keep_other_partitions]
+        changes = {"schema": rows.schema.jsonValue(), "segments": [*kept, new]}
+        return self.publish(head.successor("overwrite", report=report or {}, **changes))
+
+    def write(self, rows: DataFrame, rebalance: bool = False) -> Segment:
+        """Write a segment that no commit names yet. ``rebalance`` shuffles for even file sizes."""
+        folder = f"data/{uuid.uuid4().hex}"
+        path = f"{self.location}/{folder}"
+        if self._partition_by is None:
+            rows.write.parquet(path)
+            return Segment(folder, self._files.size(path))
+        placed = rows.withColumn(_PARTITION, F.expr(self._partition_by))
+        if rebalance:
+            placed = placed.hint("rebalance", _PARTITION)
+        placed = placed.sortWithinPartitions(_PARTITION, *self._sort_by)
+        placed.write.partitionBy(_PARTITION).parquet(path)
+        names = (name.partition("=") for name in self._files.names(path))
+        partitions = sorted(value for column, _, value in names if column == _PARTITION)
+        return Segment(folder, self._files.size(path), partitions)
+
+    def with_rows(self, commit: Commit, rows: DataFrame) -> Commit:
+        """An unpublished ``commit`` with ``rows``, at most one per key, added as a segment.
+
+        The newest segments are merged when enough of similar size have gathered. So a row is
+        rewritten, and a reader meets segments, only a logarithmic number of times.
+        """
+        segments = [*commit.segments, self.write(rows)]
+        start = len(segments) - 1
+        while start and segments[start - 1].size <= 2 * sum(new.size for new in segments[start:]):
+            start -= 1
+        if len(segments) - start >= _MERGE_FAN_IN:
+            segments[start:] = [self.write(self._scan(replace(commit, segments=segments[start:])))]
+        return replace(commit, segments=segments)
+
+    def publish(self, commit: Commit) -> Commit:
+        """Make ``commit`` visible. Fails if another writer has taken its version."""
+        holding = [segment for segment in commit.segments if segment.partitions != []]
+        text = json.dumps(asdict(replace(commit, segments=holding)))
+        self._files.create_text(self._commit_path(commit.version), text)
+        self._head = _parse_commit(text)
+        return self._head
+
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """Data folders that the last ``keep_versions`` versions don't need.
+
+        Whoever runs the table may remove them while no writer is active.
+        """
+        recent = zip(range(keep_versions), self.commits(), strict=False)
+        used = {segment.folder for _, commit in recent for segment in commit.segments}
+        data = f"{self.location}/data"
+        names = self._files.names(data) if self._files.exists(data) else []
+        return sorted(f"{data}/{name}" for name in names if f"data/{name}" not in used)
+
+    def _head_or_empty(self, schema: StructType) -> Commit:
+        return self.head() if self.exists() else Commit(0, "", schema.jsonValue())
+
+    def _scan(self, commit: Commit, partitions: Collection[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        by_segment = [paths for s in commit.segments if (paths := self._paths(s, partitions))]
+        if not by_segment:
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        rows = reader.parquet(*(path for paths in by_segment for path in paths))
+        return self._fold(rows, commit) if self._fold and len(by_segment) > 1 else rows
+
+    def _paths(self, segment: Segment, wanted: Collection[str] | None) -> list[str]:
+        is_own = segment.folder.startswith("data/")
+        folder = f"{self.location}/{segment.folder}" if is_own else segment.folder
+        if segment.partitions is None:
+            return [folder]
+        names = segment.partitions if wanted is None else sorted({*segment.partitions} & {*wanted})
+        return [f"{folder}/{_PARTITION}={name}" for name in names]
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.location}/commits/{version:012d}.json"
+
+
+def _parse_commit(text: str) -> Commit:
+    fields = json.loads(text)
+    return Commit(**{**fields, "segments": [Segment(*entry) for entry in fields["segments"]]})
