@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,15 +17,17 @@ from pyspark.sql.types import StructType
 
 from lakemirror.functions.sql_text import identifier
 
+_CONCURRENT_JOBS = 8
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+
+def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly SQL expressions as columns, so that each is computed once per row.
 
     Spark copies a projected expression into every filter that mentions it. It never does that
     with the output of a generator, so the columns are passed through a one-row generator.
     """
-    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(packed)))
+    fields = ", ".join(f"{expression} as {name}" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline_outer(array(struct({fields})))")
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
@@ -49,19 +54,18 @@ def local_frame(
 
 def union_all(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> DataFrame:
     """The rows of all ``frames``, of which there may be none."""
-    return reduce(DataFrame.unionByName, frames, local_frame(spark, [], schema))
+    return reduce(DataFrame.unionByName, list(frames) or [local_frame(spark, [], schema)])
 
 
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """Select the columns of ``schema`` in its types; one that ``rows`` lacks is null."""
+def conformed_columns(rows: DataFrame, schema: str | StructType) -> list[Column]:
+    """The columns of ``schema`` in its types; one that ``rows`` lacks is null."""
     present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"try_cast({identifier(field.name) if field.name in present else 'null'}"
-            f" as {field.dataType.simpleString()}) as {identifier(field.name)}"
-            for field in StructType.fromDDL(schema)
-        )
-    )
+
+    def conformed(name: str, data_type: str) -> Column:
+        value = identifier(name) if name in present else "null"
+        return F.expr(f"try_cast({value} as {data_type}) as {identifier(name)}")
+
+    return [conformed(field.name, field.dataType.simpleString()) for field in as_struct(schema)]
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
@@ -71,3 +75,26 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for several jobs. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]], None]]:
+    """Give a function that starts a step at once, so that small Spark jobs share the cluster.
+
+    The block ends when all steps have, and raises the first error among them.
+    """
+    steps = []
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        # Each step gets its own copy of the job group, so stopping a stream cancels them all.
+        yield lambda step: steps.append(pool.submit(inheritable_thread_target(spark)(step)))
+    for step in steps:
+        step.result()

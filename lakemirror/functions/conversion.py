@@ -5,9 +5,6 @@ Arguments named ``text``, ``type_column`` and ``name_column`` are SQL expression
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from lakemirror.functions.sql_text import literal
 
 # String columns with this word in their name hold epoch milliseconds as 13 digits.
@@ -40,33 +37,27 @@ def converted_sql(text: str, column_name: str, target_type: str) -> str:
     return time_text_sql(text) if TIME_WORD in column_name else text
 
 
-def converted_values(text: str, name_column: str, type_column: str) -> dict[str, Column]:
-    """The four value columns for cells whose column name and type vary from row to row."""
-    values = {}
+def converted_values_sql(text: str, name_column: str, type_column: str) -> list[str]:
+    """The four value columns, for cells whose column name and type vary from row to row."""
+    by_type = {target_type: _parsed_sql(text, target_type) for target_type in _FORMS}
+    by_type["string"] = f"if(contains({name_column}, '{TIME_WORD}'), {time_text_sql(text)}, {text})"
+    values = []
     for value_column, types in VALUE_COLUMNS.items():
-        branches = [
-            f"when '{target_type}' then "
-            + (
-                f"if(contains({name_column}, '{TIME_WORD}'), {time_text_sql(text)}, {text})"
-                if target_type == "string"
-                else _parsed_sql(text, target_type)
-            )
-            for target_type in types
-        ]
-        values[value_column] = F.expr(f"case {type_column} {' '.join(branches)} end")
+        branches = " ".join(f"when '{name}' then {by_type[name]}" for name in types)
+        values.append(f"case {type_column} {branches} end as {value_column}")
     return values
 
 
-def is_unfit(text: str, type_column: str) -> Column:
+def is_unfit_sql(text: str, type_column: str) -> str:
     """Whether a value is there and its conversion fails. Never null."""
     tests = {name: f"{_parsed_sql(text, name)} is null" for name in _FORMS}
-    return _test_by_type(text, type_column, tests)
+    return _test_by_type_sql(text, type_column, tests)
 
 
-def is_malformed(text: str, type_column: str) -> Column:
+def is_malformed_sql(text: str, type_column: str) -> str:
     """Whether a value does not even have the form of its type, whatever its size. Never null."""
     tests = {name: f"{text} not rlike {literal(form)}" for name, form in _FORMS.items()}
-    return _test_by_type(text, type_column, tests)
+    return _test_by_type_sql(text, type_column, tests)
 
 
 def time_text_sql(text: str) -> str:
@@ -85,6 +76,6 @@ def _parsed_sql(text: str, target_type: str) -> str:
     return f"if({fits}, try_cast({text} as {target_type}), null)"
 
 
-def _test_by_type(text: str, type_column: str, tests: dict[str, str]) -> Column:
+def _test_by_type_sql(text: str, type_column: str, tests: dict[str, str]) -> str:
     branches = " ".join(f"when '{name}' then {test}" for name, test in tests.items())
-    return F.expr(f"{text} is not null and case {type_column} {branches} else false end")
+    return f"({text} is not null and case {type_column} {branches} else false end)"

@@ -18,13 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakemirror.functions.conversion import INTEGER_FORM
-from lakemirror.functions.date_math import (
-    DAY_MS,
-    from_millis,
-    is_valid_range,
-    millis_of,
-    to_millis,
-)
+from lakemirror.functions.date_math import DAY_MS, from_millis, is_valid_range, millis_of, to_millis
 
 # The standard layouts.
 SHORT = "yyyyMMdd"

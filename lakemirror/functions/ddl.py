@@ -1,15 +1,18 @@
-"""What the sync needs from the text of a MySQL statement: its class and the columns it adds."""
+"""What the sync needs from the text of a MySQL statement: its class and the columns it adds.
+
+A few patterns pick the added columns out of an ``ALTER TABLE``; nothing else is interpreted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from lakemirror.functions.sql_text import is_one_of_sql, literal, look_up_sql
 
 ADD_COLUMN = "add_column"
 TABLE_OTHER = "table_other"
 NOT_TABLE = "not_table"
 UNREADABLE = "unreadable"
 
+_QUOTE_MARKS = ("'", '"', "`")
 _WORD_CHAR = r"[0-9A-Za-z_$\x{80}-\x{10FFFF}]"
 _END = rf"(?!{_WORD_CHAR})\s*+"
 _STRING = r"""(?:'(?:[^'\\]++|\\.|'')*+'|"(?:[^"\\]++|\\.|"")*+")"""
@@ -19,17 +22,20 @@ _REMARK = r"(?:/\*.*?\*/|(?:--(?=\s)|#)[^\n]*+)"
 # Reserved words that start an added index or constraint rather than a column.
 _NOT_A_COLUMN = "check|constraint|foreign|fulltext|index|key|partition|primary|spatial|unique"
 
-_NEXT_REMARK = rf"(?s)\G((?:{_QUOTED}|(?!{_REMARK}).)*+){_REMARK}"
-_ALTER_TABLE = (
+_NEXT_REMARK = literal(rf"(?s)\G((?:{_QUOTED}|(?!{_REMARK}).)*+){_REMARK}")
+_ALTER_TABLE = literal(
     rf"(?is)\A\s*+alter\s++(?:(?:online|ignore)\s++)*table{_END}{_NAME}(?:\s*\.\s*{_NAME})?(.*)"
 )
-_ADD = rf"(?is)\A\s*+add{_END}(?:column{_END})?(?:if\s++not\s++exists{_END})?(.*)"
-_BRACKETED = r"(?s)\A\((.*)\)[\s;]*\z"
-_DEFINITION = (
+_ADD = literal(rf"(?is)\A\s*+add{_END}(?:column{_END})?(?:if\s++not\s++exists{_END})?(.*)")
+_BRACKETED = literal(r"(?s)\A\((.*)\)[\s;]*\z")
+_LIST_PIECE = literal(rf"(?s)[(),]|(?:{_QUOTED}|[^(),])++")
+# Its groups are the name, the type word, the type's bracket, its sign words and the rest.
+_DEFINITION = literal(
     rf"(?is)\A\s*+(?!(?:{_NOT_A_COLUMN}){_END})({_NAME})\s*+({_WORD_CHAR}++)\s*+"
     rf"(\((?:{_STRING}|[^)])*+\))?\s*+((?:(?:unsigned|zerofill){_END})*+)(.*)"
 )
-_COMMENT = rf"(?is)\A(?:(?!comment\s*+['\"])(?:{_NAME}|.))*+comment\s*+({_STRING})"
+_COMMENT = literal(rf"(?is)\A(?:(?!comment\s*+['\"])(?:{_NAME}|.))*+comment\s*+({_STRING})")
+_ESCAPE_OR_PLAIN = literal(r"(?s)\\.|[^\\]++")
 
 # MySQL's backslash escapes that stand for something other than the escaped character.
 _ESCAPES = {
@@ -44,91 +50,80 @@ _ESCAPES = {
 }
 
 
-def ddl_class(ddl: Column) -> Column:
+def ddl_class_sql(ddl: str) -> str:
     """Sort a statement by the words it contains anywhere; a null statement is unreadable.
 
     This is a coarse label for logs and alerts: ``DROP address`` contains ``add``. Targets are
-    changed by :func:`added_columns` alone.
+    changed by :func:`added_columns_sql` alone.
     """
-    text = F.lower(ddl)
-    return (
-        F.when(ddl.isNull(), UNREADABLE)
-        .when(~(text.contains("alter") & text.contains("table")), NOT_TABLE)
-        .when(text.contains("add"), ADD_COLUMN)
-        .otherwise(TABLE_OTHER)
-    )
+    text = f"lower({ddl})"
+    return f"""case
+        when {ddl} is null then '{UNREADABLE}'
+        when not (contains({text}, 'alter') and contains({text}, 'table')) then '{NOT_TABLE}'
+        when contains({text}, 'add') then '{ADD_COLUMN}'
+        else '{TABLE_OTHER}' end"""
 
 
-def added_columns(ddl: Column) -> Column:
+def added_columns_sql(ddl: str) -> str:
     """An array of ``column_name``, ``type_text`` and ``column_comment``, in statement order."""
-    definitions = F.filter(_added_definitions(ddl), lambda text: text.rlike(_DEFINITION))
-    return F.transform(definitions, _describe)
+    definitions = f"filter({_added_definitions_sql(ddl)}, text -> text rlike {_DEFINITION})"
+    return f"transform({definitions}, definition -> {_described_sql('definition')})"
 
 
-def only_adds_columns(ddl: Column) -> Column:
+def only_adds_columns_sql(ddl: str) -> str:
     """Whether adding its columns is all that a statement does."""
-    return F.forall(_added_definitions(ddl), lambda text: text.rlike(_DEFINITION))
+    return f"forall({_added_definitions_sql(ddl)}, text -> text rlike {_DEFINITION})"
 
 
-def _added_definitions(ddl: Column) -> Column:
+def _added_definitions_sql(ddl: str) -> str:
     """What follows each ADD of an ALTER TABLE; any other item or statement gives empty text."""
+    without_remarks = f"regexp_replace({ddl}, {_NEXT_REMARK}, '$1 ')"
+    items = _split_list_sql(f"regexp_extract({without_remarks}, {_ALTER_TABLE})")
+    added = f"regexp_replace(regexp_extract(item, {_ADD}), {_BRACKETED}, '$1')"
+    return f"flatten(transform({items}, item -> {_split_list_sql(added)}))"
 
-    def definitions(item: Column) -> Column:
-        return _split_list(F.regexp_replace(F.regexp_extract(item, _ADD, 1), _BRACKETED, "$1"))
-
-    without_remarks = F.regexp_replace(ddl, _NEXT_REMARK, "$1 ")
-    items = _split_list(F.regexp_extract(without_remarks, _ALTER_TABLE, 1))
-    return F.flatten(F.transform(items, definitions))
 
-
-def _split_list(text: Column) -> Column:
+def _split_list_sql(text: str) -> str:
     """Split at the commas that stand outside all quotes and brackets."""
-
-    def take(state: Column, piece: Column) -> Column:
-        depth, done, item = state["depth"], state["done"], state["item"]
-        ends_item = (piece == ",") & (depth == 0)
-        return F.struct(
-            (depth + F.when(piece == "(", 1).when(piece == ")", -1).otherwise(0)).alias("depth"),
-            F.when(ends_item, F.array_append(done, item)).otherwise(done).alias("done"),
-            F.when(ends_item, "").otherwise(F.concat(item, piece)).alias("item"),
-        )
-
-    pieces = F.regexp_extract_all(text, F.lit(rf"(?s)[(),]|(?:{_QUOTED}|[^(),])++"), 0)
-    start = F.expr("named_struct('depth', 0, 'done', cast(array() as array<string>), 'item', '')")
-    return F.aggregate(pieces, start, take, lambda end: F.array_append(end["done"], end["item"]))
-
-
-def _describe(definition: Column) -> Column:
+    ends_entry = "piece = ',' and so_far.depth = 0"
+    return f"""aggregate(
+        regexp_extract_all({text}, {_LIST_PIECE}, 0),
+        struct(0 as depth, cast(array() as array<string>) as done, '' as entry),
+        (so_far, piece) -> struct(
+            so_far.depth + case piece when '(' then 1 when ')' then -1 else 0 end as depth,
+            if({ends_entry}, array_append(so_far.done, so_far.entry), so_far.done) as done,
+            if({ends_entry}, '', so_far.entry || piece) as entry),
+        so_far -> array_append(so_far.done, so_far.entry))"""
+
+
+def _described_sql(definition: str) -> str:
     name, word, bracket, sign, rest = (
-        F.regexp_extract(definition, _DEFINITION, group) for group in range(1, 6)
-    )
-    type_text = F.concat(word, bracket, F.lit(" "), F.regexp_replace(sign, r"\s+", " "))
-    return F.struct(
-        F.lower(_unquote_name(name)).alias("column_name"),
-        F.lower(F.rtrim(type_text)).alias("type_text"),
-        _unquote_string(F.regexp_extract(rest, _COMMENT, 1)).alias("column_comment"),
+        f"regexp_extract({definition}, {_DEFINITION}, {group})" for group in range(1, 6)
     )
+    type_text = rf"{word} || {bracket} || ' ' || regexp_replace({sign}, '\\s+', ' ')"
+    comment = f"regexp_extract({rest}, {_COMMENT})"
+    return f"""struct(
+        lower({_unquoted_name_sql(name)}) as column_name,
+        lower(rtrim({type_text})) as type_text,
+        {_unquoted_string_sql(comment)} as column_comment)"""
 
 
-def _unquote_name(name: Column) -> Column:
-    quote = F.substring(name, 1, 1)
-    unquoted = F.replace(_inside_quotes(name), F.repeat(quote, 2), quote)
-    return F.when(quote.isin("`", "'", '"'), unquoted).otherwise(name)
+def _unquoted_name_sql(name: str) -> str:
+    quote = f"left({name}, 1)"
+    unquoted = f"replace({_inside_quotes_sql(name)}, repeat({quote}, 2), {quote})"
+    return f"if({is_one_of_sql(quote, _QUOTE_MARKS)}, {unquoted}, {name})"
 
 
-def _unquote_string(quoted: Column) -> Column:
+def _unquoted_string_sql(quoted: str) -> str:
     """The content of a string literal; null if there is no literal."""
-    quote = F.substring(quoted, 1, 1)
-    escapes = F.create_map(*(F.lit(text) for pair in _ESCAPES.items() for text in pair))
-
-    def resolve(piece: Column) -> Column:
-        escaped = F.coalesce(F.try_element_at(escapes, piece), F.substring(piece, 2, 1))
-        plain = F.replace(piece, F.repeat(quote, 2), quote)
-        return F.when(piece.startswith("\\"), escaped).otherwise(plain)
-
-    pieces = F.regexp_extract_all(_inside_quotes(quoted), F.lit(r"(?s)\\.|[^\\]++"), 0)
-    return F.when(quoted != "", F.array_join(F.transform(pieces, resolve), ""))
+    quote = f"left({quoted}, 1)"
+    resolved = rf"""if(
+        startswith(piece, '\\'),
+        coalesce({look_up_sql("piece", _ESCAPES)}, substr(piece, 2)),
+        replace(piece, repeat({quote}, 2), {quote}))"""
+    pieces = f"regexp_extract_all({_inside_quotes_sql(quoted)}, {_ESCAPE_OR_PLAIN}, 0)"
+    return f"if({quoted} = '', null, array_join(transform({pieces}, piece -> {resolved}), ''))"
 
 
-def _inside_quotes(quoted: Column) -> Column:
-    return F.substring(quoted, 2, F.length(quoted) - 2)
+def _inside_quotes_sql(quoted: str) -> str:
+    return f"substr({quoted}, 2, length({quoted}) - 2)"

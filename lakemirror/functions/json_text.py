@@ -6,50 +6,53 @@ a cut-off text and rewrites numbers (``1.10`` becomes ``1.1``). A sync can affor
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lakemirror.frames import evaluate_once
+from lakemirror.functions.sql_text import literal
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unread",
-}
+_STRICT_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unread')"""
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NON_INTEGER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)"
 # Everything up to the next field value that is such a number, then the number.
 _NEXT_NON_INTEGER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_NON_INTEGER}))*+:\s*+)({_NON_INTEGER})'
-# Short plain fractions, such as 12.5 or 3.0, which a double prints exactly as they were written.
-_STABLE = r"(?:[1-9]\d{0,6}\.|0\.(?!000))(?:0|\d{0,7}[1-9])\b"
-_MAY_BE_REWRITTEN = rf":(?>[\s-]*)(?=(?>\d+)(?:[.eE]|(?<=-0)))(?!{_STABLE})"
+# A quick test that spares nearly all texts the rewriting: a double prints 12.5 or 3.0 as written.
+_MAY_BE_REWRITTEN = r"""(?x) [-.eE] [+]?+ (?=\d++\s*+[,}]) (?:
+      (?<=[eE+]|[eE]-)              # an exponent
+    | (?<=-) 0                      # a negative zero
+    | (?<=\d{8}\.)                  # a large fraction
+    | (?<=\.) (?:000|\d{9}|\d+0\b)  # a tiny fraction, a long one, or one that ends in a zero
+)"""
 
 
-def numbers_as_written(text: Column) -> Column:
+def numbers_as_written_sql(text: str) -> str:
     """Put quotes around field values whose digits a JSON reader would not hand on unchanged."""
-    quoted = F.regexp_replace(text, _NEXT_NON_INTEGER, '$1"$2"')
-    return F.when(text.rlike(_MAY_BE_REWRITTEN), quoted).otherwise(text)
+    quoted = f"regexp_replace({text}, {literal(_NEXT_NON_INTEGER)}, {literal('$1"$2"')})"
+    return f"if({text} rlike {literal(_MAY_BE_REWRITTEN)}, {quoted}, {text})"
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
     """Add the struct column ``name``: null unless ``text`` is one object that fits ``fields``."""
-    parsed = evaluate_once(rows, _wrapped=_parse_wrapped(text, fields))
-    return parsed.withColumn(name, _unwrap(F.col("_wrapped"))).drop("_wrapped")
+    parsed = evaluate_once(rows, _wrapped=_wrapped_sql(text, fields))
+    return parsed.selectExpr("* except (_wrapped)", f"{_unwrapped_sql('_wrapped')} as {name}")
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object_sql(text: str) -> str:
     """Whether ``text`` is exactly one complete JSON object, whatever its fields."""
-    wrapped = _parse_wrapped(text, "unused string")
-    return F.exists(F.array(wrapped), lambda parsed: _unwrap(parsed).isNotNull())
+    wrapped = _wrapped_sql(text, "unused string")
+    return f"exists(array({wrapped}), parsed -> {_unwrapped_sql('parsed')} is not null)"
 
 
-def _parse_wrapped(text: Column, fields: str) -> Column:
+def _wrapped_sql(text: str, fields: str) -> str:
     # The reader reaches the second item only if the text ends exactly where its object does.
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",{}]}"))
-    return F.from_json(wrapped, f"items array<struct<{fields}>>, unread string", _STRICT)
+    schema = literal(f"items array<struct<{fields}>>, unread string")
+    return f"""from_json('{{"items":[' || {text} || ',{{}}]}}', {schema}, {_STRICT_OPTIONS})"""
 
 
-def _unwrap(parsed: Column) -> Column:
-    items = parsed["items"]
-    return F.when(parsed["unread"].isNull() & (F.size(items) == 2), F.get(items, 0))
+def _unwrapped_sql(parsed: str) -> str:
+    is_whole = f"{parsed}.unread is null and array_size({parsed}.items) = 2"
+    return f"if({is_whole}, get({parsed}.items, 0), null)"

@@ -1,9 +1,14 @@
-"""Quoting for expressions that are generated as SQL text.
+"""Quoting for expressions that are written as SQL text.
 
-Code that needs an expression for each of hundreds of columns writes SQL text, because every
-step of the Column API is a call into the JVM.
+Every step of the Column API is a call into the JVM, and a sync builds its plans anew for each
+table and batch. So the expressions on its path are SQL text, which Spark parses in one call.
+Functions whose names end in ``_sql`` take and return such text.
 """
 
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
 
 def identifier(name: str) -> str:
     """``name`` as a column name, whatever characters it holds."""
@@ -13,3 +18,15 @@ def identifier(name: str) -> str:
 def literal(text: str) -> str:
     """``text`` as a string literal. Escaping ``$`` keeps Spark from substituting variables."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def is_one_of_sql(value: str, texts: Iterable[str]) -> str:
+    """Whether ``value`` equals one of ``texts``, of which there may be none."""
+    choices = ", ".join(map(literal, texts))
+    return f"{value} in ({choices})" if choices else "false"
+
+
+def look_up_sql(value: str, results: Mapping[str, str]) -> str:
+    """The text that ``results`` has for ``value``; null if it has none."""
+    entries = ", ".join(f"{literal(key)}, {literal(result)}" for key, result in results.items())
+    return f"try_element_at(map({entries}), {value})"

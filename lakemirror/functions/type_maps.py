@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from lakemirror.functions.sql_text import look_up_sql
+
 # Target type at table creation, with the catalog type words that get it.
 CREATED_TYPES = {
     "int": "tinyint smallint mediumint int integer",
@@ -51,26 +51,26 @@ _SNAPSHOT_TYPES = {
 }
 
 
-def created_type(data_type: Column) -> Column:
+def created_type_sql(data_type: str) -> str:
     """The target type for a catalog type word; words without a mapping are stored as strings."""
-    return F.coalesce(_look_up(F.lower(data_type), CREATED_TYPES), F.lit("string"))
+    return f"coalesce({_mapped_sql(f'lower({data_type})', CREATED_TYPES)}, 'string')"
 
 
-def is_unmapped(data_type: Column) -> Column:
+def is_unmapped_sql(data_type: str) -> str:
     """Whether a catalog type word is stored as a string only for want of a mapping."""
-    return _look_up(F.lower(data_type), CREATED_TYPES).isNull()
+    return f"{_mapped_sql(f'lower({data_type})', CREATED_TYPES)} is null"
 
 
-def logical_type(type_text: Column) -> Column:
+def logical_type_sql(type_text: str) -> str:
     """A full type text without its sign and length, folded to a logical type if it has one."""
-    unsigned_removed = F.regexp_replace(type_text, "(?i)unsigned", "")
-    cleaned = F.upper(F.trim(F.regexp_replace(unsigned_removed, r"\([0-9]+\)", "")))
-    return F.coalesce(_look_up(cleaned, LOGICAL_TYPES), cleaned)
+    without_sign = f"regexp_replace({type_text}, '(?i)unsigned', '')"
+    cleaned = f"upper(trim(regexp_replace({without_sign}, '[(][0-9]+[)]', '')))"
+    return f"coalesce({_mapped_sql(cleaned, LOGICAL_TYPES)}, {cleaned})"
 
 
-def added_type(type_text: Column) -> Column:
+def added_type_sql(type_text: str) -> str:
     """The target type of a column that a statement adds with this full type text."""
-    return F.coalesce(_look_up(logical_type(type_text), ADDED_TYPES), F.lit("string"))
+    return f"coalesce({_mapped_sql(logical_type_sql(type_text), ADDED_TYPES)}, 'string')"
 
 
 def snapshot_type(data_type: DataType) -> str:
@@ -78,6 +78,6 @@ def snapshot_type(data_type: DataType) -> str:
     return _SNAPSHOT_TYPES.get(data_type.typeName(), "string")
 
 
-def _look_up(word: Column, table: Mapping[str, str]) -> Column:
-    pairs = [f"{entry}:{result}" for result, words in table.items() for entry in words.split()]
-    return F.try_element_at(F.str_to_map(F.lit(",".join(pairs))), word)
+def _mapped_sql(word: str, types: Mapping[str, str]) -> str:
+    by_word = {entry: result for result, words in types.items() for entry in words.split()}
+    return look_up_sql(word, by_word)

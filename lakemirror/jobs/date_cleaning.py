@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions import date_text
-from lakemirror.storage.versioned import VersionedTable
+from lakemirror.sinks.versioned import VersionedTable
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 LAYOUTS = (

@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemirror.frames import collect_bounded
 from lakemirror.operators.ordered import nth_in_order
+from lakemirror.operators.record_writes import APPEND, RecordLayout
 from lakemirror.session import cut_lineage
-from lakemirror.storage.keyed import KeyedTable, RecordLayout, WriteBatch
+from lakemirror.sinks.keyed import KeyedTable
 
 _WRITE_ORDER = ("batch_no", "write_id")
+_MAX_BATCHES = 100_000
 
 
 def open_table(
@@ -25,15 +28,20 @@ def open_table(
     return KeyedTable.create_if_absent(writes.sparkSession, location, name, schema, layout)
 
 
-def pending_batches(table: KeyedTable, writes: DataFrame) -> list[WriteBatch]:
-    """The batches of ``writes`` that ``table`` doesn't have yet, by rising number."""
-    return table.pending(writes, F.col("batch_no"), F.col("write_kind"))
+def apply_batches(table: KeyedTable, writes: DataFrame) -> None:
+    """Apply the batches that ``table`` lacks, one commit each. After a failure, run it again."""
+    table.apply(writes, F.col("batch_no"), F.col("write_kind"))
 
 
-def apply_batches(table: KeyedTable, writes: DataFrame) -> None:
-    """Apply the pending batches, one commit each. After a failure, just run it again."""
-    for batch in pending_batches(table, writes):
-        table.commit(batch)
+def append_batches(table: KeyedTable, writes: DataFrame) -> None:
+    """Add the batches that ``table`` lacks without looking up their keys, one commit each."""
+    table.apply(writes, F.col("batch_no"), F.lit(APPEND))
+
+
+def batch_numbers(writes: DataFrame) -> list[int]:
+    """The numbers of the batches among ``writes``, rising."""
+    numbers = collect_bounded(writes.select("batch_no").distinct(), _MAX_BATCHES, "batches")
+    return sorted(row.batch_no for row in numbers)
 
 
 def first_half(records: DataFrame) -> DataFrame:

@@ -10,12 +10,20 @@ from lakemirror.frames import spread
 from lakemirror.functions.names import folder_name, folder_name_sql
 from lakemirror.model import TableName
 from lakemirror.operators.compaction import needed_messages
-from lakemirror.operators.events import CHANGE_OPS, TABLE, all_events, parse_messages
+from lakemirror.operators.events import (
+    CHANGE_OPS,
+    KEY_IMAGE,
+    NO_IMAGES,
+    TABLE,
+    all_events,
+    parse_messages,
+)
 from lakemirror.operators.keys import keyed_events, with_catalog_key
 from lakemirror.operators.routing import is_listed, rejection_reason
 from lakemirror.operators.row_history import net_changes_by_day
+from lakemirror.sinks.commits import Commit
+from lakemirror.sinks.versioned import VersionedTable
 from lakemirror.sources.change_log import MESSAGE_COLUMNS
-from lakemirror.storage.versioned import Commit, VersionedTable
 
 
 def quarantine(
@@ -23,7 +31,7 @@ def quarantine(
 ) -> VersionedTable:
     """Store every message that a sync of ``tables`` could not use, unchanged, with its reason."""
     rejected = (
-        with_catalog_key(parse_messages(messages), columns, tables)
+        with_catalog_key(parse_messages(messages, KEY_IMAGE), columns, tables)
         .select(*MESSAGE_COLUMNS, rejection_reason(is_listed(tables)).alias("reason"), *TABLE)
         .where("reason is not null")
     )
@@ -75,4 +83,4 @@ def compact_log(log: VersionedTable, columns: DataFrame) -> Commit:
 
 
 def _whole_events(messages: DataFrame) -> DataFrame:
-    return all_events(messages, images=()).select(*MESSAGE_COLUMNS, "kind", *TABLE)
+    return all_events(messages, images=NO_IMAGES).select(*MESSAGE_COLUMNS, "kind", *TABLE)

@@ -31,8 +31,9 @@ from lakemirror.operators.catalog import target_schemas
 from lakemirror.operators.events import READ
 from lakemirror.operators.row_state import STATE
 from lakemirror.operators.snapshots import snapshot_schema, to_target_form
+from lakemirror.sinks.target import DEFAULT_OPTIONS, Target, TargetOptions
+from lakemirror.sinks.warehouse import Warehouse
 from lakemirror.sources.jdbc import SourceDatabase
-from lakemirror.storage.target import DEFAULT_OPTIONS, Target, TargetOptions, Warehouse
 from lakemirror.streaming.runner import StreamRun
 from lakemirror.streaming.table_sync import TableSync
 
@@ -106,14 +107,14 @@ def sync_tables(
     newcomers: Collection[TableName] = (),
     options: TargetOptions = DEFAULT_OPTIONS,
     stamp: datetime | None = None,
-) -> list[Target]:
+) -> dict[TableName, Target]:
     """Keep the targets of ``tables`` current in one query, creating those that are absent.
 
     ``newcomers`` are tables whose snapshot is still arriving: their snapshot reads are applied
     even in incremental mode.
     """
     statuses = create_targets(columns, tables, warehouse, options)
-    targets = [warehouse.target(table) for table, status in statuses.items() if status == CREATED]
+    targets = {table: warehouse.target(table) for table in statuses if statuses[table] == CREATED}
     initial = tables if mode == StartMode.INITIAL else newcomers
     sync = TableSync(targets, warehouse.set_aside(SHARED_JOB), initial, stamp=stamp)
     run.for_each_batch(messages, sync.apply)
@@ -128,10 +129,11 @@ def own_sync(
     stamp: datetime | None = None,
 ) -> TableSync:
     """A sync of a few tables apart from the shared job, with their targets created if absent."""
-    tables = [schema.table for schema in schemas]
-    targets = [warehouse.target(schema.table).create(schema, options) for schema in schemas]
-    set_aside = warehouse.set_aside("-".join(table.route for table in tables))
-    initial = tables if mode == StartMode.INITIAL else ()
+    targets = {
+        schema.table: warehouse.target(schema.table).create(schema, options) for schema in schemas
+    }
+    set_aside = warehouse.set_aside("-".join(table.route for table in targets))
+    initial = targets.keys() if mode == StartMode.INITIAL else ()
     return TableSync(targets, set_aside, initial, shared=False, stamp=stamp)
 
 
@@ -163,7 +165,7 @@ def initial_load(
         _log.info("%s: %d snapshot reads for %s source rows", table, sum(reads.values()), source_rows)
 
     # The emptied target needs the whole log again, so each load has a checkpoint of its own.
-    checkpoint = f"{run.checkpoint}/load-{target.table.head().version}"
+    checkpoint = f"{run.checkpoint}/load-{target.table.commit().version}"
     replace(run, checkpoint=checkpoint, interval=None).for_each_batch(messages, load_batch)
     report = LoadReport(source_rows, target.table.read().where(f"{STATE}.snapshot_read").count())
     _log.info("%s loaded: %s, complete: %s", table, report, report.complete)

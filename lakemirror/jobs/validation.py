@@ -15,8 +15,8 @@ from lakemirror.operators.keys import target_events, typed_image
 from lakemirror.operators.reconcile import DIFFERENT, EXTRA, MISSING, compare_rows
 from lakemirror.operators.snapshots import to_target_form
 from lakemirror.session import cut_lineage
-from lakemirror.storage.target import Target
-from lakemirror.storage.versioned import VersionedTable
+from lakemirror.sinks.target import Target
+from lakemirror.sinks.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
 

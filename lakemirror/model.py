@@ -110,6 +110,10 @@ class TargetSchema:
     def key(self) -> list[TargetColumn]:
         return [column for column in self.created if column.is_key]
 
+    @property
+    def key_names(self) -> list[str]:
+        return [column.name for column in self.key]
+
     @property
     def base(self) -> list[TargetColumn]:
         """The created columns, less one that the stamp displaces by having its name."""
@@ -131,5 +135,6 @@ class TargetSchema:
 
 
 def stamp_text(moment: datetime | None = None) -> str:
-    """The text written to the stamp column: ``moment``, or the present UTC time."""
-    return (moment or datetime.now(UTC)).strftime("%Y-%m-%d %H:%M:%S")
+    """The text written to the stamp column: ``moment``, by default the present, in UTC."""
+    moment = moment or datetime.now(UTC)
+    return (moment.astimezone(UTC) if moment.tzinfo else moment).strftime("%Y-%m-%d %H:%M:%S")

@@ -10,12 +10,18 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import collect_bounded
 from lakemirror.functions.names import target_name
-from lakemirror.functions.type_maps import added_type, created_type, is_unmapped, logical_type
+from lakemirror.functions.sql_text import literal
+from lakemirror.functions.type_maps import (
+    added_type_sql,
+    created_type_sql,
+    is_unmapped_sql,
+    logical_type_sql,
+)
 from lakemirror.model import (
     HASH_PARTITIONS,
     MAX_COLUMNS,
@@ -30,6 +36,7 @@ from lakemirror.operators.routing import is_listed
 
 COLUMN = (*TABLE, "column_name")
 _IS_KEY = "column_key = 'PRI'"
+_TARGET_COMMENT = "lower(coalesce(column_comment, ''))"
 
 
 def existing_columns(tables: DataFrame, columns: DataFrame) -> DataFrame:
@@ -39,37 +46,36 @@ def existing_columns(tables: DataFrame, columns: DataFrame) -> DataFrame:
 
 def typed_columns(columns: DataFrame) -> DataFrame:
     """Each column with the type, key flag and comment it gets when its target is created."""
-    data_type = F.col("data_type")
-    return columns.select(
+    return columns.selectExpr(
         *COLUMN,
         "ordinal_position",
-        created_type(data_type).alias("target_type"),
-        is_unmapped(data_type).alias("unmapped"),
-        F.expr(_IS_KEY).alias("is_key"),
+        f"{created_type_sql('data_type')} as target_type",
+        f"{is_unmapped_sql('data_type')} as unmapped",
+        f"{_IS_KEY} as is_key",
         "column_comment",
     )
 
 
 def type_disagreements(columns: DataFrame) -> DataFrame:
     """Each column's type had it been added later, beside its type at creation."""
-    return columns.select(
+    return columns.selectExpr(
         *COLUMN,
-        logical_type(F.col("column_type")).alias("logical_type"),
-        added_type(F.col("column_type")).alias("added_type"),
-        created_type(F.col("data_type")).alias("created_type"),
-    ).withColumn("differs", F.expr("added_type != created_type"))
+        f"{logical_type_sql('column_type')} as logical_type",
+        f"{added_type_sql('column_type')} as added_type",
+        f"{created_type_sql('data_type')} as created_type",
+    ).selectExpr("*", "added_type != created_type as differs")
 
 
 def primary_keys(columns: DataFrame) -> DataFrame:
     """The array ``key_columns`` for each table that has a primary key."""
-    names = _in_column_order(F.col("column_name"))
-    return columns.where(_IS_KEY).groupBy(*TABLE).agg(names.alias("key_columns"))
+    names = F.expr(f"{_in_column_order_sql('column_name')} as key_columns")
+    return columns.where(_IS_KEY).groupBy(*TABLE).agg(names)
 
 
 def key_overview(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Every table's key and whether it can be synced: ``ready``, ``no_key`` or ``no_columns``."""
     per_table = columns.groupBy(*TABLE).agg(
-        F.count("*").alias("column_count"), _key_names(F.col("column_name")).alias("key")
+        F.expr("count(*) as column_count"), F.expr(f"{_key_names_sql('column_name')} as key")
     )
     return tables.join(per_table, list(TABLE), "left").selectExpr(
         *TABLE,
@@ -83,22 +89,23 @@ def key_overview(tables: DataFrame, columns: DataFrame) -> DataFrame:
 
 def create_statements(columns: DataFrame, database: str = TARGET_DATABASE) -> DataFrame:
     """The statements that drop and create each keyed table's target in a SQL warehouse."""
-    name = F.expr("concat('`', replace(column_name, '`', '``'), '`')")
-    comment = F.regexp_replace(_target_comment(), r"[\\']", r"\\$0")
-    definition = F.format_string("%s %s COMMENT '%s'", name, created_type(F.col("data_type")), comment)
+    name = "concat('`', replace(column_name, '`', '``'), '`')"
+    comment = f"regexp_replace({_TARGET_COMMENT}, {literal(r"[\\']")}, {literal(r'\\$0')})"
+    parts = ", ".join([name, created_type_sql("data_type"), comment])
+    definition = f"format_string({literal("%s %s COMMENT '%s'")}, {parts})"
     per_table = columns.groupBy(*TABLE).agg(
-        _in_column_order(definition).alias("definitions"), _key_names(name).alias("key")
+        F.expr(f"array_join({_in_column_order_sql(definition)}, ', ') as definitions"),
+        F.expr(f"array_join({_key_names_sql(name)}, ',') as key"),
     )
     create = (
         f"CREATE TABLE IF NOT EXISTS %1$s (%2$s, {STAMP_COLUMN} string, PRIMARY KEY (%3$s))"
         f" PARTITION BY HASH(%3$s) PARTITIONS {HASH_PARTITIONS}"
     )
     target = target_name(database)
-    parts = (target, F.array_join("definitions", ", "), F.array_join("key", ","))
-    return per_table.where("array_size(key) > 0").select(
+    return per_table.where("key != ''").select(
         *TABLE,
         F.format_string("DROP TABLE IF EXISTS %s", target).alias("drop_sql"),
-        F.format_string(create, *parts).alias("create_sql"),
+        F.format_string(create, target, "definitions", "key").alias("create_sql"),
     )
 
 
@@ -114,8 +121,8 @@ def name_collisions(tables: DataFrame, listed: Collection[TableName]) -> DataFra
 
 def target_schemas(columns: DataFrame, tables: Collection[TableName]) -> list[TargetSchema]:
     """The schema of each of ``tables`` that the catalog has columns for, keyed or not."""
-    listed = typed_columns(columns.where(is_listed(tables))).select(
-        *TABLE, "ordinal_position", "column_name", "target_type", "is_key", _target_comment()
+    listed = typed_columns(columns.where(is_listed(tables))).selectExpr(
+        *TABLE, "ordinal_position", "column_name", "target_type", "is_key", _TARGET_COMMENT
     )
     rows = collect_bounded(listed, len(tables) * MAX_COLUMNS, "columns in the listed tables")
     by_table = defaultdict(list)
@@ -124,15 +131,11 @@ def target_schemas(columns: DataFrame, tables: Collection[TableName]) -> list[Ta
     return [TargetSchema(table, tuple(created)) for table, created in by_table.items()]
 
 
-def _target_comment() -> Column:
-    return F.expr("lower(coalesce(column_comment, ''))")
-
-
-def _key_names(name: Column) -> Column:
-    return _in_column_order(F.when(F.expr(_IS_KEY), name))
+def _key_names_sql(name: str) -> str:
+    return _in_column_order_sql(name, _IS_KEY)
 
 
-def _in_column_order(value: Column) -> Column:
-    """Aggregate a table's non-null ``value``s into an array, by rising ordinal position."""
-    entry = F.when(value.isNotNull(), F.struct("ordinal_position", value.alias("value")))
-    return F.sort_array(F.collect_list(entry))["value"]
+def _in_column_order_sql(value: str, condition: str = "true") -> str:
+    """Aggregate the ``value`` of a table's columns into an array, by rising ordinal position."""
+    entry = f"if({condition}, struct(ordinal_position, {value} as value), null)"
+    return f"sort_array(collect_list({entry})).value"

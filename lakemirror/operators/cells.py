@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemirror.functions.conversion import VALUE_COLUMNS, converted_values
+from lakemirror.functions.conversion import VALUE_COLUMNS, converted_values_sql
 from lakemirror.operators.catalog import COLUMN
 from lakemirror.operators.events import DELETE, log_order
 from lakemirror.operators.keys import ROW_KEY
@@ -27,7 +27,7 @@ def with_target_type(cells: DataFrame, types: DataFrame) -> DataFrame:
 def convert_cells(cells: DataFrame) -> DataFrame:
     """Add the four value columns, and ``failed`` where a text did not fit its ``target_type``."""
     no_value = " and ".join(f"{name} is null" for name in VALUE_COLUMNS)
-    converted = cells.withColumns(converted_values("text", "column_name", "target_type"))
+    converted = cells.selectExpr("*", *converted_values_sql("text", "column_name", "target_type"))
     return converted.withColumn("failed", F.expr(f"text is not null and {no_value}"))
 
 
@@ -36,8 +36,7 @@ def written_cells(events: DataFrame) -> DataFrame:
 
     A delete gives one cell without a column name.
     """
-    image = F.when(F.col("op") != DELETE, F.col("after"))
-    cells = F.explode_outer(image).alias("column_name", "text")
+    cells = F.expr(f"explode_outer(if(op = '{DELETE}', null, image)) as (column_name, text)")
     return events.select(*ROW_KEY, log_order().alias("at"), cells)
 
 
@@ -50,7 +49,7 @@ def last_writes(cells: DataFrame) -> DataFrame:
 
 def since_last_delete(cells: DataFrame) -> DataFrame:
     """Of :func:`last_writes`, each row's last delete and the cells written after it."""
-    deleted_at = F.max(F.when(F.isnull("column_name"), F.col("at")))
+    deleted_at = F.expr("max(if(column_name is null, at, null))")
     return (
         cells.withColumn("deleted_at", deleted_at.over(Window.partitionBy("row_key", "db", "tbl")))
         .where("deleted_at is null or at >= deleted_at")

@@ -3,7 +3,8 @@
 A *message* is a row with a JSON ``payload``, and usually a ``msg_id``, ``received_at`` and
 ``msg_key``. It is a *schema event* if it is an object with a ``historyRecord``, else a *row
 event* if it has an ``op``. A row event's *images*, ``before`` and ``after``, are maps from
-lower-cased column names to texts, in which an absent column differs from a null one.
+lower-cased column names to texts, in which an absent column differs from a null one. The column
+``image`` is the one of the two that identifies the row: ``before`` for a delete, else ``after``.
 
 *Log order* is by position, then ``msg_id``. Delivery is at least once, so one event may come as
 several *copies*: messages that agree in table, position, op and both images.
@@ -13,13 +14,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import evaluate_once
-from lakemirror.functions.json_text import is_json_object, numbers_as_written, with_json_object
+from lakemirror.functions.json_text import (
+    is_json_object_sql,
+    numbers_as_written_sql,
+    with_json_object,
+)
+from lakemirror.functions.sql_text import is_one_of_sql, literal
 
 ROW, SCHEMA, OTHER, BROKEN = "dml", "ddl", "other", "broken"
 READ, CREATE, UPDATE, DELETE = "r", "c", "u", "d"
@@ -27,17 +32,21 @@ WRITE_OPS = (READ, CREATE, UPDATE)
 CHANGE_OPS = (CREATE, UPDATE, DELETE)
 ALL_OPS = (READ, CREATE, UPDATE, DELETE)
 
-IMAGES = ("before", "after")
+BOTH_IMAGES, KEY_IMAGE, NO_IMAGES = ("before", "after"), ("image",), ()
 TABLE = ("db", "tbl")
 POSITION = ("file_no", "pos", "row_no")
 LOG_ORDER = (*POSITION, "msg_id")
 LOG_ORDER_TYPE = "struct<file_no:bigint,pos:bigint,row_no:int,msg_id:bigint>"
 
+# MySQL allows any character in a name except this one.
+NAME_SEPARATOR = "\0"
+
 _ENVELOPE = (
     "source struct<connector string, name string, server_id bigint, db string, table string,"
     " file string, pos bigint, row int, ts_ms bigint>,"
     " op string, ts_ms bigint, historyRecord string"
 )
+_IMAGE_FIELDS = "before map<string,string>, after map<string,string>"
 _EVENT_COLUMNS = (
     "lower(_event.source.db) as db",
     "lower(_event.source.table) as tbl",
@@ -53,68 +62,68 @@ _EVENT_COLUMNS = (
     "_event.ts_ms as sent_ms",
     "_event.historyRecord as history_record",
 )
-
-# Searching a payload for more words than this costs as much as parsing it.
-_MAX_SEARCH_WORDS = 4
+_IMAGES = {
+    "before": "_event.before",
+    "after": "_event.after",
+    "image": f"if(_event.op = '{DELETE}', _event.before, _event.after)",
+}
+
+# Looking for more values than this in a payload saves too little of the cost of parsing it.
+_MAX_SEARCHED_VALUES = 8
 # A chunk of the log is 128 MiB of one log file, or a million snapshot messages.
 _CHUNK_POS_BITS, _CHUNK_MESSAGE_BITS = 27, 20
 
 
-def parse_messages(messages: DataFrame, images: Sequence[str] = IMAGES) -> DataFrame:
+def parse_messages(messages: DataFrame, images: Sequence[str] = BOTH_IMAGES) -> DataFrame:
     """Add each message's ``kind`` and, for events, its flat fields and the wanted ``images``.
 
-    Every payload is parsed once, however many fields later steps use. Leaving out images that
-    are not needed halves the cost.
+    An event is parsed once, however many fields later steps use. Leaving out the images halves
+    the cost.
     """
-    payload, found = F.col("payload"), F.col("_object")
-    fields = ", ".join([_ENVELOPE, *(f"{image} map<string,string>" for image in images)])
-    text = numbers_as_written(payload) if images else payload
-    is_schema, is_row = found["historyRecord"].isNotNull(), found["op"].isNotNull()
-    kind = (
-        F.when(is_schema, SCHEMA)
-        .when(is_row, ROW)
-        .when(found.isNotNull() | is_json_object(payload), OTHER)
-        .otherwise(BROKEN)
+    kind = f"""case
+        when _object.historyRecord is not null then '{SCHEMA}'
+        when _object.op is not null then '{ROW}'
+        when _object is not null or {is_json_object_sql("payload")} then '{OTHER}'
+        else '{BROKEN}' end"""
+    parsed = _with_envelope(messages, "_object", images).selectExpr(
+        "* except (_object)",
+        f"{kind} as kind",
+        "if(coalesce(_object.op, _object.historyRecord) is null, null, _object) as _event",
     )
-    parsed = evaluate_once(
-        with_json_object(messages, "_object", text, fields),
-        kind=kind,
-        _event=F.when(is_schema | is_row, found),
-    ).selectExpr("*", *_EVENT_COLUMNS)
-    if images:
-        folded = {image: _fold_names(F.col(f"_event.{image}")) for image in images}
-        parsed = evaluate_once(parsed, **folded)
-    return parsed.drop("_object", "_event")
+    return _flatten(parsed, images)
 
 
-def all_events(messages: DataFrame, images: Sequence[str] = IMAGES) -> DataFrame:
-    """The row events and schema events among ``messages``, copies included."""
-    return parse_messages(messages, images).where(is_event())
+def all_events(messages: DataFrame, images: Sequence[str] = BOTH_IMAGES) -> DataFrame:
+    """The row events and schema events among :func:`parse_messages`, copies included."""
+    parsed = (
+        _with_envelope(messages, "_event", images)
+        .where("coalesce(_event.op, _event.historyRecord) is not null")
+        .selectExpr("*", f"if(_event.historyRecord is null, '{ROW}', '{SCHEMA}') as kind")
+    )
+    return _flatten(parsed, images)
 
 
 def row_events(
-    messages: DataFrame, ops: Sequence[str] | None = None, images: Sequence[str] = IMAGES
+    messages: DataFrame, ops: Sequence[str] | None = None, images: Sequence[str] = BOTH_IMAGES
 ) -> DataFrame:
     """The row events among ``messages`` that have one of ``ops``, or any op."""
-    op = F.col("op")
-    return parse_messages(messages, images).where(op.isNotNull() if ops is None else op.isin(*ops))
+    if ops is None:
+        return all_events(messages, images).where("op is not null")
+    # Updates are the bulk of a log, so a search pays only where they are not wanted.
+    candidates = messages if UPDATE in ops else mentioning(messages, "op", ops)
+    return all_events(candidates, images).where(is_one_of_sql("op", ops))
 
 
-def mentioning(messages: DataFrame, words: Collection[str]) -> DataFrame:
-    """Skip, unparsed, messages that cannot hold one of ``words`` as a JSON string in any case.
+def mentioning(messages: DataFrame, field: str, values: Collection[str]) -> DataFrame:
+    """Skip, unparsed, messages in which no JSON ``field`` can have one of ``values``, in any case.
 
     This only saves work: whatever might match stays, such as payloads with Unicode escapes.
     """
-    if len(words) > _MAX_SEARCH_WORDS or not all(re.fullmatch(r"\w+", word) for word in words):
+    are_plain = all(re.fullmatch(r"\w+", value, re.ASCII) for value in values)
+    if not are_plain or len(values) > _MAX_SEARCHED_VALUES:
         return messages
-    text = F.lower("payload")
-    tests = [text.contains(f'"{word.lower()}"') for word in words]
-    return messages.where(reduce(Column.__or__, tests, F.col("payload").contains("\\u")))
-
-
-def is_event() -> Column:
-    """Whether a parsed message is a row event or a schema event."""
-    return F.col("kind").isin(ROW, SCHEMA)
+    pattern = rf'"{field}"\s*:\s*"(?iu:{"|".join(sorted(values))})"'
+    return messages.where(rf"payload rlike {literal(pattern)} or contains(payload, '\\u')")
 
 
 def log_order() -> Column:
@@ -136,26 +145,52 @@ def log_chunk() -> Column:
 
 def images_digest() -> Column:
     """A SHA-256 of both images that ignores the order of their columns."""
-    entries = ", ".join(f"sort_array(map_entries({image})) as {image}" for image in IMAGES)
+    entries = ", ".join(f"sort_array(map_entries({image})) as {image}" for image in BOTH_IMAGES)
     return F.expr(f"unhex(sha2(to_json(struct({entries})), 256))")
 
 
-def distinct_events(events: DataFrame, *keep: str, identity: Column | None = None) -> DataFrame:
+def distinct_events(events: DataFrame, *keep: str, identity: str | None = None) -> DataFrame:
     """One row per event, from its copy with the smallest ``msg_id``.
 
     The result has the table, position, ``op``, ``msg_id`` and the columns ``keep``. Events at one
-    position are told apart by ``identity``, by default a digest of their images, so the images
-    themselves are shuffled only if they are kept. Copies collapse before the shuffle.
+    position are told apart by the column ``identity``, which stays too, or else by a digest of
+    their images, so that images are shuffled only if kept. Copies collapse before the shuffle.
     """
-    identity = images_digest() if identity is None else identity
     firsts = [F.expr(f"min_by({name}, msg_id) as {name}") for name in ("msg_id", *keep)]
+    same_content = identity or images_digest().alias("_digest")
     # The position leads because it settles most comparisons if the aggregate has to sort.
-    same_event = ("pos", "file_no", "row_no", *TABLE, "op", identity.alias("_identity"))
-    return events.groupBy(*same_event).agg(*firsts).drop("_identity")
+    same_event = ("pos", "file_no", "row_no", *TABLE, "op", same_content)
+    return events.groupBy(*same_event).agg(*firsts).drop("_digest")
 
 
-def _fold_names(image: Column) -> Column:
-    """Lower-case the column names. An image that names a column twice is unusable, so null."""
-    names = F.transform(F.map_keys(image), lambda name: F.lower(name))
-    is_usable = F.size(F.array_distinct(names)) == F.size(image)
-    return F.when(is_usable, F.map_from_arrays(names, F.map_values(image)))
+def _with_envelope(messages: DataFrame, name: str, images: Sequence[str]) -> DataFrame:
+    if not images:
+        return with_json_object(messages, name, "payload", _ENVELOPE)
+    text = numbers_as_written_sql("payload")
+    return with_json_object(messages, name, text, f"{_ENVELOPE}, {_IMAGE_FIELDS}")
+
+
+def _flatten(parsed: DataFrame, images: Sequence[str]) -> DataFrame:
+    columns = [*(name for name in parsed.columns if name != "_event"), *_EVENT_COLUMNS, *images]
+    if tuple(images) == BOTH_IMAGES:
+        columns.append(f"if(_event.op = '{DELETE}', before, after) as image")
+    return (_with_images(parsed, images) if images else parsed).selectExpr(*columns)
+
+
+def _with_images(parsed: DataFrame, images: Sequence[str]) -> DataFrame:
+    """Add images with lower-cased names. One that names a column twice is unusable, so null.
+
+    The names are folded as one text, because a lambda would keep Spark from generating code.
+    """
+    separator = literal(NAME_SEPARATOR)
+    joined, renamed, folded = [], [], {}
+    for name in images:
+        image, text, names = _IMAGES[name], f"_{name}_text", f"_{name}_names"
+        pieces = f"split(lower({text}), {separator}, cardinality({image}))"
+        joined.append(f"concat_ws({separator}, map_keys({image})) as {text}")
+        renamed.append(f"if({text} = lower({text}), null, {pieces}) as {names}")
+        folded[name] = f"""case
+            when {names} is null then {image}
+            when cardinality(array_distinct({names})) = cardinality({image})
+                then map_from_arrays({names}, map_values({image})) end"""
+    return evaluate_once(parsed.selectExpr("*", *joined).selectExpr("*", *renamed), **folded)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import evaluate_once
 from lakemirror.functions.conversion import converted_sql
-from lakemirror.functions.sql_text import literal
+from lakemirror.functions.sql_text import identifier, literal
 from lakemirror.model import TableName, TargetColumn, TargetSchema
 from lakemirror.operators.catalog import primary_keys
-from lakemirror.operators.events import DELETE, TABLE, distinct_events, row_events
+from lakemirror.operators.events import KEY_IMAGE, TABLE, distinct_events, row_events
 from lakemirror.operators.lookup import join_lookup
 from lakemirror.operators.routing import is_listed, table_events
 
@@ -20,20 +20,13 @@ ROW_KEY = (*TABLE, "row_key")
 KEY_SEPARATOR = "|"
 
 
-def key_image() -> Column:
-    """The image that identifies an event's row: ``before`` for a delete, else ``after``."""
-    return F.expr(f"if(op = '{DELETE}', before, after)")
-
-
 def with_row_key(events: DataFrame) -> DataFrame:
-    """Add ``image`` and ``row_key`` to events that carry their table's ``key_columns``.
+    """Add ``row_key`` to events that carry their ``image`` and their table's ``key_columns``.
 
     The key is null if the table has none, or if one of its values is absent or null.
     """
-    texts = F.transform("key_columns", lambda name: F.try_element_at(key_image(), name))
-    is_whole = F.forall(texts, lambda text: text.isNotNull())
-    keyed = evaluate_once(events, row_key=F.when(is_whole, F.array_join(texts, KEY_SEPARATOR)))
-    return keyed.withColumn("image", key_image())
+    joined = f"aggregate(key_columns, '', (key, name) -> key || '{KEY_SEPARATOR}' || image[name])"
+    return evaluate_once(events, row_key=f"substr({joined}, 2)")
 
 
 def with_catalog_key(
@@ -52,27 +45,32 @@ def keyed_events(
     columns: DataFrame,
     ops: Sequence[str],
     tables: Collection[TableName] | None = None,
+    images: Sequence[str] = KEY_IMAGE,
 ) -> DataFrame:
     """The row events with one of ``ops`` and a row key, of ``tables`` or of every table."""
-    events = row_events(messages, ops) if tables is None else table_events(messages, tables, ops)
+    if tables is None:
+        events = row_events(messages, ops, images)
+    else:
+        events = table_events(messages, tables, ops, images)
     return with_catalog_key(events, columns, tables).where("row_key is not null")
 
 
 def target_events(messages: DataFrame, schema: TargetSchema, ops: Sequence[str]) -> DataFrame:
     """The row events with one of ``ops`` whose ``image`` holds the key of one known target."""
-    events = table_events(messages, [schema.table], ops).withColumn("image", key_image())
     tests = (f"image[{literal(column.name)}] is not null" for column in schema.key)
-    return events.where(" and ".join(tests))
+    return table_events(messages, [schema.table], ops, KEY_IMAGE).where(" and ".join(tests))
 
 
 def typed_image(columns: Iterable[TargetColumn]) -> list[Column]:
     """The values that ``image`` holds for ``columns``, in their target types."""
-    return [
-        F.expr(converted_sql(f"image[{literal(name)}]", name, target_type)).alias(name)
-        for name, target_type, *_ in columns
-    ]
+
+    def typed(column: TargetColumn) -> Column:
+        value = converted_sql(f"image[{literal(column.name)}]", column.name, column.type)
+        return F.expr(f"{value} as {identifier(column.name)}")
+
+    return [typed(column) for column in columns]
 
 
 def distinct_keyed_events(events: DataFrame, *keep: str) -> DataFrame:
     """``distinct_events`` without the digest: a row changes only once at one position."""
-    return distinct_events(events, "row_key", *keep, identity=F.col("row_key"))
+    return distinct_events(events, *keep, identity="row_key")

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import local_frame
-from lakemirror.functions.json_text import is_json_object
-from lakemirror.functions.sql_text import literal
+from lakemirror.functions.json_text import is_json_object_sql
+from lakemirror.functions.sql_text import is_one_of_sql, literal, look_up_sql
 from lakemirror.model import DeleteMode, StartMode, TableName
 from lakemirror.operators.events import (
     ALL_OPS,
+    BOTH_IMAGES,
     BROKEN,
     CREATE,
     DELETE,
-    IMAGES,
+    NAME_SEPARATOR,
     OTHER,
     READ,
     SCHEMA,
@@ -26,16 +27,12 @@ from lakemirror.operators.events import (
 )
 
 UNROUTED, UNSUPPORTED = "unrouted", "unsupported"
-# MySQL allows any character in a name except this one.
-_NAME_SEPARATOR = "\0"
 
 
 def is_listed(tables: Collection[TableName]) -> Column:
     """Whether ``db`` and ``tbl`` name one of ``tables``. A set lookup, not a join; never null."""
-    if not tables:
-        return F.lit(False)
-    names = ", ".join(literal(_NAME_SEPARATOR.join(table)) for table in tables)
-    return F.expr(f"coalesce(concat(db, {literal(_NAME_SEPARATOR)}, tbl) in ({names}), false)")
+    name = f"concat(db, {literal(NAME_SEPARATOR)}, tbl)"
+    return F.expr(f"coalesce({is_one_of_sql(name, map(NAME_SEPARATOR.join, tables))}, false)")
 
 
 def table_frame(spark: SparkSession, tables: Collection[TableName]) -> DataFrame:
@@ -47,10 +44,10 @@ def table_events(
     messages: DataFrame,
     tables: Collection[TableName],
     ops: Sequence[str] | None = None,
-    images: Sequence[str] = IMAGES,
+    images: Sequence[str] = BOTH_IMAGES,
 ) -> DataFrame:
     """The row events of ``tables`` that have one of ``ops``, or any op."""
-    candidates = mentioning(messages, {table.tbl for table in tables})
+    candidates = mentioning(messages, "table", {table.tbl for table in tables})
     return row_events(candidates, ops, images).where(is_listed(tables))
 
 
@@ -62,14 +59,9 @@ def applied_ops(mode: StartMode, deletes: DeleteMode) -> list[str]:
 
 def row_action(mode: StartMode, deletes: DeleteMode = DeleteMode.IGNORE) -> Column:
     """What the sync does with a row event, judging by its op alone."""
-    op = F.col("op")
-    is_applied = op.isin(*applied_ops(mode, deletes))
-    return (
-        F.when(is_applied, F.when(op == DELETE, "delete").otherwise("upsert"))
-        .when(op == READ, "read_ignored")
-        .when(op == DELETE, "delete_ignored")
-        .otherwise(UNSUPPORTED)
-    )
+    actions = {READ: "read_ignored", DELETE: "delete_ignored"}
+    actions |= {op: "delete" if op == DELETE else "upsert" for op in applied_ops(mode, deletes)}
+    return F.expr(f"coalesce({look_up_sql('op', actions)}, '{UNSUPPORTED}')")
 
 
 def rejection_reason(listed: Column) -> Column:
@@ -77,17 +69,16 @@ def rejection_reason(listed: Column) -> Column:
 
     Needs the ``image``, ``key_columns`` and ``row_key`` columns of ``with_row_key``.
     """
-    kind = F.col("kind")
-    is_blank = F.col("payload").isNull() | (F.trim("payload") == "")
-    row_reason = (
-        F.when(~F.col("op").isin(*ALL_OPS), "unsupported_op")
-        .when(F.isnull("image"), "no_image")
-        .when(F.isnull("key_columns"), "no_table_key")
-        .when(F.isnull("row_key"), "no_row_key")
-    )
-    return (
-        F.when(kind == BROKEN, F.when(is_blank, "empty").otherwise("broken"))
-        .when(kind == OTHER, "not_event")
-        .when(kind == SCHEMA, F.when(~is_json_object(F.col("history_record")), "unreadable_ddl"))
-        .when(listed, row_reason)
-    )
+    of_any_table = f"""case kind
+        when '{BROKEN}' then if(coalesce(trim(payload), '') = '', 'empty', 'broken')
+        when '{OTHER}' then 'not_event'
+        when '{SCHEMA}' then if({is_json_object_sql("history_record")}, null, 'unreadable_ddl')
+        end"""
+    of_listed_row = f"""case
+        when op is null then null
+        when not {is_one_of_sql("op", ALL_OPS)} then 'unsupported_op'
+        when image is null then 'no_image'
+        when key_columns is null then 'no_table_key'
+        when row_key is null then 'no_row_key'
+        end"""
+    return F.coalesce(F.expr(of_any_table), F.when(listed, F.expr(of_listed_row)))

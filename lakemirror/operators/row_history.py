@@ -80,7 +80,7 @@ def row_versions(events: DataFrame, schema: TargetSchema) -> DataFrame:
     key = F.struct(*typed_image(schema.key))
     cells = F.struct(*typed_image(column for column in schema.base if not column.is_key))
     typed = events.withColumns({"key": key, "cells": cells})
-    changes = distinct_events(typed, "key", "cells", "commit_ms", identity=F.col("key"))
+    changes = distinct_events(typed, "cells", "commit_ms", identity="key")
     is_write = F.col("op") != DELETE
     placed = with_running(
         changes.drop(*TABLE),

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemirror.functions.ddl import added_columns
+from lakemirror.functions.ddl import added_columns_sql
 from lakemirror.functions.json_text import with_json_object
-from lakemirror.functions.type_maps import added_type
+from lakemirror.functions.type_maps import added_type_sql
 from lakemirror.model import STAMP_COLUMN
 from lakemirror.operators.catalog import COLUMN, typed_columns
 from lakemirror.operators.events import (
     LOG_ORDER,
-    SCHEMA,
+    NO_IMAGES,
     TABLE,
     all_events,
     distinct_events,
     log_chunk,
     log_order,
-    parse_messages,
 )
 
 _HISTORY_RECORD = (
@@ -29,9 +28,8 @@ _HISTORY_RECORD = (
 
 def schema_events(messages: DataFrame) -> DataFrame:
     """The schema events among ``messages``. Payloads that cannot be one are not parsed."""
-    payload = F.col("payload")
-    candidates = messages.where(payload.contains("historyRecord") | payload.contains("\\u00"))
-    return parse_messages(candidates, images=()).where(F.col("kind") == SCHEMA)
+    candidates = messages.where(r"contains(payload, 'historyRecord') or contains(payload, '\\u00')")
+    return all_events(candidates, NO_IMAGES).where("history_record is not null")
 
 
 def with_statement(events: DataFrame) -> DataFrame:
@@ -39,7 +37,7 @@ def with_statement(events: DataFrame) -> DataFrame:
 
     Both are null for row events and for records that aren't one complete JSON object.
     """
-    unpacked = with_json_object(events, "_record", F.col("history_record"), _HISTORY_RECORD)
+    unpacked = with_json_object(events, "_record", "history_record", _HISTORY_RECORD)
     return unpacked.selectExpr(
         "* except (_record)", "_record.ddl", "get(_record.tableChanges, 0).table as description"
     )
@@ -48,19 +46,19 @@ def with_statement(events: DataFrame) -> DataFrame:
 def column_additions(events: DataFrame) -> DataFrame:
     """One row per column that a schema event adds, with its ``item_no`` and ``target_type``."""
     # An outer generator, so that Spark infers no filter that reads each statement a second time.
-    items = F.posexplode_outer(added_columns(F.col("ddl"))).alias("index", "added")
+    items = f"posexplode_outer({added_columns_sql('ddl')}) as (index, added)"
+    target_type = f"{added_type_sql('added.type_text')} as target_type"
     return (
         with_statement(events)
-        .select(*TABLE, *LOG_ORDER, items)
+        .selectExpr(*TABLE, *LOG_ORDER, items)
         .where("index is not null")
-        .selectExpr(*TABLE, *LOG_ORDER, "index + 1 as item_no", "added.*")
-        .withColumn("target_type", added_type(F.col("type_text")))
+        .selectExpr(*TABLE, *LOG_ORDER, "index + 1 as item_no", "added.*", target_type)
     )
 
 
 def logged_additions(messages: DataFrame) -> DataFrame:
     """:func:`column_additions` of a whole log, counting each event once."""
-    events = distinct_events(schema_events(messages), "history_record", identity=F.col("kind"))
+    events = distinct_events(schema_events(messages), "history_record", identity="kind")
     return column_additions(events)
 
 

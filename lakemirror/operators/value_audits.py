@@ -9,8 +9,8 @@ from lakemirror.functions.conversion import (
     MILLIS_FORM,
     TIME_WORD,
     VALUE_COLUMNS,
-    is_malformed,
-    is_unfit,
+    is_malformed_sql,
+    is_unfit_sql,
     time_text_sql,
 )
 from lakemirror.operators.catalog import COLUMN, typed_columns
@@ -58,9 +58,9 @@ def conversion_failures(events: DataFrame, columns: DataFrame) -> DataFrame:
     cells = image_cells(distinct_events(events.where("after is not null"), "after"), *TABLE, "msg_id")
     strict_types = typed_columns(columns).where("target_type != 'string'")
     checked = with_target_type(cells.where("text is not null"), strict_types).select(
-        *COLUMN, "target_type", "text", is_unfit("text", "target_type").alias("unfit")
+        *COLUMN, "target_type", "text", F.expr(is_unfit_sql("text", "target_type")).alias("unfit")
     )
-    unfit, malformed = F.col("unfit"), is_malformed("text", "target_type")
+    unfit, malformed = F.col("unfit"), F.expr(is_malformed_sql("text", "target_type"))
     is_integer = F.col("target_type").isin(*VALUE_COLUMNS["long_value"])
     return (
         checked.groupBy(*COLUMN, "target_type")

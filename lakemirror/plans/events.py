@@ -11,12 +11,12 @@ from lakemirror.jobs import log_outputs
 from lakemirror.model import DeleteMode, StartMode
 from lakemirror.operators.catalog import typed_columns
 from lakemirror.operators.cells import convert_cells, image_cells, with_target_type
-from lakemirror.operators.events import POSITION, ROW, SCHEMA, TABLE, row_events
+from lakemirror.operators.events import NO_IMAGES, POSITION, ROW, SCHEMA, TABLE, row_events
 from lakemirror.operators.routing import row_action, table_events, table_frame
 from lakemirror.plans.inputs import Inputs, catch_up
 from lakemirror.session import new_work_folder
+from lakemirror.sinks.versioned import VersionedTable
 from lakemirror.sources.change_log import MESSAGE_SCHEMA
-from lakemirror.storage.versioned import VersionedTable
 from lakemirror.streaming.log_intake import drop_copies
 
 
@@ -72,7 +72,7 @@ def unrouted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatch_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an incremental sync, a first load and a true mirror each do with every row event."""
     inputs = Inputs(spark, data_dir)
-    return table_events(inputs.messages(), inputs.listed(), images=()).select(
+    return table_events(inputs.messages(), inputs.listed(), images=NO_IMAGES).select(
         *("msg_id", *TABLE, "op"),
         row_action(StartMode.INCREMENTAL).alias("incremental_action"),
         row_action(StartMode.INITIAL).alias("init_action"),

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.jobs.keyed_writes import apply_batches, first_half, open_table, pending_batches
+from lakemirror.jobs.keyed_writes import (
+    append_batches,
+    apply_batches,
+    batch_numbers,
+    first_half,
+    open_table,
+)
+from lakemirror.operators.record_writes import DELETE, INSERT, UPSERT, with_key_count
 from lakemirror.plans.inputs import Inputs
 from lakemirror.session import new_work_folder
-from lakemirror.storage.keyed import APPEND, DELETE, INSERT, UPSERT, KeyedTable
+from lakemirror.sinks.keyed import KeyedTable
 
 _KEY = ("partition_path", "trip_key")
 
@@ -43,14 +50,11 @@ def keyed_table_plain_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each insert batch in a run of its own, and show how many records share each key."""
     writes, location = _writes_and_location(spark, data_dir)
     inserts = writes.where(F.col("write_kind") == INSERT)
-    for batch in pending_batches(_open(writes, location), inserts):
-        _open(writes, location).commit(batch._replace(kind=APPEND))
-    records = _open(writes, location).read()
-    # Shuffled once more, so that adaptive execution may split a key that has very many records.
-    per_key = records.groupBy(*_KEY).agg(F.count("*").alias("key_records")).hint("rebalance")
-    return records.join(per_key, list(_KEY)).select(
-        "write_id", "batch_no", *_KEY, "rider", "fare", "key_records"
-    )
+    for batch_no in batch_numbers(inserts):
+        append_batches(_open(writes, location), inserts.where(f"batch_no = {batch_no}"))
+    table = _open(writes, location)
+    records = with_key_count(table.read(), table.layout)
+    return records.select("write_id", "batch_no", *_KEY, "rider", "fare", "key_records")
 
 
 def keyed_table_delete_first_half(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +71,10 @@ def keyed_table_failed_commit(spark: SparkSession, data_dir: str, failing: int =
     """What readers see after a writer stops between writing and publishing, and after a rerun."""
     writes, location = _writes_and_location(spark, data_dir)
     first_run = _open(writes, location)
-    for batch in pending_batches(first_run, writes):
-        if batch.number < failing:
-            first_run.commit(batch)
-        elif batch.number == failing:
-            first_run.prepare(batch)
+    reached = writes.where(f"batch_no <= {failing}")
+    for commit in first_run.prepare(reached, F.col("batch_no"), F.col("write_kind")):
+        if commit.report["batch_no"] < failing:
+            first_run.table.log.publish(commit)
     after_failure = _partition_sizes(KeyedTable(spark, location), "after_failure")
     apply_batches(_open(writes, location), writes)
     return after_failure.union(_partition_sizes(KeyedTable(spark, location), "after_recovery"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemirror.operators import monitoring
-from lakemirror.operators.events import ALL_OPS, CHANGE_OPS, TABLE, row_events
+from lakemirror.operators.events import ALL_OPS, CHANGE_OPS, NO_IMAGES, TABLE, row_events
 from lakemirror.operators.keys import keyed_events
 from lakemirror.operators.routing import table_events
 from lakemirror.operators.row_history import late_arrivals
@@ -52,7 +52,7 @@ def lag_alerts_stream(
 def sync_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each listed table has got in the log, and how long ago it last changed."""
     inputs = Inputs(spark, data_dir)
-    changes = row_events(inputs.messages(), CHANGE_OPS, images=())
+    changes = row_events(inputs.messages(), CHANGE_OPS, images=NO_IMAGES)
     return monitoring.table_positions(changes, inputs.listed())
 
 
@@ -61,26 +61,26 @@ def silent_table_alerts(
 ) -> DataFrame:
     """Long stretches without a change of a listed table, a sign of broken capture."""
     inputs = Inputs(spark, data_dir)
-    changes = row_events(inputs.messages(), CHANGE_OPS, images=())
+    changes = row_events(inputs.messages(), CHANGE_OPS, images=NO_IMAGES)
     return monitoring.silences(changes, inputs.listed(), longest)
 
 
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that would overwrite a newer change if they were applied on arrival."""
-    return late_arrivals(row_events(Inputs(spark, data_dir).messages(), ALL_OPS, images=()))
+    return late_arrivals(row_events(Inputs(spark, data_dir).messages(), ALL_OPS, images=NO_IMAGES))
 
 
 def lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of each listed table's replication delay."""
     inputs = Inputs(spark, data_dir)
-    changes = table_events(inputs.messages(), inputs.listed(), CHANGE_OPS, images=())
+    changes = table_events(inputs.messages(), inputs.listed(), CHANGE_OPS, images=NO_IMAGES)
     return monitoring.daily_lag(changes)
 
 
 def changed_keys_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different rows of each listed table change per day and so far."""
     inputs = Inputs(spark, data_dir)
-    changes = table_events(inputs.messages(), inputs.listed(), CHANGE_OPS, images=())
+    changes = table_events(inputs.messages(), inputs.listed(), CHANGE_OPS, images=NO_IMAGES)
     return monitoring.changed_keys(changes)
 
 

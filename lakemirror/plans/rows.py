@@ -12,7 +12,15 @@ from lakemirror.jobs.log_outputs import store_daily_changes
 from lakemirror.model import DeleteMode
 from lakemirror.operators import row_history
 from lakemirror.operators.cells import replay
-from lakemirror.operators.events import ALL_OPS, CHANGE_OPS, CREATE, DELETE, UPDATE, WRITE_OPS
+from lakemirror.operators.events import (
+    ALL_OPS,
+    BOTH_IMAGES,
+    CHANGE_OPS,
+    CREATE,
+    DELETE,
+    UPDATE,
+    WRITE_OPS,
+)
 from lakemirror.operators.key_moves import follow_moves, key_moves
 from lakemirror.operators.keys import ROW_KEY, keyed_events, target_events
 from lakemirror.operators.row_state import RowLayout, current_rows
@@ -66,7 +74,9 @@ def daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_columns_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column of which row each update changed, from what and to what."""
     inputs = Inputs(spark, data_dir)
-    updates = keyed_events(inputs.messages(), inputs.columns(), [UPDATE], inputs.listed())
+    updates = keyed_events(
+        inputs.messages(), inputs.columns(), [UPDATE], inputs.listed(), BOTH_IMAGES
+    )
     return row_history.changed_columns(updates).select(
         "msg_id", "column_name", *ROW_KEY, "commit_ms", "old_known", "old_text", "new_text"
     )

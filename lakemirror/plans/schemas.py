@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakemirror.functions.ddl import ddl_class
+from lakemirror.functions.ddl import ddl_class_sql
 from lakemirror.operators import catalog, schema_changes
 from lakemirror.operators.events import TABLE
 from lakemirror.plans.inputs import Inputs
@@ -42,7 +41,7 @@ def classify_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement inside every schema event, with its class."""
     events = schema_changes.schema_events(Inputs(spark, data_dir).messages())
     statements = schema_changes.with_statement(events)
-    return statements.select("msg_id", *TABLE, "ddl", ddl_class(F.col("ddl")).alias("ddl_class"))
+    return statements.selectExpr("msg_id", *TABLE, "ddl", f"{ddl_class_sql('ddl')} as ddl_class")
 
 
 def extract_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:

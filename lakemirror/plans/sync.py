@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import conform, union_all
+from lakemirror.frames import conformed_columns, union_all
 from lakemirror.jobs.sync import (
     create_targets,
     describe_targets,
@@ -17,16 +18,31 @@ from lakemirror.jobs.sync import (
     own_sync,
     sync_tables,
 )
-from lakemirror.model import DeleteMode, Position, StartMode
+from lakemirror.model import DeleteMode, Position, StartMode, TargetColumn
 from lakemirror.operators.catalog import target_schemas
 from lakemirror.operators.events import POSITION
 from lakemirror.operators.row_state import STATE
-from lakemirror.plans.inputs import MEMBERS, PARCELS, STAMP, STOCK_ITEM, TXN, Inputs, catch_up
+from lakemirror.plans.inputs import (
+    MEMBERS,
+    PARCELS,
+    STAMP,
+    STOCK_ITEM,
+    TXN,
+    Inputs,
+    catch_up,
+    declared,
+)
 from lakemirror.session import new_work_folder
-from lakemirror.storage.target import CELL_SCHEMA, Target, TargetOptions, Warehouse
+from lakemirror.sinks.target import CELL_SCHEMA, Target, TargetOptions
+from lakemirror.sinks.warehouse import Warehouse
 from lakemirror.streaming.database_sync import DatabaseMirror
 
 _LATER_START = Position(1_000_000, 0, 0)
+_WIDENED_MEMBERS = declared(
+    "crm.members",
+    "member_id bigint",
+    "address string, tier int, credit string, renew_time string, rating double",
+)
 
 
 def sync_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +63,7 @@ def sync_all_tables_stream(spark: SparkSession, data_dir: str, stamp: datetime =
         catch_up(warehouse.location),
         stamp=stamp,
     )
-    return union_all(spark, (target.cells() for target in targets), CELL_SCHEMA)
+    return union_all(spark, (target.cells() for target in targets.values()), CELL_SCHEMA)
 
 
 def sync_whole_databases_stream(
@@ -72,8 +88,7 @@ def sync_initial_load(spark: SparkSession, data_dir: str, stamp: datetime = STAM
         source_rows=inputs.table("member_dump").count(),
         stamp=stamp,
     )
-    shown = ", ".join(f"{column.name} {column.type}" for column in MEMBERS.columns)
-    return conform(warehouse.target(MEMBERS.table).read(), shown)
+    return _read_as(warehouse.target(MEMBERS.table), MEMBERS.columns)
 
 
 def sync_added_columns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +96,12 @@ def sync_added_columns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     sync = own_sync(warehouse, target_schemas(inputs.columns(), [MEMBERS.table]))
     catch_up(warehouse.location).for_each_batch(inputs.message_stream(), sync.apply)
-    return conform(
-        warehouse.target(MEMBERS.table).read(),
-        "member_id bigint, address string, tier int, credit string, renew_time string, rating double",
-    )
+    return _read_as(warehouse.target(MEMBERS.table), _WIDENED_MEMBERS.base)
 
 
 def sync_merge_into_replica(spark: SparkSession, data_dir: str, stamp: datetime = STAMP) -> DataFrame:
     """Merge the landed log into the existing replica of the payments, in one commit."""
-    return merged_replica(Inputs(spark, data_dir), stamp).read()
+    return _read_as(merged_replica(Inputs(spark, data_dir), stamp), TXN.columns)
 
 
 def sync_snapshot_then_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +138,7 @@ def apply_deletes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     sync = own_sync(warehouse, [STOCK_ITEM], StartMode.INITIAL, TargetOptions(DeleteMode.APPLY))
     catch_up(warehouse.location).for_each_batch(Inputs(spark, data_dir).message_stream(), sync.apply)
-    return warehouse.target(STOCK_ITEM.table).read().select(*(c.name for c in STOCK_ITEM.base))
+    return _read_as(warehouse.target(STOCK_ITEM.table), STOCK_ITEM.base)
 
 
 def keyed_table_from_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +174,9 @@ def merged_replica(inputs: Inputs, stamp: datetime = STAMP) -> Target:
     target = stored_replica(inputs, warehouse)
     own_sync(warehouse, [TXN], stamp=stamp).apply(inputs.messages())
     return target
+
+
+def _read_as(target: Target, columns: Iterable[TargetColumn]) -> DataFrame:
+    """The target with just ``columns``, whichever others the log has added to it."""
+    rows = target.read()
+    return rows.select(*conformed_columns(rows, ", ".join(f"{c.name} {c.type}" for c in columns)))

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemirror.jobs.validation import repair, validate
 from lakemirror.model import TargetSchema
 from lakemirror.operators import reconcile, row_history, snapshots, value_audits
-from lakemirror.operators.events import ALL_OPS, CREATE, READ, UPDATE, WRITE_OPS, row_events
+from lakemirror.operators.events import (
+    ALL_OPS,
+    BOTH_IMAGES,
+    CREATE,
+    READ,
+    UPDATE,
+    WRITE_OPS,
+    row_events,
+)
 from lakemirror.operators.keys import keyed_events, target_events, typed_image
 from lakemirror.operators.schema_changes import logged_additions
 from lakemirror.plans.inputs import MEMBERS, STAMP, TXN, Inputs
@@ -82,7 +90,9 @@ def repair_replica(spark: SparkSession, data_dir: str, stamp: datetime = STAMP)
 def lost_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of listed tables that show that a change before them is missing from the log."""
     inputs = Inputs(spark, data_dir)
-    events = keyed_events(inputs.messages(), inputs.columns(), ALL_OPS, inputs.listed())
+    events = keyed_events(
+        inputs.messages(), inputs.columns(), ALL_OPS, inputs.listed(), BOTH_IMAGES
+    )
     return row_history.lost_changes(events)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict
 from typing import Any, NamedTuple
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemirror.functions.conversion import VALUE_COLUMNS
-from lakemirror.functions.names import folder_name
 from lakemirror.functions.sql_text import identifier, literal
 from lakemirror.model import (
     HASH_PARTITIONS,
@@ -19,13 +18,14 @@ from lakemirror.model import (
     BatchId,
     DeleteMode,
     Position,
-    TableName,
     TargetColumn,
     TargetSchema,
 )
+from lakemirror.operators.batch_summary import REPORT_FIELDS, TableBatch
 from lakemirror.operators.events import POSITION
 from lakemirror.operators.row_state import KEY, ROW_KEY_SQL, STATE, RowLayout
-from lakemirror.storage.versioned import Commit, VersionedTable
+from lakemirror.sinks.commits import Commit
+from lakemirror.sinks.versioned import Folding, VersionedTable
 
 CELL_SCHEMA = (
     "db string, tbl string, row_key string, column_name string,"
@@ -38,6 +38,9 @@ LAST_WRITE_SCHEMA = (
 _BEFORE_LOG = Position(-1, 0, 0)
 # Stands in for a msg_id that is above all real ones.
 _AFTER_MESSAGES = 2**62
+# Fewer changes than this would make a tiny file in each hash partition. They are written as they
+# are, and reach their partitions when segments are merged.
+_MIN_PARTITIONED_EVENTS = 100_000
 
 
 class TargetOptions(NamedTuple):
@@ -62,17 +65,17 @@ class Target:
             spark,
             location,
             partition_by=_partition_sql(KEY),
-            fold=lambda rows, commit: _layout(commit).fold(rows),
+            folding=Folding([KEY], lambda rows, commit: _layout(commit).fold(rows)),
             sort_by=[KEY],
         )
 
     @property
     def schema(self) -> TargetSchema:
-        return _layout(self.table.head()).schema
+        return _layout(self.table.commit()).schema
 
     @property
     def options(self) -> TargetOptions:
-        stored = self.table.head().properties
+        stored = self.table.commit().properties
         return TargetOptions(
             DeleteMode(stored["deletes"]), stored["whole_images"], Position(*stored["start"])
         )
@@ -80,7 +83,11 @@ class Target:
     @property
     def is_loaded(self) -> bool:
         """Whether a snapshot has been loaded since the target was created."""
-        return self.table.head().properties["loaded"]
+        return self.table.commit().properties["loaded"]
+
+    def includes(self, batch: BatchId | None) -> bool:
+        """Whether ``batch`` has been merged already."""
+        return self.table.commit().includes(batch)
 
     def create(
         self, schema: TargetSchema, options: TargetOptions = DEFAULT_OPTIONS, drop: bool = False
@@ -98,54 +105,49 @@ class Target:
 
         The same commit records ``hand_over``, the position from which the log takes over.
         """
-        head = self.table.head()
+        head = self.table.commit()
         stored = _layout(head).from_rows(rows, (*_BEFORE_LOG, 0), head.version + 1)
         segments = [self.table.write(stored, rebalance=True)]
         properties = head.properties | {"start": hand_over, "loaded": True}
-        return self.table.publish(head.successor("load", segments=segments, properties=properties))
+        return self.table.log.publish(head.successor("load", segments=segments, properties=properties))
 
     def merge(
-        self,
-        events: DataFrame | None,
-        stamp: str,
-        *,
-        additions: Iterable[TargetColumn] = (),
-        unknown_columns: Iterable[str] = (),
-        batch: BatchId | None = None,
-        report: Mapping[str, Any] | None = None,
+        self, events: DataFrame, content: TableBatch, stamp: str, batch: BatchId | None = None
     ) -> Commit:
-        """Add columns and apply events as one commit, which writes only the rows they touch.
+        """Add a batch's columns and apply its events as one commit, writing only changed rows.
 
-        The values of ``unknown_columns`` are kept out of sight, in case a statement adds them.
+        The values of unknown columns are kept out of sight, in case a statement adds them later.
         """
-        head = self.table.head()
-        layout = _layout(head).widened(additions, unknown_columns)
+        head = self.table.commit()
+        layout = _layout(head).widened(content.schema.added, sorted(content.unknown_columns))
         commit = head.successor(
             "merge",
             batch,
             schema=StructType.fromDDL(layout.stored_ddl).jsonValue(),
             properties=head.properties | asdict(layout),
-            report=dict(report or {}),
+            report=content.report,
         )
-        if events is not None:
-            commit = self.table.with_rows(commit, layout.from_events(events, stamp, commit.version))
-        return self.table.publish(commit)
+        if content.events:
+            rows = layout.from_events(events, stamp, commit.version)
+            segment = self.table.write(rows, content.events.total() >= _MIN_PARTITIONED_EVENTS)
+            commit = self.table.with_segment(commit, segment)
+        return self.table.log.publish(commit)
 
     def correct(self, rows: DataFrame, is_gone: str, report: Mapping[str, Any]) -> Commit:
         """Overwrite or, where the SQL condition ``is_gone`` holds, delete rows, as one commit.
 
         The corrections outrank all changes up to the position reached, even late ones.
         """
-        commit = self.table.head().successor("correct", report=dict(report))
+        commit = self.table.commit().successor("correct", report=dict(report))
         at = (*self.position_reached(), _AFTER_MESSAGES + commit.version)
         stored = _layout(commit).from_rows(rows, at, commit.version, is_gone)
-        return self.table.publish(self.table.with_rows(commit, stored))
+        return self.table.log.publish(self.table.with_segment(commit, self.table.write(stored)))
 
     def compact(self) -> Commit:
         """Merge all segments into one, after which reading is a plain scan."""
-        head = self.table.head()
-        merged = self.table.write(_layout(head).with_added_columns(self.table.read(head.version)))
-        return self.table.publish(head.successor("compact", segments=[merged]))
+        head = self.table.commit()
+        merged = self.table.write(_layout(head).with_added_columns(self.table.scan(head)))
+        return self.table.log.publish(head.successor("compact", segments=[merged]))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the last."""
@@ -154,15 +156,15 @@ class Target:
     def read_with_marks(self, version: int | None = None) -> DataFrame:
         """:meth:`read` with each row's stored key and merge marks."""
         commit = self.table.commit(version)
-        return _layout(commit).current(self.table.read(commit.version))
+        return _layout(commit).current(self.table.scan(commit))
 
     def look_up(self, *key: object) -> DataFrame:
         """The row with these key values, read from its hash partition alone."""
-        head = self.table.head()
+        head = self.table.commit()
         stored_key = _layout(head).key_sql([literal(str(value)) for value in key])
         place = self.table.spark.sql(f"select {stored_key}, {_partition_sql(stored_key)}")
         text, partition = place.first()
-        rows = self.table.read(head.version, [str(partition)]).where(F.col(KEY) == text)
+        rows = self.table.scan(head, [str(partition)]).where(F.col(KEY) == text)
         return _layout(head).current(rows).drop(KEY, STATE)
 
     def position_reached(self) -> Position:
@@ -171,6 +173,10 @@ class Target:
         at = self.table.read().selectExpr(last).first()[0]
         return Position(at.file_no, at.pos, at.row_no) if at else _BEFORE_LOG
 
+    def merge_reports(self) -> DataFrame:
+        """Per merge, the events applied, the failed conversions and the unknown columns."""
+        return self.table.reports(REPORT_FIELDS).where("operation = 'merge'").drop("operation")
+
     def cells(self) -> DataFrame:
         """The non-null cells, in ``CELL_SCHEMA``, which is the same for all targets."""
         cells = ", ".join(_cell_sql(column) for column in self.schema.columns)
@@ -188,23 +194,6 @@ class Target:
         return self.read_with_marks().selectExpr(*row, *expressions)
 
 
-class Warehouse:
-    """A folder of targets, with one table for the messages that their syncs set aside."""
-
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = spark
-        self.location = location.rstrip("/")
-
-    def target(self, table: TableName) -> Target:
-        """The target named ``db_tbl``, in its database's folder so that equal names stay apart."""
-        folders = f"{folder_name(table.db)}/{folder_name(table.route)}"
-        return Target(self.spark, f"{self.location}/targets/{folders}")
-
-    def set_aside(self, job: str) -> VersionedTable:
-        """The messages that ``job`` did not apply, each with its reason."""
-        return VersionedTable(self.spark, f"{self.location}/set_aside/{folder_name(job)}")
-
-
 def _layout(commit: Commit) -> RowLayout:
     stored = commit.properties
     schema, deletes = TargetSchema.from_dict(stored["schema"]), DeleteMode(stored["deletes"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.frames import spread
-from lakemirror.storage.files import Files
+from lakemirror.sinks.files import Files
 
 MESSAGE_SCHEMA = "msg_id bigint, received_at timestamp_ntz, msg_key string, payload string"
 MESSAGE_COLUMNS = ("msg_id", "received_at", "msg_key", "payload")

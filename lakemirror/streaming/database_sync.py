@@ -27,12 +27,12 @@ from lakemirror.operators.cells import (
     with_target_type,
     written_cells,
 )
-from lakemirror.operators.events import LOG_ORDER, LOG_ORDER_TYPE, TABLE, all_events
-from lakemirror.operators.keys import ROW_KEY, with_catalog_key
+from lakemirror.operators.events import KEY_IMAGE, LOG_ORDER, LOG_ORDER_TYPE, TABLE, all_events
+from lakemirror.operators.keys import ROW_KEY, typed_image, with_catalog_key
 from lakemirror.operators.routing import applied_ops
 from lakemirror.operators.schema_changes import column_additions, evolved_columns
 from lakemirror.session import cut_lineage
-from lakemirror.storage.versioned import VersionedTable
+from lakemirror.sinks.versioned import Folding, VersionedTable
 
 _CELLS = f"db string, tbl string, row_key string, column_name string, at {LOG_ORDER_TYPE}, text string"
 _ADDITIONS = (
@@ -56,7 +56,7 @@ class DatabaseMirror:
             spark,
             f"{location}/cells",
             partition_by=_partition_sql(*TABLE),
-            fold=lambda cells, _: last_writes(cells),
+            folding=Folding(CELL, lambda cells, _: last_writes(cells)),
             sort_by=ROW_KEY,
         )
 
@@ -64,7 +64,7 @@ class DatabaseMirror:
         """Record the catalog ``columns`` of ``databases``, or of all, unless the mirror exists."""
         if databases is not None:
             columns = columns.where(F.col("db").isin([name.lower() for name in databases]))
-        if not self._catalog.exists():
+        if not self._catalog.log.exists():
             self._catalog.overwrite(columns)
         self._additions.create(_ADDITIONS)
         self._cells.create(_CELLS)
@@ -76,10 +76,10 @@ class DatabaseMirror:
         """Apply one batch of raw messages: first its added columns, then its rows."""
         is_statement = F.isnotnull("history_record")
         is_applied = F.col("op").isin(*applied_ops(mode, DeleteMode.IGNORE))
-        events = all_events(spread(messages, "msg_id")).where(is_statement | is_applied)
+        events = all_events(spread(messages, "msg_id"), KEY_IMAGE).where(is_statement | is_applied)
         parsed = (
             with_catalog_key(events, self._catalog.read())
-            .select(*ROW_KEY, *LOG_ORDER, "op", "after", "history_record")
+            .select(*ROW_KEY, *LOG_ORDER, "op", "image", "history_record")
             .persist()
         )
         try:

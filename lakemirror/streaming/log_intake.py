@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import spread
 from lakemirror.operators.events import (
+    NO_IMAGES,
     POSITION,
     TABLE,
     all_events,
     images_digest,
     parse_messages,
 )
+from lakemirror.sinks.commits import Commit
+from lakemirror.sinks.versioned import Folding, VersionedTable
 from lakemirror.sources.change_log import MESSAGE_COLUMNS
-from lakemirror.storage.versioned import Commit, VersionedTable
 from lakemirror.streaming.runner import StreamRun
 
 _EVENT = ("pos", "images", "file_no", "row_no", *TABLE, "op")
@@ -26,7 +28,7 @@ def split_by_kind(lines: DataFrame, location: str, run: StreamRun) -> DataFrame:
     Spark's file sink records the files of every finished batch, so a line is stored exactly
     once. Returns what has been stored so far.
     """
-    split = parse_messages(lines, images=()).select(*TABLE, *POSITION, "op", "payload", "kind")
+    split = parse_messages(lines, images=NO_IMAGES).select(*TABLE, *POSITION, "op", "payload", "kind")
     run.run(split.writeStream.format("parquet").partitionBy("kind").option("path", location))
     return lines.sparkSession.read.schema(split.schema).parquet(location)
 
@@ -48,7 +50,7 @@ def drop_copies(messages: DataFrame, location: str, run: StreamRun) -> Versioned
         each = {"images": images_digest(), "deliveries": F.lit(1), "first_received": F.col("received_at")}
         return _one_per_event(all_events(rows).withColumns(each))
 
-    table = VersionedTable(messages.sparkSession, location, fold=_one_per_event)
+    table = VersionedTable(messages.sparkSession, location, folding=Folding(_EVENT, _one_per_event))
     table.create(deliveries(messages).schema)
     run.for_each_batch(messages, lambda rows, batch: table.append(deliveries(spread(rows, "msg_id")), batch))
     return table

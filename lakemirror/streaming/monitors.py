@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from lakemirror.frames import spread
 from lakemirror.functions import ddl
 from lakemirror.functions.date_math import HOUR_MS, floor_to, from_millis, millis_of
+from lakemirror.functions.sql_text import look_up_sql
 from lakemirror.model import BatchId, StartMode, TableName
-from lakemirror.operators.events import CHANGE_OPS, ROW, SCHEMA, TABLE, all_events
+from lakemirror.operators.events import CHANGE_OPS, NO_IMAGES, SCHEMA, TABLE, all_events
 from lakemirror.operators.monitoring import lag_ms
 from lakemirror.operators.routing import UNROUTED, UNSUPPORTED, is_listed, row_action, table_events
 from lakemirror.operators.schema_changes import with_statement
-from lakemirror.storage.versioned import Commit, VersionedTable
+from lakemirror.sinks.commits import Commit
+from lakemirror.sinks.versioned import Folding, VersionedTable
 from lakemirror.streaming.runner import StreamRun
 
 _DDL_ACTIONS = {
@@ -32,7 +34,7 @@ _SLOW_SHARE = 0.25
 def track_progress(messages: DataFrame, location: str, run: StreamRun) -> VersionedTable:
     """Count events per table and op, and publish the running counts after each batch."""
     counts = (
-        all_events(messages, images=())
+        all_events(messages, images=NO_IMAGES)
         .fillna({"tbl": "", "op": SCHEMA})
         .groupBy(*TABLE, "op")
         .agg(F.count("*").alias("messages"), F.max("commit_ms").alias("last_commit_ms"))
@@ -48,7 +50,7 @@ def log_events(
     """Count what an incremental sync does with each table's events. Returns the log and alerts."""
     key = [*TABLE, "action"]
     counts = (
-        with_statement(all_events(messages, images=()))
+        with_statement(all_events(messages, images=NO_IMAGES))
         .withColumn("action", _action(tables))
         .fillna({"tbl": ""})
         .groupBy(*key)
@@ -95,7 +97,7 @@ def watch_lag(
         )
 
     def hourly(rows: DataFrame) -> DataFrame:
-        figures = table_events(rows, tables, CHANGE_OPS, images=()).select(
+        figures = table_events(rows, tables, CHANGE_OPS, images=NO_IMAGES).select(
             *TABLE,
             from_millis(floor_to(F.col("commit_ms"), HOUR_MS)).alias("commit_hour"),
             F.lit(1).alias("messages"),
@@ -104,19 +106,16 @@ def watch_lag(
         )
         return totals(figures)
 
-    table = VersionedTable(messages.sparkSession, location, fold=totals)
+    table = VersionedTable(messages.sparkSession, location, folding=Folding([*TABLE, "commit_hour"], totals))
     table.create(hourly(messages).schema)
     run.for_each_batch(messages, lambda rows, batch: table.append(hourly(spread(rows, "msg_id")), batch))
     return table
 
 
 def _action(tables: Collection[TableName]) -> Column:
-    actions = F.create_map(*(F.lit(text) for pair in _DDL_ACTIONS.items() for text in pair))
-    return (
-        F.when(~is_listed(tables), UNROUTED)
-        .when(F.col("kind") == ROW, row_action(StartMode.INCREMENTAL))
-        .otherwise(actions[ddl.ddl_class(F.col("ddl"))])
-    )
+    of_statement = F.expr(look_up_sql(ddl.ddl_class_sql("ddl"), _DDL_ACTIONS))
+    of_listed = F.nvl2("op", row_action(StartMode.INCREMENTAL), of_statement)
+    return F.when(is_listed(tables), of_listed).otherwise(UNROUTED)
 
 
 def _running_totals(counts: DataFrame, location: str, key: Sequence[str]) -> VersionedTable:
@@ -124,7 +123,7 @@ def _running_totals(counts: DataFrame, location: str, key: Sequence[str]) -> Ver
 
     Running totals only grow, so a key's greatest is its latest and a replay changes nothing.
     """
-    table = VersionedTable(counts.sparkSession, location, fold=_greatest_per(key))
+    table = VersionedTable(counts.sparkSession, location, folding=Folding(key, _greatest_per(key)))
     table.create(counts.schema)
     return table
 

@@ -3,84 +3,45 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import collect_bounded, local_frame, spread
-from lakemirror.functions.conversion import is_unfit
-from lakemirror.functions.ddl import only_adds_columns
-from lakemirror.model import (
-    MAX_COLUMNS,
-    BatchId,
-    StartMode,
-    TableName,
-    TargetColumn,
-    TargetSchema,
-    stamp_text,
-)
-from lakemirror.operators.catalog import COLUMN
+from lakemirror.frames import cached, evaluate_once, local_frame, side_by_side, spread
+from lakemirror.functions.ddl import only_adds_columns_sql
+from lakemirror.functions.sql_text import literal
+from lakemirror.model import BatchId, StartMode, TableName, stamp_text
+from lakemirror.operators.batch_summary import TableBatch, table_batches, widened_schemas
 from lakemirror.operators.events import (
-    DELETE,
+    KEY_IMAGE,
     LOG_ORDER,
     POSITION,
-    SCHEMA,
     TABLE,
-    is_event,
+    all_events,
     mentioning,
     parse_messages,
 )
 from lakemirror.operators.keys import with_row_key
 from lakemirror.operators.routing import UNROUTED, applied_ops, is_listed, rejection_reason
-from lakemirror.operators.schema_changes import column_additions, with_statement
+from lakemirror.operators.schema_changes import with_statement
+from lakemirror.sinks.target import Target
+from lakemirror.sinks.versioned import VersionedTable
 from lakemirror.sources.change_log import MESSAGE_COLUMNS
-from lakemirror.storage.target import Target
-from lakemirror.storage.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
 
 DDL_NOT_APPLIED = "ddl_not_applied"
-REPORT_FIELDS = (
-    "events map<string,bigint>, failed_conversions map<string,bigint>,"
-    " unknown_columns map<string,bigint>"
-)
 
-_CONCURRENT_WRITES = 8
 _ROUTE_SCHEMA = (
     "db string, tbl string, key_columns array<string>, ops array<string>,"
     " start struct<file_no:bigint, pos:bigint, row_no:int>"
 )
 
 
-@dataclass
-class TableBatch:
-    """What one batch holds for one target.
-
-    ``schema`` has the batch's added columns. ``events`` counts the applied messages per op, and
-    the other two counters count values per column.
-    """
-
-    schema: TargetSchema
-    events: Counter[str] = field(default_factory=Counter)
-    failed_conversions: Counter[str] = field(default_factory=Counter)
-    unknown_columns: Counter[str] = field(default_factory=Counter)
-
-    @property
-    def report(self) -> dict[str, dict[str, int]]:
-        return {
-            "events": dict(self.events),
-            "failed_conversions": dict(+self.failed_conversions),
-            "unknown_columns": dict(self.unknown_columns),
-        }
-
-
 @dataclass(frozen=True)
 class TableSync:
     """Applies batches of raw messages to existing ``targets``.
@@ -91,7 +52,7 @@ class TableSync:
     ``stamp``, by default the time of the batch.
     """
 
-    targets: Sequence[Target]
+    targets: Mapping[TableName, Target]
     set_aside: VersionedTable
     initial: Collection[TableName] = ()
     shared: bool = True
@@ -101,143 +62,70 @@ class TableSync:
         self, messages: DataFrame, batch: BatchId | None = None
     ) -> dict[TableName, TableBatch]:
         """Apply one batch, with at most one commit per target. Targets that have it are skipped."""
-        pending = {
-            target.schema.table: target
-            for target in self.targets
-            if not target.table.head().includes(batch)
-        }
+        pending = [target.schema for target in self.targets.values() if not target.includes(batch)]
         stamp = stamp_text(self.stamp)
-        routed = self._route(messages).persist()
-        in_job_group = inheritable_thread_target(messages.sparkSession)
-        try:
-            with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-                schemas = _widened_schemas(routed, [target.schema for target in pending.values()])
-                set_aside = partial(self.set_aside.append, _not_applied(routed), batch)
-                writes = [pool.submit(in_job_group(set_aside))]
-                contents = _table_batches(routed, schemas)
-                for table, target in pending.items():
-                    merge = partial(_merge, target, routed, contents[table], stamp, batch)
-                    writes.append(pool.submit(in_job_group(merge)))
-                for write in writes:
-                    write.result()
-        finally:
-            routed.unpersist()
+        with cached(self._route(messages)) as routed, side_by_side(routed.sparkSession) as start:
+            schemas = widened_schemas(routed.where("history_record is not null"), pending)
+            start(lambda: self.set_aside.append(_not_applied(routed), batch))
+            changes = routed.where("image is not null")
+            contents = table_batches(changes, schemas)
+            for table, content in contents.items():
+                start(partial(_merge, self.targets[table], changes, content, stamp, batch))
         return contents
 
     def _route(self, messages: DataFrame) -> DataFrame:
         """Parse the batch once, into changes with an ``image`` and whole other ``message``s."""
-        tables = [target.schema.table for target in self.targets]
-        listed = is_listed(tables)
+        listed = is_listed(self.targets)
         messages = spread(messages, "msg_id")
         if self.shared:
-            parsed = parse_messages(messages)
+            parsed = parse_messages(messages, KEY_IMAGE)
         else:
-            parsed = parse_messages(mentioning(messages, {tbl for _, tbl in tables})).where(listed)
+            candidates = mentioning(messages, "table", {table.tbl for table in self.targets})
+            parsed = all_events(candidates, KEY_IMAGE).where(listed)
         # One row per target, all of which this process already holds.
-        routes = local_frame(messages.sparkSession, map(self._route_of, self.targets), _ROUTE_SCHEMA)
+        routes = local_frame(parsed.sparkSession, map(self._route_of, self.targets), _ROUTE_SCHEMA)
         keyed = with_row_key(parsed.join(F.broadcast(routes), list(TABLE), "left"))
 
-        is_applied = F.expr(
-            f"row_key is not null and array_contains(ops, op) and struct({', '.join(POSITION)}) >= start"
-        )
-        reason = F.coalesce(rejection_reason(listed), F.when(is_event() & ~listed, UNROUTED))
-        is_kept_whole = F.isnotnull("reason") | (F.col("kind") == SCHEMA)
-        routed = keyed.withColumn("reason", reason).select(
-            *TABLE,
-            *LOG_ORDER,
-            *("op", "commit_ms", "reason", "history_record"),
-            F.when(is_applied, F.col("image")).alias("image"),
-            F.when(is_kept_whole, F.struct(*MESSAGE_COLUMNS)).alias("message"),
+        unrouted = F.expr(f"if(ops is null, '{UNROUTED}', null)")
+        is_applied = f"""
+            row_key is not null
+            and array_contains(ops, op)
+            and struct({", ".join(POSITION)}) >= start"""
+        is_kept_whole = "reason is not null or history_record is not null"
+        routed = keyed.withColumn("reason", F.coalesce(rejection_reason(listed), unrouted))
+        routed = routed.selectExpr(
+            *(*TABLE, *LOG_ORDER, "op", "commit_ms", "reason", "history_record"),
+            f"if({is_applied}, image, null) as image",
+            f"if({is_kept_whole}, struct({', '.join(MESSAGE_COLUMNS)}), null) as message",
         )
         # Sorted by table, so that each target's scan of the cached batch skips the other blocks.
-        return routed.sortWithinPartitions(*TABLE) if len(tables) > 1 else routed
-
-    def _route_of(self, target: Target) -> tuple:
-        schema, options = target.schema, target.options
-        mode = StartMode.INITIAL if schema.table in self.initial else StartMode.INCREMENTAL
-        key_columns = [column.name for column in schema.key]
-        ops = applied_ops(mode, options.deletes)
-        return *schema.table, key_columns, ops, options.start._asdict()
-
-
-def _widened_schemas(
-    routed: DataFrame, schemas: Sequence[TargetSchema]
-) -> dict[TableName, TargetSchema]:
-    """``schemas`` with the columns that the batch's statements add."""
-    statements = routed.where("history_record is not null")
-    additions = (
-        column_additions(statements.where(is_listed([schema.table for schema in schemas])))
-        .groupBy(*COLUMN)
-        .agg(F.min(F.struct(F.struct(*LOG_ORDER, "item_no"), "target_type", "column_comment")))
-    )
-    added = defaultdict(list)
-    for db, tbl, name, first in collect_bounded(additions, len(schemas) * MAX_COLUMNS, "additions"):
-        at, target_type, comment = first
-        added[db, tbl].append(TargetColumn(name, target_type, False, comment or "", tuple(at)))
-    return {schema.table: schema.widened(added[schema.table]) for schema in schemas}
-
-
-def _table_batches(
-    routed: DataFrame, schemas: Mapping[TableName, TargetSchema]
-) -> dict[TableName, TableBatch]:
-    """Sum up the batch's changes per table, op and column, in one pass for all tables."""
-    columns = [
-        (*table, column.name, column.type)
-        for table, schema in schemas.items()
-        for column in schema.columns
-    ]
-    types = local_frame(
-        routed.sparkSession, columns, "db string, tbl string, column_name string, target_type string"
-    )
-    cell = F.expr(f"posexplode_outer(if(op = '{DELETE}', null, image)) as (place, column_name, text)")
-    is_first = F.expr("coalesce(place, 0) = 0")
-    summary = (
-        routed.where(F.isnotnull("image") & is_listed(schemas))
-        .select(*TABLE, *POSITION, "op", cell)
-        .join(F.broadcast(types), list(COLUMN), "left")
-        .groupBy(*COLUMN, "target_type", "op")
-        .agg(
-            F.count_if(is_first).alias("events"),
-            F.count("text").alias("texts"),
-            F.count_if(is_unfit("text", "target_type")).alias("failed"),
-        )
-    )
-    contents = {table: TableBatch(schema) for table, schema in schemas.items()}
-    for row in collect_bounded(summary, 4 * len(schemas) * MAX_COLUMNS, "columns in one batch"):
-        content = contents[TableName(row.db, row.tbl)]
-        content.events[row.op] += row.events
-        if row.column_name is None:
-            continue
-        content.failed_conversions[row.column_name] += row.failed
-        if row.target_type is None:
-            content.unknown_columns[row.column_name] += row.texts
-    return contents
+        return routed.sortWithinPartitions(*TABLE) if len(self.targets) > 1 else routed
+
+    def _route_of(self, table: TableName) -> tuple:
+        """A target's row in ``_ROUTE_SCHEMA``."""
+        schema, options = self.targets[table].schema, self.targets[table].options
+        mode = StartMode.INITIAL if table in self.initial else StartMode.INCREMENTAL
+        return *table, schema.key_names, applied_ops(mode, options.deletes), options.start._asdict()
 
 
 def _not_applied(routed: DataFrame) -> DataFrame:
     """The unusable messages, and statements that do more than add columns, with their reasons."""
-    reason = F.coalesce("reason", F.when(~only_adds_columns(F.col("ddl")), DDL_NOT_APPLIED))
+    of_statement = f"if({only_adds_columns_sql('ddl')}, null, '{DDL_NOT_APPLIED}')"
+    messages = with_statement(routed.where("message is not null"))
     return (
-        with_statement(routed.where("message is not null"))
-        .select("message.*", reason.alias("reason"), *TABLE)
-        .where("reason is not null")
+        evaluate_once(messages, final_reason=f"coalesce(reason, {of_statement})")
+        .where("final_reason is not null")
+        .selectExpr("message.*", "final_reason as reason", *TABLE)
     )
 
 
 def _merge(
-    target: Target, routed: DataFrame, content: TableBatch, stamp: str, batch: BatchId | None
+    target: Target, changes: DataFrame, content: TableBatch, stamp: str, batch: BatchId | None
 ) -> None:
-    table, report = content.schema.table, content.report
     if not content.events and content.schema == target.schema:
         return
-    own = (F.col("db") == table.db) & (F.col("tbl") == table.tbl) & F.isnotnull("image")
-    target.merge(
-        routed.where(own) if content.events else None,
-        stamp,
-        additions=content.schema.added,
-        unknown_columns=sorted(content.unknown_columns),
-        batch=batch,
-        report=report,
-    )
-    has_losses = report["failed_conversions"] or report["unknown_columns"]
-    _log.log(logging.WARNING if has_losses else logging.INFO, "merged into %s: %s", table, report)
+    table = content.schema.table
+    own_changes = changes.where(f"db = {literal(table.db)} and tbl = {literal(table.tbl)}")
+    target.merge(own_changes, content, stamp, batch)
+    has_losses = content.failed_conversions or content.unknown_columns
+    _log.log(logging.WARNING if has_losses else logging.INFO, "%s: %s", table, content.report)
