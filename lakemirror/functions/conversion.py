@@ -13,6 +13,7 @@ MILLIS_FORM = r"\A[0-9]{13}\z"
 INTEGER_FORM = r"\A[+-]?[0-9]+\z"
 DECIMAL_FORM = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 _FORMS = {
     "int": INTEGER_FORM,
     "bigint": INTEGER_FORM,
@@ -63,10 +64,17 @@ def is_malformed_sql(text: str, type_column: str) -> str:
 def time_text_sql(text: str) -> str:
     """Exactly 13 digits become UTC ``yyyy-MM-dd HH:mm:ss``; any other text stays."""
     seconds = f"(try_cast({text} as bigint) div 1000)"
-    moment = f"timestamp_ntz'1970-01-01 00:00:00' + {seconds} * interval '1' second"
+    moment = f"{_EPOCH} + {seconds} * interval '1' second"
     return f"if({text} rlike {literal(MILLIS_FORM)}, cast({moment} as string), {text})"
 
 
+def millis_text_sql(text: str) -> str:
+    """The way back: UTC ``yyyy-MM-dd HH:mm:ss`` becomes epoch milliseconds; other text stays."""
+    moment = f"try_cast({text} as timestamp_ntz)"
+    millis = f"({moment} - {_EPOCH}) div interval '0.001' second"
+    return f"if(string({moment}) = {text}, string({millis}), {text})"
+
+
 def _parsed_sql(text: str, target_type: str) -> str:
     # Spark's casts trim white space and accept more spellings, so the form is tested first.
     fits = f"{text} rlike {literal(_FORMS[target_type])}"

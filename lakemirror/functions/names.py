@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakemirror.functions.sql_text import literal
-from lakemirror.model import TARGET_DATABASE
+from lakemirror.model import TARGET_DATABASE, TableName
 
-_PLAIN_FOLDER = "[a-z0-9][a-z0-9_-]{0,99}"
+_PLAIN_FOLDER = "[a-z0-9][a-z0-9_/-]{0,99}"
 _UNSAFE = "[^a-z0-9_-]"
 _READABLE_LENGTH = 60
 _DIGEST_LENGTH = 16
@@ -27,12 +27,17 @@ def target_name(database: str = TARGET_DATABASE) -> Column:
     return F.concat(F.lit(f"{database}."), route())
 
 
+def table_folder(table: TableName) -> str:
+    """``db/db_tbl``: the target's name in its database's folder, so that equal names stay apart."""
+    return f"{folder_name(table.db)}/{folder_name(table.route)}"
+
+
 def folder_name(text: str) -> str:
     """A folder name that any file system accepts. A digest keeps altered texts apart."""
     if re.fullmatch(_PLAIN_FOLDER, text):
-        return text
+        return text.replace("/", ".")
     digest = hashlib.sha256(text.encode()).hexdigest()[:_DIGEST_LENGTH]
-    return f"x{re.sub(_UNSAFE, '-', text)[:_READABLE_LENGTH]}.{digest}"
+    return f"x{re.sub(_UNSAFE, '-', text)[:_READABLE_LENGTH]}+{digest}"
 
 
 def folder_name_sql(text: str) -> str:
@@ -40,4 +45,5 @@ def folder_name_sql(text: str) -> str:
     is_plain = literal(rf"\A{_PLAIN_FOLDER}\z")
     readable = f"left(regexp_replace({text}, '{_UNSAFE}', '-'), {_READABLE_LENGTH})"
     digest = f"left(sha2({text}, 256), {_DIGEST_LENGTH})"
-    return f"if({text} rlike {is_plain}, {text}, concat('x', {readable}, '.', {digest}))"
+    altered = f"concat('x', {readable}, '+', {digest})"
+    return f"if({text} rlike {is_plain}, replace({text}, '/', '.'), {altered})"

@@ -51,4 +51,5 @@ def first_half(records: DataFrame) -> DataFrame:
     if half == 0:
         return records.where("false")
     batch_no, write_id = nth_in_order(places, _WRITE_ORDER, half)
-    return records.where(f"batch_no < {batch_no} or batch_no = {batch_no} and write_id <= {write_id}")
+    in_last_batch = f"batch_no = {batch_no} and write_id <= {write_id}"
+    return records.where(f"batch_no < {batch_no} or ({in_last_batch})")

@@ -15,11 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import local_frame
 from lakemirror.model import (
     LOG_START,
     STAMP_COLUMN,
-    TARGET_DATABASE,
     BatchId,
     Position,
     StartMode,
@@ -29,7 +27,6 @@ from lakemirror.model import (
 )
 from lakemirror.operators.catalog import target_schemas
 from lakemirror.operators.events import READ
-from lakemirror.operators.row_state import STATE
 from lakemirror.operators.snapshots import snapshot_schema, to_target_form
 from lakemirror.sinks.target import DEFAULT_OPTIONS, Target, TargetOptions
 from lakemirror.sinks.warehouse import Warehouse
@@ -42,11 +39,6 @@ _log = logging.getLogger(__name__)
 CREATED, NO_KEY, NOT_FOUND = "created", "no_key", "not_found"
 SHARED_JOB = "sync"
 
-_DESCRIPTION_SCHEMA = (
-    "db string, tbl string, ordinal int, target_name string, status string, column_name string,"
-    " target_type string, is_key boolean, column_comment string"
-)
-
 
 class LoadReport(NamedTuple):
     """How many rows the source had, if it was counted, and how many its snapshot delivered."""
@@ -82,18 +74,14 @@ def create_targets(
     return statuses
 
 
-def describe_targets(warehouse: Warehouse, statuses: Mapping[TableName, str]) -> DataFrame:
-    """The columns of the created targets, read back from them, and a row for each other table."""
-    rows = []
-    for table, status in statuses.items():
-        name = f"{TARGET_DATABASE}.{table.route}"
-        if status != CREATED:
-            rows.append((*table, 0, name, status, None, None, None, None))
-            continue
-        for ordinal, column in enumerate(warehouse.target(table).schema.columns, start=1):
-            facts = (column.name, column.type, column.is_key, column.comment)
-            rows.append((*table, ordinal, name, status, *facts))
-    return local_frame(warehouse.spark, rows, _DESCRIPTION_SCHEMA)
+def recreate_target(
+    columns: DataFrame, table: TableName, warehouse: Warehouse, options: TargetOptions
+) -> Target:
+    """An empty target for ``table``, which must exist and have a primary key."""
+    status = create_targets(columns, [table], warehouse, options, drop=True)[table]
+    if status != CREATED:
+        raise ValueError(f"cannot load {table}: {status}")
+    return warehouse.target(table)
 
 
 def sync_tables(
@@ -116,7 +104,8 @@ def sync_tables(
     statuses = create_targets(columns, tables, warehouse, options)
     targets = {table: warehouse.target(table) for table in statuses if statuses[table] == CREATED}
     initial = tables if mode == StartMode.INITIAL else newcomers
-    sync = TableSync(targets, warehouse.set_aside(SHARED_JOB), initial, stamp=stamp)
+    keyless = statuses.keys() - targets.keys()
+    sync = TableSync(targets, warehouse.set_aside(SHARED_JOB), initial, keyless, stamp=stamp)
     run.for_each_batch(messages, sync.apply)
     return targets
 
@@ -152,28 +141,28 @@ def initial_load(
 
     Other targets are left alone, so this is also how a table joins a running sync.
     """
-    status = create_targets(columns, [table], warehouse, options, drop=True)[table]
-    if status != CREATED:
-        raise ValueError(f"cannot load {table}: {status}")
-    target = warehouse.target(table)
+    target = recreate_target(columns, table, warehouse, options)
     sync = own_sync(warehouse, [target.schema], StartMode.INITIAL, options, stamp)
     reads: dict[int, int] = {}
 
     def load_batch(rows: DataFrame, batch: BatchId) -> None:
         for content in sync.apply(rows, batch).values():
             reads[batch.number] = content.events[READ]
-        _log.info("%s: %d snapshot reads for %s source rows", table, sum(reads.values()), source_rows)
+        _log.info("%s: %d of %s snapshot rows read", table, sum(reads.values()), source_rows)
 
     # The emptied target needs the whole log again, so each load has a checkpoint of its own.
     checkpoint = f"{run.checkpoint}/load-{target.table.commit().version}"
     replace(run, checkpoint=checkpoint, interval=None).for_each_batch(messages, load_batch)
-    report = LoadReport(source_rows, target.table.read().where(f"{STATE}.snapshot_read").count())
+    report = LoadReport(source_rows, target.snapshot_rows())
     _log.info("%s loaded: %s, complete: %s", table, report, report.complete)
     return report
 
 
 def load_snapshot(
-    target: Target, source: DataFrame, hand_over: Position = LOG_START, stamp: datetime | None = None
+    target: Target,
+    source: DataFrame,
+    hand_over: Position = LOG_START,
+    stamp: datetime | None = None,
 ) -> None:
     """Make a whole source table the target's first version, unless it has one.
 
@@ -192,7 +181,6 @@ def copy_table(
     table: TableName,
     warehouse: Warehouse,
     *,
-    ranges: int = 16,
     types: Mapping[str, str] | None = None,
     hand_over: Position = LOG_START,
     options: TargetOptions = DEFAULT_OPTIONS,
@@ -202,7 +190,7 @@ def copy_table(
 
     Column names and types come from the database; ``types`` overrides single columns.
     """
-    source = database.read_in_ranges(source_table, key, ranges)
+    source = database.read_in_ranges(source_table, key)
     schema = snapshot_schema(source, table, [key.strip('`"').lower()], types)
     target = warehouse.target(table).create(schema, options, drop=True)
     load_snapshot(target, source, hand_over, stamp)

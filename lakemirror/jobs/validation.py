@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions.sql_text import identifier
-from lakemirror.model import STAMP_COLUMN, TargetSchema, stamp_text
+from lakemirror.model import STAMP_COLUMN, DeleteMode, TargetSchema, stamp_text
 from lakemirror.operators.events import CHANGE_OPS, DELETE, log_order
 from lakemirror.operators.keys import target_events, typed_image
 from lakemirror.operators.reconcile import DIFFERENT, EXTRA, MISSING, compare_rows
@@ -33,22 +34,31 @@ def validate(
     than ``extra`` if its last change was a delete. The report's commit holds both row counts.
     """
     schema = target.schema
-    key = [column.name for column in schema.key]
     findings = _compare(target, source).drop("source_row", "target_row")
     if messages is not None:
         is_explained = (F.col("finding") == EXTRA) & F.col("was_deleted")
         findings = (
-            findings.join(_deleted_keys(messages, schema), key, "left")
+            findings.join(_deleted_keys(messages, schema), schema.key_names, "left")
             .withColumn("finding", F.when(is_explained, IGNORED_DELETE).otherwise(F.col("finding")))
             .drop("was_deleted")
         )
-    counts = {"source_rows": source.count(), "target_rows": target.read().count()}
+    counts = {"source_rows": source.count(), "target_rows": _live_rows(target).count()}
     _log.info("validating %s: %s", schema.table, counts)
     report = VersionedTable(source.sparkSession, location)
     report.overwrite(findings, report=counts)
     return report
 
 
+def summary(report: VersionedTable) -> dict[str, int]:
+    """Both row counts of a validation, and how many keys have each finding."""
+    return report.commit().report | _tally(report.read(), [*_REPAIRS, IGNORED_DELETE])
+
+
+def has_drift(counts: Mapping[str, int]) -> bool:
+    """Whether a :func:`summary` shows more than the deletes that the sync ignores on purpose."""
+    return any(counts[finding] for finding in _REPAIRS)
+
+
 def repair(target: Target, source: DataFrame, stamp: datetime | None = None) -> dict[str, int]:
     """Make the target equal ``source`` in one commit that writes only the rows that were wrong.
 
@@ -56,8 +66,7 @@ def repair(target: Target, source: DataFrame, stamp: datetime | None = None) ->
     Returns how many rows were inserted, updated and deleted.
     """
     findings = cut_lineage(_compare(target, source))
-    tallies = (f"count_if(finding = '{finding}') as {kind}" for finding, kind in _REPAIRS.items())
-    counts = findings.selectExpr(*tallies).first().asDict()
+    counts = {_REPAIRS[finding]: keys for finding, keys in _tally(findings, _REPAIRS).items()}
     _log.info("repairing %s: %s", target.schema.table, counts)
     if any(counts.values()):
         in_source = set(findings.schema["source_row"].dataType.names)
@@ -74,12 +83,21 @@ def repair(target: Target, source: DataFrame, stamp: datetime | None = None) ->
     return counts
 
 
+def _tally(findings: DataFrame, kinds: Iterable[str]) -> dict[str, int]:
+    counts = (f"count_if(finding = '{kind}') as {kind}" for kind in kinds)
+    return findings.selectExpr(*counts).first().asDict()
+
+
 def _compare(target: Target, source: DataFrame) -> DataFrame:
     """Compare on the columns that both sides have, except the stamp."""
     schema = target.schema
     types = {column.name: column.type for column in (*schema.base, *schema.added)}
-    key = [column.name for column in schema.key]
-    return compare_rows(to_target_form(source, types), target.read(), key)
+    return compare_rows(to_target_form(source, types), _live_rows(target), schema.key_names)
+
+
+def _live_rows(target: Target) -> DataFrame:
+    rows = target.read()
+    return rows.where("not is_deleted") if target.options.deletes == DeleteMode.FLAG else rows
 
 
 def _deleted_keys(messages: DataFrame, schema: TargetSchema) -> DataFrame:

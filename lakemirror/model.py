@@ -59,6 +59,12 @@ class Position(NamedTuple):
     pos: int
     row_no: int
 
+    @classmethod
+    def parse(cls, text: str) -> Position:
+        """A position written as ``file_no:pos:row_no``."""
+        file_no, pos, row_no = map(int, text.split(":"))
+        return cls(file_no, pos, row_no)
+
 
 # Snapshot reads all stand here, before any change.
 LOG_START = Position(0, 0, 0)

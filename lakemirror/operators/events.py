@@ -8,6 +8,9 @@ lower-cased column names to texts, in which an absent column differs from a null
 
 *Log order* is by position, then ``msg_id``. Delivery is at least once, so one event may come as
 several *copies*: messages that agree in table, position, op and both images.
+
+Where only events are asked for, ``messages`` may also be events that were parsed and stored
+earlier. They are recognised by having no ``payload``.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import evaluate_once
+from lakemirror.functions.date_math import HOUR_MS, floor_to, from_millis
 from lakemirror.functions.json_text import (
     is_json_object_sql,
     numbers_as_written_sql,
@@ -33,6 +37,8 @@ CHANGE_OPS = (CREATE, UPDATE, DELETE)
 ALL_OPS = (READ, CREATE, UPDATE, DELETE)
 
 BOTH_IMAGES, KEY_IMAGE, NO_IMAGES = ("before", "after"), ("image",), ()
+IMAGE_OF_BOTH_SQL = f"if(op = '{DELETE}', before, after) as image"
+
 TABLE = ("db", "tbl")
 POSITION = ("file_no", "pos", "row_no")
 LOG_ORDER = (*POSITION, "msg_id")
@@ -95,6 +101,8 @@ def parse_messages(messages: DataFrame, images: Sequence[str] = BOTH_IMAGES) ->
 
 def all_events(messages: DataFrame, images: Sequence[str] = BOTH_IMAGES) -> DataFrame:
     """The row events and schema events among :func:`parse_messages`, copies included."""
+    if not is_raw(messages):
+        return messages
     parsed = (
         _with_envelope(messages, "_event", images)
         .where("coalesce(_event.op, _event.historyRecord) is not null")
@@ -120,12 +128,27 @@ def mentioning(messages: DataFrame, field: str, values: Collection[str]) -> Data
     This only saves work: whatever might match stays, such as payloads with Unicode escapes.
     """
     are_plain = all(re.fullmatch(r"\w+", value, re.ASCII) for value in values)
-    if not are_plain or len(values) > _MAX_SEARCHED_VALUES:
+    if not is_raw(messages) or not are_plain or len(values) > _MAX_SEARCHED_VALUES:
         return messages
     pattern = rf'"{field}"\s*:\s*"(?iu:{"|".join(sorted(values))})"'
     return messages.where(rf"payload rlike {literal(pattern)} or contains(payload, '\\u')")
 
 
+def is_raw(messages: DataFrame) -> bool:
+    """Whether ``messages`` still have to be parsed."""
+    return "payload" in messages.columns
+
+
+def commit_day() -> Column:
+    """The UTC date on which an event was committed at the source."""
+    return from_millis(F.col("commit_ms")).cast("date").alias("commit_day")
+
+
+def commit_hour() -> Column:
+    """The start of the UTC hour in which an event was committed at the source."""
+    return from_millis(floor_to(F.col("commit_ms"), HOUR_MS)).alias("commit_hour")
+
+
 def log_order() -> Column:
     """An event's place in log order, as one comparable value."""
     return F.expr(f"struct({', '.join(LOG_ORDER)})")
@@ -172,9 +195,8 @@ def _with_envelope(messages: DataFrame, name: str, images: Sequence[str]) -> Dat
 
 def _flatten(parsed: DataFrame, images: Sequence[str]) -> DataFrame:
     columns = [*(name for name in parsed.columns if name != "_event"), *_EVENT_COLUMNS, *images]
-    if tuple(images) == BOTH_IMAGES:
-        columns.append(f"if(_event.op = '{DELETE}', before, after) as image")
-    return (_with_images(parsed, images) if images else parsed).selectExpr(*columns)
+    flat = (_with_images(parsed, images) if images else parsed).selectExpr(*columns)
+    return flat.selectExpr("*", IMAGE_OF_BOTH_SQL) if tuple(images) == BOTH_IMAGES else flat
 
 
 def _with_images(parsed: DataFrame, images: Sequence[str]) -> DataFrame:

@@ -9,11 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemirror.functions.date_math import floor_to, millis_of, to_millis
-from lakemirror.model import TableName
-from lakemirror.operators.events import LOG_ORDER, POSITION, TABLE
+from lakemirror.model import LOG_START, Position, TableName
+from lakemirror.operators.events import (
+    LOG_ORDER,
+    NO_IMAGES,
+    POSITION,
+    TABLE,
+    all_events,
+    commit_day,
+)
 from lakemirror.operators.keys import ROW_KEY
 from lakemirror.operators.routing import is_listed, table_frame
-from lakemirror.operators.row_history import commit_day
 from lakemirror.session import cut_lineage
 
 # Percentiles are off by at most one rank in this many.
@@ -27,6 +33,12 @@ def lag_ms() -> Column:
     return to_millis(F.col("received_at")) - F.col("commit_ms")
 
 
+def log_end(messages: DataFrame) -> Position:
+    """The position just after the last event that has landed: where a sync from now on starts."""
+    last = all_events(messages, NO_IMAGES).agg(F.max(F.struct(*POSITION))).first()[0]
+    return Position(last.file_no, last.pos, last.row_no + 1) if last else LOG_START
+
+
 def table_positions(changes: DataFrame, tables: Collection[TableName]) -> DataFrame:
     """Each listed table's last change, and how far it lies behind the newest of the whole log."""
     summary = cut_lineage(

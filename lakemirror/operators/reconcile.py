@@ -50,8 +50,8 @@ def compare_rows(source: DataFrame, target: DataFrame, key: Sequence[str]) -> Da
         target.selectExpr(*key_names, "struct(*) as target_row"), list(key), "full"
     )
     tests = (
-        f"if(source_row.{identifier(name)} <=> target_row.{identifier(name)}, null, {literal(name)})"
-        for name in source.columns
+        f"if(source_row.{quoted} <=> target_row.{quoted}, null, {literal(name)})"
+        for name, quoted in zip(source.columns, map(identifier, source.columns), strict=True)
     )
     in_both = "source_row is not null and target_row is not null"
     differing = f"if({in_both}, nullif(concat_ws(',', {', '.join(tests)}), ''), null)"

@@ -31,8 +31,11 @@ UNROUTED, UNSUPPORTED = "unrouted", "unsupported"
 
 def is_listed(tables: Collection[TableName]) -> Column:
     """Whether ``db`` and ``tbl`` name one of ``tables``. A set lookup, not a join; never null."""
+    # The test of ``tbl`` alone adds nothing but a filter that a Parquet scan can use.
+    by_table = is_one_of_sql("tbl", sorted({tbl for _, tbl in tables}))
     name = f"concat(db, {literal(NAME_SEPARATOR)}, tbl)"
-    return F.expr(f"coalesce({is_one_of_sql(name, map(NAME_SEPARATOR.join, tables))}, false)")
+    by_name = is_one_of_sql(name, map(NAME_SEPARATOR.join, tables))
+    return F.expr(f"db is not null and tbl is not null and {by_table} and {by_name}")
 
 
 def table_frame(spark: SparkSession, tables: Collection[TableName]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.functions.date_math import from_millis, millis_between, truncate
+from lakemirror.functions.date_math import millis_between, truncate
 from lakemirror.model import TargetSchema
 from lakemirror.operators.events import (
     CREATE,
@@ -14,6 +14,7 @@ from lakemirror.operators.events import (
     POSITION,
     READ,
     TABLE,
+    commit_day,
     distinct_events,
     log_chunk,
     log_order,
@@ -29,11 +30,6 @@ from lakemirror.operators.ordered import (
 )
 
 
-def commit_day() -> Column:
-    """The UTC date on which an event was committed at the source."""
-    return from_millis(F.col("commit_ms")).cast("date").alias("commit_day")
-
-
 def latest_changes(events: DataFrame) -> DataFrame:
     """Each row's last event in log order."""
     last = F.max(F.struct(*LOG_ORDER, "op")).alias("last")

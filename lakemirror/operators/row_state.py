@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.functions.conversion import converted_sql
+from lakemirror.functions.conversion import TIME_WORD, converted_sql, millis_text_sql
 from lakemirror.functions.sql_text import identifier, literal
 from lakemirror.model import STAMP_COLUMN, DeleteMode, TargetColumn, TargetSchema
 from lakemirror.operators.events import CREATE, DELETE, LOG_ORDER_TYPE, READ, log_order
@@ -72,9 +72,8 @@ class RowLayout:
         return replace(self, schema=schema, extras=[name for name in names if name not in created])
 
     def from_events(self, events: DataFrame, stamp: str = "", version: int = 0) -> DataFrame:
-        """One stored row per key from events with an ``image``. Only winning texts are converted."""
+        """One stored row per key from events. Only the texts that win are converted."""
         is_write = f"op != '{DELETE}'"
-        key_names = {column.name for column in self.schema.key}
         aggregates = [
             f"max(if({is_write}, struct(at, op), null)) as written",
             f"max(if({is_write}, null, struct(at, commit_ms))) as deleted",
@@ -83,12 +82,13 @@ class RowLayout:
             f"bool_or(op = '{READ}') as snapshot_read",
         ]
         for slot, name in enumerate(self._tracked_names):
-            holds = f"{is_write} and map_contains_key(image, {literal(name)})"
             cell = f"struct(at, image[{literal(name)}] as value)"
-            aggregates.append(f"max(if({name in key_names} or {holds}, {cell}, null)) as cell{slot}")
-        key = self.key_sql([f"image[{literal(column.name)}]" for column in self.schema.key])
+            if name not in self.schema.key_names:
+                cell = f"if({is_write} and map_contains_key(image, {literal(name)}), {cell}, null)"
+            aggregates.append(f"max({cell}) as cell{slot}")
+        key = self.key_sql([f"image[{literal(name)}]" for name in self.schema.key_names])
         folded = (
-            events.select(F.expr(key).alias(KEY), log_order().alias("at"), "op", "commit_ms", "image")
+            events.withColumns({KEY: F.expr(key), "at": log_order()})
             .groupBy(KEY)
             .agg(*map(F.expr, aggregates))
         )
@@ -123,10 +123,11 @@ class RowLayout:
             "set_at": f"array_repeat({place}, {len(self._tracked_names)})",
             "texts": f"array({', '.join(map(value, self.extras))})",
         }
+        key_texts = [_logged_text_sql(identifier(c.name), c) for c in self.schema.key]
         stored = rows.selectExpr(
             *(f"{value(c.name, c.type)} as {identifier(c.name)}" for c in self.schema.base),
             STAMP_COLUMN,
-            f"{self.key_sql([value(column.name) for column in self.schema.key])} as {KEY}",
+            f"{self.key_sql(key_texts)} as {KEY}",
             f"cast(struct({', '.join(marks.values())}) as {_STATE_TYPE}) as {STATE}",
         )
         return self.with_added_columns(stored)
@@ -174,7 +175,7 @@ class RowLayout:
         """
         parts = []
         for text, column in zip(texts, self.schema.key, strict=True):
-            part = f"coalesce(string({_key_value_sql(text, column)}), {text})"
+            part = _canonical_sql(text, column)
             for special in ("\\", KEY_SEPARATOR):
                 escaped = "\\" + special
                 part = f"replace({part}, {literal(special)}, {literal(escaped)})"
@@ -188,12 +189,13 @@ class RowLayout:
     def _flatten(self, folded: DataFrame, values: Sequence[str], stamped: str) -> DataFrame:
         """Stored rows from folded marks and cells, without values that no longer hold."""
         base, slots = self.schema.base, range(len(self._tracked_names))
-        columns = [
-            f"{value if column.is_key else self._unless_void(slot, value)} as {identifier(column.name)}"
-            for slot, (column, value) in enumerate(zip(base, values, strict=True))
-        ]
+        columns = []
+        for slot, (column, value) in enumerate(zip(base, values, strict=True)):
+            holding = value if column.is_key else self._unless_void(slot, value)
+            columns.append(f"{holding} as {identifier(column.name)}")
         places = ", ".join(f"cell{slot}.at" for slot in slots)
-        texts = ", ".join(self._unless_void(slot, f"cell{slot}.value") for slot in slots[len(base) :])
+        extra_slots = slots[len(base) :]
+        texts = ", ".join(self._unless_void(slot, f"cell{slot}.value") for slot in extra_slots)
         state = f"struct({', '.join(_MARKS)}, {stamped}.version, array({places}), array({texts}))"
         stored = folded.selectExpr(
             *columns,
@@ -217,7 +219,17 @@ def current_rows(events: DataFrame, layout: RowLayout) -> DataFrame:
     return layout.current(layout.from_events(events)).drop(STAMP_COLUMN, KEY, STATE)
 
 
-def _key_value_sql(text: str, column: TargetColumn) -> str:
+def _canonical_sql(text: str, column: TargetColumn) -> str:
+    """One spelling for each number, without the rounding that a double would bring."""
+    if column.type in ("int", "bigint"):
+        return f"coalesce(string(try_cast({text} as bigint)), {text})"
     if column.type in ("float", "double"):
-        return f"try_cast({text} as decimal(38, 18))"
-    return converted_sql(text, column.name, column.type)
+        digits = f"string(try_cast({text} as decimal(38, 18)))"
+        return f"coalesce(regexp_replace({digits}, '[.]?0*$', ''), {text})"
+    return text
+
+
+def _logged_text_sql(value: str, column: TargetColumn) -> str:
+    """A value in target form as the log would give it: time text goes back to milliseconds."""
+    is_time = column.type == "string" and TIME_WORD in column.name
+    return millis_text_sql(value) if is_time else f"string({value})"

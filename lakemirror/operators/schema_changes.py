@@ -16,9 +16,12 @@ from lakemirror.operators.events import (
     TABLE,
     all_events,
     distinct_events,
+    is_raw,
     log_chunk,
     log_order,
+    row_events,
 )
+from lakemirror.session import cut_lineage
 
 _HISTORY_RECORD = (
     "ddl string, tableChanges array<struct<table struct<primaryKeyColumnNames array<string>,"
@@ -28,8 +31,9 @@ _HISTORY_RECORD = (
 
 def schema_events(messages: DataFrame) -> DataFrame:
     """The schema events among ``messages``. Payloads that cannot be one are not parsed."""
-    candidates = messages.where(r"contains(payload, 'historyRecord') or contains(payload, '\\u00')")
-    return all_events(candidates, NO_IMAGES).where("history_record is not null")
+    if is_raw(messages):
+        messages = messages.where(r"contains(payload, 'historyRecord') or contains(payload, '\\u')")
+    return all_events(messages, NO_IMAGES).where("history_record is not null")
 
 
 def with_statement(events: DataFrame) -> DataFrame:
@@ -58,8 +62,7 @@ def column_additions(events: DataFrame) -> DataFrame:
 
 def logged_additions(messages: DataFrame) -> DataFrame:
     """:func:`column_additions` of a whole log, counting each event once."""
-    events = distinct_events(schema_events(messages), "history_record", identity="kind")
-    return column_additions(events)
+    return column_additions(_distinct_schema_events(messages))
 
 
 def evolved_columns(columns: DataFrame, additions: DataFrame) -> DataFrame:
@@ -107,34 +110,23 @@ def evolved_columns(columns: DataFrame, additions: DataFrame) -> DataFrame:
 
 def schema_history(messages: DataFrame) -> DataFrame:
     """Each table's logged descriptions in log order, with the row events written under each."""
-    described = with_statement(all_events(messages))
-    events = distinct_events(described, "description").where(
-        "op is not null or description is not null"
-    )
-    # Row events are counted per chunk of the log and version within the chunk. Only those counts
-    # meet per table, where the ones from before a chunk's first version take the preceding one.
-    in_chunk = Window.partitionBy(*TABLE, "chunk").orderBy(*LOG_ORDER)
-    stretches = (
-        events.withColumn("chunk", log_chunk())
-        .withColumn("since", F.max(F.when(F.isnull("op"), log_order())).over(in_chunk))
-        .groupBy(*TABLE, "chunk", "since")
-        .agg(F.count("op").alias("row_events"), F.max("description").alias("description"))
-    )
-    per_table = Window.partitionBy(*TABLE)
-    versions = (
-        stretches.withColumn("since", F.max("since").over(per_table.orderBy("chunk", "since")))
-        .where("since is not null")
-        .groupBy(*TABLE, "since")
-        .agg(F.sum("row_events").alias("row_events"), F.max("description").alias("description"))
+    entry = "struct(c.position, c.name || ':' || c.typeName as text)"
+    columns = f"transform(description.columns, c -> {entry})"
+    versions = cut_lineage(
+        with_statement(_distinct_schema_events(messages))
+        .where("description is not null")
+        .selectExpr(
+            *TABLE,
+            *LOG_ORDER,
+            f"lower(concat_ws(',', sort_array({columns}).text)) as column_list",
+            "lower(concat_ws(',', description.primaryKeyColumnNames)) as key_columns",
+        )
     )
-    entries = "transform(description.columns, c -> (c.position, c.name || ':' || c.typeName as text))"
-    return versions.select(
+    counts = _events_per_version(distinct_events(row_events(messages)), versions)
+    return versions.join(counts, "msg_id").select(
         *TABLE,
-        F.row_number().over(per_table.orderBy("since")).alias("version"),
-        "since.msg_id",
-        F.expr(f"lower(concat_ws(',', sort_array({entries}).text)) as column_list"),
-        F.expr("lower(concat_ws(',', description.primaryKeyColumnNames)) as key_columns"),
-        "row_events",
+        F.row_number().over(Window.partitionBy(*TABLE).orderBy(*LOG_ORDER)).alias("version"),
+        *("msg_id", "column_list", "key_columns", "row_events"),
     )
 
 
@@ -158,3 +150,29 @@ def unapplied_changes(messages: DataFrame, columns: DataFrame) -> DataFrame:
         "catalog_type",
         "current_type",
     )
+
+
+def _distinct_schema_events(messages: DataFrame) -> DataFrame:
+    return distinct_events(schema_events(messages), "history_record", identity="kind")
+
+
+def _events_per_version(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each version's ``msg_id`` with the number of ``row_events`` between it and the next.
+
+    Events are counted per chunk of the log and version within the chunk. Only those counts meet
+    per table, where the ones from before a chunk's first version go to the preceding one.
+    """
+    timeline = events.selectExpr(*TABLE, *LOG_ORDER, "false as is_version").union(
+        versions.selectExpr(*TABLE, *LOG_ORDER, "true")
+    )
+    in_chunk = Window.partitionBy(*TABLE, "chunk").orderBy(*LOG_ORDER)
+    in_table = Window.partitionBy(*TABLE).orderBy("chunk", "since")
+    return (
+        timeline.withColumn("chunk", log_chunk())
+        .withColumn("since", F.max(F.when(F.col("is_version"), log_order())).over(in_chunk))
+        .groupBy(*TABLE, "chunk", "since")
+        .agg(F.expr("count_if(not is_version) as row_events"))
+        .select(F.max("since").over(in_table)["msg_id"].alias("msg_id"), "row_events")
+        .groupBy("msg_id")
+        .agg(F.expr("sum(row_events) as row_events"))
+    )

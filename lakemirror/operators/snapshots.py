@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BinaryType, DataType, DateType, TimestampNTZType, TimestampType
 
 from lakemirror.functions.date_math import from_millis
 from lakemirror.functions.date_text import TO_SECOND, format_as
@@ -29,7 +29,8 @@ def snapshot_schema(
 def to_target_form(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The source columns named in ``types``, converted to those target types.
 
-    Numbers beyond their type become null and times become UTC text to the second.
+    Values come out as they would from the log: numbers beyond their type become null, times UTC
+    text to the second, dates day numbers and bytes Base64.
     """
     fields = {field.name.lower(): field for field in rows.schema}
     return rows.select(
@@ -82,6 +83,14 @@ def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
 
 
 def _converted(value: Column, source_type: DataType) -> Column:
-    if isinstance(source_type, TimestampType):
-        return format_as(from_millis(F.unix_millis(value)), TO_SECOND)
-    return format_as(value, TO_SECOND) if isinstance(source_type, TimestampNTZType) else value
+    match source_type:
+        case TimestampType():
+            return format_as(from_millis(F.unix_millis(value)), TO_SECOND)
+        case TimestampNTZType():
+            return format_as(value, TO_SECOND)
+        case DateType():
+            return F.unix_date(value)
+        case BinaryType():
+            return F.translate(F.base64(value), "\r\n", "")
+        case _:
+            return value

@@ -55,7 +55,8 @@ def time_forms(events: DataFrame) -> DataFrame:
 
 def conversion_failures(events: DataFrame, columns: DataFrame) -> DataFrame:
     """The columns in which values are ``malformed`` for, or ``out_of_range`` of, their type."""
-    cells = image_cells(distinct_events(events.where("after is not null"), "after"), *TABLE, "msg_id")
+    writes = distinct_events(events.where("after is not null"), "after")
+    cells = image_cells(writes, *TABLE, "msg_id")
     strict_types = typed_columns(columns).where("target_type != 'string'")
     checked = with_target_type(cells.where("text is not null"), strict_types).select(
         *COLUMN, "target_type", "text", F.expr(is_unfit_sql("text", "target_type")).alias("unfit")

@@ -17,7 +17,7 @@ from lakemirror.plans.inputs import Inputs, catch_up
 from lakemirror.session import new_work_folder
 from lakemirror.sinks.versioned import VersionedTable
 from lakemirror.sources.change_log import MESSAGE_SCHEMA
-from lakemirror.streaming.log_intake import drop_copies
+from lakemirror.streaming.log_intake import DistinctLog, EventStore
 
 
 def parse_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +91,25 @@ def cast_to_target_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_redelivered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stream with every event once, and show how often each was delivered."""
     folder = new_work_folder(spark, "distinct-log")
-    log = drop_copies(Inputs(spark, data_dir).message_stream(), f"{folder}/log", catch_up(folder))
+    log = DistinctLog(spark, f"{folder}/log")
+    log.follow(Inputs(spark, data_dir).message_stream(), catch_up(folder))
     return log.read().select("msg_id", *TABLE, "op", *POSITION, "deliveries", "first_received")
 
 
+def store_parsed_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the stream once into a columnar store, and size up each table's days in it."""
+    folder = new_work_folder(spark, "events")
+    store = EventStore(spark, f"{folder}/store")
+    store.follow(Inputs(spark, data_dir).message_stream(), catch_up(folder))
+    written_values = F.expr("coalesce(sum(array_size(map_keys(after))), 0) as written_values")
+    return (
+        store.read()
+        .fillna({"tbl": ""})
+        .groupBy(*TABLE, F.expr("date(received_at) as received_day"))
+        .agg(*_counts_by_kind(), written_values)
+    )
+
+
 def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a compacted version of the log, and show why each of its messages was kept."""
     inputs = Inputs(spark, data_dir)

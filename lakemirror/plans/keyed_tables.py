@@ -42,8 +42,11 @@ def keyed_table_changes_between(
 ) -> DataFrame:
     """The net changes between two commits, for a reader that has seen the earlier one."""
     changes = _with_all_batches(spark, data_dir).changes_between(earlier, later)
-    sides = (f"{side}.{name} as {side}_{name}" for name in ("write_id", "fare") for side in ("old", "new"))
-    return changes.selectExpr(*_KEY, "change_kind", *sides)
+    return changes.selectExpr(
+        *(*_KEY, "change_kind"),
+        *("old.write_id as old_write_id", "new.write_id as new_write_id"),
+        *("old.fare as old_fare", "new.fare as new_fare"),
+    )
 
 
 def keyed_table_plain_insert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +64,8 @@ def keyed_table_delete_first_half(spark: SparkSession, data_dir: str) -> DataFra
     """Store all inserted and upserted trips, then delete the keys of the earlier half."""
     writes, location = _writes_and_location(spark, data_dir)
     table = _open(writes, location)
-    records = writes.where(F.col("write_kind").isin(INSERT, UPSERT)).where(table.layout.is_valid_sql)
+    valid = writes.where(table.layout.is_valid_sql)
+    records = valid.where(F.col("write_kind").isin(INSERT, UPSERT))
     table.write(UPSERT, records, batch_no=1)
     table.write(DELETE, first_half(records), batch_no=2)
     return table.read().select(*_KEY, "write_id", "rider", "fare")

@@ -15,7 +15,7 @@ from lakemirror.operators.row_history import late_arrivals
 from lakemirror.operators.volume_baseline import volume_alerts
 from lakemirror.plans.inputs import Inputs, catch_up
 from lakemirror.session import new_work_folder
-from lakemirror.streaming import monitors
+from lakemirror.streaming.monitors import Monitors
 
 _SLOW_AFTER = timedelta(minutes=3)
 _LONGEST_SILENCE = timedelta(hours=3)
@@ -26,16 +26,18 @@ _VOLUME_PERIODS = (datetime(2023, 12, 25), datetime(2024, 1, 5), datetime(2024,
 def load_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's running counts per table and op, with each table's total."""
     stream, folder = Inputs(spark, data_dir).message_stream(), new_work_folder(spark, "progress")
-    counts = monitors.track_progress(stream, f"{folder}/counts", catch_up(folder)).read()
+    monitors = Monitors(spark, folder)
+    monitors.track_progress(stream, catch_up(folder))
     total = F.sum("messages").over(Window.partitionBy(*TABLE)).alias("table_messages")
-    return counts.select(*TABLE, "op", "messages", total, "last_commit_ms")
+    return monitors.progress.read().select(*TABLE, "op", "messages", total, "last_commit_ms")
 
 
 def sync_event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events of each table the sync applies, ignores or doesn't understand."""
     inputs, folder = Inputs(spark, data_dir), new_work_folder(spark, "event-log")
-    log, _ = monitors.log_events(inputs.message_stream(), inputs.listed(), folder, catch_up(folder))
-    return log.read()
+    monitors = Monitors(spark, folder)
+    monitors.log_events(inputs.message_stream(), inputs.listed(), catch_up(folder))
+    return monitors.event_log.read()
 
 
 def lag_alerts_stream(
@@ -43,10 +45,9 @@ def lag_alerts_stream(
 ) -> DataFrame:
     """The delay from commit to arrival per listed table and hour, with alerts."""
     inputs, folder = Inputs(spark, data_dir), new_work_folder(spark, "lag")
-    alerts = monitors.watch_lag(
-        inputs.message_stream(), inputs.listed(), slow_after, f"{folder}/alerts", catch_up(folder)
-    )
-    return alerts.read()
+    monitors = Monitors(spark, folder)
+    monitors.watch_lag(inputs.message_stream(), inputs.listed(), slow_after, catch_up(folder))
+    return monitors.lag.read()
 
 
 def sync_positions(spark: SparkSession, data_dir: str) -> DataFrame:

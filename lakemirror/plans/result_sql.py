@@ -14,23 +14,25 @@ _SQL = Path(__file__).parent / "sql"
 
 def result_statements(folder: Path = _SQL) -> dict[str, str]:
     """The complete statement of every ``.sql`` file in ``folder``, by the file's name."""
-    return {path.stem: _complete(path) for path in sorted(folder.glob("*.sql"))}
+    paths = sorted(folder.glob("*.sql"))
+    return {path.stem: complete_statement(path.read_text(encoding="utf-8")) for path in paths}
 
 
-def _complete(path: Path) -> str:
+def complete_statement(body: str) -> str:
+    """A statement together with the shared expressions that it uses."""
     shared: dict[str, str] = {}
-    body = _read(path, shared)
+    _gather(body, shared)
     if not shared:
         return body
     definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{sql})" for name, sql in shared.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{body})"
 
 
-def _read(path: Path, shared: dict[str, str]) -> str:
-    """A file's text. What it uses is added to ``shared``, each part after the parts it needs."""
-    text = path.read_text(encoding="utf-8")
+def _gather(text: str, shared: dict[str, str]) -> None:
+    """Add what ``text`` uses to ``shared``, each part after the parts that it needs."""
     uses = re.match(r"-- uses: (.*)", text)
     for name in uses[1].split(", ") if uses else ():
         if name not in shared:
-            shared[name] = _read(_SQL / "shared" / f"{name}.sql", shared)
-    return text
+            part = (_SQL / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+            _gather(part, shared)
+            shared[name] = part

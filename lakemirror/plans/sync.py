@@ -10,18 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import conformed_columns, union_all
-from lakemirror.jobs.sync import (
-    create_targets,
-    describe_targets,
-    initial_load,
-    load_snapshot,
-    own_sync,
-    sync_tables,
-)
-from lakemirror.model import DeleteMode, Position, StartMode, TargetColumn
+from lakemirror.jobs.sync import create_targets, initial_load, load_snapshot, own_sync, sync_tables
+from lakemirror.jobs.sync_reports import describe_targets, loss_report
+from lakemirror.model import DeleteMode, Position, StartMode, TableName, TargetColumn
 from lakemirror.operators.catalog import target_schemas
 from lakemirror.operators.events import POSITION
-from lakemirror.operators.row_state import STATE
 from lakemirror.plans.inputs import (
     MEMBERS,
     PARCELS,
@@ -52,26 +45,27 @@ def sync_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_targets(warehouse, statuses)
 
 
-def sync_all_tables_stream(spark: SparkSession, data_dir: str, stamp: datetime = STAMP) -> DataFrame:
+def sync_all_tables_stream(
+    spark: SparkSession, data_dir: str, stamp: datetime = STAMP
+) -> DataFrame:
     """Sync all listed tables from one stream, and show every non-null cell of their targets."""
-    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    targets = sync_tables(
-        inputs.message_stream(),
-        inputs.existing_columns(),
-        inputs.listed(),
-        warehouse,
-        catch_up(warehouse.location),
-        stamp=stamp,
-    )
+    targets = _sync_listed(Inputs(spark, data_dir), new_warehouse(spark), stamp)
     return union_all(spark, (target.cells() for target in targets.values()), CELL_SCHEMA)
 
 
+def sync_loss_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync all listed tables, and show the values and messages that reached no target."""
+    warehouse = new_warehouse(spark)
+    return loss_report(warehouse, _sync_listed(Inputs(spark, data_dir), warehouse, STAMP))
+
+
 def sync_whole_databases_stream(
     spark: SparkSession, data_dir: str, databases: list[str] | None = None
 ) -> DataFrame:
     """Mirror every keyed table of ``databases``, by default all, and show their non-null cells."""
     inputs, folder = Inputs(spark, data_dir), new_work_folder(spark, "databases")
-    mirror = DatabaseMirror(spark, folder).create(inputs.existing_columns(), databases)
+    mirror = DatabaseMirror(spark, folder)
+    mirror.create(inputs.existing_columns(), databases)
     catch_up(folder).for_each_batch(inputs.message_stream(), mirror.apply)
     return mirror.cells()
 
@@ -99,7 +93,9 @@ def sync_added_columns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_as(warehouse.target(MEMBERS.table), _WIDENED_MEMBERS.base)
 
 
-def sync_merge_into_replica(spark: SparkSession, data_dir: str, stamp: datetime = STAMP) -> DataFrame:
+def sync_merge_into_replica(
+    spark: SparkSession, data_dir: str, stamp: datetime = STAMP
+) -> DataFrame:
     """Merge the landed log into the existing replica of the payments, in one commit."""
     return _read_as(merged_replica(Inputs(spark, data_dir), stamp), TXN.columns)
 
@@ -111,9 +107,9 @@ def sync_snapshot_then_log(spark: SparkSession, data_dir: str) -> DataFrame:
     target = warehouse.target(MEMBERS.table)
     load_snapshot(target, inputs.table("member_dump"))
     catch_up(warehouse.location).for_each_batch(inputs.message_stream(), sync.apply)
-    return target.read_with_marks().selectExpr(
+    return target.read_traced().selectExpr(
         *(column.name for column in MEMBERS.base),
-        f"if({STATE}.upserts > 0, 'log', 'snapshot') as origin",
+        "if(_trace.upserts > 0, 'log', 'snapshot') as origin",
     )
 
 
@@ -121,32 +117,30 @@ def start_from_position(
     spark: SparkSession, data_dir: str, start: Position = _LATER_START
 ) -> DataFrame:
     """Sync the payments from ``start`` on, and show how far each row has got."""
-    warehouse = new_warehouse(spark)
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     sync = own_sync(warehouse, [TXN], options=TargetOptions(start=start))
-    catch_up(warehouse.location).for_each_batch(Inputs(spark, data_dir).message_stream(), sync.apply)
-    return warehouse.target(TXN.table).read_with_marks().selectExpr(
-        "txn_id",
-        "status",
-        "amount",
-        f"{STATE}.created as created_since",
-        *(f"{STATE}.written.at.{name}" for name in POSITION),
+    catch_up(warehouse.location).for_each_batch(inputs.message_stream(), sync.apply)
+    rows = warehouse.target(TXN.table).read_traced()
+    position = (f"_trace.{name}" for name in POSITION)
+    return rows.selectExpr(
+        "txn_id", "status", "amount", "_trace.created as created_since", *position
     )
 
 
 def apply_deletes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a true mirror of the stock, in which a delete removes a row with all its values."""
-    warehouse = new_warehouse(spark)
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     sync = own_sync(warehouse, [STOCK_ITEM], StartMode.INITIAL, TargetOptions(DeleteMode.APPLY))
-    catch_up(warehouse.location).for_each_batch(Inputs(spark, data_dir).message_stream(), sync.apply)
+    catch_up(warehouse.location).for_each_batch(inputs.message_stream(), sync.apply)
     return _read_as(warehouse.target(STOCK_ITEM.table), STOCK_ITEM.base)
 
 
 def keyed_table_from_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the parcel tables as whole records, with one commit per table and batch."""
-    warehouse = new_warehouse(spark)
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     options = TargetOptions(DeleteMode.APPLY, whole_images=True)
     sync = own_sync(warehouse, PARCELS, StartMode.INITIAL, options)
-    catch_up(warehouse.location).for_each_batch(Inputs(spark, data_dir).message_stream(), sync.apply)
+    catch_up(warehouse.location).for_each_batch(inputs.message_stream(), sync.apply)
     shards = (
         warehouse.target(schema.table)
         .read()
@@ -176,6 +170,12 @@ def merged_replica(inputs: Inputs, stamp: datetime = STAMP) -> Target:
     return target
 
 
+def _sync_listed(inputs: Inputs, warehouse: Warehouse, stamp: datetime) -> dict[TableName, Target]:
+    stream, run = inputs.message_stream(), catch_up(warehouse.location)
+    columns = inputs.existing_columns()
+    return sync_tables(stream, columns, inputs.listed(), warehouse, run, stamp=stamp)
+
+
 def _read_as(target: Target, columns: Iterable[TargetColumn]) -> DataFrame:
     """The target with just ``columns``, whichever others the log has added to it."""
     rows = target.read()

@@ -96,7 +96,11 @@ class Target:
         if not schema.key:
             raise ValueError(f"{schema.table} has no primary key")
         layout = RowLayout(schema, options.deletes, options.whole_images)
-        properties = asdict(layout) | {"start": options.start, "loaded": False}
+        properties = asdict(layout) | {
+            "hash_partitions": HASH_PARTITIONS,
+            "start": options.start,
+            "loaded": False,
+        }
         self.table.create(layout.stored_ddl, properties, drop)
         return self
 
@@ -109,7 +113,8 @@ class Target:
         stored = _layout(head).from_rows(rows, (*_BEFORE_LOG, 0), head.version + 1)
         segments = [self.table.write(stored, rebalance=True)]
         properties = head.properties | {"start": hand_over, "loaded": True}
-        return self.table.log.publish(head.successor("load", segments=segments, properties=properties))
+        commit = head.successor("load", segments=segments, properties=properties)
+        return self.table.log.publish(commit)
 
     def merge(
         self, events: DataFrame, content: TableBatch, stamp: str, batch: BatchId | None = None
@@ -143,20 +148,19 @@ class Target:
         stored = _layout(commit).from_rows(rows, at, commit.version, is_gone)
         return self.table.log.publish(self.table.with_segment(commit, self.table.write(stored)))
 
-    def compact(self) -> Commit:
-        """Merge all segments into one, after which reading is a plain scan."""
-        head = self.table.commit()
-        merged = self.table.write(_layout(head).with_added_columns(self.table.scan(head)))
-        return self.table.log.publish(head.successor("compact", segments=[merged]))
-
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the last."""
-        return self.read_with_marks(version).drop(KEY, STATE)
+        return self._current(version).drop(KEY, STATE)
 
-    def read_with_marks(self, version: int | None = None) -> DataFrame:
-        """:meth:`read` with each row's stored key and merge marks."""
-        commit = self.table.commit(version)
-        return _layout(commit).current(self.table.scan(commit))
+    def read_traced(self, version: int | None = None) -> DataFrame:
+        """:meth:`read` with a struct ``_trace`` that tells how each row came about.
+
+        It holds the ``op`` and position of the row's last write, the number of messages that were
+        ``upserts`` of it, and whether one of them ``created`` it.
+        """
+        position = ", ".join(f"{STATE}.written.at.{name}" for name in POSITION)
+        trace = f"struct({STATE}.written.op, {position}, {STATE}.upserts, {STATE}.created)"
+        return self._current(version).selectExpr(f"* except ({KEY}, {STATE})", f"{trace} as _trace")
 
     def look_up(self, *key: object) -> DataFrame:
         """The row with these key values, read from its hash partition alone."""
@@ -173,6 +177,10 @@ class Target:
         at = self.table.read().selectExpr(last).first()[0]
         return Position(at.file_no, at.pos, at.row_no) if at else _BEFORE_LOG
 
+    def snapshot_rows(self) -> int:
+        """For how many different rows a snapshot read has arrived."""
+        return self.table.read().where(f"{STATE}.snapshot_read").count()
+
     def merge_reports(self) -> DataFrame:
         """Per merge, the events applied, the failed conversions and the unknown columns."""
         return self.table.reports(REPORT_FIELDS).where("operation = 'merge'").drop("operation")
@@ -191,7 +199,11 @@ class Target:
     def _by_row_key(self, *expressions: str) -> DataFrame:
         db, tbl = map(literal, self.schema.table)
         row = (f"{db} as db", f"{tbl} as tbl", f"{ROW_KEY_SQL} as row_key")
-        return self.read_with_marks().selectExpr(*row, *expressions)
+        return self._current().selectExpr(*row, *expressions)
+
+    def _current(self, version: int | None = None) -> DataFrame:
+        commit = self.table.commit(version)
+        return _layout(commit).current(self.table.scan(commit))
 
 
 def _layout(commit: Commit) -> RowLayout:

@@ -9,7 +9,7 @@ writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import islice
@@ -27,6 +27,8 @@ from lakemirror.sinks.files import Files
 _PARTITION = "__part"
 # Appended segments are merged once this many of similar size have piled up.
 _MERGE_FAN_IN = 4
+# Larger segments are left to ``compact``, so that no batch of a stream stalls on rewriting them.
+_MAX_MERGED_BYTES = 64 * 2**30
 # A segment this many times the size of all later ones is kept out of a reader's shuffle, if the
 # later ones have few enough rows to broadcast an eight-byte hash for each.
 _LARGE_SEGMENT_RATIO = 8
@@ -80,7 +82,7 @@ class VersionedTable:
         if self._folding is None or len(segments) < 2:
             return load(segments)
         oldest, *later = segments
-        is_large = oldest.size > _LARGE_SEGMENT_RATIO * sum(segment.size for segment in later)
+        is_large = oldest.size > _LARGE_SEGMENT_RATIO * _size(later)
         if is_large and load(later).count() <= _MAX_BROADCAST_KEYS:
             return self._fold_changed_rows(load([oldest]), load(later), commit)
         return self._folding.fold(load(segments), commit)
@@ -113,7 +115,8 @@ class VersionedTable:
         head = self._head_or_empty(rows.schema)
         if head.includes(batch):
             return head
-        return self.log.publish(self.with_segment(head.successor("append", batch), self.write(rows)))
+        commit = self.with_segment(head.successor("append", batch), self.write(rows))
+        return self.log.publish(commit)
 
     def overwrite(
         self,
@@ -152,12 +155,17 @@ class VersionedTable:
         rewritten, and a reader meets segments, only a logarithmic number of times.
         """
         older, newest = list(commit.segments), [segment]
-        while older and older[-1].size <= 2 * sum(newer.size for newer in newest):
+        while older and older[-1].size <= min(2 * _size(newest), _MAX_MERGED_BYTES):
             newest.insert(0, older.pop())
         if len(newest) >= _MERGE_FAN_IN:
             newest = [self.write(self.scan(replace(commit, segments=newest)))]
         return replace(commit, segments=[*older, *newest])
 
+    def compact(self) -> Commit:
+        """Merge all segments into one, after which reading is a plain scan."""
+        head = self.log.head()
+        return self.log.publish(head.successor("compact", segments=[self.write(self.scan(head))]))
+
     def unused_folders(self, keep_versions: int) -> list[str]:
         """Data folders that the last ``keep_versions`` versions don't need.
 
@@ -221,3 +229,7 @@ class VersionedTable:
 
 def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
+
+
+def _size(segments: Iterable[Segment]) -> int:
+    return sum(segment.size for segment in segments)

@@ -7,11 +7,12 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
-from lakemirror.functions.names import folder_name
+from lakemirror.functions.names import folder_name, table_folder
 from lakemirror.functions.sql_text import identifier
 from lakemirror.model import TableName
 from lakemirror.sinks.target import Target
 from lakemirror.sinks.versioned import VersionedTable
+from lakemirror.sources.change_log import MESSAGE_SCHEMA
 
 
 class Warehouse:
@@ -20,18 +21,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        self._targets: dict[TableName, Target] = {}
 
     def target(self, table: TableName) -> Target:
-        """The target named ``db_tbl``, in its database's folder so that equal names stay apart."""
-        if table not in self._targets:
-            folders = f"{folder_name(table.db)}/{folder_name(table.route)}"
-            self._targets[table] = Target(self.spark, f"{self.location}/targets/{folders}")
-        return self._targets[table]
+        """The target of ``table``, whether or not it has been created."""
+        return Target(self.spark, f"{self.location}/targets/{table_folder(table)}")
 
     def set_aside(self, job: str) -> VersionedTable:
         """The messages that ``job`` did not apply, each with its reason."""
-        return VersionedTable(self.spark, f"{self.location}/set_aside/{folder_name(job)}")
+        table = VersionedTable(self.spark, f"{self.location}/set_aside/{folder_name(job)}")
+        table.create(f"{MESSAGE_SCHEMA}, reason string, db string, tbl string")
+        return table
 
     def register_views(self, tables: Collection[TableName]) -> None:
         """Let Spark SQL read the present version of each target as the view ``db_tbl``."""

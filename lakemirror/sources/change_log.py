@@ -12,6 +12,7 @@ MESSAGE_COLUMNS = ("msg_id", "received_at", "msg_key", "payload")
 
 # A backlog is worked off in batches of this many bytes of files per core.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
+_MAX_KAFKA_PARTITIONS = 2**12
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -19,7 +20,9 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path), "msg_id")
 
 
-def stream_messages(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_messages(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The messages in a Parquet file or folder as a stream, which picks up new files."""
     if Files(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so the one file is named by a pattern.
@@ -35,6 +38,17 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.text(folder).withColumnRenamed("value", "payload")
 
 
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Messages from one topic's records, as Spark's Kafka source delivers them."""
+    since_epoch = "unix_millis(timestamp) * interval '0.001' second"
+    return records.selectExpr(
+        f"offset * {_MAX_KAFKA_PARTITIONS} + partition as msg_id",
+        f"timestamp_ntz'1970-01-01 00:00:00' + {since_epoch} as received_at",
+        "string(key) as msg_key",
+        "string(value) as payload",
+    )
+
+
 def _batch_size(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
     if files_per_batch is not None:
         return {"maxFilesPerTrigger": files_per_batch}

@@ -7,9 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import collect_bounded, spread
+from lakemirror.frames import cached, collect_bounded, spread
 from lakemirror.functions.conversion import VALUE_COLUMNS
-from lakemirror.functions.sql_text import literal
+from lakemirror.functions.sql_text import is_one_of_sql, literal
 from lakemirror.model import (
     HASH_PARTITIONS,
     MAX_COLUMNS,
@@ -27,14 +27,16 @@ from lakemirror.operators.cells import (
     with_target_type,
     written_cells,
 )
-from lakemirror.operators.events import KEY_IMAGE, LOG_ORDER, LOG_ORDER_TYPE, TABLE, all_events
+from lakemirror.operators.events import LOG_ORDER, LOG_ORDER_TYPE, TABLE, all_events
 from lakemirror.operators.keys import ROW_KEY, typed_image, with_catalog_key
 from lakemirror.operators.routing import applied_ops
 from lakemirror.operators.schema_changes import column_additions, evolved_columns
 from lakemirror.session import cut_lineage
 from lakemirror.sinks.versioned import Folding, VersionedTable
 
-_CELLS = f"db string, tbl string, row_key string, column_name string, at {LOG_ORDER_TYPE}, text string"
+_CELLS = (
+    f"db string, tbl string, row_key string, column_name string, at {LOG_ORDER_TYPE}, text string"
+)
 _ADDITIONS = (
     "db string, tbl string, column_name string, file_no bigint, pos bigint, row_no int,"
     " msg_id bigint, item_no int, target_type string"
@@ -60,34 +62,31 @@ class DatabaseMirror:
             sort_by=ROW_KEY,
         )
 
-    def create(self, columns: DataFrame, databases: Collection[str] | None = None) -> DatabaseMirror:
+    def create(self, columns: DataFrame, databases: Collection[str] | None = None) -> None:
         """Record the catalog ``columns`` of ``databases``, or of all, unless the mirror exists."""
         if databases is not None:
-            columns = columns.where(F.col("db").isin([name.lower() for name in databases]))
+            columns = columns.where(is_one_of_sql("db", map(str.lower, databases)))
         if not self._catalog.log.exists():
             self._catalog.overwrite(columns)
         self._additions.create(_ADDITIONS)
         self._cells.create(_CELLS)
-        return self
 
     def apply(
         self, messages: DataFrame, batch: BatchId | None = None, mode: StartMode = StartMode.INITIAL
     ) -> None:
         """Apply one batch of raw messages: first its added columns, then its rows."""
-        is_statement = F.isnotnull("history_record")
-        is_applied = F.col("op").isin(*applied_ops(mode, DeleteMode.IGNORE))
-        events = all_events(spread(messages, "msg_id"), KEY_IMAGE).where(is_statement | is_applied)
-        parsed = (
-            with_catalog_key(events, self._catalog.read())
-            .select(*ROW_KEY, *LOG_ORDER, "op", "image", "history_record")
-            .persist()
+        is_applied = is_one_of_sql("op", applied_ops(mode, DeleteMode.IGNORE))
+        events = all_events(spread(messages, "msg_id"), ["after"])
+        keyed = with_catalog_key(events.withColumnRenamed("after", "image"), self._catalog.read())
+        wanted = keyed.where(f"key_columns is not null and (op is null or {is_applied})").select(
+            *ROW_KEY, *LOG_ORDER, "op", "image", "history_record"
         )
-        try:
-            additions = column_additions(parsed.where(is_statement))
-            self._additions.append(additions.select(*COLUMN, *LOG_ORDER, "item_no", "target_type"), batch)
-            self._cells.append(last_writes(written_cells(parsed.where("row_key is not null"))), batch)
-        finally:
-            parsed.unpersist()
+        with cached(wanted):
+            additions = column_additions(wanted.where("history_record is not null"))
+            added = additions.select(*COLUMN, *LOG_ORDER, "item_no", "target_type")
+            self._additions.append(added, batch)
+            cells = written_cells(wanted.where("row_key is not null"))
+            self._cells.append(last_writes(cells), batch)
 
     def schemas(self) -> DataFrame:
         """One row per column of every mirrored table, with its ``ordinal`` and ``target_type``."""
@@ -96,7 +95,7 @@ class DatabaseMirror:
 
     def cells(self) -> DataFrame:
         """The non-null cells of all tables, each in the value column for its type."""
-        cells = self._cells.read().where("text is not null").withColumn("msg_id", F.col("at.msg_id"))
+        cells = self._cells.read().where("text is not null").select("*", "at.msg_id")
         typed = with_target_type(cells, cut_lineage(self.schemas()))
         return convert_cells(typed).where("not failed").select(*CELL, *VALUE_COLUMNS)
 

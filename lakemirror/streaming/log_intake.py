@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import spread
 from lakemirror.operators.events import (
+    IMAGE_OF_BOTH_SQL,
     NO_IMAGES,
     POSITION,
     TABLE,
@@ -14,12 +17,12 @@ from lakemirror.operators.events import (
     images_digest,
     parse_messages,
 )
-from lakemirror.sinks.commits import Commit
 from lakemirror.sinks.versioned import Folding, VersionedTable
 from lakemirror.sources.change_log import MESSAGE_COLUMNS
-from lakemirror.streaming.runner import StreamRun
+from lakemirror.streaming.runner import StreamRun, append_each_batch
 
-_EVENT = ("pos", "images", "file_no", "row_no", *TABLE, "op")
+# The position leads because it settles most comparisons when the aggregate sorts.
+_SAME_EVENT = ("pos", "images", "file_no", "row_no", *TABLE, "op")
 
 
 def split_by_kind(lines: DataFrame, location: str, run: StreamRun) -> DataFrame:
@@ -28,7 +31,7 @@ def split_by_kind(lines: DataFrame, location: str, run: StreamRun) -> DataFrame:
     Spark's file sink records the files of every finished batch, so a line is stored exactly
     once. Returns what has been stored so far.
     """
-    split = parse_messages(lines, images=NO_IMAGES).select(*TABLE, *POSITION, "op", "payload", "kind")
+    split = parse_messages(lines, NO_IMAGES).select(*TABLE, *POSITION, "op", "payload", "kind")
     run.run(split.writeStream.format("parquet").partitionBy("kind").option("path", location))
     return lines.sparkSession.read.schema(split.schema).parquet(location)
 
@@ -39,30 +42,63 @@ def count_by_kind(split: DataFrame) -> DataFrame:
     return named.groupBy("kind", *TABLE).agg(F.count("*").alias("line_count"))
 
 
-def drop_copies(messages: DataFrame, location: str, run: StreamRun) -> VersionedTable:
-    """Keep a log with one message per event, its number of ``deliveries`` and the first's time.
+class DistinctLog:
+    """A log with one message per event, its number of ``deliveries`` and the first one's time.
 
     Copies come days apart, too far for a watermark, and state for every event ever seen would
     outgrow any state store. Each batch drops its own copies, and the table folds away the rest.
     """
 
-    def deliveries(rows: DataFrame) -> DataFrame:
-        each = {"images": images_digest(), "deliveries": F.lit(1), "first_received": F.col("received_at")}
-        return _one_per_event(all_events(rows).withColumns(each))
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        folding = Folding(_SAME_EVENT, lambda deliveries, _: _one_per_event(deliveries))
+        self.table = VersionedTable(spark, location, folding=folding)
+
+    def follow(self, messages: DataFrame, run: StreamRun) -> None:
+        """Add the events of the stream ``messages``."""
+        append_each_batch(self.table, messages, _distinct_deliveries, run)
+
+    def read(self) -> DataFrame:
+        """The kept messages, each with its event's table, position and op."""
+        return self.table.read().drop("images")
+
+
+class EventStore:
+    """The log's events in parsed form, partitioned by day of arrival and sorted by table.
+
+    Reading JSON is most of the cost of any report on the log. The operators take :meth:`read` in
+    place of raw messages, and then read only the columns and tables that they need.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.table = VersionedTable(spark, location, "string(date(received_at))", sort_by=TABLE)
+
+    def follow(self, messages: DataFrame, run: StreamRun) -> None:
+        """Add the events of the stream ``messages``, copies included."""
+        append_each_batch(self.table, messages, _stored_events, run)
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The events that arrived on ``days``, by default all."""
+        partitions = None if days is None else [day.isoformat() for day in days]
+        return self.table.read(partitions=partitions).selectExpr("*", IMAGE_OF_BOTH_SQL)
+
+
+def _stored_events(messages: DataFrame) -> DataFrame:
+    return all_events(messages).drop("payload", "image")
+
 
-    table = VersionedTable(messages.sparkSession, location, folding=Folding(_EVENT, _one_per_event))
-    table.create(deliveries(messages).schema)
-    run.for_each_batch(messages, lambda rows, batch: table.append(deliveries(spread(rows, "msg_id")), batch))
-    return table
+def _distinct_deliveries(messages: DataFrame) -> DataFrame:
+    each = {"images": images_digest(), "deliveries": F.lit(1)}
+    events = all_events(messages).withColumns(each)
+    return _one_per_event(events.selectExpr("*", "received_at as first_received"))
 
 
-def _one_per_event(deliveries: DataFrame, _: Commit | None = None) -> DataFrame:
+def _one_per_event(deliveries: DataFrame) -> DataFrame:
     return (
-        deliveries.groupBy(*_EVENT)
+        deliveries.groupBy(*_SAME_EVENT)
         .agg(
             F.min_by(F.struct(*MESSAGE_COLUMNS), "msg_id").alias("message"),
             F.sum("deliveries").alias("deliveries"),
             F.min("first_received").alias("first_received"),
         )
-        .select("message.*", *_EVENT, "deliveries", "first_received")
+        .select("message.*", *_SAME_EVENT, "deliveries", "first_received")
     )

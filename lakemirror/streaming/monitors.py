@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import spread
+from lakemirror.frames import cached
 from lakemirror.functions import ddl
-from lakemirror.functions.date_math import HOUR_MS, floor_to, from_millis, millis_of
-from lakemirror.functions.sql_text import look_up_sql
+from lakemirror.functions.date_math import millis_of
+from lakemirror.functions.sql_text import is_one_of_sql, look_up_sql
 from lakemirror.model import BatchId, StartMode, TableName
-from lakemirror.operators.events import CHANGE_OPS, NO_IMAGES, SCHEMA, TABLE, all_events
+from lakemirror.operators.events import (
+    CHANGE_OPS,
+    NO_IMAGES,
+    SCHEMA,
+    TABLE,
+    all_events,
+    commit_hour,
+)
 from lakemirror.operators.monitoring import lag_ms
 from lakemirror.operators.routing import UNROUTED, UNSUPPORTED, is_listed, row_action, table_events
 from lakemirror.operators.schema_changes import with_statement
 from lakemirror.sinks.commits import Commit
 from lakemirror.sinks.versioned import Folding, VersionedTable
-from lakemirror.streaming.runner import StreamRun
+from lakemirror.streaming.runner import StreamRun, append_each_batch
 
 _DDL_ACTIONS = {
     ddl.ADD_COLUMN: "ddl_add",
@@ -30,86 +37,76 @@ _DDL_ACTIONS = {
 _ALERTING_ACTIONS = (UNSUPPORTED, _DDL_ACTIONS[ddl.TABLE_OTHER], _DDL_ACTIONS[ddl.UNREADABLE])
 _SLOW_SHARE = 0.25
 
+_PROGRESS_KEY = (*TABLE, "op")
+_EVENT_LOG_KEY = (*TABLE, "action")
+_LAG_KEY = (*TABLE, "commit_hour")
 
-def track_progress(messages: DataFrame, location: str, run: StreamRun) -> VersionedTable:
-    """Count events per table and op, and publish the running counts after each batch."""
-    counts = (
-        all_events(messages, images=NO_IMAGES)
-        .fillna({"tbl": "", "op": SCHEMA})
-        .groupBy(*TABLE, "op")
-        .agg(F.count("*").alias("messages"), F.max("commit_ms").alias("last_commit_ms"))
-    )
-    table = _running_totals(counts, location, [*TABLE, "op"])
-    run.for_each_batch(counts, lambda changed, _: table.append(changed), "update")
-    return table
-
-
-def log_events(
-    messages: DataFrame, tables: Collection[TableName], location: str, run: StreamRun
-) -> tuple[VersionedTable, VersionedTable]:
-    """Count what an incremental sync does with each table's events. Returns the log and alerts."""
-    key = [*TABLE, "action"]
-    counts = (
-        with_statement(all_events(messages, images=NO_IMAGES))
-        .withColumn("action", _action(tables))
-        .fillna({"tbl": ""})
-        .groupBy(*key)
-        .agg(F.count("*").alias("messages"), F.max("received_at").alias("last_received"))
-        .withColumn("alert", F.col("action").isin(*_ALERTING_ACTIONS))
-    )
-    log = _running_totals(counts, f"{location}/log", key)
-    alerts = _running_totals(counts, f"{location}/alerts", key)
-
-    def publish(changed: DataFrame, _: BatchId) -> None:
-        changed.persist()
-        try:
-            log.append(changed)
-            alerts.append(changed.where("alert"))
-        finally:
-            changed.unpersist()
-
-    run.for_each_batch(counts, publish, "update")
-    return log, alerts
-
-
-def watch_lag(
-    messages: DataFrame,
-    tables: Collection[TableName],
-    slow_after: timedelta,
-    location: str,
-    run: StreamRun,
-) -> VersionedTable:
-    """Keep the lag per table and hour of commit, alerting where over a quarter came slowly.
-
-    A message counts however late it is, so no watermark could ever close an hour. The hours are
-    therefore not stream state: each batch adds its own figures to the table, exactly once.
-    """
-
-    def totals(figures: DataFrame, _: Commit | None = None) -> DataFrame:
-        return (
-            figures.groupBy(*TABLE, "commit_hour")
-            .agg(
-                F.sum("messages").alias("messages"),
-                F.sum("slow_messages").alias("slow_messages"),
-                F.max("max_lag_ms").alias("max_lag_ms"),
-            )
-            .withColumn("alert", F.col("slow_messages") > _SLOW_SHARE * F.col("messages"))
-        )
 
-    def hourly(rows: DataFrame) -> DataFrame:
-        figures = table_events(rows, tables, CHANGE_OPS, images=NO_IMAGES).select(
-            *TABLE,
-            from_millis(floor_to(F.col("commit_ms"), HOUR_MS)).alias("commit_hour"),
-            F.lit(1).alias("messages"),
-            (lag_ms() > millis_of(slow_after)).cast("int").alias("slow_messages"),
-            lag_ms().alias("max_lag_ms"),
+class Monitors:
+    """The tables below ``location`` that show a stream's health, and the jobs that keep them."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        def table(name: str, folding: Folding) -> VersionedTable:
+            return VersionedTable(spark, f"{location}/{name}", folding=folding)
+
+        self.progress = table("progress", _running_totals(_PROGRESS_KEY))
+        self.event_log = table("event_log", _running_totals(_EVENT_LOG_KEY))
+        self.event_alerts = table("event_alerts", _running_totals(_EVENT_LOG_KEY))
+        self.lag = table("lag", Folding(_LAG_KEY, lambda figures, _: _lag_totals(figures)))
+
+    def track_progress(self, messages: DataFrame, run: StreamRun) -> None:
+        """Count events per table and op, and publish the running counts after each batch."""
+        counts = (
+            all_events(messages, NO_IMAGES)
+            .fillna({"tbl": "", "op": SCHEMA})
+            .groupBy(*_PROGRESS_KEY)
+            .agg(F.count("*").alias("messages"), F.max("commit_ms").alias("last_commit_ms"))
+        )
+        self.progress.create(counts.schema)
+        run.for_each_batch(counts, lambda changed, _: self.progress.append(changed), "update")
+
+    def log_events(
+        self, messages: DataFrame, tables: Collection[TableName], run: StreamRun
+    ) -> None:
+        """Count what an incremental sync does with each table's events, and raise alerts."""
+        counts = (
+            with_statement(all_events(messages, NO_IMAGES))
+            .withColumn("action", _action(tables))
+            .fillna({"tbl": ""})
+            .groupBy(*_EVENT_LOG_KEY)
+            .agg(F.count("*").alias("messages"), F.max("received_at").alias("last_received"))
+            .withColumn("alert", F.expr(is_one_of_sql("action", _ALERTING_ACTIONS)))
         )
-        return totals(figures)
+        self.event_log.create(counts.schema)
+        self.event_alerts.create(counts.schema)
 
-    table = VersionedTable(messages.sparkSession, location, folding=Folding([*TABLE, "commit_hour"], totals))
-    table.create(hourly(messages).schema)
-    run.for_each_batch(messages, lambda rows, batch: table.append(hourly(spread(rows, "msg_id")), batch))
-    return table
+        def publish(changed: DataFrame, _: BatchId) -> None:
+            with cached(changed):
+                self.event_log.append(changed)
+                self.event_alerts.append(changed.where("alert"))
+
+        run.for_each_batch(counts, publish, "update")
+
+    def watch_lag(
+        self,
+        messages: DataFrame,
+        tables: Collection[TableName],
+        slow_after: timedelta,
+        run: StreamRun,
+    ) -> None:
+        """Keep the lag per table and hour of commit, alerting where over a quarter came slowly.
+
+        A message counts however late it is, so no watermark could ever close an hour. The hours
+        are therefore not stream state: each batch adds its own figures to the table, exactly once.
+        """
+
+        def hourly(rows: DataFrame) -> DataFrame:
+            changes = table_events(rows, tables, CHANGE_OPS, NO_IMAGES)
+            figures = changes.select(*TABLE, commit_hour(), lag_ms().alias("max_lag_ms"))
+            is_slow = f"int(max_lag_ms > {millis_of(slow_after)}) as slow_messages"
+            return _lag_totals(figures.selectExpr("*", "1 as messages", is_slow))
+
+        append_each_batch(self.lag, messages, hourly, run)
 
 
 def _action(tables: Collection[TableName]) -> Column:
@@ -118,19 +115,23 @@ def _action(tables: Collection[TableName]) -> Column:
     return F.when(is_listed(tables), of_listed).otherwise(UNROUTED)
 
 
-def _running_totals(counts: DataFrame, location: str, key: Sequence[str]) -> VersionedTable:
-    """A table for the updates of a streaming count.
+def _lag_totals(figures: DataFrame) -> DataFrame:
+    return (
+        figures.groupBy(*_LAG_KEY)
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.sum("slow_messages").alias("slow_messages"),
+            F.max("max_lag_ms").alias("max_lag_ms"),
+        )
+        .withColumn("alert", F.expr(f"slow_messages > {_SLOW_SHARE} * messages"))
+    )
 
-    Running totals only grow, so a key's greatest is its latest and a replay changes nothing.
-    """
-    table = VersionedTable(counts.sparkSession, location, folding=Folding(key, _greatest_per(key)))
-    table.create(counts.schema)
-    return table
 
+def _running_totals(key: Sequence[str]) -> Folding:
+    """Running totals only grow, so a key's greatest is its latest and a replay changes nothing."""
 
-def _greatest_per(key: Sequence[str]) -> Callable[[DataFrame, Commit], DataFrame]:
-    def fold(rows: DataFrame, _: Commit) -> DataFrame:
+    def greatest(rows: DataFrame, _: Commit) -> DataFrame:
         measures = (F.max(name).alias(name) for name in rows.columns if name not in key)
         return rows.groupBy(*key).agg(*measures)
 
-    return fold
+    return Folding(key, greatest)

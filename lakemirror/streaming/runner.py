@@ -12,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from lakemirror.frames import spread
 from lakemirror.functions.date_math import millis_of
 from lakemirror.model import BatchId
+from lakemirror.sinks.versioned import VersionedTable
 
 _log = logging.getLogger(__name__)
 
@@ -69,3 +71,18 @@ class StreamRun:
                     raise
                 _log.warning("stream failed, restarting in %s: %s", self.restart_delay, error)
                 time.sleep(self.restart_delay.total_seconds())
+
+
+def append_each_batch(
+    table: VersionedTable,
+    messages: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    run: StreamRun,
+) -> None:
+    """Append ``transform`` of each batch of the stream ``messages`` to ``table``, exactly once."""
+
+    def append(rows: DataFrame, batch: BatchId) -> None:
+        table.append(transform(spread(rows, "msg_id")), batch)
+
+    table.create(transform(messages).schema)
+    run.for_each_batch(messages, append)

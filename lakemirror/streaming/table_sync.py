@@ -47,14 +47,15 @@ class TableSync:
     """Applies batches of raw messages to existing ``targets``.
 
     Snapshot reads count only for the tables in ``initial``. Messages that cannot be applied go
-    to ``set_aside`` with a reason. A sync that isn't the ``shared`` one for its stream leaves
-    the messages of other tables alone, mostly without parsing them. Rows are stamped with
-    ``stamp``, by default the time of the batch.
+    to ``set_aside`` with a reason, as do those of the listed tables that are ``keyless``. A sync
+    that isn't the ``shared`` one for its stream leaves the messages of other tables alone, mostly
+    without parsing them. Rows are stamped with ``stamp``, by default the time of the batch.
     """
 
     targets: Mapping[TableName, Target]
     set_aside: VersionedTable
     initial: Collection[TableName] = ()
+    keyless: Collection[TableName] = ()
     shared: bool = True
     stamp: datetime | None = None
 
@@ -75,7 +76,7 @@ class TableSync:
 
     def _route(self, messages: DataFrame) -> DataFrame:
         """Parse the batch once, into changes with an ``image`` and whole other ``message``s."""
-        listed = is_listed(self.targets)
+        listed = is_listed([*self.targets, *self.keyless])
         messages = spread(messages, "msg_id")
         if self.shared:
             parsed = parse_messages(messages, KEY_IMAGE)

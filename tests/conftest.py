@@ -2,12 +2,16 @@
 
 import os
 from collections.abc import Iterator
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from lakemirror.session import build_session
+from lakemirror.sinks.warehouse import Warehouse
+from lakemirror.streaming.runner import StreamRun
+from tests.builders import Landing
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +42,38 @@ def sample_tables() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(sample_tables: Path) -> str:
     return str(sample_tables / "sf0.01")
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def landing(spark: SparkSession, tmp_path: Path) -> Landing:
+    return Landing(spark, tmp_path / "landing")
+
+
+@pytest.fixture
+def run(tmp_path: Path) -> StreamRun:
+    """A stream run that stops at the end of its input and is not restarted."""
+    return StreamRun(str(tmp_path / "checkpoint"), max_restarts=0)
+
+
+@pytest.fixture
+def crashing_run(tmp_path: Path) -> StreamRun:
+    """A stream run that fails once after handling each batch, so every batch is replayed."""
+
+    class CrashingRun(StreamRun):
+        def for_each_batch(self, rows, handle, output_mode="append"):
+            crashed = set()
+
+            def handle_and_crash(batch_rows, batch):
+                handle(batch_rows, batch)
+                if batch not in crashed:
+                    crashed.add(batch)
+                    raise InterruptedError("lost between the write and the checkpoint")
+
+            super().for_each_batch(rows, handle_and_crash, output_mode)
+
+    return CrashingRun(str(tmp_path / "checkpoint"), restart_delay=timedelta(0))
