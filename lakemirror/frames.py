@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from lakemirror.functions.sql_text import identifier
 
 _CONCURRENT_JOBS = 8
+# A partition is cut into at most this many, so that a small batch never floods a large cluster.
+_MAX_SPREAD = 8
 
 
 def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -69,12 +71,15 @@ def conformed_columns(rows: DataFrame, schema: str | StructType) -> list[Column]
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Give every core a share of an input that is too small to be split by the scan.
+    """Give more cores a share of an input that is too small to be split by the scan.
 
     Large inputs already have many partitions and are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    partitions = rows.rdd.getNumPartitions()
+    if not 0 < 2 * partitions <= cores:
+        return rows
+    return rows.repartition(min(cores, _MAX_SPREAD * partitions), by)
 
 
 @contextmanager

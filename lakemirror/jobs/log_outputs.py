@@ -25,6 +25,9 @@ from lakemirror.sinks.commits import Commit
 from lakemirror.sinks.versioned import VersionedTable
 from lakemirror.sources.change_log import MESSAGE_COLUMNS
 
+# With more tables than this, a shuffle costs less than a small file per table and task.
+_MAX_FILES_PER_TASK = 32
+
 
 def quarantine(
     messages: DataFrame, columns: DataFrame, tables: Collection[TableName], location: str
@@ -43,7 +46,8 @@ def quarantine(
 def fan_out(messages: DataFrame, tables: Collection[TableName], location: str) -> VersionedTable:
     """Store the events of ``tables`` in one pass, with a partition per table."""
     table = VersionedTable(messages.sparkSession, location, folder_name_sql("concat(db, '-', tbl)"))
-    table.overwrite(_whole_events(messages).where(is_listed(tables)))
+    events = _whole_events(messages).where(is_listed(tables))
+    table.overwrite(events, rebalance=len(tables) > _MAX_FILES_PER_TASK)
     return table
 
 

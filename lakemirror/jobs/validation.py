@@ -14,6 +14,7 @@ from lakemirror.model import STAMP_COLUMN, DeleteMode, TargetSchema, stamp_text
 from lakemirror.operators.events import CHANGE_OPS, DELETE, log_order
 from lakemirror.operators.keys import target_events, typed_image
 from lakemirror.operators.reconcile import DIFFERENT, EXTRA, MISSING, compare_rows
+from lakemirror.operators.row_state import IS_DELETED
 from lakemirror.operators.snapshots import to_target_form
 from lakemirror.session import cut_lineage
 from lakemirror.sinks.target import Target
@@ -97,7 +98,7 @@ def _compare(target: Target, source: DataFrame) -> DataFrame:
 
 def _live_rows(target: Target) -> DataFrame:
     rows = target.read()
-    return rows.where("not is_deleted") if target.options.deletes == DeleteMode.FLAG else rows
+    return rows.where(f"not {IS_DELETED}") if target.options.deletes == DeleteMode.FLAG else rows
 
 
 def _deleted_keys(messages: DataFrame, schema: TargetSchema) -> DataFrame:

@@ -21,6 +21,8 @@ from lakemirror.operators.events import CREATE, DELETE, LOG_ORDER_TYPE, READ, lo
 from lakemirror.operators.keys import KEY_SEPARATOR
 
 KEY, STATE = "__key", "__sync"
+# The columns that a target gains if it flags deletes.
+IS_DELETED, DELETED_MS = "is_deleted", "deleted_ms"
 # A stored key without its escapes.
 ROW_KEY_SQL = rf"regexp_replace({KEY}, r'(?s)\\(.)', '$1')"
 
@@ -152,11 +154,11 @@ class RowLayout:
         """The rows that a reader sees, still with their key and marks."""
         rows = self.with_added_columns(stored)
         written, deleted = f"{STATE}.written", f"{STATE}.deleted"
-        is_deleted = F.expr(f"{written} is null or ({deleted}.at > {written}.at) <=> true")
+        is_deleted = f"({written} is null or ({deleted}.at > {written}.at) is true)"
         if self.deletes != DeleteMode.FLAG:
-            return rows.where(~is_deleted)
-        deleted_ms = F.when(is_deleted, F.col(f"{deleted}.commit_ms"))
-        return rows.withColumns({"is_deleted": is_deleted, "deleted_ms": deleted_ms})
+            return rows.where(f"not {is_deleted}")
+        deleted_ms = f"if({is_deleted}, {deleted}.commit_ms, null) as {DELETED_MS}"
+        return rows.selectExpr("*", f"{is_deleted} as {IS_DELETED}", deleted_ms)
 
     def with_added_columns(self, stored: DataFrame) -> DataFrame:
         """Fill the added columns from their texts, in the types they have now."""

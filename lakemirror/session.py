@@ -13,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Every batch runs the same generated code for each table, far more than Spark keeps otherwise.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -23,7 +23,14 @@ from lakemirror.model import (
 )
 from lakemirror.operators.batch_summary import REPORT_FIELDS, TableBatch
 from lakemirror.operators.events import POSITION
-from lakemirror.operators.row_state import KEY, ROW_KEY_SQL, STATE, RowLayout
+from lakemirror.operators.row_state import (
+    DELETED_MS,
+    IS_DELETED,
+    KEY,
+    ROW_KEY_SQL,
+    STATE,
+    RowLayout,
+)
 from lakemirror.sinks.commits import Commit
 from lakemirror.sinks.versioned import Folding, VersionedTable
 
@@ -95,6 +102,9 @@ class Target:
         """Create the target if it is absent. With ``drop``, it starts empty even if it exists."""
         if not schema.key:
             raise ValueError(f"{schema.table} has no primary key")
+        taken = {IS_DELETED, DELETED_MS} & {column.name for column in schema.columns}
+        if taken and options.deletes == DeleteMode.FLAG:
+            raise ValueError(f"deletes cannot be flagged in {schema.table}, which has {taken}")
         layout = RowLayout(schema, options.deletes, options.whole_images)
         properties = asdict(layout) | {
             "hash_partitions": HASH_PARTITIONS,

@@ -121,11 +121,13 @@ class VersionedTable:
     def overwrite(
         self,
         rows: DataFrame,
+        *,
         keep_other_partitions: bool = False,
         report: dict[str, Any] | None = None,
+        rebalance: bool = False,
     ) -> Commit:
         """Replace the table's rows, or only those of the partitions that ``rows`` fall into."""
-        head, new = self._head_or_empty(rows.schema), self.write(rows)
+        head, new = self._head_or_empty(rows.schema), self.write(rows, rebalance=rebalance)
         kept = [old.without(new.partitions) for old in head.segments if keep_other_partitions]
         changes = {"schema": rows.schema.jsonValue(), "segments": [*kept, new]}
         return self.log.publish(head.successor("overwrite", report=report or {}, **changes))

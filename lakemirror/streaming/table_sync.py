@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ _log = logging.getLogger(__name__)
 
 DDL_NOT_APPLIED = "ddl_not_applied"
 
+_TABLES_PER_GROUP = 32
+_EVENTS_PER_PARTITION = 250_000
 _ROUTE_SCHEMA = (
     "db string, tbl string, key_columns array<string>, ops array<string>,"
     " start struct<file_no:bigint, pos:bigint, row_no:int>"
@@ -49,7 +52,7 @@ class TableSync:
     Snapshot reads count only for the tables in ``initial``. Messages that cannot be applied go
     to ``set_aside`` with a reason, as do those of the listed tables that are ``keyless``. A sync
     that isn't the ``shared`` one for its stream leaves the messages of other tables alone, mostly
-    without parsing them. Rows are stamped with ``stamp``, by default the time of the batch.
+    without parsing them. Rows are stamped with ``stamp``, by default the time of the write.
     """
 
     targets: Mapping[TableName, Target]
@@ -64,16 +67,43 @@ class TableSync:
     ) -> dict[TableName, TableBatch]:
         """Apply one batch, with at most one commit per target. Targets that have it are skipped."""
         pending = [target.schema for target in self.targets.values() if not target.includes(batch)]
-        stamp = stamp_text(self.stamp)
         with cached(self._route(messages)) as routed, side_by_side(routed.sparkSession) as start:
             schemas = widened_schemas(routed.where("history_record is not null"), pending)
             start(lambda: self.set_aside.append(_not_applied(routed), batch))
             changes = routed.where("image is not null")
             contents = table_batches(changes, schemas)
-            for table, content in contents.items():
-                start(partial(_merge, self.targets[table], changes, content, stamp, batch))
+            known = set(pending)
+            changed = [new for new in contents.values() if new.events or new.schema not in known]
+            self._merge_all(changes, changed, batch)
         return contents
 
+    def _merge_all(
+        self, changes: DataFrame, contents: Sequence[TableBatch], batch: BatchId | None
+    ) -> None:
+        """Merge into every changed target.
+
+        Each merge scans the cached changes. So that hundreds of tables don't each start a task
+        for every partition of the batch, they take their changes out of it in groups.
+        """
+        if len(contents) <= _TABLES_PER_GROUP:
+            with side_by_side(changes.sparkSession) as start:
+                for content in contents:
+                    start(partial(self._merge, changes, content, batch))
+            return
+        for group in batched(contents, _TABLES_PER_GROUP):
+            events = sum(content.events.total() for content in group)
+            own = changes.where(is_listed([content.schema.table for content in group]))
+            dense = own.repartition(1 + events // _EVENTS_PER_PARTITION, "msg_id")
+            with cached(dense.sortWithinPartitions(*TABLE)) as group_changes:
+                self._merge_all(group_changes, group, batch)
+
+    def _merge(self, changes: DataFrame, content: TableBatch, batch: BatchId | None) -> None:
+        table = content.schema.table
+        own = changes.where(f"db = {literal(table.db)} and tbl = {literal(table.tbl)}")
+        self.targets[table].merge(own, content, stamp_text(self.stamp), batch)
+        has_losses = content.failed_conversions or content.unknown_columns
+        _log.log(logging.WARNING if has_losses else logging.INFO, "%s: %s", table, content.report)
+
     def _route(self, messages: DataFrame) -> DataFrame:
         """Parse the batch once, into changes with an ``image`` and whole other ``message``s."""
         listed = is_listed([*self.targets, *self.keyless])
@@ -118,15 +148,3 @@ def _not_applied(routed: DataFrame) -> DataFrame:
         .where("final_reason is not null")
         .selectExpr("message.*", "final_reason as reason", *TABLE)
     )
-
-
-def _merge(
-    target: Target, changes: DataFrame, content: TableBatch, stamp: str, batch: BatchId | None
-) -> None:
-    if not content.events and content.schema == target.schema:
-        return
-    table = content.schema.table
-    own_changes = changes.where(f"db = {literal(table.db)} and tbl = {literal(table.tbl)}")
-    target.merge(own_changes, content, stamp, batch)
-    has_losses = content.failed_conversions or content.unknown_columns
-    _log.log(logging.WARNING if has_losses else logging.INFO, "%s: %s", table, content.report)

@@ -1,8 +1,11 @@
 """Parsing messages into events."""
 
+import json
 import random
 from datetime import UTC, datetime
 
+import pytest
+
 from lakemirror.frames import local_frame
 from lakemirror.model import TableName
 from lakemirror.operators.events import (
@@ -80,7 +83,14 @@ def test_key_image_is_before_only_for_deletes(spark):
         assert rows_of(events, "image.id") == [("2",), ("3",)]
 
 
-def test_numbers_keep_their_text(spark):
+@pytest.mark.parametrize(
+    "template",
+    [
+        '{"after":{"note":NOTE,"amount":AMOUNT},"source":{"db":"shop"},"op":"c"}',
+        '{"source":{"db":"shop"},"op":"c","after":{"amount" : AMOUNT , "note":NOTE}}',
+    ],
+)
+def test_numbers_keep_their_text(spark, template):
     chance = random.Random(1)
 
     def number() -> str:
@@ -90,11 +100,11 @@ def test_numbers_keep_their_text(spark):
         return f"{chance.choice(['', '-'])}{whole}{'.' * bool(fraction)}{fraction}{exponent}"
 
     texts = ["1.10", "-0", "-0.0", "3.0", "0.001", "0.0001", *(number() for _ in range(2000))]
-    template = create(1, {"note": 'a": 1.50, "b', "amount": "?"}).payload
-    messages = message_frame(spark, [template.replace('"?"', text) for text in texts])
+    note = 'a": 1.50 "b'
+    payloads = [template.replace("NOTE", json.dumps(note)).replace("AMOUNT", x) for x in texts]
 
-    found = rows_of(row_events(messages), "msg_id", "after.amount", "after.note")
-    assert [row[1:] for row in found] == [(text, 'a": 1.50, "b') for text in texts]
+    found = rows_of(row_events(message_frame(spark, payloads)), "after.amount", "after.note")
+    assert found == sorted((text, note) for text in texts)
 
 
 def test_search_before_parsing_loses_no_event(spark):

@@ -1,10 +1,12 @@
 """The sync of listed tables, over several batches, restarts and schema changes."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lakemirror.jobs.sync import (
     SHARED_JOB,
@@ -15,6 +17,7 @@ from lakemirror.jobs.sync import (
     sync_tables,
 )
 from lakemirror.jobs.sync_reports import loss_report
+from lakemirror.jobs.validation import repair
 from lakemirror.model import (
     LOG_START,
     STAMP_COLUMN,
@@ -23,6 +26,7 @@ from lakemirror.model import (
     Position,
     StartMode,
     TableName,
+    TargetSchema,
 )
 from lakemirror.operators.catalog import target_schemas
 from lakemirror.operators.snapshots import snapshot_schema
@@ -229,3 +233,33 @@ def test_tables_with_the_same_target_name_stay_apart(spark, landing, warehouse,
     assert [rows_of(warehouse.target(table).read(), "id") for table in tables] == [[(1,)], [(2,)]]
     with pytest.raises(ValueError, match="a_b_c"):
         warehouse.register_views(tables)
+
+
+def test_many_tables_are_merged_in_groups(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("lakemirror.streaming.table_sync._TABLES_PER_GROUP", 2)
+    schemas = [replace(ITEM, table=TableName("shop", f"item_{number}")) for number in range(3)]
+    log = [create(1, {"id": key}, table=str(schema.table)) for key, schema in enumerate(schemas)]
+    own_sync(warehouse, schemas).apply(message_frame(spark, log))
+
+    stored = [rows_of(warehouse.target(schema.table).read(), "id") for schema in schemas]
+    assert stored == [[(0,)], [(1,)], [(2,)]]
+
+
+def test_any_column_name_is_synced_and_repaired(spark, warehouse):
+    names = ["order.id", "select", "a`b", "unit price", "größe", "written", "at", "finding"]
+    schema = TargetSchema.declare(ITEM.table, names[:2], dict.fromkeys(names, "string"))
+    sync, image = own_sync(warehouse, [schema]), {name.title(): name for name in names}
+    for pos in (1, 2):
+        sync.apply(message_frame(spark, [update(pos, image)]))
+    target = warehouse.target(ITEM.table)
+    assert target.read().columns == [*names, STAMP_COLUMN]
+    assert _items(warehouse) == [tuple(names)]
+
+    source = target.read().withColumn("a`b", F.lit("repaired"))
+    assert repair(target, source) == {"inserted": 0, "updated": 1, "deleted": 0}
+
+
+def test_flags_must_not_hide_a_source_column(warehouse):
+    schema = TargetSchema.declare(ITEM.table, ["id"], {"id": "int", "is_deleted": "int"})
+    with pytest.raises(ValueError, match="is_deleted"):
+        warehouse.target(ITEM.table).create(schema, TargetOptions(DeleteMode.FLAG))
