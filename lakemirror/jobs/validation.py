@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions.sql_text import identifier
-from lakemirror.model import STAMP_COLUMN, DeleteMode, TargetSchema, stamp_text
+from lakemirror.model import STAMP_COLUMN, DeleteMode, TargetColumn, TargetSchema, stamp_text
 from lakemirror.operators.events import CHANGE_OPS, DELETE, log_order
 from lakemirror.operators.keys import target_events, typed_image
 from lakemirror.operators.reconcile import DIFFERENT, EXTRA, MISSING, compare_rows
@@ -24,6 +24,7 @@ _log = logging.getLogger(__name__)
 
 IGNORED_DELETE = "ignored_delete"
 _REPAIRS = {MISSING: "inserted", DIFFERENT: "updated", EXTRA: "deleted"}
+_GONE = "__gone"
 
 
 def validate(
@@ -70,18 +71,22 @@ def repair(target: Target, source: DataFrame, stamp: datetime | None = None) ->
     counts = {_REPAIRS[finding]: keys for finding, keys in _tally(findings, _REPAIRS).items()}
     _log.info("repairing %s: %s", target.schema.table, counts)
     if any(counts.values()):
-        in_source = set(findings.schema["source_row"].dataType.names)
+        rows = _corrections(findings, target.schema)
+        target.correct(rows.withColumn(STAMP_COLUMN, F.lit(stamp_text(stamp))), _GONE, counts)
+    return counts
 
-        def value(name: str, is_key: bool) -> str:
-            side = "" if is_key else "source_row." if name in in_source else "target_row."
-            return side + identifier(name)
 
-        rows = findings.selectExpr(
-            *(value(column.name, column.is_key) for column in target.schema.columns),
-            f"finding = '{EXTRA}' as __gone",
-        )
-        target.correct(rows.withColumn(STAMP_COLUMN, F.lit(stamp_text(stamp))), "__gone", counts)
-    return counts
+def _corrections(findings: DataFrame, schema: TargetSchema) -> DataFrame:
+    """The source's row for each finding, keeping the target's values in columns that it lacks."""
+    in_source = set(findings.schema["source_row"].dataType.names)
+
+    def value(column: TargetColumn) -> str:
+        if column.is_key:
+            return identifier(column.name)
+        side = "source_row" if column.name in in_source else "target_row"
+        return f"{side}.{identifier(column.name)}"
+
+    return findings.selectExpr(*map(value, schema.columns), f"finding = '{EXTRA}' as {_GONE}")
 
 
 def _tally(findings: DataFrame, kinds: Iterable[str]) -> dict[str, int]:

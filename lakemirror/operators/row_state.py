@@ -26,20 +26,33 @@ IS_DELETED, DELETED_MS = "is_deleted", "deleted_ms"
 # A stored key without its escapes.
 ROW_KEY_SQL = rf"regexp_replace({KEY}, r'(?s)\\(.)', '$1')"
 
-_STATE_TYPE = (
-    f"struct<written:struct<at:{LOG_ORDER_TYPE},op:string>,"
-    f"deleted:struct<at:{LOG_ORDER_TYPE},commit_ms:bigint>,"
-    "upserts:bigint,created:boolean,snapshot_read:boolean,stamp_version:int,"
-    f"set_at:array<{LOG_ORDER_TYPE}>,texts:array<string>>"
-)
-# How two rows' marks combine.
-_MARKS = {
+# The marks in a row's STATE. Each ``at`` is a place in log order.
+_MARK_TYPES = {
+    # The row's last write and its last delete.
+    "written": f"struct<at:{LOG_ORDER_TYPE},op:string>",
+    "deleted": f"struct<at:{LOG_ORDER_TYPE},commit_ms:bigint>",
+    # How many messages wrote the row, and whether one was a create or a snapshot read.
+    "upserts": "bigint",
+    "created": "boolean",
+    "snapshot_read": "boolean",
+    # The commit that stamped the row.
+    "stamp_version": "int",
+    # Where each column was last set. Null stands for the last write, so whole images cost nothing.
+    "set_at": f"array<{LOG_ORDER_TYPE}>",
+    # The values of the extra columns.
+    "texts": "array<string>",
+}
+_STATE_TYPE = f"struct<{','.join(f'{mark}:{kind}' for mark, kind in _MARK_TYPES.items())}>"
+# How the marks that concern the whole row combine.
+_ROW_MARKS = {
     "written": "max",
     "deleted": "max",
     "upserts": "sum",
     "created": "bool_or",
     "snapshot_read": "bool_or",
 }
+# Places before all of the log: that of a loaded snapshot, and that of a column never set.
+SNAPSHOT_PLACE, _UNSET_PLACE = (-1, 0, 0, 0), (-2, 0, 0, 0)
 
 
 @dataclass(frozen=True)
@@ -114,7 +127,7 @@ class RowLayout:
         def value(name: str, target_type: str = "string") -> str:
             return f"cast({identifier(name) if name in present else 'null'} as {target_type})"
 
-        place = f"cast(struct({', '.join(map(str, at))}) as {LOG_ORDER_TYPE})"
+        place = _place_sql(at)
         marks = {
             "written": f"if({is_gone}, null, struct({place}, null))",
             "deleted": f"if({is_gone}, struct({place}, null), null)",
@@ -122,7 +135,7 @@ class RowLayout:
             "created": "false",
             "snapshot_read": "false",
             "stamp_version": f"if({is_gone}, null, {version})",
-            "set_at": f"array_repeat({place}, {len(self._tracked_names)})",
+            "set_at": f"array_repeat(null, {len(self._tracked_names)})",
             "texts": f"array({', '.join(map(value, self.extras))})",
         }
         key_texts = [_logged_text_sql(identifier(c.name), c) for c in self.schema.key]
@@ -130,7 +143,7 @@ class RowLayout:
             *(f"{value(c.name, c.type)} as {identifier(c.name)}" for c in self.schema.base),
             STAMP_COLUMN,
             f"{self.key_sql(key_texts)} as {KEY}",
-            f"cast(struct({', '.join(marks.values())}) as {_STATE_TYPE}) as {STATE}",
+            _state_sql(marks[mark] for mark in _MARK_TYPES),
         )
         return self.with_added_columns(stored)
 
@@ -138,14 +151,16 @@ class RowLayout:
         """One stored row per key from several."""
         values = [identifier(column.name) for column in self.schema.base]
         values += [f"get({STATE}.texts, {index})" for index in range(len(self.extras))]
-        aggregates = [f"{combine}({STATE}.{mark}) as {mark}" for mark, combine in _MARKS.items()]
+        aggregates = [f"{merge}({STATE}.{mark}) as {mark}" for mark, merge in _ROW_MARKS.items()]
         aggregates.append(
             f"max(struct({STATE}.stamp_version as version, {STAMP_COLUMN} as text)) as stamped"
         )
-        aggregates += [
-            f"max(struct(get({STATE}.set_at, {slot}) as at, {value} as value)) as cell{slot}"
-            for slot, value in enumerate(values)
-        ]
+        for slot, value in enumerate(values):
+            at = f"coalesce(get({STATE}.set_at, {slot}), {STATE}.written.at)"
+            if slot >= len(self.schema.base):
+                # A row that was stored before the column appeared has no mark for it.
+                at = f"if({slot} < cardinality({STATE}.set_at), {at}, null)"
+            aggregates.append(f"max(struct({at} as at, {value} as value)) as cell{slot}")
         folded = stored.groupBy(KEY).agg(*map(F.expr, aggregates))
         typed = [f"cell{slot}.value" for slot in range(len(self.schema.base))]
         return self._flatten(folded, typed, "stamped")
@@ -195,15 +210,19 @@ class RowLayout:
         for slot, (column, value) in enumerate(zip(base, values, strict=True)):
             holding = value if column.is_key else self._unless_void(slot, value)
             columns.append(f"{holding} as {identifier(column.name)}")
-        places = ", ".join(f"cell{slot}.at" for slot in slots)
+        unset = _place_sql(_UNSET_PLACE)
+        places = ", ".join(
+            f"if(cell{slot}.at = written.at, null, coalesce(cell{slot}.at, {unset}))"
+            for slot in slots
+        )
         extra_slots = slots[len(base) :]
         texts = ", ".join(self._unless_void(slot, f"cell{slot}.value") for slot in extra_slots)
-        state = f"struct({', '.join(_MARKS)}, {stamped}.version, array({places}), array({texts}))"
+        marks = [*_ROW_MARKS, f"{stamped}.version", f"array({places})", f"array({texts})"]
         stored = folded.selectExpr(
             *columns,
             f"{stamped}.text as {STAMP_COLUMN}",
             KEY,
-            f"cast({state} as {_STATE_TYPE}) as {STATE}",
+            _state_sql(marks),
         )
         return self.with_added_columns(stored)
 
@@ -221,6 +240,14 @@ def current_rows(events: DataFrame, layout: RowLayout) -> DataFrame:
     return layout.current(layout.from_events(events)).drop(STAMP_COLUMN, KEY, STATE)
 
 
+def _state_sql(marks: Iterable[str]) -> str:
+    return f"cast(struct({', '.join(marks)}) as {_STATE_TYPE}) as {STATE}"
+
+
+def _place_sql(place: Sequence[int]) -> str:
+    return f"cast(struct({', '.join(map(str, place))}) as {LOG_ORDER_TYPE})"
+
+
 def _canonical_sql(text: str, column: TargetColumn) -> str:
     """One spelling for each number, without the rounding that a double would bring."""
     if column.type in ("int", "bigint"):

@@ -26,8 +26,9 @@ class Segment(NamedTuple):
 class Commit:
     """One version of a table.
 
-    ``progress`` holds the last batch of each writer. ``report`` describes this commit alone,
-    while the other fields carry over to the next.
+    ``progress`` holds the last batch of each writer, and ``created_in`` the version with which the
+    table last started afresh. ``report`` describes this commit alone, while the other fields carry
+    over to the next.
     """
 
     version: int
@@ -37,6 +38,7 @@ class Commit:
     properties: dict[str, Any] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
     report: dict[str, Any] = field(default_factory=dict)
+    created_in: int = 1
 
     @classmethod
     def from_json(cls, text: str) -> Commit:

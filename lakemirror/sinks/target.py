@@ -28,6 +28,7 @@ from lakemirror.operators.row_state import (
     IS_DELETED,
     KEY,
     ROW_KEY_SQL,
+    SNAPSHOT_PLACE,
     STATE,
     RowLayout,
 )
@@ -42,7 +43,6 @@ LAST_WRITE_SCHEMA = (
     "db string, tbl string, row_key string, op string, file_no bigint, pos bigint, row_no int"
 )
 
-_BEFORE_LOG = Position(-1, 0, 0)
 # Stands in for a msg_id that is above all real ones.
 _AFTER_MESSAGES = 2**62
 # Fewer changes than this would make a tiny file in each hash partition. They are written as they
@@ -120,7 +120,7 @@ class Target:
         The same commit records ``hand_over``, the position from which the log takes over.
         """
         head = self.table.commit()
-        stored = _layout(head).from_rows(rows, (*_BEFORE_LOG, 0), head.version + 1)
+        stored = _layout(head).from_rows(rows, SNAPSHOT_PLACE, head.version + 1)
         segments = [self.table.write(stored, rebalance=True)]
         properties = head.properties | {"start": hand_over, "loaded": True}
         commit = head.successor("load", segments=segments, properties=properties)
@@ -184,8 +184,8 @@ class Target:
     def position_reached(self) -> Position:
         """The greatest position among the changes applied; one before the log if there are none."""
         last = f"max(greatest({STATE}.written.at, {STATE}.deleted.at))"
-        at = self.table.read().selectExpr(last).first()[0]
-        return Position(at.file_no, at.pos, at.row_no) if at else _BEFORE_LOG
+        *position, _ = self.table.read().selectExpr(last).first()[0] or SNAPSHOT_PLACE
+        return Position(*position)
 
     def snapshot_rows(self) -> int:
         """For how many different rows a snapshot read has arrived."""

@@ -88,9 +88,10 @@ class VersionedTable:
         return self._folding.fold(load(segments), commit)
 
     def reports(self, fields: str) -> DataFrame:
-        """One row per commit: ``version``, ``operation`` and these ``fields`` of its report."""
+        """The ``version``, ``operation`` and report ``fields`` of each commit since creation."""
         reader = self.spark.read.schema(f"version int, operation string, report struct<{fields}>")
-        return reader.json(self.log.folder).select("version", "operation", "report.*")
+        commits = reader.json(self.log.folder).where(f"version >= {self.commit().created_in}")
+        return commits.select("version", "operation", "report.*")
 
     def create(
         self, schema: str | StructType, properties: dict[str, Any] | None = None, drop: bool = False
@@ -100,7 +101,8 @@ class VersionedTable:
         if head and not drop:
             return head
         version, fields = head.version + 1 if head else 1, as_struct(schema).jsonValue()
-        return self.log.publish(Commit(version, "create", fields, properties=properties or {}))
+        fresh = Commit(version, "create", fields, properties=properties or {}, created_in=version)
+        return self.log.publish(fresh)
 
     def adopt(self, path: str, schema: str | StructType) -> Commit:
         """Make existing Parquet files the first version, where they lie, unless there is one."""

@@ -113,6 +113,19 @@ def test_delete_by_keys_rewrites_only_the_partitions_that_hold_them(spark, trips
     assert table.read().inputFiles() == untouched
 
 
+def test_partition_with_most_records_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    one_key = ("1 as batch_no", "'mon' as day", "'hot' as trip")
+    writes = session.range(50_000).selectExpr("id as write_id", *one_key)
+    table = open_table(writes, str(tmp_path), "trips", "day", "trip")
+    append_batches(table, writes)
+
+    assert table.read().count() == 50_000
+    assert len(table.read().inputFiles()) > 2
+
+
 def test_changes_between_commits(spark, trips):
     steps = [(1, "insert", "abc"), (2, "delete", "ab"), (3, "upsert", "bd"), (4, "delete", "d")]
     writes = [(n, n, kind, "mon", trip, 1.0) for n, kind, keys in steps for trip in keys]

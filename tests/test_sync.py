@@ -125,6 +125,14 @@ def test_columns_are_added_in_mid_stream_and_across_restarts(columns, landing, w
     ]
 
 
+def test_late_value_fills_a_column_that_later_changes_never_set(spark, warehouse):
+    sync = own_sync(warehouse, [ITEM])
+    sync.apply(message_frame(spark, [update(9, {"id": 1, "name": "new"})]))
+    late = update(2, {"id": 1, "name": "old", "stock": 3, "tier": 4})
+    sync.apply(message_frame(spark, [statement(1, "ALTER TABLE item ADD tier INT"), late]))
+    assert _items(warehouse) == [(1, "new", 3, 4)]
+
+
 def test_unusable_messages_are_set_aside_unchanged(columns, landing, warehouse, run):
     # Messages that are faulty on purpose, made up for the test.
     reasons = {
@@ -169,6 +177,7 @@ def test_initial_load_starts_afresh_and_counts_rows_once(columns, landing, wareh
     assert (first.snapshot_rows, first.complete) == (1, False)
     assert (second.snapshot_rows, second.complete) == (2, True)
     assert _items(warehouse) == [(1, "new", None), (2, None, None)]
+    assert warehouse.target(ITEM.table).merge_reports().count() == 2
 
 
 def test_targets_are_created_and_dropped(spark, columns, warehouse):
