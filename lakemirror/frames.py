@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
@@ -32,6 +32,15 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline_outer(array(struct({fields})))")
 
 
+def hash_first(*key: str | Column) -> list[str | Column]:
+    """``key`` for a window or an aggregate that sorts, led by a hash that speeds up the sort.
+
+    Spark compares the first eight bytes of the first column before it looks at whole rows, and
+    real keys often agree in those.
+    """
+    return [F.xxhash64(*key), *key]
+
+
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Collect settings or summaries that must be small. Too many rows are an error, not cut."""
     collected = rows.limit(bound + 1).collect()
@@ -92,14 +101,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def side_by_side(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]], None]]:
+def side_by_side(
+    spark: SparkSession, on_error: Callable[[], object] = lambda: None
+) -> Iterator[Callable[[Callable[[], object]], None]]:
     """Give a function that starts a step at once, so that small Spark jobs share the cluster.
 
-    The block ends when all steps have, and raises the first error among them.
+    The block ends when all steps have. After the first error no further step starts,
+    ``on_error`` may end those that run, and the error is raised.
     """
     steps = []
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    pool = ThreadPoolExecutor(_CONCURRENT_JOBS)
+    try:
         # Each step gets its own copy of the job group, so stopping a stream cancels them all.
         yield lambda step: steps.append(pool.submit(inheritable_thread_target(spark)(step)))
-    for step in steps:
-        step.result()
+        for finished in as_completed(steps):
+            finished.result()
+    except BaseException:
+        on_error()
+        raise
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -99,9 +99,15 @@ class Mirror:
             "event_log": partial(self.monitors.log_events, stream, tables),
             "lag": partial(self.monitors.watch_lag, stream, tables, slow_after),
         }
-        with side_by_side(self.spark) as start:
+        runs = {name: self.settings.stream_run(f"monitoring/{name}", once) for name in jobs}
+
+        def stop_all() -> None:
+            for run in runs.values():
+                run.stop(self.spark)
+
+        with side_by_side(self.spark, on_error=stop_all) as start:
             for name, job in jobs.items():
-                start(partial(job, self.settings.stream_run(f"monitoring/{name}", once)))
+                start(partial(job, runs[name]))
 
     def validate(self, table: TableName) -> dict[str, int]:
         """Compare a target with its source, store the findings and count them."""

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import collect_bounded
 from lakemirror.functions.names import target_name
-from lakemirror.functions.sql_text import literal
 from lakemirror.functions.type_maps import (
     added_type_sql,
     created_type_sql,
@@ -36,6 +35,7 @@ from lakemirror.operators.routing import is_listed
 
 COLUMN = (*TABLE, "column_name")
 _IS_KEY = "column_key = 'PRI'"
+_QUOTED_NAME = "concat('`', replace(column_name, '`', '``'), '`')"
 _TARGET_COMMENT = "lower(coalesce(column_comment, ''))"
 
 
@@ -89,13 +89,12 @@ def key_overview(tables: DataFrame, columns: DataFrame) -> DataFrame:
 
 def create_statements(columns: DataFrame, database: str = TARGET_DATABASE) -> DataFrame:
     """The statements that drop and create each keyed table's target in a SQL warehouse."""
-    name = "concat('`', replace(column_name, '`', '``'), '`')"
-    comment = f"regexp_replace({_TARGET_COMMENT}, {literal(r"[\\']")}, {literal(r'\\$0')})"
-    parts = ", ".join([name, created_type_sql("data_type"), comment])
-    definition = f"format_string({literal("%s %s COMMENT '%s'")}, {parts})"
+    comment = rf"""regexp_replace({_TARGET_COMMENT}, r"[\\']", r"\\$0")"""
+    parts = ", ".join([_QUOTED_NAME, created_type_sql("data_type"), comment])
+    definition = f"""format_string("%s %s COMMENT '%s'", {parts})"""
     per_table = columns.groupBy(*TABLE).agg(
         F.expr(f"array_join({_in_column_order_sql(definition)}, ', ') as definitions"),
-        F.expr(f"array_join({_key_names_sql(name)}, ',') as key"),
+        F.expr(f"array_join({_key_names_sql(_QUOTED_NAME)}, ',') as key"),
     )
     create = (
         f"CREATE TABLE IF NOT EXISTS %1$s (%2$s, {STAMP_COLUMN} string, PRIMARY KEY (%3$s))"
@@ -109,6 +108,18 @@ def create_statements(columns: DataFrame, database: str = TARGET_DATABASE) -> Da
     )
 
 
+def alter_statements(evolved: DataFrame, database: str = TARGET_DATABASE) -> DataFrame:
+    """The statement that gives each target in a SQL warehouse the added ``evolved_columns``."""
+    definition = f"struct(ordinal, concat_ws(' ', {_QUOTED_NAME}, target_type) as text)"
+    definitions = F.expr(f"array_join(sort_array(collect_list({definition})).text, ', ')")
+    alter = F.format_string("ALTER TABLE %s ADD COLUMNS (%s)", target_name(database), definitions)
+    return (
+        evolved.where("origin = 'added'")
+        .groupBy(*TABLE)
+        .agg(F.count("*").alias("added_columns"), alter.alias("alter_sql"))
+    )
+
+
 def name_collisions(tables: DataFrame, listed: Collection[TableName]) -> DataFrame:
     """Tables that share their target name with another, as ``a_b.c`` does with ``a.b_c``."""
     # A name has no more owners than it has underscores.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemirror.frames import hash_first
 from lakemirror.functions.conversion import VALUE_COLUMNS, converted_values_sql
 from lakemirror.operators.catalog import COLUMN
 from lakemirror.operators.events import DELETE, log_order
@@ -42,8 +43,7 @@ def written_cells(events: DataFrame) -> DataFrame:
 
 def last_writes(cells: DataFrame) -> DataFrame:
     """Keep the last write of each cell. The writes of a hot row collapse before the shuffle."""
-    # The aggregate sorts by its keys; a leading hash settles nearly every comparison at once.
-    grouped = cells.groupBy(F.xxhash64(*CELL), *CELL)
+    grouped = cells.groupBy(*hash_first(*CELL))
     return grouped.agg(F.max(F.struct("at", "text")).alias("last")).select(*CELL, "last.*")
 
 
@@ -51,7 +51,7 @@ def since_last_delete(cells: DataFrame) -> DataFrame:
     """Of :func:`last_writes`, each row's last delete and the cells written after it."""
     deleted_at = F.expr("max(if(column_name is null, at, null))")
     return (
-        cells.withColumn("deleted_at", deleted_at.over(Window.partitionBy("row_key", "db", "tbl")))
+        cells.withColumn("deleted_at", deleted_at.over(Window.partitionBy(*hash_first(*ROW_KEY))))
         .where("deleted_at is null or at >= deleted_at")
         .drop("deleted_at")
     )

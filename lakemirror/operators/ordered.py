@@ -55,37 +55,40 @@ def least_after(value: Column) -> Running:
 
 def with_running(rows: DataFrame, ordering: Ordering, **aggregates: Running) -> DataFrame:
     """Add one column per running aggregate. A row's own value is not part of its result."""
-    in_chunk = Window.partitionBy(*ordering.key, "_chunk")
+    in_chunk, across_chunks = _windows(ordering)
     is_head = F.row_number().over(in_chunk.orderBy(*ordering.order)) == 1
     totals, carries, results = {}, {}, {}
     for name, (value, aggregate, combine, ahead) in aggregates.items():
         order = [F.desc(column) if ahead else F.asc(column) for column in ordering.order]
         totals[name] = F.when(is_head, aggregate(value).over(in_chunk))
-        carries[name] = aggregate(F.col(name)).over(_before(_across_chunks(ordering), order))
+        carries[name] = aggregate(F.col(name)).over(_before(across_chunks, order))
         carried = aggregate(F.col(name)).over(in_chunk)
         results[name] = combine(carried, aggregate(value).over(_before(in_chunk, order)))
     return (
-        rows.withColumn("_chunk", ordering.chunk)
-        .withColumns({"_shared": is_head, **totals})
+        _with_chunk(rows, ordering)
+        .withColumns({"_own_chunk": _own_chunk_unless(is_head), **totals})
         .withColumns(carries)
         .withColumns(results)
-        .drop("_chunk", "_shared")
+        .drop("_hash", "_chunk", "_own_chunk")
     )
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
     """Add the column ``name`` with the ``value`` of the key's previous row."""
-    in_chunk = Window.partitionBy(*ordering.key, "_chunk").orderBy(*ordering.order)
+    in_chunk, across_chunks = (window.orderBy(*ordering.order) for window in _windows(ordering))
     is_first = F.row_number().over(in_chunk) == 1
-    is_last = F.lead(F.lit(True)).over(in_chunk).isNull()
-    from_earlier_chunk = F.lag(value).over(_across_chunks(ordering).orderBy(*ordering.order))
+    is_last = F.isnull(F.lead(F.lit(True)).over(in_chunk))
+    within_chunk = {
+        "_first": is_first,
+        "_own_chunk": _own_chunk_unless(is_first | is_last),
+        name: F.lag(value).over(in_chunk),
+    }
+    previous = F.when(F.col("_first"), F.lag(value).over(across_chunks)).otherwise(F.col(name))
     return (
-        rows.withColumn("_chunk", ordering.chunk)
-        .withColumns(
-            {"_first": is_first, "_shared": is_first | is_last, name: F.lag(value).over(in_chunk)}
-        )
-        .withColumn(name, F.when(F.col("_first"), from_earlier_chunk).otherwise(F.col(name)))
-        .drop("_chunk", "_first", "_shared")
+        _with_chunk(rows, ordering)
+        .withColumns(within_chunk)
+        .withColumn(name, previous)
+        .drop("_hash", "_chunk", "_first", "_own_chunk")
     )
 
 
@@ -118,9 +121,19 @@ def _narrow(rows: DataFrame, value: Column, span: int, rank: int) -> tuple[int,
     raise ValueError("no row has that rank")
 
 
-def _across_chunks(ordering: Ordering) -> WindowSpec:
-    """Rows marked ``_shared`` meet per key; all others stay with their chunk."""
-    return Window.partitionBy(*ordering.key, F.when(~F.col("_shared"), F.col("_chunk")))
+def _with_chunk(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    # The key's hash leads the windows' sorts, where it settles most comparisons at once.
+    return rows.withColumns({"_hash": F.xxhash64(*ordering.key), "_chunk": ordering.chunk})
+
+
+def _windows(ordering: Ordering) -> tuple[WindowSpec, WindowSpec]:
+    """The window of each chunk, and the one in which the rows without ``_own_chunk`` meet."""
+    key = ("_hash", *ordering.key)
+    return Window.partitionBy(*key, "_chunk"), Window.partitionBy(*key, "_own_chunk")
+
+
+def _own_chunk_unless(meets_other_chunks: Column) -> Column:
+    return F.when(~meets_other_chunks, F.col("_chunk"))
 
 
 def _before(window: WindowSpec, order: Sequence[Column]) -> WindowSpec:

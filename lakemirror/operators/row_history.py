@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemirror.frames import hash_first
 from lakemirror.functions.date_math import millis_between, truncate
 from lakemirror.model import TargetSchema
 from lakemirror.operators.events import (
@@ -34,7 +35,24 @@ def latest_changes(events: DataFrame) -> DataFrame:
     """Each row's last event in log order."""
     last = F.max(F.struct(*LOG_ORDER, "op")).alias("last")
     described = (f"last.{name}" for name in ("msg_id", "op", *POSITION))
-    return events.groupBy("row_key", *TABLE).agg(last).select(*ROW_KEY, *described)
+    return events.groupBy(*hash_first(*ROW_KEY)).agg(last).select(*ROW_KEY, *described)
+
+
+def stale_rows(events: DataFrame) -> DataFrame:
+    """Per table, the rows of a target that ignores deletes, and how many the source has deleted."""
+    last = F.max(F.struct(*LOG_ORDER, "op", "commit_ms")).alias("last")
+    is_stale = f"last.op = '{DELETE}'"
+    return (
+        events.groupBy(*hash_first(*ROW_KEY))
+        .agg(last, F.expr(f"bool_or(op != '{DELETE}') as is_stored"))
+        .where("is_stored")
+        .groupBy(*TABLE)
+        .agg(
+            F.expr("count(*) as target_rows"),
+            F.expr(f"count_if({is_stale}) as stale_rows"),
+            F.expr(f"min(if({is_stale}, last.commit_ms, null)) as oldest_delete_ms"),
+        )
+    )
 
 
 def net_changes_by_day(events: DataFrame) -> DataFrame:

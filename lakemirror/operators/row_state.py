@@ -8,7 +8,7 @@ copies nor batching can change the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -143,7 +143,7 @@ class RowLayout:
             *(f"{value(c.name, c.type)} as {identifier(c.name)}" for c in self.schema.base),
             STAMP_COLUMN,
             f"{self.key_sql(key_texts)} as {KEY}",
-            _state_sql(marks[mark] for mark in _MARK_TYPES),
+            _state_sql(marks),
         )
         return self.with_added_columns(stored)
 
@@ -210,20 +210,16 @@ class RowLayout:
         for slot, (column, value) in enumerate(zip(base, values, strict=True)):
             holding = value if column.is_key else self._unless_void(slot, value)
             columns.append(f"{holding} as {identifier(column.name)}")
-        unset = _place_sql(_UNSET_PLACE)
-        places = ", ".join(
-            f"if(cell{slot}.at = written.at, null, coalesce(cell{slot}.at, {unset}))"
-            for slot in slots
-        )
-        extra_slots = slots[len(base) :]
-        texts = ", ".join(self._unless_void(slot, f"cell{slot}.value") for slot in extra_slots)
-        marks = [*_ROW_MARKS, f"{stamped}.version", f"array({places})", f"array({texts})"]
-        stored = folded.selectExpr(
-            *columns,
-            f"{stamped}.text as {STAMP_COLUMN}",
-            KEY,
-            _state_sql(marks),
-        )
+        places = ", ".join(f"cell{slot}.at" for slot in slots)
+        stored_place = f"if(place = written.at, null, coalesce(place, {_place_sql(_UNSET_PLACE)}))"
+        texts = (self._unless_void(slot, f"cell{slot}.value") for slot in slots[len(base) :])
+        marks = {mark: mark for mark in _ROW_MARKS} | {
+            "stamp_version": f"{stamped}.version",
+            "set_at": f"transform(array({places}), place -> {stored_place})",
+            "texts": f"array({', '.join(texts)})",
+        }
+        stamp = f"{stamped}.text as {STAMP_COLUMN}"
+        stored = folded.selectExpr(*columns, stamp, KEY, _state_sql(marks))
         return self.with_added_columns(stored)
 
     def _unless_void(self, slot: int, value: str) -> str:
@@ -240,8 +236,10 @@ def current_rows(events: DataFrame, layout: RowLayout) -> DataFrame:
     return layout.current(layout.from_events(events)).drop(STAMP_COLUMN, KEY, STATE)
 
 
-def _state_sql(marks: Iterable[str]) -> str:
-    return f"cast(struct({', '.join(marks)}) as {_STATE_TYPE}) as {STATE}"
+def _state_sql(marks: Mapping[str, str]) -> str:
+    # Cast one by one: behind a cast of the whole struct, Spark could not drop unused marks.
+    fields = (f"cast({marks[mark]} as {kind}) as {mark}" for mark, kind in _MARK_TYPES.items())
+    return f"struct({', '.join(fields)}) as {STATE}"
 
 
 def _place_sql(place: Sequence[int]) -> str:

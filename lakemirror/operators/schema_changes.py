@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemirror.frames import hash_first
 from lakemirror.functions.ddl import added_columns_sql
 from lakemirror.functions.json_text import with_json_object
 from lakemirror.functions.type_maps import added_type_sql
@@ -165,7 +166,7 @@ def _events_per_version(events: DataFrame, versions: DataFrame) -> DataFrame:
     timeline = events.selectExpr(*TABLE, *LOG_ORDER, "false as is_version").union(
         versions.selectExpr(*TABLE, *LOG_ORDER, "true")
     )
-    in_chunk = Window.partitionBy(*TABLE, "chunk").orderBy(*LOG_ORDER)
+    in_chunk = Window.partitionBy(*hash_first(*TABLE, "chunk")).orderBy(*LOG_ORDER)
     in_table = Window.partitionBy(*TABLE).orderBy("chunk", "since")
     return (
         timeline.withColumn("chunk", log_chunk())

@@ -57,6 +57,11 @@ def evolve_target_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_changes.evolved_columns(inputs.existing_columns(), additions)
 
 
+def alter_table_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements that add the logged columns to the targets that don't have them yet."""
+    return catalog.alter_statements(evolve_target_schemas(spark, data_dir))
+
+
 def schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's logged schemas in order, with the number of row events under each."""
     return schema_changes.schema_history(Inputs(spark, data_dir).messages())

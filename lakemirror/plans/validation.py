@@ -87,6 +87,13 @@ def repair_replica(spark: SparkSession, data_dir: str, stamp: datetime = STAMP)
     return target.read()
 
 
+def stale_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each listed table's target are there only because deletes are ignored."""
+    inputs = Inputs(spark, data_dir)
+    events = keyed_events(inputs.messages(), inputs.columns(), ALL_OPS, inputs.listed())
+    return row_history.stale_rows(events)
+
+
 def lost_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of listed tables that show that a change before them is missing from the log."""
     inputs = Inputs(spark, data_dir)

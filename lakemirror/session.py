@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Every batch runs the same generated code for each table, far more than Spark keeps otherwise.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which the rows of wide tables would bring about.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakemirror.frames import spread
@@ -53,7 +53,7 @@ class StreamRun:
 
     def run(self, writer: DataStreamWriter) -> None:
         """Run ``writer`` until it ends, is stopped, or has failed too often."""
-        writer = writer.option("checkpointLocation", self.checkpoint)
+        writer = writer.queryName(self.checkpoint).option("checkpointLocation", self.checkpoint)
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -72,6 +72,12 @@ class StreamRun:
                 _log.warning("stream failed, restarting in %s: %s", self.restart_delay, error)
                 time.sleep(self.restart_delay.total_seconds())
 
+    def stop(self, spark: SparkSession) -> None:
+        """End the running query from another thread. A later run resumes from the checkpoint."""
+        for query in spark.streams.active:
+            if query.name == self.checkpoint:
+                query.stop()
+
 
 def append_each_batch(
     table: VersionedTable,

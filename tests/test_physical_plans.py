@@ -5,13 +5,14 @@ import re
 import pytest
 
 from lakemirror.frames import collect_bounded
+from lakemirror.jobs.sync import own_sync
 from lakemirror.operators.events import ALL_OPS
 from lakemirror.operators.keys import keyed_events
 from lakemirror.operators.lookup import BROADCAST_BYTES_SETTING
 from lakemirror.plans import dates, events, monitoring, rows, validation
 from tests.builders import column_catalog, create, message_frame, rows_of
 from tests.explain import plan_of
-from tests.one_by_one import ITEM_CATALOG, random_log
+from tests.one_by_one import ITEM, ITEM_CATALOG, random_log
 
 
 @pytest.mark.parametrize(
@@ -53,6 +54,15 @@ def test_only_needed_columns_are_read(spark, data_dir):
     assert "ReadSchema: struct<voucher_id:bigint,issued_at:timestamp_ntz>" in text
 
 
+def test_reader_of_a_target_merges_only_the_columns_it_selects(spark, warehouse):
+    sync = own_sync(warehouse, [ITEM])
+    for pos in (1, 2):
+        sync.apply(message_frame(spark, [create(pos, {"id": 1, "stock": pos})]))
+    text = plan_of(warehouse.target(ITEM.table).read().select("stock"))
+    assert "partial_max" in text
+    assert "name#" not in text
+
+
 def test_large_catalog_is_joined_with_a_salt_instead_of_broadcast(spark):
     def keyed(session):
         messages = message_frame(session, [*random_log(seed=1), create(1, {"id": 1}, table="a.b")])

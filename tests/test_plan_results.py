@@ -1,5 +1,7 @@
 """Every ready-made run whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lakemirror.plans import (
@@ -19,7 +21,21 @@ _MODULES = (dates, events, keyed_tables, monitoring, rows, schemas, sync, valida
 _STATEMENTS = result_statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run four at a time because one leaves most cores idle."""
+
+    def compare(name):
+        (plan,) = (getattr(module, name) for module in _MODULES if hasattr(module, name))
+        assert_matches_sql(plan(spark, data_dir), _STATEMENTS[name], data_dir)
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", _STATEMENTS)
-def test_result_equals_sql(spark, data_dir, name):
-    (plan,) = (getattr(module, name) for module in _MODULES if hasattr(module, name))
-    assert_matches_sql(plan(spark, data_dir), _STATEMENTS[name], data_dir)
+def test_result_equals_sql(comparisons, name):
+    comparisons[name].result()

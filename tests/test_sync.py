@@ -3,11 +3,13 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import batched
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lakemirror.frames import side_by_side
 from lakemirror.jobs.sync import (
     SHARED_JOB,
     create_targets,
@@ -89,6 +91,22 @@ def test_batch_that_reached_only_some_targets_is_finished(spark, columns, wareho
         assert rows_of(warehouse.target(schema.table).read_traced(), "_trace.upserts") == [(1,)]
 
 
+def test_running_sync_picks_up_new_files_until_stopped(spark, landing, warehouse, run):
+    run, sync = replace(run, interval=timedelta(milliseconds=100)), own_sync(warehouse, [ITEM])
+    applied = Queue()
+
+    def apply(messages, batch):
+        applied.put(sync.apply(messages, batch))
+
+    with side_by_side(spark, on_error=lambda: run.stop(spark)) as start:
+        start(lambda: run.for_each_batch(landing.stream(), apply))
+        for key in (1, 2):
+            landing.add(create(key, {"id": key}))
+            applied.get(timeout=120)
+        run.stop(spark)
+    assert _items(warehouse) == [(1, None, None), (2, None, None)]
+
+
 def test_stream_gives_up_after_three_restarts(landing, tmp_path):
     landing.add(create(1, {"id": 1}))
     attempts = []
