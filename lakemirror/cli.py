@@ -49,7 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(job: Callable[..., object]) -> argparse.ArgumentParser:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
+        name, purpose = job.__name__.replace("_", "-"), job.__doc__.replace("``", "")
+        command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(job=job)
         return command
 

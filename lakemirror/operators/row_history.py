@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import hash_first
-from lakemirror.functions.date_math import millis_between, truncate
 from lakemirror.model import TargetSchema
 from lakemirror.operators.events import (
     CREATE,
@@ -24,7 +23,6 @@ from lakemirror.operators.keys import ROW_KEY, distinct_keyed_events, typed_imag
 from lakemirror.operators.ordered import (
     Ordering,
     count_before,
-    greatest_before,
     least_after,
     with_previous,
     with_running,
@@ -136,22 +134,3 @@ def lost_changes(events: DataFrame) -> DataFrame:
         .select("msg_id", *ROW_KEY, previous_msg_id, finding.alias("finding"))
         .where("finding is not null")
     )
-
-
-def late_arrivals(events: DataFrame) -> DataFrame:
-    """Messages that arrived after a newer change with the same ``msg_key``."""
-    key = ("msg_key", *TABLE)
-    arrivals = with_running(
-        events.where("msg_key is not null").select(
-            *key, F.struct(*POSITION).alias("position"), "msg_id", "received_at"
-        ),
-        Ordering(key, ["received_at", "msg_id"], truncate(F.col("received_at"), "minute")),
-        newest=greatest_before(F.struct("position", "msg_id", "received_at")),
-    )
-    return arrivals.where("newest.position > position").select(
-        "msg_id",
-        *TABLE,
-        "msg_key",
-        F.col("newest.msg_id").alias("newer_msg_id"),
-        millis_between(F.col("newest.received_at"), F.col("received_at")).alias("late_ms"),
-    )

@@ -71,29 +71,12 @@ def evolved_columns(columns: DataFrame, additions: DataFrame) -> DataFrame:
 
     A name keeps the type it had first, and the stamp displaces any column of its name.
     """
-    created = typed_columns(columns).selectExpr(
-        *COLUMN, "target_type", "is_key", "'catalog' as origin", "1 as part", "ordinal_position"
-    )
-    stamps = created.where("is_key").selectExpr(
-        *TABLE,
-        f"'{STAMP_COLUMN}' as column_name",
-        "'string' as target_type",
-        "'stamp' as origin",
-        "2 as part",
-    )
-    added = additions.selectExpr(
-        *COLUMN, "target_type", "'added' as origin", "3 as part", *LOG_ORDER, "item_no"
-    )
-    candidates = (
-        created.unionByName(added, allowMissingColumns=True)
-        .where(F.col("column_name") != STAMP_COLUMN)
-        .unionByName(stamps, allowMissingColumns=True)
-    )
     rank = ("part", "ordinal_position", *LOG_ORDER, "item_no")
     first = F.min(F.struct(*rank, "target_type", "is_key", "origin")).alias("first")
     per_table = Window.partitionBy(*TABLE)
     return (
-        candidates.groupBy(*COLUMN)
+        _candidate_columns(columns, additions)
+        .groupBy(*COLUMN)
         .agg(first)
         .select(
             *TABLE,
@@ -153,6 +136,28 @@ def unapplied_changes(messages: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def _candidate_columns(columns: DataFrame, additions: DataFrame) -> DataFrame:
+    """Every claim to a column name, with its ``origin`` and what ranks it among the others."""
+    created = typed_columns(columns).selectExpr(
+        *COLUMN, "target_type", "is_key", "'catalog' as origin", "1 as part", "ordinal_position"
+    )
+    stamps = created.where("is_key").selectExpr(
+        *TABLE,
+        f"'{STAMP_COLUMN}' as column_name",
+        "'string' as target_type",
+        "'stamp' as origin",
+        "2 as part",
+    )
+    added = additions.selectExpr(
+        *COLUMN, "target_type", "'added' as origin", "3 as part", *LOG_ORDER, "item_no"
+    )
+    return (
+        created.unionByName(added, allowMissingColumns=True)
+        .where(F.col("column_name") != STAMP_COLUMN)
+        .unionByName(stamps, allowMissingColumns=True)
+    )
+
+
 def _distinct_schema_events(messages: DataFrame) -> DataFrame:
     return distinct_events(schema_events(messages), "history_record", identity="kind")
 

@@ -78,7 +78,7 @@ def keyed_table_failed_commit(spark: SparkSession, data_dir: str, failing: int =
     reached = writes.where(f"batch_no <= {failing}")
     for commit in first_run.prepare(reached, F.col("batch_no"), F.col("write_kind")):
         if commit.report["batch_no"] < failing:
-            first_run.table.log.publish(commit)
+            first_run.publish(commit)
     after_failure = _partition_sizes(KeyedTable(spark, location), "after_failure")
     apply_batches(_open(writes, location), writes)
     return after_failure.union(_partition_sizes(KeyedTable(spark, location), "after_recovery"))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemirror.operators import monitoring
-from lakemirror.operators.events import ALL_OPS, CHANGE_OPS, NO_IMAGES, TABLE, row_events
+from lakemirror.operators.arrivals import late_arrivals
+from lakemirror.operators.events import CHANGE_OPS, NO_IMAGES, TABLE, row_events
 from lakemirror.operators.keys import keyed_events
 from lakemirror.operators.routing import table_events
-from lakemirror.operators.row_history import late_arrivals
 from lakemirror.operators.volume_baseline import volume_alerts
 from lakemirror.plans.inputs import Inputs, catch_up
 from lakemirror.session import new_work_folder
@@ -68,7 +68,7 @@ def silent_table_alerts(
 
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that would overwrite a newer change if they were applied on arrival."""
-    return late_arrivals(row_events(Inputs(spark, data_dir).messages(), ALL_OPS, images=NO_IMAGES))
+    return late_arrivals(Inputs(spark, data_dir).messages())
 
 
 def lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ class KeyedTable:
     def apply(self, writes: DataFrame, number: Column, kind: Column) -> None:
         """Publish each batch of ``writes`` that the table lacks as one commit, by rising number."""
         for commit in self.prepare(writes, number, kind):
-            self.table.log.publish(commit)
+            self.publish(commit)
 
     def prepare(self, writes: DataFrame, number: Column, kind: Column) -> Iterator[Commit]:
         """Write the files for :meth:`apply` and yield its commits, which nobody sees yet."""
@@ -94,6 +94,12 @@ class KeyedTable:
                 yield from commits
                 commit = commits[-1]
 
+    def publish(self, commit: Commit) -> None:
+        """Let readers see a prepared commit. Those before it must have been published."""
+        if commit.version != self.table.commit().version + 1:
+            raise ValueError(f"commit {commit.version} is not the next one of {self.name}")
+        self.table.log.publish(commit)
+
     def read(self, as_of: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
         """The records after the last batch up to ``as_of``, of all ``partitions`` or of some."""
         commit = self._commit_as_of(as_of)

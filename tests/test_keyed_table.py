@@ -79,8 +79,10 @@ def test_writer_that_dies_before_publishing_leaves_no_trace(spark, trips, tmp_pa
     writes = _random_writes(["insert", "upsert", "delete"], seed=5)
     frame, (states, history) = local_frame(spark, writes, _WRITES), _one_by_one(writes)
     table = trips()
-    first, *_ = table.prepare(frame, F.col("batch_no"), F.col("write_kind"))
-    table.table.log.publish(first)
+    first, _, third = table.prepare(frame, F.col("batch_no"), F.col("write_kind"))
+    table.publish(first)
+    with pytest.raises(ValueError, match="not the next"):
+        table.publish(third)
     files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
     assert rows_of(trips().read()) == states[1]
 

@@ -3,16 +3,21 @@
 import random
 from collections import defaultdict
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
+import pytest
+
+from lakemirror.functions.date_math import millis_of
 from lakemirror.model import DeleteMode
 from lakemirror.operators import row_history
+from lakemirror.operators.arrivals import arrival_chunk, late_arrivals
 from lakemirror.operators.cells import replay
 from lakemirror.operators.compaction import needed_messages
-from lakemirror.operators.events import ALL_OPS, BOTH_IMAGES, CHANGE_OPS, row_events
+from lakemirror.operators.events import ALL_OPS, BOTH_IMAGES, CHANGE_OPS
 from lakemirror.operators.key_moves import follow_moves, key_moves
 from lakemirror.operators.keys import keyed_events, target_events
 from tests.builders import (
+    START,
     column_catalog,
     create,
     delete,
@@ -113,17 +118,31 @@ def test_lost_changes(spark):
     ]
 
 
-def test_late_arrivals(spark):
-    log = [replace(event, msg_key=str(key_of(event))) for event in random_log(seed=6)]
+@pytest.mark.parametrize("in_bursts", [False, True])
+def test_late_arrivals(spark, monkeypatch, in_bursts):
+    monkeypatch.setattr("lakemirror.operators.arrivals._CHUNK_MESSAGE_BITS", 4)
+    chance = random.Random(6)
+
+    def arrived(event):
+        second = chance.choice([70, 90, chance.randrange(300)] if in_bursts else range(300))
+        received_at = START + timedelta(seconds=second)
+        return replace(event, msg_key=str(key_of(event)), received_at=received_at)
+
+    log = [arrived(event) for event in random_log(seed=6)]
     newest, expected = {}, []
-    for msg_id, event in enumerate(log, start=1):
-        position, newer_id = newest.get(event.msg_key, (event.position, msg_id))
-        if position > event.position:
-            expected.append((msg_id, newer_id, 1000 * (msg_id - newer_id)))
-        else:
-            newest[event.msg_key] = (event.position, msg_id)
-    late = row_history.late_arrivals(row_events(message_frame(spark, [*log, read({"id": 0})])))
-    assert rows_of(late, "msg_id", "newer_msg_id", "late_ms") == expected
+    for msg_id, event in sorted(enumerate(log, start=1), key=lambda entry: entry[1].received_at):
+        newer_id, newer = newest.get(event.msg_key, (msg_id, event))
+        if newer.position > event.position:
+            expected.append((msg_id, newer_id, millis_of(event.received_at - newer.received_at)))
+        elif (event.position, msg_id) >= (newer.position, newer_id):
+            newest[event.msg_key] = (msg_id, event)
+    late = late_arrivals(message_frame(spark, [*log, read({"id": 0})]))
+    assert rows_of(late, "msg_id", "newer_msg_id", "late_ms") == sorted(expected)
+
+
+def test_messages_with_one_arrival_time_are_cut_into_chunks(spark):
+    burst = spark.range(50_000).selectExpr("id as msg_id", "0L as received_ms")
+    assert rows_of(burst.groupBy(arrival_chunk(burst)).count(), "max(count)") == [(4096,)]
 
 
 def test_key_moves_are_followed_to_the_end(spark):
