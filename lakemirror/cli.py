@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from lakemirror.jobs.log_reports import REPORT_NAMES
 from lakemirror.jobs.sync import LoadReport
 from lakemirror.jobs.validation import has_drift
 from lakemirror.mirror import LATEST, Mirror
@@ -77,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--newcomers", type=TableName.parse, nargs="+", default=(), metavar="TABLE")
     add_stream(Mirror.sync_databases)
     add_stream(Mirror.monitor)
+    add(Mirror.report).add_argument("name", choices=REPORT_NAMES)
     add_for_table(Mirror.validate)
     add_for_table(Mirror.repair)
     add_for_table(Mirror.compact).add_argument("--keep-versions", type=int, default=30)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 from functools import partial
 from typing import Literal
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemirror.frames import side_by_side
 from lakemirror.functions.names import table_folder
 from lakemirror.jobs import sync, validation
+from lakemirror.jobs.log_reports import LogReports
 from lakemirror.model import LOG_START, Position, StartMode, TableName
 from lakemirror.operators.monitoring import log_end
 from lakemirror.settings import Settings
 from lakemirror.sinks.target import TargetOptions
+from lakemirror.sinks.versioned import VersionedTable
 from lakemirror.sinks.warehouse import Warehouse
 from lakemirror.sources.change_log import read_messages, stream_messages
 from lakemirror.streaming.database_sync import DatabaseMirror
@@ -38,14 +40,14 @@ class Mirror:
 
     def create_targets(self, drop: bool = False) -> dict[TableName, str]:
         """Give every listed table an empty target, replacing existing ones only with ``drop``."""
-        columns, tables = self.source.catalog(), self.settings.tables
+        columns, tables = self.columns(), self.listed()
         return sync.create_targets(columns, tables, self.warehouse, self._options, drop)
 
     def load(self, table: TableName) -> sync.LoadReport:
         """Recreate a target from the snapshot reads and changes in the log."""
         return sync.initial_load(
             self._stream(),
-            self.source.catalog(),
+            self.columns(),
             table,
             self.warehouse,
             self.settings.stream_run(f"load/{table_folder(table)}", once=True),
@@ -55,12 +57,12 @@ class Mirror:
 
     def copy(self, table: TableName, hand_over: Position = LOG_START) -> sync.LoadReport:
         """Recreate a target from the source itself; the log takes over at ``hand_over``."""
-        target = sync.recreate_target(self.source.catalog(), table, self.warehouse, self._options)
+        target = sync.recreate_target(self.columns(), table, self.warehouse, self._options)
         source_rows = self.source.count(table)
         sync.load_snapshot(target, self.source.snapshot(target.schema), hand_over)
         report = sync.LoadReport(source_rows, target.read().count())
         # The shared job's checkpoint may be past the hand-over already.
-        sync.own_sync(self.warehouse, [target.schema]).apply(self._messages())
+        sync.own_sync(self.warehouse, [target.schema]).apply(self.messages())
         return report
 
     def sync_tables(
@@ -72,11 +74,11 @@ class Mirror:
         newcomers: Collection[TableName] = (),
     ) -> None:
         """Keep the listed tables current. ``start`` matters only for targets that are absent."""
-        position = log_end(self._messages()) if start == LATEST else start
+        position = log_end(self.messages()) if start == LATEST else start
         sync.sync_tables(
             self._stream(),
-            self.source.catalog(),
-            self.settings.tables,
+            self.columns(),
+            self.listed(),
             self.warehouse,
             self.settings.stream_run(sync.SHARED_JOB, once),
             mode=mode,
@@ -86,13 +88,13 @@ class Mirror:
 
     def sync_databases(self, *, once: bool = False) -> None:
         """Keep every keyed table of the listed databases current."""
-        self.databases.create(self.source.catalog(), self.settings.databases)
+        self.databases.create(self.columns(), self.settings.databases)
         run = self.settings.stream_run("databases", once)
         run.for_each_batch(self._stream(), self.databases.apply)
 
     def monitor(self, *, once: bool = False) -> None:
         """Keep the progress counts, the event log with its alerts, and the lag alerts current."""
-        stream, tables = self._stream(), self.settings.tables
+        stream, tables = self._stream(), self.listed()
         slow_after = timedelta(seconds=self.settings.slow_after_seconds)
         jobs = {
             "progress": partial(self.monitors.track_progress, stream),
@@ -109,12 +111,18 @@ class Mirror:
             for name, job in jobs.items():
                 start(partial(job, runs[name]))
 
+    def report(self, name: str) -> dict[str, str | int]:
+        """Store a report on the landed log as a new version of its table below ``reports/``."""
+        table = VersionedTable(self.spark, f"{self.warehouse.location}/reports/{name}")
+        table.overwrite(getattr(LogReports(self), name)())
+        return {"location": table.location, "rows": table.read().count()}
+
     def validate(self, table: TableName) -> dict[str, int]:
         """Compare a target with its source, store the findings and count them."""
         target = self.warehouse.target(table)
         location = f"{self.warehouse.location}/validation/{table_folder(table)}"
         source = self.source.snapshot(target.schema)
-        return validation.summary(validation.validate(target, source, location, self._messages()))
+        return validation.summary(validation.validate(target, source, location, self.messages()))
 
     def repair(self, table: TableName) -> dict[str, int]:
         """Make a target equal its source, and count the rows inserted, updated and deleted."""
@@ -127,8 +135,17 @@ class Mirror:
         stored.compact()
         return stored.unused_folders(keep_versions)
 
-    def _messages(self) -> DataFrame:
+    def messages(self) -> DataFrame:
+        """The messages that have landed."""
         return read_messages(self.spark, self.settings.change_log)
 
+    def columns(self) -> DataFrame:
+        """The source's column catalog."""
+        return self.source.catalog()
+
+    def listed(self) -> Sequence[TableName]:
+        """The tables to sync."""
+        return self.settings.tables
+
     def _stream(self) -> DataFrame:
         return stream_messages(self.spark, self.settings.change_log)

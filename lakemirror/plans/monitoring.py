@@ -7,10 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemirror.operators import monitoring
-from lakemirror.operators.arrivals import late_arrivals
-from lakemirror.operators.events import CHANGE_OPS, NO_IMAGES, TABLE, row_events
-from lakemirror.operators.keys import keyed_events
+from lakemirror.jobs.log_reports import LONGEST_SILENCE, LogReports
+from lakemirror.operators.events import CHANGE_OPS, TABLE
 from lakemirror.operators.routing import table_events
 from lakemirror.operators.volume_baseline import volume_alerts
 from lakemirror.plans.inputs import Inputs, catch_up
@@ -18,7 +16,6 @@ from lakemirror.session import new_work_folder
 from lakemirror.streaming.monitors import Monitors
 
 _SLOW_AFTER = timedelta(minutes=3)
-_LONGEST_SILENCE = timedelta(hours=3)
 # The days to learn from start on the first date, and the days to watch lie between the others.
 _VOLUME_PERIODS = (datetime(2023, 12, 25), datetime(2024, 1, 5), datetime(2024, 1, 8))
 
@@ -52,44 +49,34 @@ def lag_alerts_stream(
 
 def sync_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each listed table has got in the log, and how long ago it last changed."""
-    inputs = Inputs(spark, data_dir)
-    changes = row_events(inputs.messages(), CHANGE_OPS, images=NO_IMAGES)
-    return monitoring.table_positions(changes, inputs.listed())
+    return LogReports(Inputs(spark, data_dir)).positions()
 
 
 def silent_table_alerts(
-    spark: SparkSession, data_dir: str, longest: timedelta = _LONGEST_SILENCE
+    spark: SparkSession, data_dir: str, longest: timedelta = LONGEST_SILENCE
 ) -> DataFrame:
     """Long stretches without a change of a listed table, a sign of broken capture."""
-    inputs = Inputs(spark, data_dir)
-    changes = row_events(inputs.messages(), CHANGE_OPS, images=NO_IMAGES)
-    return monitoring.silences(changes, inputs.listed(), longest)
+    return LogReports(Inputs(spark, data_dir)).silences(longest)
 
 
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that would overwrite a newer change if they were applied on arrival."""
-    return late_arrivals(Inputs(spark, data_dir).messages())
+    return LogReports(Inputs(spark, data_dir)).late_arrivals()
 
 
 def lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of each listed table's replication delay."""
-    inputs = Inputs(spark, data_dir)
-    changes = table_events(inputs.messages(), inputs.listed(), CHANGE_OPS, images=NO_IMAGES)
-    return monitoring.daily_lag(changes)
+    return LogReports(Inputs(spark, data_dir)).lag()
 
 
 def changed_keys_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different rows of each listed table change per day and so far."""
-    inputs = Inputs(spark, data_dir)
-    changes = table_events(inputs.messages(), inputs.listed(), CHANGE_OPS, images=NO_IMAGES)
-    return monitoring.changed_keys(changes)
+    return LogReports(Inputs(spark, data_dir)).changed_keys()
 
 
 def hot_keys(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The most often changed rows of each listed table."""
-    inputs = Inputs(spark, data_dir)
-    changes = keyed_events(inputs.messages(), inputs.columns(), CHANGE_OPS, inputs.listed())
-    return monitoring.hottest_keys(changes, top)
+    return LogReports(Inputs(spark, data_dir)).hot_keys(top)
 
 
 def volume_baseline_alerts(

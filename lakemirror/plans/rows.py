@@ -9,19 +9,11 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions.date_math import millis_of
 from lakemirror.jobs.log_outputs import store_daily_changes
+from lakemirror.jobs.log_reports import LogReports
 from lakemirror.model import DeleteMode
 from lakemirror.operators import row_history
 from lakemirror.operators.cells import replay
-from lakemirror.operators.events import (
-    ALL_OPS,
-    BOTH_IMAGES,
-    CHANGE_OPS,
-    CREATE,
-    DELETE,
-    UPDATE,
-    WRITE_OPS,
-)
-from lakemirror.operators.key_moves import follow_moves, key_moves
+from lakemirror.operators.events import ALL_OPS, BOTH_IMAGES, CHANGE_OPS, UPDATE, WRITE_OPS
 from lakemirror.operators.keys import ROW_KEY, keyed_events, target_events
 from lakemirror.operators.row_state import RowLayout, current_rows
 from lakemirror.plans.inputs import STOCK_ITEM, WALLET, Inputs, declared
@@ -84,6 +76,4 @@ def changed_columns_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a primary key, followed to the key that its row has in the end."""
-    inputs = Inputs(spark, data_dir)
-    events = keyed_events(inputs.messages(), inputs.columns(), [CREATE, DELETE])
-    return follow_moves(key_moves(events))
+    return LogReports(Inputs(spark, data_dir)).key_changes()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.functions.ddl import ddl_class_sql
+from lakemirror.jobs.log_reports import LogReports
 from lakemirror.operators import catalog, schema_changes
 from lakemirror.operators.events import TABLE
 from lakemirror.plans.inputs import Inputs
@@ -69,5 +70,4 @@ def schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unapplied_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source columns that were dropped, renamed or retyped, which targets don't follow."""
-    inputs = Inputs(spark, data_dir)
-    return schema_changes.unapplied_changes(inputs.messages(), inputs.columns())
+    return LogReports(Inputs(spark, data_dir)).unapplied_changes()

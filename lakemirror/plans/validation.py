@@ -6,20 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemirror.jobs.log_reports import LogReports
 from lakemirror.jobs.validation import repair, validate
 from lakemirror.model import TargetSchema
-from lakemirror.operators import reconcile, row_history, snapshots, value_audits
-from lakemirror.operators.events import (
-    ALL_OPS,
-    BOTH_IMAGES,
-    CREATE,
-    READ,
-    UPDATE,
-    WRITE_OPS,
-    row_events,
-)
-from lakemirror.operators.keys import keyed_events, target_events, typed_image
-from lakemirror.operators.schema_changes import logged_additions
+from lakemirror.operators import reconcile, snapshots
+from lakemirror.operators.events import CREATE, READ, UPDATE
+from lakemirror.operators.keys import target_events, typed_image
 from lakemirror.plans.inputs import MEMBERS, STAMP, TXN, Inputs
 from lakemirror.plans.sync import merged_replica, new_warehouse, stored_replica
 from lakemirror.session import new_work_folder
@@ -89,37 +81,27 @@ def repair_replica(spark: SparkSession, data_dir: str, stamp: datetime = STAMP)
 
 def stale_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each listed table's target are there only because deletes are ignored."""
-    inputs = Inputs(spark, data_dir)
-    events = keyed_events(inputs.messages(), inputs.columns(), ALL_OPS, inputs.listed())
-    return row_history.stale_rows(events)
+    return LogReports(Inputs(spark, data_dir)).stale_rows()
 
 
 def lost_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of listed tables that show that a change before them is missing from the log."""
-    inputs = Inputs(spark, data_dir)
-    events = keyed_events(
-        inputs.messages(), inputs.columns(), ALL_OPS, inputs.listed(), BOTH_IMAGES
-    )
-    return row_history.lost_changes(events)
+    return LogReports(Inputs(spark, data_dir)).lost_changes()
 
 
 def conversion_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that lose values because their target type is too narrow or no longer right."""
-    inputs = Inputs(spark, data_dir)
-    return value_audits.conversion_failures(row_events(inputs.messages()), inputs.columns())
+    return LogReports(Inputs(spark, data_dir)).conversion_failures()
 
 
 def time_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms in which the values of each time column arrive."""
-    return value_audits.time_forms(row_events(Inputs(spark, data_dir).messages()))
+    return LogReports(Inputs(spark, data_dir)).time_forms()
 
 
 def unknown_event_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that row events carry but that no target would show."""
-    inputs = Inputs(spark, data_dir)
-    messages = inputs.messages()
-    writes = row_events(messages, WRITE_OPS)
-    return value_audits.unknown_columns(writes, inputs.columns(), logged_additions(messages))
+    return LogReports(Inputs(spark, data_dir)).unknown_columns()
 
 
 def _source_and_replica(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from lakemirror.cli import main
 from lakemirror.frames import local_frame
 from lakemirror.mirror import Mirror
 from lakemirror.settings import Settings, SourceSettings
+from lakemirror.sinks.versioned import VersionedTable
 from tests.builders import create, delete, raw_catalog, read, rows_of, update
 from tests.one_by_one import ITEM, ITEM_CATALOG
 
@@ -90,6 +91,12 @@ def test_whole_databases_and_monitors(spark, command, landing, settings):
         assert rows_of(table.read(), "messages") == [(1,)]
 
 
+def test_report_is_stored(spark, command, landing):
+    landing.add(create(1, {"id": 1}), create(2, {"id": 2}), delete(3, {"id": 2}, commit_ms=7))
+    _, stored = command("report stale_rows")
+    assert rows_of(VersionedTable(spark, stored["location"]).read()) == [("shop", "item", 2, 1, 7)]
+
+
 def test_misspelt_setting_is_reported(settings, capsys):
     settings.write_text(f'delete = "apply"\n{settings.read_text()}')
     with pytest.raises(SystemExit):
