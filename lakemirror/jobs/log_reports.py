@@ -89,7 +89,8 @@ class LogReports:
 
     def conversion_failures(self) -> DataFrame:
         """The columns that lose values because these don't fit their target type."""
-        return value_audits.conversion_failures(row_events(self._log.messages()), self._log.columns())
+        events = row_events(self._log.messages())
+        return value_audits.conversion_failures(events, self._log.columns())
 
     def time_forms(self) -> DataFrame:
         """The forms in which the values of each time column arrive."""

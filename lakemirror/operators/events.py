@@ -52,7 +52,6 @@ _ENVELOPE = (
     " file string, pos bigint, row int, ts_ms bigint>,"
     " op string, ts_ms bigint, historyRecord string"
 )
-_IMAGE_FIELDS = "before map<string,string>, after map<string,string>"
 _EVENT_COLUMNS = (
     "lower(_event.source.db) as db",
     "lower(_event.source.table) as tbl",
@@ -187,10 +186,10 @@ def distinct_events(events: DataFrame, *keep: str, identity: str | None = None)
 
 
 def _with_envelope(messages: DataFrame, name: str, images: Sequence[str]) -> DataFrame:
-    if not images:
-        return with_json_object(messages, name, "payload", _ENVELOPE)
-    text = numbers_as_written_sql("payload")
-    return with_json_object(messages, name, text, f"{_ENVELOPE}, {_IMAGE_FIELDS}")
+    read = BOTH_IMAGES if "image" in images else images
+    fields = ", ".join([_ENVELOPE, *(f"{image} map<string,string>" for image in read)])
+    text = numbers_as_written_sql("payload") if images else "payload"
+    return with_json_object(messages, name, text, fields)
 
 
 def _flatten(parsed: DataFrame, images: Sequence[str]) -> DataFrame:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import cached
 from lakemirror.functions import ddl
 from lakemirror.functions.date_math import millis_of
 from lakemirror.functions.sql_text import is_one_of_sql, look_up_sql
-from lakemirror.model import BatchId, StartMode, TableName
+from lakemirror.model import StartMode, TableName
 from lakemirror.operators.events import (
     CHANGE_OPS,
     NO_IMAGES,
@@ -24,7 +23,6 @@ from lakemirror.operators.events import (
 from lakemirror.operators.monitoring import lag_ms
 from lakemirror.operators.routing import UNROUTED, UNSUPPORTED, is_listed, row_action, table_events
 from lakemirror.operators.schema_changes import with_statement
-from lakemirror.sinks.commits import Commit
 from lakemirror.sinks.versioned import Folding, VersionedTable
 from lakemirror.streaming.runner import StreamRun, append_each_batch
 
@@ -35,6 +33,7 @@ _DDL_ACTIONS = {
     ddl.UNREADABLE: "ddl_unreadable",
 }
 _ALERTING_ACTIONS = (UNSUPPORTED, _DDL_ACTIONS[ddl.TABLE_OTHER], _DDL_ACTIONS[ddl.UNREADABLE])
+_ALERTS = "alerts"
 _SLOW_SHARE = 0.25
 
 _PROGRESS_KEY = (*TABLE, "op")
@@ -46,13 +45,26 @@ class Monitors:
     """The tables below ``location`` that show a stream's health, and the jobs that keep them."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        def table(name: str, folding: Folding) -> VersionedTable:
-            return VersionedTable(spark, f"{location}/{name}", folding=folding)
+        self.progress = VersionedTable(
+            spark,
+            f"{location}/progress",
+            folding=Folding(_PROGRESS_KEY, lambda counts, _: _latest_progress(counts)),
+        )
+        self.event_log = VersionedTable(
+            spark,
+            f"{location}/event_log",
+            partition_by=f"if(alert, '{_ALERTS}', 'routine')",
+            folding=Folding(_EVENT_LOG_KEY, lambda counts, _: _event_totals(counts)),
+        )
+        self.lag = VersionedTable(
+            spark,
+            f"{location}/lag",
+            folding=Folding(_LAG_KEY, lambda figures, _: _lag_totals(figures)),
+        )
 
-        self.progress = table("progress", _running_totals(_PROGRESS_KEY))
-        self.event_log = table("event_log", _running_totals(_EVENT_LOG_KEY))
-        self.event_alerts = table("event_alerts", _running_totals(_EVENT_LOG_KEY))
-        self.lag = table("lag", Folding(_LAG_KEY, lambda figures, _: _lag_totals(figures)))
+    def event_alerts(self) -> DataFrame:
+        """The alerting rows of the event log, which are written to files of their own."""
+        return self.event_log.read(partitions=[_ALERTS])
 
     def track_progress(self, messages: DataFrame, run: StreamRun) -> None:
         """Count events per table and op, and publish the running counts after each batch."""
@@ -69,23 +81,17 @@ class Monitors:
         self, messages: DataFrame, tables: Collection[TableName], run: StreamRun
     ) -> None:
         """Count what an incremental sync does with each table's events, and raise alerts."""
-        counts = (
-            with_statement(all_events(messages, NO_IMAGES))
-            .withColumn("action", _action(tables))
-            .fillna({"tbl": ""})
-            .groupBy(*_EVENT_LOG_KEY)
-            .agg(F.count("*").alias("messages"), F.max("received_at").alias("last_received"))
-            .withColumn("alert", F.expr(is_one_of_sql("action", _ALERTING_ACTIONS)))
-        )
-        self.event_log.create(counts.schema)
-        self.event_alerts.create(counts.schema)
 
-        def publish(changed: DataFrame, _: BatchId) -> None:
-            with cached(changed):
-                self.event_log.append(changed)
-                self.event_alerts.append(changed.where("alert"))
+        def counted(rows: DataFrame) -> DataFrame:
+            events = (
+                with_statement(all_events(rows, NO_IMAGES))
+                .withColumn("action", _action(tables))
+                .fillna({"tbl": ""})
+                .selectExpr(*_EVENT_LOG_KEY, "1 as messages", "received_at as last_received")
+            )
+            return _event_totals(events)
 
-        run.for_each_batch(counts, publish, "update")
+        append_each_batch(self.event_log, messages, counted, run)
 
     def watch_lag(
         self,
@@ -127,11 +133,15 @@ def _lag_totals(figures: DataFrame) -> DataFrame:
     )
 
 
-def _running_totals(key: Sequence[str]) -> Folding:
-    """Running totals only grow, so a key's greatest is its latest and a replay changes nothing."""
+def _event_totals(counts: DataFrame) -> DataFrame:
+    return (
+        counts.groupBy(*_EVENT_LOG_KEY)
+        .agg(F.sum("messages").alias("messages"), F.max("last_received").alias("last_received"))
+        .withColumn("alert", F.expr(is_one_of_sql("action", _ALERTING_ACTIONS)))
+    )
 
-    def greatest(rows: DataFrame, _: Commit) -> DataFrame:
-        measures = (F.max(name).alias(name) for name in rows.columns if name not in key)
-        return rows.groupBy(*key).agg(*measures)
 
-    return Folding(key, greatest)
+def _latest_progress(counts: DataFrame) -> DataFrame:
+    """Running counts only grow, so a key's greatest is its latest and a replay changes nothing."""
+    measures = (F.max(name).alias(name) for name in ("messages", "last_commit_ms"))
+    return counts.groupBy(*_PROGRESS_KEY).agg(*measures)

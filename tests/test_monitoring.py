@@ -56,7 +56,7 @@ def test_event_log_alerts_on_what_is_not_understood(monitors, landing, crashing_
 
     alerts = {"unsupported": 2, "ddl_other": 1, "ddl_unreadable": 1}
     others = {"upsert": 1, "read_ignored": 1, "delete_ignored": 1, "unrouted": 1}
-    assert dict(rows_of(monitors.event_alerts.read(), "action", "messages")) == alerts
+    assert dict(rows_of(monitors.event_alerts(), "action", "messages")) == alerts
     assert dict(rows_of(monitors.event_log.read(), "action", "messages")) == alerts | others
 
 
