@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.lakemirror.lookup.broadcastBytes"
@@ -13,18 +13,22 @@ _SALTS = 16
 
 
 def join_lookup(
-    events: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    events: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: str | Column = "msg_id",
 ) -> DataFrame:
     """Join ``events`` with ``lookup``, as an ``inner``, ``left`` or ``left_semi`` join.
 
     The lookup grows with the catalog, so it is measured first and broadcast only if it is small.
-    Otherwise each table's events are salted by ``msg_id``. The salt also leaves both sides as
+    Otherwise each table's events are salted by ``salt_by``. The salt also leaves both sides as
     plain shuffles that no later step relies on, which lets adaptive execution split further
     whatever partition is still too large.
     """
     if _fits_broadcast(lookup):
         return events.join(F.broadcast(lookup), list(on), how)
-    salted = events.withColumn("_salt", F.pmod(F.hash("msg_id"), F.lit(_SALTS)))
+    salted = events.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
