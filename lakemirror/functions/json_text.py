@@ -6,6 +6,8 @@ a cut-off text and rewrites numbers (``1.10`` becomes ``1.1``). A sync can affor
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from lakemirror.frames import evaluate_once
@@ -15,6 +17,8 @@ _STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'unread')"""
+# Names and closes the wrapper around a text, which cannot guess it and so cannot close it early.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NON_INTEGER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)"
@@ -48,11 +52,12 @@ def is_json_object_sql(text: str) -> str:
 
 
 def _wrapped_sql(text: str, fields: str) -> str:
-    # The reader reaches the second item only if the text ends exactly where its object does.
-    schema = literal(f"items array<struct<{fields}>>, unread string")
-    return f"""from_json('{{"items":[' || {text} || ',{{}}]}}', {schema}, {_STRICT_OPTIONS})"""
+    # The seal is the second item only if the text ends exactly where its object does.
+    schema = literal(f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, unread string")
+    opening, closing = literal(f'{{"{_SEAL}":['), literal(f',{{"{_SEAL}":true}}]}}')
+    return f"from_json({opening} || {text} || {closing}, {schema}, {_STRICT_OPTIONS})"
 
 
 def _unwrapped_sql(parsed: str) -> str:
-    is_whole = f"{parsed}.unread is null and array_size({parsed}.items) = 2"
-    return f"if({is_whole}, get({parsed}.items, 0), null)"
+    items = f"{parsed}.{_SEAL}"
+    return f"if({parsed}.unread is null and get({items}, 1).{_SEAL}, get({items}, 0), null)"

@@ -39,10 +39,15 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """Messages from one topic's records, as Spark's Kafka source delivers them."""
+    """Messages from one topic's records, as Spark's Kafka source delivers them.
+
+    Ids leave room for 4,096 partitions. A record of any further one is an error, not a clash.
+    """
+    too_many = f"raise_error('the topic has more than {_MAX_KAFKA_PARTITIONS} partitions')"
+    partition = f"if(partition < {_MAX_KAFKA_PARTITIONS}, partition, {too_many})"
     since_epoch = "unix_millis(timestamp) * interval '0.001' second"
     return records.selectExpr(
-        f"offset * {_MAX_KAFKA_PARTITIONS} + partition as msg_id",
+        f"offset * {_MAX_KAFKA_PARTITIONS} + {partition} as msg_id",
         f"timestamp_ntz'1970-01-01 00:00:00' + {since_epoch} as received_at",
         "string(key) as msg_key",
         "string(value) as payload",

@@ -5,6 +5,7 @@ import random
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from lakemirror.frames import local_frame
 from lakemirror.model import TableName
@@ -18,10 +19,13 @@ from lakemirror.operators.events import (
     row_events,
 )
 from lakemirror.operators.routing import table_events
+from lakemirror.operators.schema_changes import with_statement
 from lakemirror.sources.change_log import kafka_messages
-from tests.builders import create, delete, message_frame, read, rows_of, statement, update
+from tests.builders import Event, create, delete, message_frame, read, rows_of, statement, update
 
 _EVENT = create(1, {"id": 1}).payload
+# Made up for the test: endings that look as if they closed a list around the object.
+_FALSE_ENDINGS = (",{}]}", ",{}]} junk", ',{}],"x":[1', '],"x":[1', "]}")
 
 
 def test_kind_of_each_message(spark):
@@ -44,6 +48,8 @@ def test_kind_of_each_message(spark):
         _EVENT + "}": "broken",
         _EVENT + " and more": "broken",
         _EVENT + _EVENT: "broken",
+        **{_EVENT + ending: "broken" for ending in _FALSE_ENDINGS},
+        '{}],"items":[' + _EVENT: "broken",
         f"{_EVENT},{_EVENT}": "broken",
         _EVENT.replace('"', "'"): "broken",
         _EVENT.replace('"id": 1', '"id": NaN'): "broken",
@@ -55,6 +61,12 @@ def test_kind_of_each_message(spark):
         assert all((row.db is not None) == (row.kind in ("dml", "ddl")) for row in parsed)
 
 
+def test_record_with_a_false_ending_is_unreadable(spark):
+    log = [Event(None, 1, history='{"ddl": "DROP TABLE t"}' + end) for end in ("", *_FALSE_ENDINGS)]
+    statements = with_statement(all_events(message_frame(spark, log)))
+    assert rows_of(statements.where("ddl is not null"), "msg_id") == [(1,)]
+
+
 def test_no_cut_off_payload_is_an_event(spark):
     beginnings = message_frame(spark, [_EVENT[:length] for length in range(len(_EVENT))])
     assert all_events(beginnings).isEmpty()
@@ -145,3 +157,5 @@ def test_kafka_records_become_messages(spark):
     events = row_events(kafka_messages(records))
     assert rows_of(events, "received_at", "msg_key", "op") == [(arrival, "k", "c")] * 2
     assert events.select("msg_id").distinct().count() == 2
+    with pytest.raises(SparkRuntimeException, match="4096 partitions"):
+        kafka_messages(records.withColumn("partition", records.partition + 4095)).collect()
