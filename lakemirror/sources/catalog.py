@@ -31,6 +31,5 @@ def catalog_columns(rows: DataFrame) -> DataFrame:
 
 def table_list(rows: DataFrame) -> list[TableName]:
     """The distinct tables named by rows of ``db_name`` and ``table_name``."""
-    names = rows.selectExpr("lower(db_name)", "lower(table_name)")
-    listed = collect_bounded(names, MAX_LISTED_TABLES, "entries in the table list")
-    return sorted({TableName(*row) for row in listed})
+    names = rows.selectExpr("lower(db_name)", "lower(table_name)").distinct()
+    return sorted(TableName(*row) for row in collect_bounded(names, MAX_LISTED_TABLES, "tables"))

@@ -61,3 +61,8 @@ def test_stamp_displaces_a_column_of_its_name(spark):
         ("x", "string", False, "about x"),
         ("data_update_time", "string", False, ""),
     ]
+
+
+def test_table_may_be_listed_any_number_of_times(spark):
+    entries = spark.range(10_001).selectExpr("'Shop' as db_name", "'item' as table_name")
+    assert table_list(entries) == [TableName("shop", "item")]
