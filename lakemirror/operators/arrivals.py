@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions.date_math import MINUTE_MS, floor_to, to_millis
 from lakemirror.operators.events import ALL_OPS, NO_IMAGES, POSITION, TABLE, row_events
+from lakemirror.operators.lookup import join_lookup
 from lakemirror.operators.ordered import Ordering, greatest_before, with_running
+from lakemirror.session import cut_lineage
 
 # Messages that share one arrival time are cut into chunks of 2 to this power.
 _CHUNK_MESSAGE_BITS = 12
-# Beyond this many arrival times, none can have even a hundredth of the messages.
-_CROWDED_TIMES = 100
 
 
 def late_arrivals(messages: DataFrame) -> DataFrame:
@@ -21,10 +21,12 @@ def late_arrivals(messages: DataFrame) -> DataFrame:
     timed = messages.where("msg_key is not null").withColumn(
         "received_ms", to_millis(F.col("received_at"))
     )
-    events = row_events(timed, ALL_OPS, NO_IMAGES)
+    events = row_events(timed, ALL_OPS, NO_IMAGES).select(
+        *key, F.struct(*POSITION).alias("position"), "msg_id", "received_ms"
+    )
     arrivals = with_running(
-        events.select(*key, F.struct(*POSITION).alias("position"), "msg_id", "received_ms"),
-        Ordering(key, ["received_ms", "msg_id"], arrival_chunk(timed)),
+        with_arrival_chunk(events, timed),
+        Ordering(key, ["received_ms", "msg_id"], F.col("chunk")),
         newest=greatest_before(F.struct("position", "msg_id", "received_ms")),
     )
     return arrivals.where("newest.position > position").selectExpr(
@@ -34,18 +36,21 @@ def late_arrivals(messages: DataFrame) -> DataFrame:
     )
 
 
-def arrival_chunk(messages: DataFrame) -> Column:
-    """A stretch of arrival order, by ``received_ms`` and ``msg_id``, that one task can hold.
+def with_arrival_chunk(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add a ``chunk`` of arrival order, by ``received_ms`` and ``msg_id``, that one task can hold.
 
-    That is usually a minute. But a backfill or a burst of copies may give very many messages the
-    same time, so the most crowded times are looked up and cut further by ``msg_id``.
+    That is usually a minute. But a backfill or a burst of copies may give very many of the events'
+    ``messages`` the same time, so every crowded time is cut further by ``msg_id``.
     """
-    minute = floor_to(F.col("received_ms"), MINUTE_MS)
+    minute = floor_to(F.col("received_ms"), MINUTE_MS).alias("minute")
     counts = messages.groupBy("received_ms").count().where(f"count > {2**_CHUNK_MESSAGE_BITS}")
-    crowded = [row.received_ms for row in counts.orderBy(F.desc("count")).take(_CROWDED_TIMES)]
-    if not crowded:
-        return minute
+    # A minute has no more crowded times than it has milliseconds.
+    crowded = cut_lineage(counts.groupBy(minute).agg(F.collect_list("received_ms").alias("times")))
     # Rises at each crowded time and again just after it, so it is odd exactly at those times.
-    step = " + ".join(f"int(received_ms >= {time}) + int(received_ms > {time})" for time in crowded)
-    block = f"if(({step}) % 2 = 1, shiftright(msg_id, {_CHUNK_MESSAGE_BITS}), 0)"
-    return F.struct(minute, F.expr(step), F.expr(block))
+    rises = "(step, time) -> step + int(received_ms >= time) + int(received_ms > time)"
+    block = f"if(step % 2 = 1, shiftright(msg_id, {_CHUNK_MESSAGE_BITS}), 0)"
+    return (
+        join_lookup(events.select("*", minute), crowded, ["minute"], "left")
+        .selectExpr("*", f"coalesce(aggregate(times, 0, {rises}), 0) as step")
+        .selectExpr(*events.columns, f"struct(minute, step, {block}) as chunk")
+    )

@@ -73,8 +73,8 @@ _IMAGES = {
     "image": f"if(_event.op = '{DELETE}', _event.before, _event.after)",
 }
 
-# Looking for more values than this in a payload saves too little of the cost of parsing it.
-_MAX_SEARCHED_VALUES = 8
+# Trying more values than this at a field would cost about as much as parsing the payload.
+_MAX_SEARCHED_VALUES = 512
 # A chunk of the log is 128 MiB of one log file, or a million snapshot messages.
 _CHUNK_POS_BITS, _CHUNK_MESSAGE_BITS = 27, 20
 

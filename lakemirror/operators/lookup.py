@@ -12,6 +12,32 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _SALTS = 16
 
 
+class Lookup:
+    """Facts that are joined with events. They grow with the catalog, so they are measured first.
+
+    Only a small lookup is broadcast. Otherwise each table's events are salted by ``salt_by``. The
+    salt also leaves both sides as plain shuffles that no later step relies on, which lets adaptive
+    execution split further whatever partition is still too large.
+    """
+
+    def __init__(self, facts: DataFrame) -> None:
+        self._facts, self._is_small = facts, _fits_broadcast(facts)
+
+    def join(
+        self,
+        events: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        salt_by: str | Column = "msg_id",
+    ) -> DataFrame:
+        """An ``inner``, ``left`` or ``left_semi`` join of ``events`` with the facts."""
+        if self._is_small:
+            return events.join(F.broadcast(self._facts), list(on), how)
+        salted = events.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
+        repeated = self._facts.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) as _salt")
+        return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def join_lookup(
     events: DataFrame,
     lookup: DataFrame,
@@ -19,18 +45,8 @@ def join_lookup(
     how: str = "inner",
     salt_by: str | Column = "msg_id",
 ) -> DataFrame:
-    """Join ``events`` with ``lookup``, as an ``inner``, ``left`` or ``left_semi`` join.
-
-    The lookup grows with the catalog, so it is measured first and broadcast only if it is small.
-    Otherwise each table's events are salted by ``salt_by``. The salt also leaves both sides as
-    plain shuffles that no later step relies on, which lets adaptive execution split further
-    whatever partition is still too large.
-    """
-    if _fits_broadcast(lookup):
-        return events.join(F.broadcast(lookup), list(on), how)
-    salted = events.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    """:meth:`Lookup.join` for facts that are needed only once."""
+    return Lookup(lookup).join(events, on, how, salt_by)
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:

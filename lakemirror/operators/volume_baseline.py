@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions.date_math import HOUR_MS, floor_to, from_millis, millis_of
 from lakemirror.operators.events import TABLE, distinct_events
+from lakemirror.session import cut_lineage
 
 _SEASONS = ("hour(commit_hour)", "weekday(date(commit_hour)) >= 5")
 # The factor of all tables weighs as much as this many expected changes of the table itself.
@@ -30,9 +31,10 @@ def volume_alerts(
     start, split, end = map(millis_of, (learn_from, watch_from, watch_until))
     hours = _hourly_counts(changes, start, end).withColumn("learn", F.col("hour_ms") < split)
     mean = F.avg(F.expr("if(learn, actual, null)")).over(Window.partitionBy(*TABLE))
-    model = hours.withColumns({"mean": mean, "expected": mean}).where("mean > 0")
+    hours = cut_lineage(hours.withColumn("mean", mean).where("mean > 0"))
+    model = hours.withColumn("expected", F.col("mean"))
     for season in _SEASONS:
-        model = _with_season(model, season)
+        model = _with_season(model, hours, season)
     return model.where("not learn").selectExpr(
         *TABLE,
         "commit_hour",
@@ -45,9 +47,9 @@ def volume_alerts(
 def _hourly_counts(changes: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     """Distinct changes per table and hour of the period, with zeros for hours without any."""
     hour_ms = floor_to(F.col("commit_ms"), HOUR_MS).alias("hour_ms")
+    in_period = changes.where(F.col("commit_ms").between(start_ms, end_ms - 1))
     counted = (
-        distinct_events(changes, "commit_ms")
-        .where(F.col("commit_ms").between(start_ms, end_ms - 1))
+        distinct_events(in_period, "commit_ms")
         .groupBy(*TABLE, hour_ms)
         .count()
         .groupBy(*TABLE)
@@ -62,12 +64,20 @@ def _hourly_counts(changes: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     )
 
 
-def _with_season(model: DataFrame, season: str) -> DataFrame:
-    """Scale ``expected`` by how a season's learned hours compare with the table's mean."""
-    pooled, own = Window.partitionBy(F.expr(season)), Window.partitionBy(F.expr(season), *TABLE)
+def _with_season(model: DataFrame, hours: DataFrame, season: str) -> DataFrame:
+    """Scale ``expected`` by how a season's learned ``hours`` compare with the table's mean."""
     seen = F.sum(F.expr("if(learn, actual, 0)"))
     # Summed as a decimal, so that the order of the rows cannot change the last digits.
     due = F.sum(F.expr("cast(if(learn, mean, 0) as decimal(28, 12))"))
-    prior = (seen.over(pooled) + 1) / (due.over(pooled).cast("double") + 1)
-    factor = (seen.over(own) + _POOLED_WEIGHT * prior) / (due.over(own) + _POOLED_WEIGHT)
-    return model.withColumn("expected", F.col("expected") * factor)
+    # At most one row per hour of the day.
+    priors = hours.groupBy(F.expr(season).alias("season")).agg(
+        ((seen + 1) / (due.cast("double") + 1)).alias("prior")
+    )
+    own = Window.partitionBy("season", *TABLE)
+    factor = (seen.over(own) + _POOLED_WEIGHT * F.col("prior")) / (due.over(own) + _POOLED_WEIGHT)
+    return (
+        model.withColumn("season", F.expr(season))
+        .join(F.broadcast(priors), "season")
+        .withColumn("expected", F.col("expected") * factor)
+        .drop("season", "prior")
+    )

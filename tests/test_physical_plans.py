@@ -31,7 +31,6 @@ from tests.one_by_one import ITEM, ITEM_CATALOG, random_log
         validation.time_column_audit,
         monitoring.out_of_order_events,
         monitoring.hot_keys,
-        monitoring.volume_baseline_alerts,
     ],
 )
 def test_log_is_read_and_parsed_once_without_python(spark, data_dir, plan):
@@ -45,6 +44,17 @@ def test_changes_of_a_key_collapse_before_the_shuffle(spark, data_dir):
     assert text.index("Exchange hashpartitioning(__key") < text.index("partial_max")
 
 
+def test_hours_of_different_tables_never_meet_in_one_window(spark, data_dir):
+    text = plan_of(monitoring.volume_baseline_alerts(spark, data_dir))
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", text)
+    assert windows and all("tbl#" in window for window in windows)
+    assert not re.search("from_json|Python|Pandas|Cartesian|NestedLoop|SinglePartition", text)
+
+
+def test_payloads_of_unlisted_tables_are_skipped_unparsed(spark, data_dir):
+    assert re.search(r'RLIKE\(payload#\d+, "table"', plan_of(monitoring.hot_keys(spark, data_dir)))
+
+
 def test_top_keys_are_cut_before_the_shuffle(spark, data_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(monitoring.hot_keys(spark, data_dir)))
 

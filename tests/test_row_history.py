@@ -10,7 +10,7 @@ import pytest
 from lakemirror.functions.date_math import millis_of
 from lakemirror.model import DeleteMode
 from lakemirror.operators import row_history
-from lakemirror.operators.arrivals import arrival_chunk, late_arrivals
+from lakemirror.operators.arrivals import late_arrivals, with_arrival_chunk
 from lakemirror.operators.cells import replay
 from lakemirror.operators.compaction import needed_messages
 from lakemirror.operators.events import ALL_OPS, BOTH_IMAGES, CHANGE_OPS
@@ -140,9 +140,11 @@ def test_late_arrivals(spark, monkeypatch, in_bursts):
     assert rows_of(late, "msg_id", "newer_msg_id", "late_ms") == sorted(expected)
 
 
-def test_messages_with_one_arrival_time_are_cut_into_chunks(spark):
-    burst = spark.range(50_000).selectExpr("id as msg_id", "0L as received_ms")
-    assert rows_of(burst.groupBy(arrival_chunk(burst)).count(), "max(count)") == [(4096,)]
+@pytest.mark.parametrize(("times", "each"), [(1, 50_000), (150, 10_000)])
+def test_messages_with_one_arrival_time_are_cut_into_chunks(spark, times, each):
+    bursts = spark.range(times * each).selectExpr("id as msg_id", f"id div {each} as received_ms")
+    chunks = with_arrival_chunk(bursts, bursts).groupBy("chunk").count()
+    assert rows_of(chunks, "max(count)") == [(4096,)]
 
 
 def test_key_moves_are_followed_to_the_end(spark):
