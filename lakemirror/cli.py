@@ -77,10 +77,12 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--start", type=_start, default=LOG_START, metavar=f"{LATEST}|FILE:POS:ROW")
     sync.add_argument("--newcomers", type=TableName.parse, nargs="+", default=(), metavar="TABLE")
     add_stream(Mirror.sync_databases)
+    add_stream(Mirror.sync_exactly)
     add_stream(Mirror.monitor)
     add(Mirror.report).add_argument("name", choices=REPORT_NAMES)
     add_for_table(Mirror.validate)
     add_for_table(Mirror.repair)
+    add_for_table(Mirror.widen)
     add_for_table(Mirror.compact).add_argument("--keep-versions", type=int, default=30)
     return parser
 

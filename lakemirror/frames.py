@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,6 +22,39 @@ _CONCURRENT_JOBS = 8
 _MAX_SPREAD = 8
 
 
+class Step(NamedTuple):
+    """One select of SQL expressions, which serves for DataFrames and for the text of views alike.
+
+    With ``group_by``, ``columns`` are aggregates and follow the grouping columns.
+    """
+
+    columns: Sequence[str]
+    where: str = ""
+    group_by: Sequence[str] = ()
+
+    def on(self, rows: DataFrame) -> DataFrame:
+        rows = rows.where(self.where) if self.where else rows
+        if self.group_by:
+            return rows.groupBy(*map(F.expr, self.group_by)).agg(*map(F.expr, self.columns))
+        return rows.selectExpr(*self.columns)
+
+    def over(self, query: str) -> str:
+        columns = ", ".join([*self.group_by, *self.columns])
+        select = f"select {columns} from ({query}) where {self.where or 'true'}"
+        places = ", ".join(str(place + 1) for place in range(len(self.group_by)))
+        return f"{select} group by {places}" if places else select
+
+
+def apply_steps(rows: DataFrame, steps: Iterable[Step]) -> DataFrame:
+    """``rows`` after each of ``steps`` in turn."""
+    return reduce(lambda so_far, step: step.on(so_far), steps, rows)
+
+
+def steps_sql(query: str, steps: Iterable[Step]) -> str:
+    """:func:`apply_steps` for a SQL query."""
+    return reduce(lambda so_far, step: step.over(so_far), steps, query)
+
+
 def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add costly SQL expressions as columns, so that each is computed once per row.
 

@@ -6,17 +6,21 @@ Arguments named ``text``, ``type_column`` and ``name_column`` are SQL expression
 from __future__ import annotations
 
 from lakemirror.functions.sql_text import literal
+from lakemirror.model import DEFAULT_ZONE
 
 # String columns with this word in their name hold epoch milliseconds as 13 digits.
 TIME_WORD = "time"
 MILLIS_FORM = r"\A[0-9]{13}\z"
 INTEGER_FORM = r"\A[+-]?[0-9]+\z"
 DECIMAL_FORM = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# An integer type for what even a bigint cannot hold, such as MySQL's unsigned one.
+WIDE_INTEGER = "decimal(20,0)"
 
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 _FORMS = {
     "int": INTEGER_FORM,
     "bigint": INTEGER_FORM,
+    WIDE_INTEGER: INTEGER_FORM,
     "float": DECIMAL_FORM,
     "double": DECIMAL_FORM,
     "boolean": r"\A(?:true|false)\z",
@@ -31,11 +35,11 @@ VALUE_COLUMNS = {
 }
 
 
-def converted_sql(text: str, column_name: str, target_type: str) -> str:
+def converted_sql(text: str, column_name: str, target_type: str, zone: str = DEFAULT_ZONE) -> str:
     """The conversion for one column whose name and type are known when the plan is built."""
     if target_type != "string":
         return f"cast({_parsed_sql(text, target_type)} as {target_type})"
-    return time_text_sql(text) if TIME_WORD in column_name else text
+    return time_text_sql(text, zone) if TIME_WORD in column_name else text
 
 
 def converted_values_sql(text: str, name_column: str, type_column: str) -> list[str]:
@@ -61,10 +65,12 @@ def is_malformed_sql(text: str, type_column: str) -> str:
     return _test_by_type_sql(text, type_column, tests)
 
 
-def time_text_sql(text: str) -> str:
-    """Exactly 13 digits become UTC ``yyyy-MM-dd HH:mm:ss``; any other text stays."""
+def time_text_sql(text: str, zone: str = DEFAULT_ZONE) -> str:
+    """Exactly 13 digits become ``yyyy-MM-dd HH:mm:ss`` in ``zone``; any other text stays."""
     seconds = f"(try_cast({text} as bigint) div 1000)"
     moment = f"{_EPOCH} + {seconds} * interval '1' second"
+    if zone != DEFAULT_ZONE:
+        moment = f"convert_timezone('{DEFAULT_ZONE}', {literal(zone)}, {moment})"
     return f"if({text} rlike {literal(MILLIS_FORM)}, cast({moment} as string), {text})"
 
 
@@ -75,6 +81,14 @@ def millis_text_sql(text: str) -> str:
     return f"if(string({moment}) = {text}, string({millis}), {text})"
 
 
+def shortest_digits_sql(value: str) -> str:
+    """The shortest decimal text that identifies a float. Java's own is at times a digit longer."""
+    with_digits = f"format_string('%.' || __digits || 'e', double({value}))"
+    rounded = f"transform(sequence(0, 8), __digits -> {with_digits})"
+    shortest = f"get(filter({rounded}, __text -> float(__text) = {value}), 0)"
+    return f"if(string({value}) rlike 'E|.{{8}}', {shortest}, string({value}))"
+
+
 def _parsed_sql(text: str, target_type: str) -> str:
     # Spark's casts trim white space and accept more spellings, so the form is tested first.
     fits = f"{text} rlike {literal(_FORMS[target_type])}"

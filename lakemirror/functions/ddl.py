@@ -1,6 +1,7 @@
-"""What the sync needs from the text of a MySQL statement: its class and the columns it adds.
+"""What the sync needs from the text of a MySQL statement.
 
-A few patterns pick the added columns out of an ``ALTER TABLE``; nothing else is interpreted.
+A few patterns pick out the columns that it adds, and the tables and columns that it empties, drops
+or renames. Nothing else is interpreted.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ ADD_COLUMN = "add_column"
 TABLE_OTHER = "table_other"
 NOT_TABLE = "not_table"
 UNREADABLE = "unreadable"
+# What a statement may do to stored rows. A move renames or, without a new name, drops.
+TRUNCATE, MOVE_TABLE, MOVE_COLUMN = "truncate", "move_table", "move_column"
 
 _QUOTE_MARKS = ("'", '"', "`")
 _WORD_CHAR = r"[0-9A-Za-z_$\x{80}-\x{10FFFF}]"
@@ -35,6 +38,29 @@ _DEFINITION = literal(
     rf"(\((?:{_STRING}|[^)])*+\))?\s*+((?:(?:unsigned|zerofill){_END})*+)(.*)"
 )
 _COMMENT = literal(rf"(?is)\A(?:(?!comment\s*+['\"])(?:{_NAME}|.))*+comment\s*+({_STRING})")
+# Its groups are the database, if one is named, and the table.
+_TABLE = rf"(?:({_NAME})\s*+\.\s*+)?+({_NAME})\s*+"
+_IF_EXISTS = rf"(?:if\s++exists{_END})?+"
+_ALTERED_TABLE = literal(rf"(?is)\A\s*+alter\s++(?:(?:online|ignore)\s++)*table{_END}{_TABLE}")
+_TRUNCATE = literal(rf"(?is)\A\s*+truncate{_END}(?:table{_END})?+{_TABLE}")
+_DROP_TABLES = literal(rf"(?is)\A\s*+drop\s++tables?{_END}{_IF_EXISTS}(.*)")
+_RENAME_TABLES = literal(rf"(?is)\A\s*+rename\s++tables?{_END}(.*)")
+_LISTED_TABLE = literal(rf"(?is)\A\s*+{_TABLE}(?:to{_END}{_TABLE})?")
+_RENAME_TO = literal(
+    rf"(?is)\A\s*+rename{_END}(?!(?:column|index|key){_END})(?:(?:to|as){_END})?+{_TABLE}"
+)
+# The groups of these two are the column's name and its new one.
+_DROP_COLUMN = literal(
+    rf"(?is)\A\s*+drop{_END}(?!(?:{_NOT_A_COLUMN}){_END})(?:column{_END})?+{_IF_EXISTS}({_NAME})()"
+)
+_RENAME_COLUMN = literal(
+    rf"(?is)\A\s*+(?:change{_END}(?:column{_END})?+|rename\s++column{_END})"
+    rf"{_IF_EXISTS}({_NAME})\s*+(?:to{_END})?+({_NAME})"
+)
+_ACTION_TYPE = (
+    "struct<kind:string,step:int,table:struct<db:string,tbl:string>,"
+    "new_table:struct<db:string,tbl:string>,column:string,new_column:string>"
+)
 _ESCAPE_OR_PLAIN = literal(r"(?s)\\.|[^\\]++")
 
 # MySQL's backslash escapes that stand for something other than the escaped character.
@@ -75,10 +101,51 @@ def only_adds_columns_sql(ddl: str) -> str:
     return f"forall({_added_definitions_sql(ddl)}, text -> text rlike {_DEFINITION})"
 
 
+def plain_sql(ddl: str) -> str:
+    """A statement without its remarks."""
+    return f"regexp_replace({ddl}, {_NEXT_REMARK}, '$1 ')"
+
+
+def actions_sql(plain: str, default_db: str) -> str:
+    """An array of what a statement without remarks truncates, drops and renames.
+
+    An action has a ``kind``, the ``table`` and ``column`` that it concerns, and their new names.
+    Tables are renamed one ``step`` after the other, but all columns of a statement at once.
+    """
+
+    def name(text: str, pattern: str, group: int) -> str:
+        found = f"regexp_extract({text}, {pattern}, {group})"
+        return f"nullif(lower({_unquoted_name_sql(found)}), '')"
+
+    def table(text: str, pattern: str, group: int = 1) -> str:
+        db, tbl = name(text, pattern, group), name(text, pattern, group + 1)
+        return f"if({tbl} is null, null, struct(coalesce({db}, {default_db}), {tbl}))"
+
+    def each(items: str, pattern: str, kind: str, step: str, *names: str) -> str:
+        fields = ", ".join([f"'{kind}'", step, *names, *["null"] * (4 - len(names))])
+        action = f"cast(struct({fields}) as {_ACTION_TYPE})"
+        return f"transform(filter({items}, item -> item rlike {pattern}), (item, i) -> {action})"
+
+    def listed_in(pattern: str) -> str:
+        return _split_list_sql(f"regexp_extract({plain}, {pattern})")
+
+    items, altered = listed_in(_ALTER_TABLE), table(plain, _ALTERED_TABLE)
+    actions = [
+        each(f"array({plain})", _TRUNCATE, TRUNCATE, "0", table("item", _TRUNCATE)),
+        each(items, _RENAME_TO, MOVE_TABLE, "1", altered, table("item", _RENAME_TO)),
+    ]
+    for statement in (_DROP_TABLES, _RENAME_TABLES):
+        old, new = (table("item", _LISTED_TABLE, group) for group in (1, 3))
+        actions.append(each(listed_in(statement), _LISTED_TABLE, MOVE_TABLE, "i", old, new))
+    for change in (_DROP_COLUMN, _RENAME_COLUMN):
+        old, new = (name("item", change, group) for group in (1, 2))
+        actions.append(each(items, change, MOVE_COLUMN, "0", altered, "null", old, new))
+    return f"concat({', '.join(actions)})"
+
+
 def _added_definitions_sql(ddl: str) -> str:
     """What follows each ADD of an ALTER TABLE; any other item or statement gives empty text."""
-    without_remarks = f"regexp_replace({ddl}, {_NEXT_REMARK}, '$1 ')"
-    items = _split_list_sql(f"regexp_extract({without_remarks}, {_ALTER_TABLE})")
+    items = _split_list_sql(f"regexp_extract({plain_sql(ddl)}, {_ALTER_TABLE})")
     added = f"regexp_replace(regexp_extract(item, {_ADD}), {_BRACKETED}, '$1')"
     return f"flatten(transform({items}, item -> {_split_list_sql(added)}))"
 

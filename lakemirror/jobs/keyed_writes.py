@@ -6,24 +6,33 @@ Each write has a ``batch_no``, a ``write_kind`` that is the same throughout its
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import collect_bounded
 from lakemirror.operators.ordered import nth_in_order
-from lakemirror.operators.record_writes import APPEND, RecordLayout
+from lakemirror.operators.record_writes import APPEND, DEFAULT_BUCKETS, RecordLayout
 from lakemirror.session import cut_lineage
 from lakemirror.sinks.keyed import KeyedTable
 
 _WRITE_ORDER = ("batch_no", "write_id")
-_MAX_BATCHES = 100_000
+_NUMBERS_PER_PAGE = 1000
 
 
 def open_table(
-    writes: DataFrame, location: str, name: str, partition_column: str, key_column: str
+    writes: DataFrame,
+    location: str,
+    name: str,
+    partition_column: str,
+    key_column: str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> KeyedTable:
-    """The table for ``writes``, created with their columns only if the location holds none."""
-    layout = RecordLayout(partition_column, key_column, _WRITE_ORDER)
+    """The table for ``writes``, created with their columns only if the location holds none.
+
+    A write rewrites one of its partition's ``buckets``; aim for a few hundred megabytes in each.
+    """
+    layout = RecordLayout(partition_column, key_column, _WRITE_ORDER, buckets)
     schema = writes.drop("write_kind").schema
     return KeyedTable.create_if_absent(writes.sparkSession, location, name, schema, layout)
 
@@ -38,10 +47,12 @@ def append_batches(table: KeyedTable, writes: DataFrame) -> None:
     table.apply(writes, F.col("batch_no"), F.lit(APPEND))
 
 
-def batch_numbers(writes: DataFrame) -> list[int]:
-    """The numbers of the batches among ``writes``, rising."""
-    numbers = collect_bounded(writes.select("batch_no").distinct(), _MAX_BATCHES, "batches")
-    return sorted(row.batch_no for row in numbers)
+def batch_numbers(writes: DataFrame) -> Iterator[int]:
+    """The numbers of the batches among ``writes``, rising, fetched a page at a time."""
+    later = numbers = writes.select("batch_no").distinct()
+    while page := later.orderBy("batch_no").take(_NUMBERS_PER_PAGE):
+        yield from (row.batch_no for row in page)
+        later = numbers.where(f"batch_no > {page[-1].batch_no}")
 
 
 def first_half(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from lakemirror.operators.events import (
     NO_IMAGES,
     TABLE,
     all_events,
+    commit_day,
     parse_messages,
 )
 from lakemirror.operators.keys import keyed_events, with_catalog_key
@@ -67,15 +69,25 @@ def keep_unrouted(
 
 
 def store_daily_changes(
-    messages: DataFrame, columns: DataFrame, tables: Collection[TableName], location: str
+    messages: DataFrame,
+    columns: DataFrame,
+    tables: Collection[TableName],
+    location: str,
+    days: Collection[date] | None = None,
 ) -> VersionedTable:
     """Store each row's net change per day, in partitions named ``yyyy-MM-dd``.
 
-    The days that ``messages`` have changes for are replaced, and all others stay.
+    By default the days that aren't stored yet are added, so a late event never displaces the rest
+    of its day. Naming ``days`` replaces just those, for which ``messages`` must be the whole log.
     """
-    changes = net_changes_by_day(keyed_events(messages, columns, CHANGE_OPS, tables))
     table = VersionedTable(messages.sparkSession, location, "string(commit_day)")
-    table.overwrite(changes, keep_other_partitions=True)
+    day = commit_day().cast("string")
+    if days is None:
+        is_wanted = ~day.isin(list(table.commit().holders()) if table.log.exists() else [])
+    else:
+        is_wanted = day.isin([named.isoformat() for named in days])
+    events = keyed_events(messages, columns, CHANGE_OPS, tables).where(is_wanted)
+    table.overwrite(net_changes_by_day(events), keep_other_partitions=True)
     return table
 
 

@@ -8,7 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from lakemirror.model import TableName
+from lakemirror.model import DeleteMode, StartMode, TableName
 from lakemirror.operators import (
     arrivals,
     key_moves,
@@ -17,6 +17,7 @@ from lakemirror.operators import (
     schema_changes,
     value_audits,
 )
+from lakemirror.operators.catalog import primary_keys
 from lakemirror.operators.events import (
     ALL_OPS,
     BOTH_IMAGES,
@@ -29,7 +30,7 @@ from lakemirror.operators.events import (
     row_events,
 )
 from lakemirror.operators.keys import keyed_events
-from lakemirror.operators.routing import table_events
+from lakemirror.operators.routing import applied_ops, is_listed, table_events
 
 LONGEST_SILENCE = timedelta(hours=3)
 
@@ -78,9 +79,10 @@ class LogReports:
         """Events of listed tables that show that a change before them is missing."""
         return row_history.lost_changes(self._keyed(ALL_OPS, BOTH_IMAGES))
 
-    def stale_rows(self) -> DataFrame:
-        """How many rows each listed table's target keeps only by ignoring deletes."""
-        return row_history.stale_rows(self._keyed(ALL_OPS))
+    def stale_rows(self, mode: StartMode = StartMode.INCREMENTAL) -> DataFrame:
+        """How many rows each target of a sync in ``mode`` keeps only by ignoring deletes."""
+        targets = primary_keys(self._log.columns().where(is_listed(self._log.listed())))
+        return row_history.stale_rows(self._keyed(applied_ops(mode, DeleteMode.APPLY)), targets)
 
     def key_changes(self) -> DataFrame:
         """Every change of a primary key, followed to the key that its row has in the end."""

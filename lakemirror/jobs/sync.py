@@ -10,11 +10,13 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemirror.frames import side_by_side
 from lakemirror.model import (
     LOG_START,
     STAMP_COLUMN,
@@ -26,8 +28,8 @@ from lakemirror.model import (
     stamp_text,
 )
 from lakemirror.operators.catalog import target_schemas
-from lakemirror.operators.events import READ
-from lakemirror.operators.snapshots import snapshot_schema, to_target_form
+from lakemirror.operators.snapshots import snapshot_schema
+from lakemirror.sinks.published import PublishedViews
 from lakemirror.sinks.target import DEFAULT_OPTIONS, Target, TargetOptions
 from lakemirror.sinks.warehouse import Warehouse
 from lakemirror.sources.jdbc import SourceDatabase
@@ -64,10 +66,11 @@ def create_targets(
     key is reported and doesn't stop the others.
     """
     statuses = dict.fromkeys(tables, NOT_FOUND)
-    for schema in target_schemas(columns, tables):
-        statuses[schema.table] = CREATED if schema.key else NO_KEY
-        if schema.key:
-            warehouse.target(schema.table).create(schema, options, drop)
+    with side_by_side(warehouse.spark) as start:
+        for schema in target_schemas(columns, tables):
+            statuses[schema.table] = CREATED if schema.key else NO_KEY
+            if schema.key:
+                start(partial(warehouse.target(schema.table).create, schema, options, drop))
     for table, status in statuses.items():
         if status != CREATED:
             _log.warning("%s gets no target: %s", table, status)
@@ -95,18 +98,30 @@ def sync_tables(
     newcomers: Collection[TableName] = (),
     options: TargetOptions = DEFAULT_OPTIONS,
     stamp: datetime | None = None,
+    publish_in: str | None = None,
 ) -> dict[TableName, Target]:
     """Keep the targets of ``tables`` current in one query, creating those that are absent.
 
     ``newcomers`` are tables whose snapshot is still arriving: their snapshot reads are applied
-    even in incremental mode.
+    even in incremental mode. With ``publish_in``, every target is kept readable by its name in
+    that SQL database.
     """
     statuses = create_targets(columns, tables, warehouse, options)
     targets = {table: warehouse.target(table) for table in statuses if statuses[table] == CREATED}
     initial = tables if mode == StartMode.INITIAL else newcomers
     keyless = statuses.keys() - targets.keys()
     sync = TableSync(targets, warehouse.set_aside(SHARED_JOB), initial, keyless, stamp=stamp)
-    run.for_each_batch(messages, sync.apply)
+    if publish_in is None:
+        run.for_each_batch(messages, sync.apply)
+        return targets
+    views = PublishedViews(warehouse.spark, publish_in, targets)
+
+    def apply_and_publish(rows: DataFrame, batch: BatchId) -> None:
+        sync.apply(rows, batch)
+        views.refresh()
+
+    views.refresh()
+    run.for_each_batch(messages, apply_and_publish)
     return targets
 
 
@@ -134,26 +149,25 @@ def initial_load(
     run: StreamRun,
     *,
     source_rows: int | None = None,
+    resume: bool = False,
     options: TargetOptions = DEFAULT_OPTIONS,
     stamp: datetime | None = None,
 ) -> LoadReport:
     """Recreate one target, apply all landed snapshot reads and changes to it, and stop.
 
-    Other targets are left alone, so this is also how a table joins a running sync.
+    Other targets are left alone, so this is also how a table joins a running sync. Each commit
+    stores the progress, which anyone can read from the target meanwhile. With ``resume``, a load
+    that has begun carries on with the messages that it hasn't seen.
     """
-    target = recreate_target(columns, table, warehouse, options)
+    target = warehouse.target(table)
+    if not resume or target.load_progress is None:
+        recreate_target(columns, table, warehouse, options).begin_load(source_rows)
     sync = own_sync(warehouse, [target.schema], StartMode.INITIAL, options, stamp)
-    reads: dict[int, int] = {}
-
-    def load_batch(rows: DataFrame, batch: BatchId) -> None:
-        for content in sync.apply(rows, batch).values():
-            reads[batch.number] = content.events[READ]
-        _log.info("%s: %d of %s snapshot rows read", table, sum(reads.values()), source_rows)
-
     # The emptied target needs the whole log again, so each load has a checkpoint of its own.
-    checkpoint = f"{run.checkpoint}/load-{target.table.commit().version}"
-    replace(run, checkpoint=checkpoint, interval=None).for_each_batch(messages, load_batch)
-    report = LoadReport(source_rows, target.snapshot_rows())
+    checkpoint = f"{run.checkpoint}/load-{target.table.commit().created_in}"
+    once = replace(run, checkpoint=checkpoint, interval=None)
+    once.for_each_batch(messages, replace(sync, is_load=True).apply)
+    report = LoadReport(target.load_progress.source_rows, target.load_progress.snapshot_rows)
     _log.info("%s loaded: %s, complete: %s", table, report, report.complete)
     return report
 
@@ -170,8 +184,9 @@ def load_snapshot(
     """
     if target.is_loaded:
         return
-    rows = to_target_form(source, {column.name: column.type for column in target.schema.base})
-    target.load(rows.withColumn(STAMP_COLUMN, F.lit(stamp_text(stamp))), hand_over)
+    layout = target.layout
+    rows = layout.from_source(source, layout.schema.base)
+    target.load(rows.withColumn(STAMP_COLUMN, F.lit(stamp_text(stamp, layout.zone))), hand_over)
 
 
 def copy_table(

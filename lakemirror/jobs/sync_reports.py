@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import local_frame
-from lakemirror.functions.sql_text import is_one_of_sql, literal
+from lakemirror.frames import local_frame, union_all
+from lakemirror.functions.conversion import is_unfit_sql
+from lakemirror.functions.sql_text import identifier, literal, look_up_sql
 from lakemirror.jobs.sync import CREATED, SHARED_JOB
 from lakemirror.model import TARGET_DATABASE, TableName
-from lakemirror.operators.events import TABLE
+from lakemirror.operators.events import POSITION, TABLE
 from lakemirror.operators.routing import is_listed
+from lakemirror.operators.row_state import KEY
+from lakemirror.sinks.published import unpublishable
 from lakemirror.sinks.target import Target
 from lakemirror.sinks.warehouse import Warehouse
 from lakemirror.streaming.table_sync import DDL_NOT_APPLIED
 
+FAILED_CONVERSION, UNKNOWN_COLUMN = "failed_conversion", "unknown_column"
+
 _DESCRIPTION_SCHEMA = (
     "db string, tbl string, ordinal int, target_name string, status string, column_name string,"
     " target_type string, is_key boolean, column_comment string"
 )
+_PROFILE_SCHEMA = (
+    "db string, tbl string, ordinal int, target_name string, column_name string,"
+    " target_type string, column_comment string, table_rows bigint, filled_rows bigint,"
+    " distinct_values bigint"
+)
 
 
 def describe_targets(warehouse: Warehouse, statuses: Mapping[TableName, str]) -> DataFrame:
@@ -38,11 +48,23 @@ def describe_targets(warehouse: Warehouse, statuses: Mapping[TableName, str]) ->
     return local_frame(warehouse.spark, rows, _DESCRIPTION_SCHEMA)
 
 
+def profile_published(
+    spark: SparkSession, database: str, tables: Collection[TableName]
+) -> DataFrame:
+    """What plain SQL finds under the names of the published ``tables``.
+
+    Per column: its type and comment, and the table's rows, non-null values and different values.
+    """
+    published = set(tables) - unpublishable(tables).keys()
+    profiles = (_profile(spark, database, table) for table in sorted(published))
+    return union_all(spark, profiles, _PROFILE_SCHEMA)
+
+
 def loss_report(warehouse: Warehouse, tables: Collection[TableName]) -> DataFrame:
     """How much the shared sync could not store in the targets of ``tables``, and why.
 
-    The ``loss`` is a ``failed_conversion`` or an ``unknown_column``, with values counted per
-    ``column_name``, or the reason why whole messages were unusable.
+    The ``loss`` is that of :func:`lost_values`, counted per ``column_name``, or the reason why
+    whole messages were unusable.
     """
     lost_messages = (
         warehouse.set_aside(SHARED_JOB)
@@ -51,24 +73,67 @@ def loss_report(warehouse: Warehouse, tables: Collection[TableName]) -> DataFram
         .where(f"reason != '{DDL_NOT_APPLIED}'")
         .selectExpr(*TABLE, "reason as loss", "'' as column_name", "1 as lost")
     )
-    lost_values = (_lost_values(warehouse.target(table)) for table in tables)
+    of_values = (
+        lost_values(warehouse.target(table)).selectExpr(
+            *map(literal, table), "loss", "column_name", "1"
+        )
+        for table in tables
+    )
     return (
-        reduce(DataFrame.unionByName, lost_values, lost_messages)
+        reduce(DataFrame.union, of_values, lost_messages)
         .groupBy(*TABLE, "loss", "column_name")
         .agg(F.sum("lost").alias("lost"))
-        .where("lost > 0")
     )
 
 
-def _lost_values(target: Target) -> DataFrame:
-    schema = target.schema
-    db, tbl = map(literal, schema.table)
-    added_since = is_one_of_sql("name", (column.name for column in schema.added))
-    still_unknown = f"map_filter(unknown_columns, (name, _) -> not {added_since})"
-    losses = f"map('failed_conversion', failed_conversions, 'unknown_column', {still_unknown})"
-    per_column = "explode(counts) as (column_name, lost)"
+def lost_values(target: Target) -> DataFrame:
+    """One row per value that a target could not hold, however often its event was delivered.
+
+    The ``loss`` is judged by the columns that the target has now, so it doesn't matter whether a
+    value arrived before or after the statement that added its column.
+    """
+    schema, values = target.schema, target.lost_values.read().drop("op")
+    if schema.added:
+        # A late statement may have given an added column a type that its stored texts don't fit.
+        values = values.unionByName(target.deciding_cells([c.name for c in schema.added]))
+    target_type = look_up_sql("column_name", {c.name: c.type for c in schema.columns})
+    loss = f"""case
+        when target_type is null then '{UNKNOWN_COLUMN}'
+        when {is_unfit_sql("text", "target_type")} then '{FAILED_CONVERSION}' end"""
     return (
-        target.merge_reports()
-        .selectExpr(f"explode({losses}) as (loss, counts)")
-        .selectExpr(f"{db} as db", f"{tbl} as tbl", "loss", per_column)
+        values.where("text is not null")
+        .selectExpr("*", f"{target_type} as target_type")
+        .selectExpr(KEY, *(f"at.{name}" for name in POSITION), "column_name", f"{loss} as loss")
+        .where("loss is not null")
+        .distinct()
+    )
+
+
+def _profile(spark: SparkSession, database: str, table: TableName) -> DataFrame:
+    """Values are counted as text, so that one aggregate serves all columns."""
+    rows = spark.sql(f"select * from {identifier(database)}.{identifier(table.route)}")
+    # Adding zero turns a negative zero into the zero that it equals.
+    texts = ", ".join(
+        f"string({identifier(name)}{' + 0' if kind in ('float', 'double') else ''})"
+        for name, kind in rows.dtypes
+    )
+    cells = rows.selectExpr(f"posexplode(array({texts})) as (place, text)", "1 as rows")
+    no_cells = spark.range(0, len(rows.columns), 1, 1).selectExpr("int(id)", "null", "0")
+
+    def of_column(facts: Iterable[str], name: str) -> str:
+        return f"array({', '.join(map(literal, facts))})[place] as {name}"
+
+    counts = (
+        F.sum("rows").alias("table_rows"),
+        F.count("text").alias("filled_rows"),
+        F.count_distinct("text").alias("distinct_values"),
+    )
+    per_column = cells.union(no_cells).groupBy("place").agg(*counts)
+    return per_column.selectExpr(
+        *(f"{literal(table.db)} as db", f"{literal(table.tbl)} as tbl", "place + 1 as ordinal"),
+        f"{literal(f'{database}.{table.route}')} as target_name",
+        of_column(rows.columns, "column_name"),
+        of_column((kind for _, kind in rows.dtypes), "target_type"),
+        of_column((field.metadata.get("comment", "") for field in rows.schema), "column_comment"),
+        "* except (place)",
     )

@@ -14,8 +14,7 @@ from lakemirror.model import STAMP_COLUMN, DeleteMode, TargetColumn, TargetSchem
 from lakemirror.operators.events import CHANGE_OPS, DELETE, log_order
 from lakemirror.operators.keys import target_events, typed_image
 from lakemirror.operators.reconcile import DIFFERENT, EXTRA, MISSING, compare_rows
-from lakemirror.operators.row_state import IS_DELETED
-from lakemirror.operators.snapshots import to_target_form
+from lakemirror.operators.row_state import IS_DELETED, KEY
 from lakemirror.session import cut_lineage
 from lakemirror.sinks.target import Target
 from lakemirror.sinks.versioned import VersionedTable
@@ -72,7 +71,8 @@ def repair(target: Target, source: DataFrame, stamp: datetime | None = None) ->
     _log.info("repairing %s: %s", target.schema.table, counts)
     if any(counts.values()):
         rows = _corrections(findings, target.schema)
-        target.correct(rows.withColumn(STAMP_COLUMN, F.lit(stamp_text(stamp))), _GONE, counts)
+        stamped = rows.withColumn(STAMP_COLUMN, F.lit(stamp_text(stamp, target.options.zone)))
+        target.correct(stamped, _GONE, counts)
     return counts
 
 
@@ -86,7 +86,8 @@ def _corrections(findings: DataFrame, schema: TargetSchema) -> DataFrame:
         side = "source_row" if column.name in in_source else "target_row"
         return f"{side}.{identifier(column.name)}"
 
-    return findings.selectExpr(*map(value, schema.columns), f"finding = '{EXTRA}' as {_GONE}")
+    key = f"coalesce(target_row.{KEY}, source_row.{KEY}) as {KEY}"
+    return findings.selectExpr(*map(value, schema.columns), key, f"finding = '{EXTRA}' as {_GONE}")
 
 
 def _tally(findings: DataFrame, kinds: Iterable[str]) -> dict[str, int]:
@@ -97,12 +98,12 @@ def _tally(findings: DataFrame, kinds: Iterable[str]) -> dict[str, int]:
 def _compare(target: Target, source: DataFrame) -> DataFrame:
     """Compare on the columns that both sides have, except the stamp."""
     schema = target.schema
-    types = {column.name: column.type for column in (*schema.base, *schema.added)}
-    return compare_rows(to_target_form(source, types), _live_rows(target), schema.key_names)
+    rows = target.layout.from_source(source, [*schema.base, *schema.added])
+    return compare_rows(rows, _live_rows(target), schema.key_names, ignore=[KEY])
 
 
 def _live_rows(target: Target) -> DataFrame:
-    rows = target.read()
+    rows = target.read_keyed()
     return rows.where(f"not {IS_DELETED}") if target.options.deletes == DeleteMode.FLAG else rows
 
 

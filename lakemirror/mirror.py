@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.frames import side_by_side
 from lakemirror.functions.names import table_folder
-from lakemirror.jobs import sync, validation
+from lakemirror.jobs import sync, validation, widening
 from lakemirror.jobs.log_reports import LogReports
 from lakemirror.model import LOG_START, Position, StartMode, TableName
 from lakemirror.operators.monitoring import log_end
 from lakemirror.settings import Settings
+from lakemirror.sinks.published import PublishedViews
 from lakemirror.sinks.target import TargetOptions
 from lakemirror.sinks.versioned import VersionedTable
 from lakemirror.sinks.warehouse import Warehouse
 from lakemirror.sources.change_log import read_messages, stream_messages
 from lakemirror.streaming.database_sync import DatabaseMirror
 from lakemirror.streaming.monitors import Monitors
+from lakemirror.streaming.true_mirror import TrueMirror
 
 LATEST = "latest"
 
@@ -35,17 +37,20 @@ class Mirror:
         self.source = settings.source.open(spark)
         self.warehouse = Warehouse(spark, settings.warehouse)
         self.databases = DatabaseMirror(spark, f"{settings.warehouse}/databases")
+        self.exact = TrueMirror(spark, f"{settings.warehouse}/exact")
         self.monitors = Monitors(spark, f"{settings.warehouse}/monitoring")
-        self._options = TargetOptions(settings.deletes)
+        self._options = TargetOptions(settings.deletes, keys=settings.keys, zone=settings.time_zone)
 
     def create_targets(self, drop: bool = False) -> dict[TableName, str]:
         """Give every listed table an empty target, replacing existing ones only with ``drop``."""
         columns, tables = self.columns(), self.listed()
-        return sync.create_targets(columns, tables, self.warehouse, self._options, drop)
+        statuses = sync.create_targets(columns, tables, self.warehouse, self._options, drop)
+        self._publish()
+        return statuses
 
     def load(self, table: TableName) -> sync.LoadReport:
         """Recreate a target from the snapshot reads and changes in the log."""
-        return sync.initial_load(
+        report = sync.initial_load(
             self._stream(),
             self.columns(),
             table,
@@ -54,6 +59,8 @@ class Mirror:
             source_rows=self.source.count(table),
             options=self._options,
         )
+        self._publish()
+        return report
 
     def copy(self, table: TableName, hand_over: Position = LOG_START) -> sync.LoadReport:
         """Recreate a target from the source itself; the log takes over at ``hand_over``."""
@@ -63,6 +70,7 @@ class Mirror:
         report = sync.LoadReport(source_rows, target.read().count())
         # The shared job's checkpoint may be past the hand-over already.
         sync.own_sync(self.warehouse, [target.schema]).apply(self.messages())
+        self._publish()
         return report
 
     def sync_tables(
@@ -84,14 +92,20 @@ class Mirror:
             mode=mode,
             newcomers=newcomers,
             options=self._options._replace(start=position),
+            publish_in=self.settings.publish_in,
         )
 
     def sync_databases(self, *, once: bool = False) -> None:
         """Keep every keyed table of the listed databases current."""
-        self.databases.create(self.columns(), self.settings.databases)
+        self.databases.start(self.columns(), self.settings.databases)
         run = self.settings.stream_run("databases", once)
         run.for_each_batch(self._stream(), self.databases.apply)
 
+    def sync_exactly(self, *, once: bool = False) -> None:
+        """Mirror every keyed table exactly, following deletes, truncations, drops and renames."""
+        self.exact.create(self.columns())
+        self.settings.stream_run("exact", once).for_each_batch(self._stream(), self.exact.apply)
+
     def monitor(self, *, once: bool = False) -> None:
         """Keep the progress counts, the event log with its alerts, and the lag alerts current."""
         stream, tables = self._stream(), self.listed()
@@ -127,12 +141,21 @@ class Mirror:
     def repair(self, table: TableName) -> dict[str, int]:
         """Make a target equal its source, and count the rows inserted, updated and deleted."""
         target = self.warehouse.target(table)
-        return validation.repair(target, self.source.snapshot(target.schema))
+        counts = validation.repair(target, self.source.snapshot(target.schema))
+        self._publish()
+        return counts
+
+    def widen(self, table: TableName) -> dict[str, str]:
+        """Widen the columns of a target that lost values, refill them, and name their new types."""
+        widened = widening.widen_columns(self.warehouse.target(table), self.messages())
+        self._publish()
+        return {name: new_type for name, _, new_type in widened}
 
     def compact(self, table: TableName, keep_versions: int = 30) -> list[str]:
         """Merge a target's files, and name the folders that only older versions need."""
         stored = self.warehouse.target(table).table
         stored.compact()
+        self._publish()
         return stored.unused_folders(keep_versions)
 
     def messages(self) -> DataFrame:
@@ -147,5 +170,12 @@ class Mirror:
         """The tables to sync."""
         return self.settings.tables
 
+    def _publish(self) -> None:
+        """Show a job's commits under the targets' names, if the settings ask for that."""
+        if self.settings.publish_in:
+            targets = {table: self.warehouse.target(table) for table in self.listed()}
+            created = {table: own for table, own in targets.items() if own.table.log.exists()}
+            PublishedViews(self.spark, self.settings.publish_in, created).refresh()
+
     def _stream(self) -> DataFrame:
         return stream_messages(self.spark, self.settings.change_log)

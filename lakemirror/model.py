@@ -7,10 +7,14 @@ from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from enum import StrEnum
 from typing import Any, NamedTuple
+from zoneinfo import ZoneInfo
 
 STAMP_COLUMN = "data_update_time"
 TARGET_DATABASE = "test"
 HASH_PARTITIONS = 16
+DEFAULT_ZONE = "UTC"
+# Where rows of several targets share one frame, this column holds the number of each row's target.
+TABLE_NO = "__table"
 # MySQL's own limit on the columns of one table.
 MAX_COLUMNS = 4096
 
@@ -30,6 +34,17 @@ class DeleteMode(StrEnum):
     FLAG = "flag"
 
 
+class KeyMode(StrEnum):
+    """When two changes concern the same row.
+
+    By ``TEXT`` their row keys are equal as the log spells them, as in all reports on the log. By
+    ``VALUE`` their key columns hold equal values: ``7`` is ``007``, and no value can pass for two.
+    """
+
+    TEXT = "text"
+    VALUE = "value"
+
+
 class TableName(NamedTuple):
     """A source table, with both names in lower case."""
 
@@ -78,13 +93,17 @@ class BatchId(NamedTuple):
 
 
 class TargetColumn(NamedTuple):
-    """A target's column. ``added_at`` is the place in the log of the item that added it."""
+    """A target's column. ``added_at`` is the place in the log of the item that added it.
+
+    A column that ``is_retyped`` was given a wider type than the source's.
+    """
 
     name: str
     type: str
     is_key: bool = False
     comment: str = ""
     added_at: tuple[int, ...] = ()
+    is_retyped: bool = False
 
 
 @dataclass(frozen=True)
@@ -107,7 +126,7 @@ class TargetSchema:
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> TargetSchema:
         def columns(entries: Iterable[Sequence[Any]]) -> tuple[TargetColumn, ...]:
-            return tuple(TargetColumn(*fields, tuple(added_at)) for *fields, added_at in entries)
+            return tuple(TargetColumn(*facts, tuple(at), flag) for *facts, at, flag in entries)
 
         table = TableName(*stored["table"])
         return cls(table, columns(stored["created"]), columns(stored["added"]))
@@ -137,10 +156,23 @@ class TargetSchema:
         for column in sorted([*self.added, *additions], key=lambda column: column.added_at):
             if column.name not in taken:
                 added.setdefault(column.name, column)
-        return replace(self, added=tuple(added.values()))
+        kept_types = {column.name: column.type for column in self.added if column.is_retyped}
+        return replace(self, added=tuple(added.values())).retyped(kept_types)
+
+    def retyped(self, types: Mapping[str, str]) -> TargetSchema:
+        """Give some columns other ``types``, which no statement in the log changes again."""
+
+        def changed(columns: Iterable[TargetColumn]) -> tuple[TargetColumn, ...]:
+            return tuple(
+                old._replace(type=types[old.name], is_retyped=True) if old.name in types else old
+                for old in columns
+            )
+
+        return replace(self, created=changed(self.created), added=changed(self.added))
 
 
-def stamp_text(moment: datetime | None = None) -> str:
-    """The text written to the stamp column: ``moment``, by default the present, in UTC."""
+def stamp_text(moment: datetime | None = None, zone: str = DEFAULT_ZONE) -> str:
+    """The stamp column's text for ``moment``, by default the present. A bare moment is UTC."""
     moment = moment or datetime.now(UTC)
-    return (moment.astimezone(UTC) if moment.tzinfo else moment).strftime("%Y-%m-%d %H:%M:%S")
+    local = moment.replace(tzinfo=moment.tzinfo or UTC).astimezone(ZoneInfo(zone))
+    return local.strftime("%Y-%m-%d %H:%M:%S")

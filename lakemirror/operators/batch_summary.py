@@ -1,103 +1,106 @@
 """What one batch of the stream holds for each target: new columns, events and lost values.
 
-The figures are per table and column, so the list of tables and MySQL's limit on their columns
-bound them, whatever the size of the batch.
+``routed`` is a batch of parsed messages, each with the ``TABLE_NO`` of its target. Those to be
+applied have an ``image``, and those that may have to be set aside their whole ``message``. Only
+one row per target and the columns that statements add leave the cluster, whatever names the
+payloads hold.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import collect_bounded, local_frame
 from lakemirror.functions.conversion import is_unfit_sql
-from lakemirror.model import MAX_COLUMNS, TableName, TargetColumn, TargetSchema
+from lakemirror.model import MAX_COLUMNS, TABLE_NO, TargetColumn, TargetSchema
 from lakemirror.operators.catalog import COLUMN
-from lakemirror.operators.events import ALL_OPS, DELETE, LOG_ORDER, TABLE
+from lakemirror.operators.events import ALL_OPS, DELETE, LOG_ORDER
+from lakemirror.operators.lookup import Lookup
 from lakemirror.operators.routing import is_listed
 from lakemirror.operators.schema_changes import column_additions
 
-REPORT_FIELDS = (
-    "events map<string,bigint>, failed_conversions map<string,bigint>,"
-    " unknown_columns map<string,bigint>"
-)
+REPORT_FIELDS = "events map<string,bigint>, failed_conversions bigint, unknown_values bigint"
 
-_TYPES_SCHEMA = "db string, tbl string, column_name string, target_type string"
+_TYPES_SCHEMA = f"{TABLE_NO} int, column_name string, target_type string"
+_IS_UNKNOWN = "column_name is not null and target_type is null"
+_IS_UNFIT = is_unfit_sql("text", "target_type")
 
 
-@dataclass
-class TableBatch:
-    """What one batch holds for one target.
+class TableBatch(NamedTuple):
+    """The figures of one target in one batch.
 
-    ``schema`` has the batch's added columns. ``events`` counts the applied messages per op, and
-    the other two counters count values per column.
+    Of its ``messages``, the applied ``events`` are counted per op, and some are ``kept_whole``.
+    The last two count values that don't fit their column, or whose column the target lacks.
     """
 
-    schema: TargetSchema
-    events: Counter[str] = field(default_factory=Counter)
-    failed_conversions: Counter[str] = field(default_factory=Counter)
-    unknown_columns: Counter[str] = field(default_factory=Counter)
+    messages: int
+    events: dict[str, int]
+    kept_whole: int
+    failed_conversions: int
+    unknown_values: int
 
     @property
-    def report(self) -> dict[str, dict[str, int]]:
-        """The counters as ``REPORT_FIELDS``."""
-        return {
-            "events": dict(self.events),
-            "failed_conversions": dict(self.failed_conversions),
-            "unknown_columns": dict(self.unknown_columns),
-        }
+    def has_losses(self) -> bool:
+        return bool(self.failed_conversions or self.unknown_values)
 
+    @property
+    def report(self) -> dict[str, object]:
+        """The ``REPORT_FIELDS``."""
+        names = ("events", "failed_conversions", "unknown_values")
+        return {name: getattr(self, name) for name in names}
+
+
+class BatchSummary:
+    """The batch ``routed``, as the targets with these numbered ``schemas`` see it.
 
-def widened_schemas(statements: DataFrame, schemas: Sequence[TargetSchema]) -> list[TargetSchema]:
+    ``schemas`` gain the batch's added columns. ``tables`` has the figures of every target that has
+    messages, and under ``None`` those of all other messages.
+    """
+
+    def __init__(self, routed: DataFrame, schemas: Mapping[int, TargetSchema]) -> None:
+        self.schemas = _widened(routed.where("history_record is not null"), schemas)
+        types = [(n, c.name, c.type) for n, schema in self.schemas.items() for c in schema.columns]
+        self._types = Lookup(local_frame(routed.sparkSession, types, _TYPES_SCHEMA))
+        self.tables = self._figures(routed)
+
+    def lost_values(self, changes: DataFrame, *keep: str) -> DataFrame:
+        """``keep``, ``column_name`` and ``text`` of each value that no column can hold."""
+        lost = self._cells(changes).where(f"{_IS_UNKNOWN} or {_IS_UNFIT}")
+        return lost.selectExpr(*keep, "column_name", "text")
+
+    def _cells(self, routed: DataFrame) -> DataFrame:
+        cells = f"posexplode_outer(if(op = '{DELETE}', null, image)) as (place, column_name, text)"
+        return self._types.join(routed.selectExpr("*", cells), [TABLE_NO, "column_name"], "left")
+
+    def _figures(self, routed: DataFrame) -> dict[int | None, TableBatch]:
+        once = "coalesce(place, 0) = 0"
+        per_op = (f"'{op}', count_if({once} and is_applied and op = '{op}')" for op in ALL_OPS)
+        figures = (
+            f"count_if({once})",
+            f"map_filter(map({', '.join(per_op)}), (_, events) -> events > 0)",
+            f"count_if({once} and is_whole)",
+            f"count_if({_IS_UNFIT})",
+            f"count_if({_IS_UNKNOWN})",
+        )
+        flags = ("image is not null as is_applied", "message is not null as is_whole")
+        cells = self._cells(routed.selectExpr(TABLE_NO, "msg_id", "op", "image", *flags))
+        per_table = cells.groupBy(TABLE_NO).agg(*map(F.expr, figures))
+        rows = collect_bounded(per_table, len(self.schemas) + 1, "tables in one batch")
+        return {number: TableBatch(*counts) for number, *counts in rows}
+
+
+def _widened(statements: DataFrame, schemas: Mapping[int, TargetSchema]) -> dict[int, TargetSchema]:
     """``schemas`` with the columns that the schema events ``statements`` add."""
     first = f"min(struct(struct({', '.join(LOG_ORDER)}, item_no), target_type, column_comment))"
-    additions = (
-        column_additions(statements.where(is_listed([schema.table for schema in schemas])))
-        .groupBy(*COLUMN)
-        .agg(F.expr(first))
-    )
+    own = statements.where(is_listed([schema.table for schema in schemas.values()]))
+    additions = column_additions(own).groupBy(*COLUMN).agg(F.expr(first))
     added = defaultdict(list)
-    for db, tbl, name, addition in collect_bounded(additions, _bound(schemas), "added columns"):
+    for *table, name, addition in collect_bounded(additions, len(schemas) * MAX_COLUMNS, "columns"):
         at, target_type, comment = addition
-        added[db, tbl].append(TargetColumn(name, target_type, False, comment or "", tuple(at)))
-    return [schema.widened(added[schema.table]) for schema in schemas]
-
-
-def table_batches(
-    changes: DataFrame, schemas: Sequence[TargetSchema]
-) -> dict[TableName, TableBatch]:
-    """Sum up the row events ``changes`` per table, op and column, in one pass for all tables."""
-    batches = {schema.table: TableBatch(schema) for schema in schemas}
-    counts = _column_counts(changes.where(is_listed(batches)), schemas)
-    for row in collect_bounded(counts, len(ALL_OPS) * _bound(schemas), "columns in one batch"):
-        batch = batches[TableName(row.db, row.tbl)]
-        batch.events[row.op] += row.events
-        if row.failed:
-            batch.failed_conversions[row.column_name] += row.failed
-        if row.column_name is not None and row.target_type is None:
-            batch.unknown_columns[row.column_name] += row.texts
-    return batches
-
-
-def _column_counts(changes: DataFrame, schemas: Sequence[TargetSchema]) -> DataFrame:
-    columns = [(*schema.table, c.name, c.type) for schema in schemas for c in schema.columns]
-    types = local_frame(changes.sparkSession, columns, _TYPES_SCHEMA)
-    cells = f"posexplode_outer(if(op = '{DELETE}', null, image)) as (place, column_name, text)"
-    return (
-        changes.selectExpr(*TABLE, "op", cells)
-        .join(F.broadcast(types), list(COLUMN), "left")
-        .groupBy(*COLUMN, "target_type", "op")
-        .agg(
-            F.expr("count_if(coalesce(place, 0) = 0) as events"),
-            F.expr("count(text) as texts"),
-            F.expr(f"count_if({is_unfit_sql('text', 'target_type')}) as failed"),
-        )
-    )
-
-
-def _bound(schemas: Sequence[TargetSchema]) -> int:
-    return len(schemas) * MAX_COLUMNS
+        added[*table].append(TargetColumn(name, target_type, False, comment or "", tuple(at)))
+    return {number: schema.widened(added[schema.table]) for number, schema in schemas.items()}

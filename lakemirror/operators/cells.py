@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakemirror.frames import hash_first
 from lakemirror.functions.conversion import VALUE_COLUMNS, converted_values_sql
 from lakemirror.operators.catalog import COLUMN
-from lakemirror.operators.events import DELETE, log_order
+from lakemirror.operators.events import DELETE, LOG_ORDER, log_order
 from lakemirror.operators.keys import ROW_KEY
 from lakemirror.operators.lookup import join_lookup
 
@@ -41,10 +41,23 @@ def written_cells(events: DataFrame) -> DataFrame:
     return events.select(*ROW_KEY, log_order().alias("at"), cells)
 
 
-def last_writes(cells: DataFrame) -> DataFrame:
-    """Keep the last write of each cell. The writes of a hot row collapse before the shuffle."""
-    grouped = cells.groupBy(*hash_first(*CELL))
-    return grouped.agg(F.max(F.struct("at", "text")).alias("last")).select(*CELL, "last.*")
+def last_of_each_shape(writes: DataFrame) -> DataFrame:
+    """Of a row's writes that set the same columns, only the last; the others can leave no cell.
+
+    Most tables log whole rows, so this leaves one event per row to be taken apart.
+    """
+    last = F.max_by(F.struct(*LOG_ORDER, "op", "image"), log_order()).alias("last")
+    same_shape = (*hash_first(*ROW_KEY), F.map_keys("image"))
+    return writes.groupBy(*same_shape).agg(last).select(*ROW_KEY, "last.*")
+
+
+def last_writes(cells: DataFrame, *apart: str) -> DataFrame:
+    """Keep the last write of each cell, for each value of the columns ``apart``.
+
+    The writes of a hot row collapse before the shuffle.
+    """
+    last = F.max(F.struct("at", "text")).alias("last")
+    return cells.groupBy(*hash_first(*CELL, *apart)).agg(last).select(*apart, *CELL, "last.*")
 
 
 def since_last_delete(cells: DataFrame) -> DataFrame:

@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakemirror.frames import collect_bounded
+from lakemirror.session import cut_lineage
 
 _HISTOGRAM_BITS = 12
+# Spark's row ids hold a row's partition above this many bits, and its place there below.
+_PLACE_BITS = 33
 
 
 class Ordering(NamedTuple):
@@ -92,6 +95,21 @@ def with_previous(rows: DataFrame, ordering: Ordering, name: str, value: Column)
     )
 
 
+def with_rank(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number all rows from 0 along ``order``, which should be unique, in the column ``name``.
+
+    Each task numbers a range of the rows, and only the sizes of the ranges meet in one place.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = cut_lineage(in_order.withColumn(name, F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright(name, _PLACE_BITS))
+    earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = placed.groupBy("_range").count().select("_range", earlier.alias("_earlier"))
+    rank = F.col("_earlier") + F.col(name) % 2**_PLACE_BITS
+    ranked = placed.join(F.broadcast(offsets), "_range").withColumn(name, rank)
+    return ranked.drop("_range", "_earlier")
+
+
 def nth_in_order(rows: DataFrame, order: Sequence[str], rank: int) -> tuple[int, ...]:
     """The exact values of the integer columns ``order`` in the row at ``rank``, counted from 1.
 

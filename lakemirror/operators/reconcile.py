@@ -39,8 +39,10 @@ def compare_counts(sides: Mapping[TableName, tuple[DataFrame, DataFrame]]) -> Da
     )
 
 
-def compare_rows(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key on which the two sides disagree.
+def compare_rows(
+    source: DataFrame, target: DataFrame, key: Sequence[str], ignore: Sequence[str] = ()
+) -> DataFrame:
+    """One row per key on which the two sides disagree, in other columns than those to ``ignore``.
 
     Besides the key it has the ``finding``, the ``differing_columns`` of a row that both sides
     hold, and each side's whole row as ``source_row`` and ``target_row``.
@@ -52,6 +54,7 @@ def compare_rows(source: DataFrame, target: DataFrame, key: Sequence[str]) -> Da
     tests = (
         f"if(source_row.{quoted} <=> target_row.{quoted}, null, {literal(name)})"
         for name, quoted in zip(source.columns, map(identifier, source.columns), strict=True)
+        if name not in ignore
     )
     in_both = "source_row is not null and target_row is not null"
     differing = f"if({in_both}, nullif(concat_ws(',', {', '.join(tests)}), ''), null)"

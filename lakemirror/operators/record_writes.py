@@ -26,14 +26,21 @@ BATCH, KIND, FOLDER = "__batch", "__kind", "__folder"
 SINCE, UNTIL = "__since", "__until"
 # The folder for writes without a key; ``folder_name`` never gives a name like it.
 REJECTED = "-rejected"
+# Stands between a partition's name and the number of one of its buckets.
+BUCKET_MARK = "~"
+DEFAULT_BUCKETS = 4
 
 
 class RecordLayout(NamedTuple):
-    """The columns that make a record's key, and those by which the later of two writes wins."""
+    """The columns that make a record's key, and those by which the later of two writes wins.
+
+    Each partition is spread by key over ``buckets`` folders, which are rewritten one by one.
+    """
 
     partition_column: str
     key_column: str
     order: Sequence[str]
+    buckets: int = DEFAULT_BUCKETS
 
     @property
     def key(self) -> list[str]:
@@ -47,11 +54,12 @@ class RecordLayout(NamedTuple):
     @property
     def folder_sql(self) -> str:
         folder = folder_name_sql(f"string({identifier(self.partition_column)})")
-        return f"if({self.is_valid_sql}, {folder}, '{REJECTED}')"
+        bucket = f"pmod(xxhash64({identifier(self.key_column)}), {self.buckets})"
+        return f"if({self.is_valid_sql}, {folder} || '{BUCKET_MARK}' || {bucket}, '{REJECTED}')"
 
 
 def write_counts(writes: DataFrame, stored: DataFrame, layout: RecordLayout) -> DataFrame:
-    """Per batch and folder, the different ``writes`` and ``keys``.
+    """Per batch, with its kind, and folder, the different ``writes`` and ``keys``.
 
     ``found`` counts the keys that the table holds just before the batch, and ``replaced`` their
     records. Only key and order columns are read.
@@ -72,7 +80,7 @@ def write_counts(writes: DataFrame, stored: DataFrame, layout: RecordLayout) ->
         .agg(F.count_distinct(F.struct(*layout.order)).alias("__writes"))
         .withColumn("__previous", F.lag(KIND).over(_by_batch(layout)))
         .join(stored_keys, layout.key, "left")
-        .groupBy(BATCH, F.expr(layout.folder_sql).alias(FOLDER))
+        .groupBy(BATCH, KIND, F.expr(layout.folder_sql).alias(FOLDER))
         .agg(*map(F.expr, figures))
     )
 

@@ -7,10 +7,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import local_frame
+from lakemirror.frames import collect_bounded, local_frame
 from lakemirror.functions.json_text import is_json_object_sql
 from lakemirror.functions.sql_text import is_one_of_sql, literal, look_up_sql
-from lakemirror.model import DeleteMode, StartMode, TableName
+from lakemirror.model import HASH_PARTITIONS, DeleteMode, StartMode, TableName
 from lakemirror.operators.events import (
     ALL_OPS,
     BOTH_IMAGES,
@@ -27,6 +27,8 @@ from lakemirror.operators.events import (
 )
 
 UNROUTED, UNSUPPORTED = "unrouted", "unsupported"
+# Where the rows of many tables are stored together, each table lies in one of these partitions.
+TABLE_PARTITION_SQL = f"pmod(hash(db, tbl), {HASH_PARTITIONS})"
 
 
 def is_listed(tables: Collection[TableName]) -> Column:
@@ -43,6 +45,12 @@ def table_frame(spark: SparkSession, tables: Collection[TableName]) -> DataFrame
     return local_frame(spark, tables, "db string, tbl string")
 
 
+def table_partitions(tables: DataFrame) -> list[str]:
+    """The partitions that hold some ``tables``, which are rows of ``db`` and ``tbl``."""
+    partitions = tables.selectExpr(f"string({TABLE_PARTITION_SQL})").distinct()
+    return [name for (name,) in collect_bounded(partitions, HASH_PARTITIONS, "partitions")]
+
+
 def table_events(
     messages: DataFrame,
     tables: Collection[TableName],

@@ -36,17 +36,18 @@ def latest_changes(events: DataFrame) -> DataFrame:
     return events.groupBy(*hash_first(*ROW_KEY)).agg(last).select(*ROW_KEY, *described)
 
 
-def stale_rows(events: DataFrame) -> DataFrame:
-    """Per table, the rows of a target that ignores deletes, and how many the source has deleted."""
+def stale_rows(events: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each of ``targets``, the rows left by ignoring deletes, and how many are stale."""
     last = F.max(F.struct(*LOG_ORDER, "op", "commit_ms")).alias("last")
     is_stale = f"last.op = '{DELETE}'"
     return (
         events.groupBy(*hash_first(*ROW_KEY))
         .agg(last, F.expr(f"bool_or(op != '{DELETE}') as is_stored"))
         .where("is_stored")
+        .unionByName(targets.select(*TABLE), allowMissingColumns=True)
         .groupBy(*TABLE)
         .agg(
-            F.expr("count(*) as target_rows"),
+            F.expr("count(row_key) as target_rows"),
             F.expr(f"count_if({is_stale}) as stale_rows"),
             F.expr(f"min(if({is_stale}, last.commit_ms, null)) as oldest_delete_ms"),
         )

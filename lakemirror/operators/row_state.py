@@ -8,23 +8,31 @@ copies nor batching can change the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.functions.conversion import TIME_WORD, converted_sql, millis_text_sql
+from lakemirror.frames import Step, apply_steps
+from lakemirror.functions.conversion import TIME_WORD, WIDE_INTEGER, converted_sql, millis_text_sql
 from lakemirror.functions.sql_text import identifier, literal
-from lakemirror.model import STAMP_COLUMN, DeleteMode, TargetColumn, TargetSchema
-from lakemirror.operators.events import CREATE, DELETE, LOG_ORDER_TYPE, READ, log_order
+from lakemirror.model import (
+    DEFAULT_ZONE,
+    STAMP_COLUMN,
+    TABLE_NO,
+    DeleteMode,
+    KeyMode,
+    TargetColumn,
+    TargetSchema,
+)
+from lakemirror.operators.events import CREATE, DELETE, LOG_ORDER, LOG_ORDER_TYPE, READ
 from lakemirror.operators.keys import KEY_SEPARATOR
+from lakemirror.operators.snapshots import target_columns
 
 KEY, STATE = "__key", "__sync"
 # The columns that a target gains if it flags deletes.
 IS_DELETED, DELETED_MS = "is_deleted", "deleted_ms"
-# A stored key without its escapes.
-ROW_KEY_SQL = rf"regexp_replace({KEY}, r'(?s)\\(.)', '$1')"
 
 # The marks in a row's STATE. Each ``at`` is a place in log order.
 _MARK_TYPES = {
@@ -60,16 +68,41 @@ class RowLayout:
     """How the rows of one target are merged and stored.
 
     With ``whole_images`` a write replaces the row, so that columns it lacks become null.
-    ``extras`` names the columns that the target was not created with, in the order in which they
-    were first seen. They are kept as text, because the statement that adds a column, and so its
-    type, may arrive after its first values.
+    ``extras`` names the added columns in the order in which their statements arrived. Their texts
+    are kept, because a late statement may still give them another type. Time text is in ``zone``.
+
+    Rows of several targets of this layout can be merged together, if they have a ``TABLE_NO``.
     """
 
     schema: TargetSchema
     deletes: DeleteMode = DeleteMode.IGNORE
     whole_images: bool = False
+    keys: KeyMode = KeyMode.TEXT
+    zone: str = DEFAULT_ZONE
     extras: Sequence[str] = ()
 
+    @property
+    def signature(self) -> Hashable:
+        """Equal for targets whose rows one plan can merge."""
+        columns = tuple(column[:3] for column in self.schema.columns)
+        rules = (self.deletes, self.whole_images, self.keys, self.zone)
+        return columns, tuple(self.schema.key_names), rules, tuple(self.extras)
+
+    @property
+    def image_key_sql(self) -> str:
+        """The stored key of an event's ``image``."""
+        return self.key_sql([f"image[{literal(name)}]" for name in self.schema.key_names])
+
+    @property
+    def row_key_sql(self) -> str:
+        """A stored key as the row key of its events."""
+        return KEY if self.keys == KeyMode.TEXT else rf"regexp_replace({KEY}, r'(?s)\\(.)', '$1')"
+
+    @property
+    def core_columns(self) -> list[str]:
+        """The stored columns that every file has, however early it was written."""
+        return [*(identifier(column.name) for column in self.schema.base), STAMP_COLUMN, KEY, STATE]
+
     @property
     def stored_ddl(self) -> str:
         """The columns of a stored row: the target's own, then the key and the marks."""
@@ -79,48 +112,71 @@ class RowLayout:
         )
         return ", ".join([*visible, f"{KEY} string", f"{STATE} {_STATE_TYPE}"])
 
-    def widened(self, additions: Iterable[TargetColumn], seen: Iterable[str]) -> RowLayout:
-        """The layout with added columns, and with room for the columns ``seen`` in events."""
+    def widened(self, additions: Iterable[TargetColumn]) -> RowLayout:
+        """The layout with added columns."""
         schema = self.schema.widened(additions)
-        created = {STAMP_COLUMN, *(column.name for column in schema.created)}
-        names = dict.fromkeys([*self.extras, *(column.name for column in schema.added), *seen])
-        return replace(self, schema=schema, extras=[name for name in names if name not in created])
+        extras = dict.fromkeys([*self.extras, *(column.name for column in schema.added)])
+        return replace(self, schema=schema, extras=list(extras))
+
+    def from_events(
+        self,
+        events: DataFrame,
+        stamp: str = "",
+        version: str = "0",
+        parked: Sequence[DataFrame] = (),
+    ) -> DataFrame:
+        """One stored row per key from events. Only the texts that win are converted.
 
-    def from_events(self, events: DataFrame, stamp: str = "", version: int = 0) -> DataFrame:
-        """One stored row per key from events. Only the texts that win are converted."""
+        The SQL expression ``version`` names the commit. ``parked`` are the values that earlier
+        events had for columns added only now, each with its key, ``at``, ``op`` and ``image``.
+        """
         is_write = f"op != '{DELETE}'"
         aggregates = [
             f"max(if({is_write}, struct(at, op), null)) as written",
             f"max(if({is_write}, null, struct(at, commit_ms))) as deleted",
-            f"count_if({is_write}) as upserts",
+            f"count_if({is_write} and is_new) as upserts",
             f"bool_or(op = '{CREATE}') as created",
             f"bool_or(op = '{READ}') as snapshot_read",
+            f"max({version}) as version",
         ]
         for slot, name in enumerate(self._tracked_names):
             cell = f"struct(at, image[{literal(name)}] as value)"
             if name not in self.schema.key_names:
                 cell = f"if({is_write} and map_contains_key(image, {literal(name)}), {cell}, null)"
             aggregates.append(f"max({cell}) as cell{slot}")
-        key = self.key_sql([f"image[{literal(name)}]" for name in self.schema.key_names])
-        folded = (
-            events.withColumns({KEY: F.expr(key), "at": log_order()})
-            .groupBy(KEY)
-            .agg(*map(F.expr, aggregates))
+        placed = events.selectExpr(
+            "*",
+            f"{self.image_key_sql} as {KEY}",
+            f"struct({', '.join(LOG_ORDER)}) as at",
+            "true as is_new",
         )
-        values = [
-            converted_sql(f"cell{slot}.value", column.name, column.type)
+        for values in parked:
+            placed = placed.unionByName(values, allowMissingColumns=True)
+        typed = [
+            converted_sql(f"cell{slot}.value", column.name, column.type, self.zone)
             for slot, column in enumerate(self.schema.base)
         ]
-        stamped = f"if(upserts > 0, struct({version} as version, {literal(stamp)} as text), null)"
-        return self._flatten(folded, values, stamped)
+        stamped = f"if(upserts > 0, struct(version, {literal(stamp)} as text), null)"
+        return apply_steps(placed, self._merge_steps(aggregates, typed, stamped, _table_no(events)))
+
+    def from_source(self, source: DataFrame, columns: Iterable[TargetColumn]) -> DataFrame:
+        """Those ``columns`` that a source table has, in target form and with their stored key.
+
+        The key is spelled as in the log, before a decimal loses its zeros or a time its zone.
+        """
+        typed = target_columns(source, {column.name: column.type for column in columns}, self.zone)
+        spelled = {c.name: "string" if c.type == "double" else c.type for c in self.schema.key}
+        key_values = F.struct(*target_columns(source, spelled)).alias(KEY)
+        texts = [_logged_text_sql(f"{KEY}.{identifier(c.name)}", c) for c in self.schema.key]
+        return source.select(*typed, key_values).withColumn(KEY, F.expr(self.key_sql(texts)))
 
     def from_rows(
         self, rows: DataFrame, at: Sequence[int], version: int, is_gone: str = "false"
     ) -> DataFrame:
         """Stored rows from stamped rows in target form, as if written at ``at`` in log order.
 
-        Columns that ``rows`` lack are null. Where the SQL condition ``is_gone`` holds, the row
-        becomes a delete.
+        Columns that ``rows`` lack are null, and unless they have a stored key, it is derived from
+        their values. Where the SQL condition ``is_gone`` holds, the row becomes a delete.
         """
         present = set(rows.columns)
 
@@ -142,13 +198,17 @@ class RowLayout:
         stored = rows.selectExpr(
             *(f"{value(c.name, c.type)} as {identifier(c.name)}" for c in self.schema.base),
             STAMP_COLUMN,
-            f"{self.key_sql(key_texts)} as {KEY}",
+            KEY if KEY in present else f"{self.key_sql(key_texts)} as {KEY}",
             _state_sql(marks),
         )
-        return self.with_added_columns(stored)
+        return self.fill_added().on(stored)
 
     def fold(self, stored: DataFrame) -> DataFrame:
         """One stored row per key from several."""
+        return apply_steps(stored, self.fold_steps(_table_no(stored)))
+
+    def fold_steps(self, by: Sequence[str] = ()) -> list[Step]:
+        """The steps of :meth:`fold`, for rows that the columns ``by`` keep apart."""
         values = [identifier(column.name) for column in self.schema.base]
         values += [f"get({STATE}.texts, {index})" for index in range(len(self.extras))]
         aggregates = [f"{merge}({STATE}.{mark}) as {mark}" for mark, merge in _ROW_MARKS.items()]
@@ -161,35 +221,47 @@ class RowLayout:
                 # A row that was stored before the column appeared has no mark for it.
                 at = f"if({slot} < cardinality({STATE}.set_at), {at}, null)"
             aggregates.append(f"max(struct({at} as at, {value} as value)) as cell{slot}")
-        folded = stored.groupBy(KEY).agg(*map(F.expr, aggregates))
         typed = [f"cell{slot}.value" for slot in range(len(self.schema.base))]
-        return self._flatten(folded, typed, "stamped")
+        return self._merge_steps(aggregates, typed, "stamped", by)
 
     def current(self, stored: DataFrame) -> DataFrame:
         """The rows that a reader sees, still with their key and marks."""
-        rows = self.with_added_columns(stored)
+        return apply_steps(stored, self.current_steps())
+
+    def current_steps(self) -> list[Step]:
+        """The steps of :meth:`current`."""
         written, deleted = f"{STATE}.written", f"{STATE}.deleted"
         is_deleted = f"({written} is null or ({deleted}.at > {written}.at) is true)"
         if self.deletes != DeleteMode.FLAG:
-            return rows.where(f"not {is_deleted}")
+            return [self.fill_added(), Step(["*"], where=f"not {is_deleted}")]
         deleted_ms = f"if({is_deleted}, {deleted}.commit_ms, null) as {DELETED_MS}"
-        return rows.selectExpr("*", f"{is_deleted} as {IS_DELETED}", deleted_ms)
+        return [self.fill_added(), Step(["*", f"{is_deleted} as {IS_DELETED}", deleted_ms])]
 
-    def with_added_columns(self, stored: DataFrame) -> DataFrame:
+    def fill_added(self, by: Sequence[str] = ()) -> Step:
         """Fill the added columns from their texts, in the types they have now."""
         columns = [identifier(column.name) for column in self.schema.base] + [STAMP_COLUMN]
         for column in self.schema.added:
-            text = f"get({STATE}.texts, {self.extras.index(column.name)})"
-            value = converted_sql(text, column.name, column.type)
+            value = converted_sql(self.text_sql(column.name), column.name, column.type, self.zone)
             columns.append(f"{value} as {identifier(column.name)}")
-        return stored.selectExpr(*columns, KEY, STATE)
+        return Step([*columns, KEY, STATE, *by])
 
-    def key_sql(self, texts: Sequence[str]) -> str:
-        """The stored key for the SQL expressions ``texts``, one per key column.
+    def text_sql(self, name: str) -> str:
+        """A stored row's text for a column: as it arrived if added, else that of its value."""
+        if name in self.extras:
+            return f"get({STATE}.texts, {self.extras.index(name)})"
+        return f"string({identifier(name)})"
 
-        Spellings of one value (``7``, ``007``) give one key, and a separator inside a value is
-        escaped, so that different rows never do.
-        """
+    def set_at_sql(self, name: str) -> str:
+        """The place of the write that decides a column of a stored row; null if none does."""
+        slot = self._tracked_names.index(name)
+        at = f"coalesce(get({STATE}.set_at, {slot}), {STATE}.written.at)"
+        deciding = self._unless_void(at, at, marks=f"{STATE}.")
+        return f"if({slot} < cardinality({STATE}.set_at), {deciding}, null)"
+
+    def key_sql(self, texts: Sequence[str]) -> str:
+        """The stored key for the SQL expressions ``texts``, one per key column."""
+        if self.keys == KeyMode.TEXT:
+            return f"concat_ws('{KEY_SEPARATOR}', {', '.join(texts)})"
         parts = []
         for text, column in zip(texts, self.schema.key, strict=True):
             part = _canonical_sql(text, column)
@@ -203,32 +275,36 @@ class RowLayout:
     def _tracked_names(self) -> list[str]:
         return [*(column.name for column in self.schema.base), *self.extras]
 
-    def _flatten(self, folded: DataFrame, values: Sequence[str], stamped: str) -> DataFrame:
-        """Stored rows from folded marks and cells, without values that no longer hold."""
-        base, slots = self.schema.base, range(len(self._tracked_names))
+    def _merge_steps(
+        self, aggregates: Sequence[str], values: Sequence[str], stamped: str, by: Sequence[str]
+    ) -> list[Step]:
+        """Aggregate marks and cells, and make stored rows without the values that don't hold."""
+        base = self.schema.base
+        places = [f"cell{slot}.at" for slot in range(len(self._tracked_names))]
         columns = []
         for slot, (column, value) in enumerate(zip(base, values, strict=True)):
-            holding = value if column.is_key else self._unless_void(slot, value)
+            holding = value if column.is_key else self._unless_void(places[slot], value)
             columns.append(f"{holding} as {identifier(column.name)}")
-        places = ", ".join(f"cell{slot}.at" for slot in slots)
         stored_place = f"if(place = written.at, null, coalesce(place, {_place_sql(_UNSET_PLACE)}))"
-        texts = (self._unless_void(slot, f"cell{slot}.value") for slot in slots[len(base) :])
+        texts = (
+            self._unless_void(places[slot], f"cell{slot}.value")
+            for slot in range(len(base), len(places))
+        )
         marks = {mark: mark for mark in _ROW_MARKS} | {
             "stamp_version": f"{stamped}.version",
-            "set_at": f"transform(array({places}), place -> {stored_place})",
+            "set_at": f"transform(array({', '.join(places)}), place -> {stored_place})",
             "texts": f"array({', '.join(texts)})",
         }
-        stamp = f"{stamped}.text as {STAMP_COLUMN}"
-        stored = folded.selectExpr(*columns, stamp, KEY, _state_sql(marks))
-        return self.with_added_columns(stored)
+        stored = [*columns, f"{stamped}.text as {STAMP_COLUMN}", KEY, _state_sql(marks), *by]
+        return [Step(aggregates, group_by=[KEY, *by]), Step(stored), self.fill_added(by)]
 
-    def _unless_void(self, slot: int, value: str) -> str:
+    def _unless_void(self, at: str, value: str, marks: str = "") -> str:
         """A value is void once a whole later write replaced the row, or a delete removed it."""
         if self.whole_images:
-            return f"if(cell{slot}.at < written.at, null, {value})"
+            return f"if({at} < {marks}written.at, null, {value})"
         if self.deletes == DeleteMode.FLAG:
             return value
-        return f"if(cell{slot}.at < deleted.at, null, {value})"
+        return f"if({at} < {marks}deleted.at, null, {value})"
 
 
 def current_rows(events: DataFrame, layout: RowLayout) -> DataFrame:
@@ -236,6 +312,10 @@ def current_rows(events: DataFrame, layout: RowLayout) -> DataFrame:
     return layout.current(layout.from_events(events)).drop(STAMP_COLUMN, KEY, STATE)
 
 
+def _table_no(rows: DataFrame) -> list[str]:
+    return [TABLE_NO] if TABLE_NO in rows.columns else []
+
+
 def _state_sql(marks: Mapping[str, str]) -> str:
     # Cast one by one: behind a cast of the whole struct, Spark could not drop unused marks.
     fields = (f"cast({marks[mark]} as {kind}) as {mark}" for mark, kind in _MARK_TYPES.items())
@@ -248,7 +328,7 @@ def _place_sql(place: Sequence[int]) -> str:
 
 def _canonical_sql(text: str, column: TargetColumn) -> str:
     """One spelling for each number, without the rounding that a double would bring."""
-    if column.type in ("int", "bigint"):
+    if column.type in ("int", "bigint", WIDE_INTEGER):
         return f"coalesce(string(try_cast({text} as bigint)), {text})"
     if column.type in ("float", "double"):
         digits = f"string(try_cast({text} as decimal(38, 18)))"

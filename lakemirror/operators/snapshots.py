@@ -12,7 +12,7 @@ from lakemirror.functions.date_math import from_millis
 from lakemirror.functions.date_text import TO_SECOND, format_as
 from lakemirror.functions.sql_text import identifier
 from lakemirror.functions.type_maps import snapshot_type
-from lakemirror.model import TableName, TargetSchema
+from lakemirror.model import DEFAULT_ZONE, TableName, TargetSchema
 
 # A sketch of this size misplaces a boundary by well under a thousandth of the rows.
 _SKETCH_SIZE = 16384
@@ -27,21 +27,26 @@ def snapshot_schema(
 
 
 def to_target_form(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The :func:`target_columns` of a source table."""
+    return rows.select(*target_columns(rows, types))
+
+
+def target_columns(
+    rows: DataFrame, types: Mapping[str, str], zone: str = DEFAULT_ZONE
+) -> list[Column]:
     """The source columns named in ``types``, converted to those target types.
 
-    Values come out as they would from the log: numbers beyond their type become null, times UTC
-    text to the second, dates day numbers and bytes Base64.
+    Values come out as they would from the log: numbers beyond their type become null, times text
+    to the second in ``zone``, dates day numbers and bytes Base64.
     """
     fields = {field.name.lower(): field for field in rows.schema}
-    return rows.select(
-        *(
-            _converted(F.col(identifier(fields[name].name)), fields[name].dataType)
-            .try_cast(target_type)
-            .alias(name)
-            for name, target_type in types.items()
-            if name in fields
-        )
-    )
+    return [
+        _converted(F.col(identifier(fields[name].name)), fields[name].dataType, zone)
+        .try_cast(target_type)
+        .alias(name)
+        for name, target_type in types.items()
+        if name in fields
+    ]
 
 
 def probe(rows: DataFrame, key: str, shown: Sequence[str]) -> DataFrame:
@@ -82,10 +87,12 @@ def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     )
 
 
-def _converted(value: Column, source_type: DataType) -> Column:
+def _converted(value: Column, source_type: DataType, zone: str) -> Column:
     match source_type:
         case TimestampType():
-            return format_as(from_millis(F.unix_millis(value)), TO_SECOND)
+            return _converted(from_millis(F.unix_millis(value)), TimestampNTZType(), zone)
+        case TimestampNTZType() if zone != DEFAULT_ZONE:
+            return format_as(F.convert_timezone(F.lit(DEFAULT_ZONE), F.lit(zone), value), TO_SECOND)
         case TimestampNTZType():
             return format_as(value, TO_SECOND)
         case DateType():

@@ -93,7 +93,8 @@ def drop_redelivered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "distinct-log")
     log = DistinctLog(spark, f"{folder}/log")
     log.follow(Inputs(spark, data_dir).message_stream(), catch_up(folder))
-    return log.read().select("msg_id", *TABLE, "op", *POSITION, "deliveries", "first_received")
+    delivered = log.deliveries()
+    return delivered.select("msg_id", *TABLE, "op", *POSITION, "deliveries", "first_received")
 
 
 def store_parsed_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,17 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemirror.model import STAMP_COLUMN, TableName, TargetSchema
+from lakemirror.model import STAMP_COLUMN, KeyMode, TableName, TargetSchema
 from lakemirror.operators.catalog import existing_columns
+from lakemirror.sinks.target import TargetOptions
 from lakemirror.sources.catalog import catalog_columns, catalog_tables, table_list
 from lakemirror.sources.change_log import read_messages, stream_messages
 from lakemirror.streaming.runner import StreamRun
 
 # The plans stamp rows with a fixed moment, so that every run gives the same result.
 STAMP = datetime(2024, 1, 15, 12)
+# For the plans that return a target with one row per typed key.
+TYPED_KEYS = TargetOptions(keys=KeyMode.VALUE)
 
 # The columns that the plans use of each input table.
 _SCHEMAS = {

@@ -1,8 +1,8 @@
--- uses: keyed_events, cells, target_cells, target_columns, statements, listed
+-- uses: keyed_events, cells, target_cells, target_columns, statements, listed, first_copies
 WITH own AS (
     SELECT * FROM keyed_events JOIN listed USING (db, tbl) SEMI JOIN target_columns USING (db, tbl)
 ), applied AS (
-    SELECT db, tbl, place, column_name FROM own JOIN cells USING (msg_id)
+    SELECT db, tbl, place, column_name FROM own JOIN first_copies USING (msg_id) JOIN cells USING (msg_id)
     WHERE op IN ('c', 'u') AND row_key IS NOT NULL AND text IS NOT NULL
 ), losses AS (
     SELECT db, tbl, 'unknown_column' AS loss, column_name

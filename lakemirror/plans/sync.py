@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import conformed_columns, union_all
+from lakemirror.functions.conversion import TIME_WORD
+from lakemirror.jobs.chunked_load import ChunkedLoad
 from lakemirror.jobs.sync import create_targets, initial_load, load_snapshot, own_sync, sync_tables
 from lakemirror.jobs.sync_reports import describe_targets, loss_report
+from lakemirror.jobs.widening import WIDENED_CELL_SCHEMA, widen_columns, widened_cells
 from lakemirror.model import DeleteMode, Position, StartMode, TableName, TargetColumn
 from lakemirror.operators.catalog import target_schemas
 from lakemirror.operators.events import POSITION
@@ -21,15 +24,18 @@ from lakemirror.plans.inputs import (
     STAMP,
     STOCK_ITEM,
     TXN,
+    TYPED_KEYS,
     Inputs,
     catch_up,
     declared,
 )
 from lakemirror.session import new_work_folder
-from lakemirror.sinks.target import CELL_SCHEMA, Target, TargetOptions
+from lakemirror.sinks.target import CELL_SCHEMA, DEFAULT_OPTIONS, Target, TargetOptions
 from lakemirror.sinks.warehouse import Warehouse
 from lakemirror.streaming.database_sync import DatabaseMirror
+from lakemirror.streaming.true_mirror import TrueMirror
 
+_WITH_DELETES = TYPED_KEYS._replace(deletes=DeleteMode.APPLY)
 _LATER_START = Position(1_000_000, 0, 0)
 _WIDENED_MEMBERS = declared(
     "crm.members",
@@ -53,6 +59,27 @@ def sync_all_tables_stream(
     return union_all(spark, (target.cells() for target in targets.values()), CELL_SCHEMA)
 
 
+def sync_local_time_stream(
+    spark: SparkSession, data_dir: str, zone: str = "America/New_York", stamp: datetime = STAMP
+) -> DataFrame:
+    """Sync all listed tables with time text in ``zone``, and show the cells that hold such text."""
+    inputs, options = Inputs(spark, data_dir), TargetOptions(zone=zone)
+    targets = _sync_listed(inputs, new_warehouse(spark), stamp, options)
+    cells = union_all(spark, (target.cells() for target in targets.values()), CELL_SCHEMA)
+    times = cells.where(f"text_value is not null and contains(column_name, '{TIME_WORD}')")
+    return times.selectExpr("db", "tbl", "row_key", "column_name", "text_value as time_text")
+
+
+def widen_and_backfill_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync all listed tables, widen the columns that lost values, and show those refilled."""
+    inputs = Inputs(spark, data_dir)
+    messages, cells = inputs.messages(), []
+    for target in _sync_listed(inputs, new_warehouse(spark), STAMP).values():
+        if widenings := widen_columns(target, messages):
+            cells.append(widened_cells(target, widenings))
+    return union_all(spark, cells, WIDENED_CELL_SCHEMA)
+
+
 def sync_loss_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync all listed tables, and show the values and messages that reached no target."""
     warehouse = new_warehouse(spark)
@@ -65,11 +92,31 @@ def sync_whole_databases_stream(
     """Mirror every keyed table of ``databases``, by default all, and show their non-null cells."""
     inputs, folder = Inputs(spark, data_dir), new_work_folder(spark, "databases")
     mirror = DatabaseMirror(spark, folder)
-    mirror.create(inputs.existing_columns(), databases)
+    mirror.start(inputs.existing_columns(), databases)
     catch_up(folder).for_each_batch(inputs.message_stream(), mirror.apply)
     return mirror.cells()
 
 
+def mirror_schema_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror every keyed table through truncations, drops and renames, and show the cells left."""
+    inputs, folder = Inputs(spark, data_dir), new_work_folder(spark, "true-mirror")
+    mirror = TrueMirror(spark, folder)
+    mirror.create(inputs.existing_columns())
+    catch_up(folder).for_each_batch(inputs.message_stream(), mirror.apply)
+    return mirror.cells()
+
+
+def snapshot_load_in_chunks(spark: SparkSession, data_dir: str, stop_after: int = 6) -> DataFrame:
+    """Copy the column catalog itself in key ranges, in a run that stops early and one that ends."""
+    source = spark.read.parquet(Inputs(spark, data_dir).path("catalog_columns"))
+    folder, key = new_work_folder(spark, "chunks"), ("table_schema", "table_name", "column_name")
+    for up_to in (stop_after, None):
+        ChunkedLoad(spark, folder, key).run(source, up_to=up_to)
+    facts = ("is_nullable", "data_type", "column_type", "column_key", "column_comment")
+    loaded = ChunkedLoad(spark, folder, key).read()
+    return loaded.select(*key, "ordinal_position", *facts, "chunk_no", "load_run")
+
+
 def sync_initial_load(spark: SparkSession, data_dir: str, stamp: datetime = STAMP) -> DataFrame:
     """Load the members for the first time, from the stream's snapshot reads and changes."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
@@ -80,6 +127,7 @@ def sync_initial_load(spark: SparkSession, data_dir: str, stamp: datetime = STAM
         warehouse,
         catch_up(warehouse.location),
         source_rows=inputs.table("member_dump").count(),
+        options=TYPED_KEYS,
         stamp=stamp,
     )
     return _read_as(warehouse.target(MEMBERS.table), MEMBERS.columns)
@@ -88,7 +136,8 @@ def sync_initial_load(spark: SparkSession, data_dir: str, stamp: datetime = STAM
 def sync_added_columns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the members while their table gains columns, and show those and a dropped one."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    sync = own_sync(warehouse, target_schemas(inputs.columns(), [MEMBERS.table]))
+    schemas = target_schemas(inputs.columns(), [MEMBERS.table])
+    sync = own_sync(warehouse, schemas, options=TYPED_KEYS)
     catch_up(warehouse.location).for_each_batch(inputs.message_stream(), sync.apply)
     return _read_as(warehouse.target(MEMBERS.table), _WIDENED_MEMBERS.base)
 
@@ -103,7 +152,7 @@ def sync_merge_into_replica(
 def sync_snapshot_then_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the members from their dump, then follow the log, deletes included."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    sync = own_sync(warehouse, [MEMBERS], options=TargetOptions(DeleteMode.APPLY))
+    sync = own_sync(warehouse, [MEMBERS], options=_WITH_DELETES)
     target = warehouse.target(MEMBERS.table)
     load_snapshot(target, inputs.table("member_dump"))
     catch_up(warehouse.location).for_each_batch(inputs.message_stream(), sync.apply)
@@ -118,7 +167,7 @@ def start_from_position(
 ) -> DataFrame:
     """Sync the payments from ``start`` on, and show how far each row has got."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    sync = own_sync(warehouse, [TXN], options=TargetOptions(start=start))
+    sync = own_sync(warehouse, [TXN], options=TYPED_KEYS._replace(start=start))
     catch_up(warehouse.location).for_each_batch(inputs.message_stream(), sync.apply)
     rows = warehouse.target(TXN.table).read_traced()
     position = (f"_trace.{name}" for name in POSITION)
@@ -130,7 +179,7 @@ def start_from_position(
 def apply_deletes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a true mirror of the stock, in which a delete removes a row with all its values."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    sync = own_sync(warehouse, [STOCK_ITEM], StartMode.INITIAL, TargetOptions(DeleteMode.APPLY))
+    sync = own_sync(warehouse, [STOCK_ITEM], StartMode.INITIAL, _WITH_DELETES)
     catch_up(warehouse.location).for_each_batch(inputs.message_stream(), sync.apply)
     return _read_as(warehouse.target(STOCK_ITEM.table), STOCK_ITEM.base)
 
@@ -138,7 +187,7 @@ def apply_deletes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_table_from_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the parcel tables as whole records, with one commit per table and batch."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    options = TargetOptions(DeleteMode.APPLY, whole_images=True)
+    options = _WITH_DELETES._replace(whole_images=True)
     sync = own_sync(warehouse, PARCELS, StartMode.INITIAL, options)
     catch_up(warehouse.location).for_each_batch(inputs.message_stream(), sync.apply)
     shards = (
@@ -157,7 +206,7 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 def stored_replica(inputs: Inputs, warehouse: Warehouse) -> Target:
     """The replica of the payments as a target, with the stamps that it already has."""
-    target = warehouse.target(TXN.table).create(TXN)
+    target = warehouse.target(TXN.table).create(TXN, TYPED_KEYS)
     target.load(inputs.table("txn_replica"))
     return target
 
@@ -170,10 +219,12 @@ def merged_replica(inputs: Inputs, stamp: datetime = STAMP) -> Target:
     return target
 
 
-def _sync_listed(inputs: Inputs, warehouse: Warehouse, stamp: datetime) -> dict[TableName, Target]:
+def _sync_listed(
+    inputs: Inputs, warehouse: Warehouse, stamp: datetime, options: TargetOptions = DEFAULT_OPTIONS
+) -> dict[TableName, Target]:
     stream, run = inputs.message_stream(), catch_up(warehouse.location)
-    columns = inputs.existing_columns()
-    return sync_tables(stream, columns, inputs.listed(), warehouse, run, stamp=stamp)
+    columns, tables = inputs.existing_columns(), inputs.listed()
+    return sync_tables(stream, columns, tables, warehouse, run, options=options, stamp=stamp)
 
 
 def _read_as(target: Target, columns: Iterable[TargetColumn]) -> DataFrame:

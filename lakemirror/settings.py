@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from lakemirror.model import DeleteMode, TableName
+from lakemirror.model import DEFAULT_ZONE, DeleteMode, KeyMode, TableName
 from lakemirror.sources.export import SourceExport
 from lakemirror.sources.jdbc import SourceDatabase
 from lakemirror.streaming.runner import StreamRun
@@ -53,6 +53,9 @@ class Settings:
     tables: Sequence[TableName] = ()
     databases: Sequence[str] | None = None
     deletes: DeleteMode = DeleteMode.IGNORE
+    keys: KeyMode = KeyMode.TEXT
+    time_zone: str = DEFAULT_ZONE
+    publish_in: str | None = None
     interval_seconds: float = 180
     slow_after_seconds: float = 180
 
@@ -65,6 +68,7 @@ class Settings:
                 source=SourceSettings(**stored.pop("source", {})),
                 tables=sorted({TableName.parse(name) for name in stored.pop("tables", ())}),
                 deletes=DeleteMode(stored.pop("deletes", DeleteMode.IGNORE)),
+                keys=KeyMode(stored.pop("keys", KeyMode.TEXT)),
                 **stored,
             )
         except (TypeError, ValueError) as error:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
@@ -10,16 +11,29 @@ from typing import Any, NamedTuple
 from lakemirror.model import BatchId
 from lakemirror.sinks.files import Files
 
+# The one partition of a table that isn't partitioned.
+WHOLE = ""
+
 
 class Segment(NamedTuple):
-    """A folder that one Spark job wrote and, if partitioned, the partitions that still count."""
+    """A folder that one Spark job wrote, with the partitions of it that still count.
+
+    ``size`` is their share of the folder's bytes, and ``is_complete`` says that they are all.
+    """
 
     folder: str
     size: int
-    partitions: Sequence[str] | None = None
+    partitions: Sequence[str] = (WHOLE,)
+    is_complete: bool = True
+
+    def only(self, partitions: Collection[str]) -> Segment:
+        kept = sorted(set(self.partitions).intersection(partitions))
+        if len(kept) == len(self.partitions):
+            return self
+        return Segment(self.folder, self.size * len(kept) // len(self.partitions), kept, False)
 
     def without(self, partitions: Collection[str]) -> Segment:
-        return self._replace(partitions=sorted(set(self.partitions) - set(partitions)))
+        return self.only(set(self.partitions).difference(partitions))
 
 
 @dataclass(frozen=True)
@@ -46,9 +60,17 @@ class Commit:
         return cls(**{**fields, "segments": [Segment(*entry) for entry in fields["segments"]]})
 
     def to_json(self) -> str:
-        in_use = [segment for segment in self.segments if segment.partitions != []]
+        in_use = [segment for segment in self.segments if segment.partitions]
         return json.dumps(asdict(replace(self, segments=in_use)))
 
+    def holders(self) -> dict[str, list[Segment]]:
+        """The segments that hold each partition, oldest first."""
+        holders = defaultdict(list)
+        for segment in self.segments:
+            for partition in segment.partitions:
+                holders[partition].append(segment)
+        return dict(holders)
+
     def includes(self, batch: BatchId | None) -> bool:
         """Whether ``batch`` went into this version or an earlier one."""
         last = self.progress.get(batch.writer) if batch else None

@@ -29,6 +29,12 @@ class Files:
     def size(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def move(self, folder: str, destination: str) -> None:
+        """Give a folder that has just been written its final place."""
+        self._system.mkdirs(self._path(destination).getParent())
+        if not self._system.rename(self._path(folder), self._path(destination)):
+            raise OSError(f"cannot move {folder} to {destination}")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -37,7 +43,11 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole or not at all, by writing a hidden draft and renaming it."""
+        """Make a new file appear whole or not at all, by writing a hidden draft and renaming it.
+
+        Of two writers at the same moment, one is sure to fail only where a rename never
+        overwrites, as on HDFS.
+        """
         draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:

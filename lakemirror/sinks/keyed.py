@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from itertools import batched, groupby
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemirror.frames import collect_bounded, conformed_columns, local_frame
+from lakemirror.frames import cached, collect_bounded, conformed_columns, local_frame
 from lakemirror.functions.names import folder_name
 from lakemirror.model import BatchId
+from lakemirror.operators.lookup import join_lookup
 from lakemirror.operators.record_writes import (
     APPEND,
     BATCH,
+    BUCKET_MARK,
     DELETE,
     FOLDER,
     KIND,
@@ -30,6 +31,7 @@ from lakemirror.operators.record_writes import (
     net_changes,
     write_counts,
 )
+from lakemirror.session import cut_lineage
 from lakemirror.sinks.commits import Commit, Segment
 from lakemirror.sinks.versioned import VersionedTable
 
@@ -40,19 +42,17 @@ HISTORY_FIELDS = (
 
 _WRITER = "batches"
 _BATCHES_PER_JOB = 16
-_MAX_PENDING_PARTITIONS = 1_000_000
 
 
 class _Batch(NamedTuple):
     number: int
     kind: str
-    folders: Collection[str]
 
 
 class KeyedTable:
     """A keyed table that exists at ``location``.
 
-    A commit rewrites only the partitions that it changes, and reading is a plain scan. Batches
+    A commit rewrites only the buckets that it changes, and reading is a plain scan. Batches
     are numbered by the caller; one that is not above the last published is skipped.
     """
 
@@ -86,13 +86,13 @@ class KeyedTable:
         commit = self.table.commit()
         record = conformed_columns(writes, StructType.fromJson(commit.schema))
         pending = writes.select(*record, number.cast("bigint").alias(BATCH), kind.alias(KIND))
-        if _WRITER in commit.progress:
-            pending = pending.where(f"{BATCH} > {commit.progress[_WRITER]}")
-        for _, alike in groupby(self._batches(pending), lambda batch: batch.kind == APPEND):
-            for batches in batched(alike, _BATCHES_PER_JOB):
-                commits = self._prepare_together(commit, batches, pending)
+        while upcoming := _next_batches(pending, commit.progress.get(_WRITER)):
+            for _, alike in groupby(upcoming, lambda batch: batch.kind == APPEND):
+                commits = self._prepare_together(commit, list(alike), pending)
                 yield from commits
                 commit = commits[-1]
+            if len(upcoming) < _BATCHES_PER_JOB:
+                return
 
     def publish(self, commit: Commit) -> None:
         """Let readers see a prepared commit. Those before it must have been published."""
@@ -103,7 +103,10 @@ class KeyedTable:
     def read(self, as_of: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
         """The records after the last batch up to ``as_of``, of all ``partitions`` or of some."""
         commit = self._commit_as_of(as_of)
-        folders = _holders(commit) if partitions is None else [*map(folder_name, partitions)]
+        folders = list(_holders(commit))
+        if partitions is not None:
+            wanted = set(map(folder_name, partitions))
+            folders = [name for name in folders if name.rpartition(BUCKET_MARK)[0] in wanted]
         return self.table.scan(commit, folders)
 
     def rejected(self) -> DataFrame:
@@ -123,53 +126,41 @@ class KeyedTable:
         states = (self.table.scan(commit, changed) for commit in (old, new))
         return net_changes(*states, self.layout)
 
-    def _batches(self, pending: DataFrame) -> list[_Batch]:
-        named = pending.selectExpr(BATCH, KIND, self.layout.folder_sql).distinct()
-        kinds, folders = {}, defaultdict(list)
-        for number, kind, folder in collect_bounded(named, _MAX_PENDING_PARTITIONS, "partitions"):
-            if kind not in WRITE_KINDS or kinds.setdefault(number, kind) != kind:
-                raise ValueError(f"batch {number} must be of one kind out of {WRITE_KINDS}")
-            folders[number].append(folder)
-        return [_Batch(number, kinds[number], folders[number]) for number in sorted(kinds)]
-
     def _prepare_together(
         self, base: Commit, batches: Sequence[_Batch], pending: DataFrame
     ) -> list[Commit]:
         """The commits of consecutive batches, of which all or none are appends."""
         writes = pending.where(f"{BATCH} between {batches[0].number} and {batches[-1].number}")
         is_append = batches[0].kind == APPEND
-        named = {folder for batch in batches for folder in batch.folders} - {REJECTED}
-        stored = self.table.scan(base, () if is_append else named)
-
-        counts: dict[int, list[Row]] = defaultdict(list)
-        counted = write_counts(writes, stored, self.layout)
-        for row in collect_bounded(counted, _MAX_PENDING_PARTITIONS, "partitions"):
-            counts[row[BATCH]].append(row)
-        changed = {number: _changed_folders(kind, counts[number]) for number, kind, _ in batches}
-
-        if is_append:
-            segments = self._write_partitions(appended_records(writes), changed)
-        else:
-            segments = self._write_partitions(merged_records(writes, stored, self.layout), changed)
-        commits = [base]
+        with cached(writes):
+            named = writes.selectExpr(BATCH, f"{self.layout.folder_sql} as {FOLDER}").distinct()
+            stored = self.table.scan(base, _batches_of(named, () if is_append else _holders(base)))
+            counts = cut_lineage(write_counts(writes, stored, self.layout))
+            # A batch changes the folders that it names, unless a delete finds nothing there.
+            is_changed = f"{KIND} != '{DELETE}' or found > 0 or {FOLDER} = '{REJECTED}'"
+            changed = counts.where(is_changed).select(BATCH, FOLDER)
+            if is_append:
+                segments = self._write_folders(appended_records(writes), changed)
+            else:
+                segments = self._write_folders(merged_records(writes, stored, self.layout), changed)
+
+        held = {name for part in (*base.segments, *segments.values()) for name in part.partitions}
+        replacing = _batches_of(changed, () if is_append else held - {REJECTED})
+        totals, commits = _totals(counts), [base]
         for batch in batches:
-            segment = segments.get(batch.number)
-            commits.append(_next_commit(commits[-1], batch, counts[batch.number], segment))
+            replaced = [name for name, numbers in replacing.items() if batch.number in numbers]
+            figures, segment = totals[batch.number], segments.get(batch.number)
+            commits.append(_next_commit(commits[-1], batch, figures, replaced, segment))
         return commits[1:]
 
-    def _write_partitions(
-        self, records: DataFrame, changed: Mapping[int, Collection[str]]
-    ) -> dict[int, Segment]:
-        """Write, for each batch, the records that the partitions it changed hold afterwards."""
-        pairs = [(number, folder) for number, folders in changed.items() for folder in folders]
-        # Bounded when the batches were counted.
-        wanted = local_frame(self.table.spark, pairs, f"{BATCH} bigint, {FOLDER} string")
-        versions = (
-            records.withColumn(FOLDER, F.expr(self.layout.folder_sql))
-            .join(F.broadcast(wanted), FOLDER)
-            .where(f"coalesce({BATCH} >= {SINCE}, true) and coalesce({BATCH} < {UNTIL}, true)")
+    def _write_folders(self, records: DataFrame, changed: DataFrame) -> dict[int, Segment]:
+        """Write, for each batch, the records that the folders it changed hold afterwards."""
+        placed = records.withColumn(FOLDER, F.expr(self.layout.folder_sql))
+        order = F.struct(*self.layout.order)
+        versions = join_lookup(placed, changed, [FOLDER], salt_by=order).where(
+            f"coalesce({BATCH} >= {SINCE}, true) and coalesce({BATCH} < {UNTIL}, true)"
         )
-        return self.table.write_numbered(versions.drop(FOLDER, SINCE, UNTIL), BATCH)
+        return self.table.write_numbered(versions.drop(FOLDER, SINCE, UNTIL), BATCH, rebalance=True)
 
     def _commit_as_of(self, batch_no: int | None) -> Commit:
         return next(
@@ -180,25 +171,47 @@ class KeyedTable:
 
 
 def _holders(commit: Commit) -> dict[str, list[str]]:
-    """The segments that hold each partition of records."""
-    holders = defaultdict(list)
-    for segment in commit.segments:
-        for partition in segment.without([REJECTED]).partitions:
-            holders[partition].append(segment.folder)
-    return dict(holders)
-
-
-def _changed_folders(kind: str, counts: Iterable[Row]) -> set[str]:
-    """The folders that a batch changes: those it names, unless a delete finds nothing there."""
-    return {row[FOLDER] for row in counts if kind != DELETE or row.found or row[FOLDER] == REJECTED}
+    """The segments that hold each folder of records."""
+    holders = commit.holders().items()
+    return {name: [part.folder for part in parts] for name, parts in holders if name != REJECTED}
+
+
+def _next_batches(pending: DataFrame, last: int | None) -> list[_Batch]:
+    """As many batches after the number ``last`` as one job takes, however long the backlog is."""
+    later = pending if last is None else pending.where(f"{BATCH} > {last}")
+    kinds = F.expr(f"array(min(coalesce({KIND}, '')), max(coalesce({KIND}, '')))")
+    batches = later.groupBy(BATCH).agg(kinds).orderBy(BATCH).take(_BATCHES_PER_JOB)
+    for number, (kind, other) in batches:
+        if kind != other or kind not in WRITE_KINDS:
+            raise ValueError(f"batch {number} must be of one kind out of {WRITE_KINDS}")
+    return [_Batch(number, kind) for number, (kind, _) in batches]
+
+
+def _batches_of(named: DataFrame, folders: Collection[str]) -> dict[str, list[int]]:
+    """Which of one job's batches name each of ``folders``, which a commit lists anyway."""
+    if not folders:
+        return {}
+    listed = local_frame(named.sparkSession, [(name,) for name in folders], f"{FOLDER} string")
+    numbers = named.join(listed, FOLDER, "left_semi").groupBy(FOLDER).agg(F.collect_list(BATCH))
+    return dict(collect_bounded(numbers, len(folders), "folders"))
+
+
+def _totals(counts: DataFrame) -> Mapping[int, Row]:
+    """Each batch's ``write_counts`` over all folders, with its valid writes as ``accepted``."""
+    of_valid = {"accepted": "writes", "keys": "keys", "found": "found", "replaced": "replaced"}
+    sums = (
+        F.expr(f"sum(if({FOLDER} = '{REJECTED}', 0, {figure})) as {name}")
+        for name, figure in of_valid.items()
+    )
+    totals = counts.groupBy(BATCH).agg(F.struct(F.sum("writes"), *sums))
+    return dict(collect_bounded(totals, _BATCHES_PER_JOB, "batches"))
 
 
 def _next_commit(
-    previous: Commit, batch: _Batch, counts: Sequence[Row], segment: Segment | None
+    previous: Commit, batch: _Batch, totals: Row, replaced: Collection[str], segment: Segment | None
 ) -> Commit:
-    replaced = () if batch.kind == APPEND else _changed_folders(batch.kind, counts) - {REJECTED}
     segments = [older.without(replaced) for older in previous.segments]
-    report = _report(batch, counts, previous.properties["rows"])
+    report = _report(batch, totals, previous.properties["rows"])
     return previous.successor(
         batch.kind,
         BatchId(_WRITER, batch.number),
@@ -208,12 +221,9 @@ def _next_commit(
     )
 
 
-def _report(batch: _Batch, counts: Sequence[Row], rows_before: int) -> dict[str, int | str]:
-    """A commit's ``HISTORY_FIELDS``, from its ``write_counts``."""
-    accepted, keys, found, replaced = (
-        sum(row[figure] for row in counts if row[FOLDER] != REJECTED)
-        for figure in ("writes", "keys", "found", "replaced")
-    )
+def _report(batch: _Batch, totals: Row, rows_before: int) -> dict[str, int | str]:
+    """A commit's ``HISTORY_FIELDS``."""
+    writes, accepted, keys, found, replaced = totals
     effect = dict.fromkeys(("inserted", "updated", "deleted", "not_found"), 0)
     if batch.kind == APPEND:
         effect |= {"inserted": accepted}
@@ -221,7 +231,6 @@ def _report(batch: _Batch, counts: Sequence[Row], rows_before: int) -> dict[str,
         effect |= {"deleted": found, "not_found": keys - found}
     else:
         effect |= {"updated": found, "inserted": keys - found}
-    writes = sum(row.writes for row in counts)
     return {
         "batch_no": batch.number,
         "write_kind": batch.kind,

@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, replace
 from typing import Any, NamedTuple
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemirror.functions.conversion import VALUE_COLUMNS
-from lakemirror.functions.sql_text import identifier, literal
+from lakemirror.frames import Step, steps_sql
+from lakemirror.functions.conversion import (
+    VALUE_COLUMNS,
+    WIDE_INTEGER,
+    converted_sql,
+    shortest_digits_sql,
+)
+from lakemirror.functions.sql_text import identifier, is_one_of_sql, literal
 from lakemirror.model import (
+    DEFAULT_ZONE,
     HASH_PARTITIONS,
     LOG_START,
     BatchId,
     DeleteMode,
+    KeyMode,
     Position,
     TargetColumn,
     TargetSchema,
 )
-from lakemirror.operators.batch_summary import REPORT_FIELDS, TableBatch
-from lakemirror.operators.events import POSITION
+from lakemirror.operators.batch_summary import REPORT_FIELDS
+from lakemirror.operators.events import LOG_ORDER_TYPE, POSITION, READ
+from lakemirror.operators.key_filter import MAYBE, SURELY_NOT, filter_by_keys, filter_by_keys_sql
 from lakemirror.operators.row_state import (
     DELETED_MS,
     IS_DELETED,
     KEY,
-    ROW_KEY_SQL,
     SNAPSHOT_PLACE,
     STATE,
     RowLayout,
@@ -42,51 +51,79 @@ CELL_SCHEMA = (
 LAST_WRITE_SCHEMA = (
     "db string, tbl string, row_key string, op string, file_no bigint, pos bigint, row_no int"
 )
+LOST_VALUE_SCHEMA = f"{KEY} string, at {LOG_ORDER_TYPE}, op string, column_name string, text string"
 
 # Stands in for a msg_id that is above all real ones.
 _AFTER_MESSAGES = 2**62
-# Fewer changes than this would make a tiny file in each hash partition. They are written as they
-# are, and reach their partitions when segments are merged.
-_MIN_PARTITIONED_EVENTS = 100_000
 
 
 class TargetOptions(NamedTuple):
     """Fixed when a target is created, so that no restart can change them.
 
-    Changes before ``start`` are never applied.
+    Changes before ``start`` are never applied. Time text and stamps are in ``zone``.
     """
 
     deletes: DeleteMode = DeleteMode.IGNORE
     whole_images: bool = False
     start: Position = LOG_START
+    keys: KeyMode = KeyMode.TEXT
+    zone: str = DEFAULT_ZONE
+    hash_partitions: int = HASH_PARTITIONS
+
+
+class LoadProgress(NamedTuple):
+    """How far a first load has got. ``snapshot_rows`` counts a row once, however often it came."""
+
+    source_rows: int | None
+    events_read: int = 0
+    snapshot_rows: int = 0
+    target_rows: int = 0
 
 
 DEFAULT_OPTIONS = TargetOptions()
 
 
 class Target:
-    """A target at ``location``, spread over hash partitions by its primary key."""
+    """A target at ``location``, spread over hash partitions by its primary key.
+
+    Values that no column can hold are rows of ``lost_values``. That keeps the target's own rows
+    narrow whatever the events hold, and a column that is added later is filled from there.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.table = VersionedTable(
             spark,
             location,
-            partition_by=_partition_sql(KEY),
-            folding=Folding([KEY], lambda rows, commit: _layout(commit).fold(rows)),
+            partition_by=lambda: self._partition_sql(KEY),
+            folding=Folding([KEY], lambda rows, commit: layout_of(commit).fold(rows)),
             sort_by=[KEY],
         )
+        self.lost_values = VersionedTable(spark, f"{location}/lost_values")
+
+    @property
+    def layout(self) -> RowLayout:
+        return layout_of(self.table.commit())
 
     @property
     def schema(self) -> TargetSchema:
-        return _layout(self.table.commit()).schema
+        return self.layout.schema
 
     @property
     def options(self) -> TargetOptions:
         stored = self.table.commit().properties
-        return TargetOptions(
-            DeleteMode(stored["deletes"]), stored["whole_images"], Position(*stored["start"])
+        options = TargetOptions(*(stored[name] for name in TargetOptions._fields))
+        return options._replace(
+            deletes=DeleteMode(options.deletes),
+            start=Position(*options.start),
+            keys=KeyMode(options.keys),
         )
 
+    @property
+    def load_progress(self) -> LoadProgress | None:
+        """The progress of the load from the log, if one has begun since the target was created."""
+        stored = self.table.commit().properties.get("load") if self.table.log.exists() else None
+        return stored and LoadProgress(**stored)
+
     @property
     def is_loaded(self) -> bool:
         """Whether a snapshot has been loaded since the target was created."""
@@ -105,48 +142,70 @@ class Target:
         taken = {IS_DELETED, DELETED_MS} & {column.name for column in schema.columns}
         if taken and options.deletes == DeleteMode.FLAG:
             raise ValueError(f"deletes cannot be flagged in {schema.table}, which has {taken}")
-        layout = RowLayout(schema, options.deletes, options.whole_images)
-        properties = asdict(layout) | {
-            "hash_partitions": HASH_PARTITIONS,
-            "start": options.start,
-            "loaded": False,
-        }
+        zone = ZoneInfo(options.zone).key
+        layout = RowLayout(schema, options.deletes, options.whole_images, options.keys, zone)
+        properties = options._asdict() | asdict(layout) | {"loaded": False}
+        self.lost_values.create(LOST_VALUE_SCHEMA, drop=drop)
         self.table.create(layout.stored_ddl, properties, drop)
         return self
 
+    def begin_load(self, source_rows: int | None) -> None:
+        """Record how many rows a load from the log has to deliver."""
+        begun = with_progress(self.table.commit().successor("begin"), LoadProgress(source_rows))
+        self.table.log.publish(begun)
+
+    def progress_after(self, changes: DataFrame, events_read: int) -> LoadProgress:
+        """The load's progress once it has read so many more events and applied ``changes``."""
+        head, before = self.table.commit(), self.load_progress
+        key = F.expr(f"{layout_of(head).image_key_sql} as {KEY}")
+        arriving = changes.groupBy(key).agg(F.expr(f"bool_or(op = '{READ}') as is_read"))
+        stored = filter_by_keys(self.table.load(head, head.segments), arriving, [KEY], MAYBE)
+        known = stored.groupBy(KEY).agg(F.expr(f"bool_or({STATE}.snapshot_read) as was_read"))
+        news = ("count_if(is_read and was_read is not true)", "count_if(was_read is null)")
+        newly_read, newly_stored = arriving.join(known, KEY, "left").selectExpr(*news).first()
+        return before._replace(
+            events_read=before.events_read + events_read,
+            snapshot_rows=before.snapshot_rows + newly_read,
+            target_rows=before.target_rows + newly_stored,
+        )
+
     def load(self, rows: DataFrame, hand_over: Position = LOG_START) -> Commit:
         """Replace the content with a stamped snapshot in target form, with one row per key.
 
         The same commit records ``hand_over``, the position from which the log takes over.
         """
         head = self.table.commit()
-        stored = _layout(head).from_rows(rows, SNAPSHOT_PLACE, head.version + 1)
+        stored = layout_of(head).from_rows(rows, SNAPSHOT_PLACE, head.version + 1)
         segments = [self.table.write(stored, rebalance=True)]
         properties = head.properties | {"start": hand_over, "loaded": True}
         commit = head.successor("load", segments=segments, properties=properties)
         return self.table.log.publish(commit)
 
-    def merge(
-        self, events: DataFrame, content: TableBatch, stamp: str, batch: BatchId | None = None
-    ) -> Commit:
-        """Add a batch's columns and apply its events as one commit, writing only changed rows.
+    def parked(self, names: Collection[str]) -> DataFrame:
+        """The values that events had for columns before these were added, each as an ``image``."""
+        values = self.lost_values.read().where(is_one_of_sql("column_name", names))
+        return values.selectExpr(KEY, "at", "op", "map(column_name, text) as image")
 
-        The values of unknown columns are kept out of sight, in case a statement adds them later.
+    def retype(self, types: Mapping[str, str], texts: DataFrame) -> Commit:
+        """Give columns other ``types`` and convert them anew, as one commit.
+
+        ``texts`` has the stored key of each row, and a map ``texts`` of its source texts.
         """
         head = self.table.commit()
-        layout = _layout(head).widened(content.schema.added, sorted(content.unknown_columns))
-        commit = head.successor(
-            "merge",
-            batch,
-            schema=StructType.fromDDL(layout.stored_ddl).jsonValue(),
-            properties=head.properties | asdict(layout),
-            report=content.report,
-        )
-        if content.events:
-            rows = layout.from_events(events, stamp, commit.version)
-            segment = self.table.write(rows, content.events.total() >= _MIN_PARTITIONED_EVENTS)
-            commit = self.table.with_segment(commit, segment)
-        return self.table.log.publish(commit)
+        layout = replace(layout_of(head), schema=layout_of(head).schema.retyped(types))
+
+        def anew(column: TargetColumn) -> str:
+            text = f"__refill.texts[{literal(column.name)}]"
+            value = converted_sql(text, column.name, column.type, layout.zone)
+            name = identifier(column.name)
+            return f"{value} as {name}" if column.name in types else name
+
+        refills = texts.selectExpr(KEY, "struct(texts) as __refill")
+        columns = [*map(anew, layout.schema.base), *layout.core_columns[len(layout.schema.base) :]]
+        rows = self.table.scan(head).join(refills, KEY, "left").selectExpr(*columns)
+        segments = [self.table.write(layout.fill_added().on(rows))]
+        commit = head.successor("retype", segments=segments, report={"types": dict(types)})
+        return self.table.log.publish(with_layout(commit, layout))
 
     def correct(self, rows: DataFrame, is_gone: str, report: Mapping[str, Any]) -> Commit:
         """Overwrite or, where the SQL condition ``is_gone`` holds, delete rows, as one commit.
@@ -155,12 +214,34 @@ class Target:
         """
         commit = self.table.commit().successor("correct", report=dict(report))
         at = (*self.position_reached(), _AFTER_MESSAGES + commit.version)
-        stored = _layout(commit).from_rows(rows, at, commit.version, is_gone)
-        return self.table.log.publish(self.table.with_segment(commit, self.table.write(stored)))
+        stored = layout_of(commit).from_rows(rows, at, commit.version, is_gone)
+        return self.table.log.publish(self.table.add(commit, stored))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the last."""
-        return self._current(version).drop(KEY, STATE)
+        return self.read_keyed(version).drop(KEY)
+
+    def read_keyed(self, version: int | None = None) -> DataFrame:
+        """:meth:`read` with each row's stored key."""
+        return self._current(version).drop(STATE)
+
+    def read_sql(self) -> str:
+        """:meth:`read` of the last version as one query over its files, which needs only Spark."""
+        head = self.table.commit()
+        layout, (settled, bases, changes) = layout_of(head), self.table.layers(head)
+        core = ", ".join(layout.core_columns)
+        if settled:
+            parts = [self.table.load_sql(core, settled)]
+        else:
+            nothing = f"select inline(cast(array() as array<struct<{layout.stored_ddl}>>))"
+            parts = [Step(layout.core_columns, where="false").over(nothing)]
+        if changes:
+            old, new = (self.table.load_sql(core, segments) for segments in (bases, changes))
+            changed = f"{filter_by_keys_sql(old, new, [KEY], MAYBE)} union all {new}"
+            parts.append(filter_by_keys_sql(old, new, [KEY], SURELY_NOT))
+            parts.append(steps_sql(changed, [*layout.fold_steps(), Step(layout.core_columns)]))
+        visible = Step([f"* except ({KEY}, {STATE})"])
+        return steps_sql(" union all ".join(parts), [*layout.current_steps(), visible])
 
     def read_traced(self, version: int | None = None) -> DataFrame:
         """:meth:`read` with a struct ``_trace`` that tells how each row came about.
@@ -175,11 +256,11 @@ class Target:
     def look_up(self, *key: object) -> DataFrame:
         """The row with these key values, read from its hash partition alone."""
         head = self.table.commit()
-        stored_key = _layout(head).key_sql([literal(str(value)) for value in key])
-        place = self.table.spark.sql(f"select {stored_key}, {_partition_sql(stored_key)}")
+        stored_key = layout_of(head).key_sql([literal(str(value)) for value in key])
+        place = self.table.spark.sql(f"select {stored_key}, {self._partition_sql(stored_key)}")
         text, partition = place.first()
         rows = self.table.scan(head, [str(partition)]).where(F.col(KEY) == text)
-        return _layout(head).current(rows).drop(KEY, STATE)
+        return layout_of(head).current(rows).drop(KEY, STATE)
 
     def position_reached(self) -> Position:
         """The greatest position among the changes applied; one before the log if there are none."""
@@ -187,52 +268,93 @@ class Target:
         *position, _ = self.table.read().selectExpr(last).first()[0] or SNAPSHOT_PLACE
         return Position(*position)
 
-    def snapshot_rows(self) -> int:
-        """For how many different rows a snapshot read has arrived."""
-        return self.table.read().where(f"{STATE}.snapshot_read").count()
-
     def merge_reports(self) -> DataFrame:
-        """Per merge, the events applied, the failed conversions and the unknown columns."""
+        """Per merge, the events applied, the failed conversions and the unknown values."""
         return self.table.reports(REPORT_FIELDS).where("operation = 'merge'").drop("operation")
 
+    def load_reports(self) -> DataFrame:
+        """The :class:`LoadProgress` that each ``version`` of a load stored, and what it implies."""
+        fields = ", ".join(f"{name} bigint" for name in LoadProgress._fields)
+        return (
+            self.table.reports(f"load struct<{fields}>")
+            .where("load is not null")
+            .selectExpr(
+                *("version", "load.*"),
+                "try_divide(load.snapshot_rows, load.source_rows) as share_loaded",
+                "(load.snapshot_rows >= load.source_rows) is true as complete",
+            )
+        )
+
+    def deciding_cells(self, names: Collection[str]) -> DataFrame:
+        """Per stored key and named column, where the deciding write is ``at``, and its ``text``."""
+        layout = self.layout
+        cells = ", ".join(
+            f"struct({literal(name)} as column_name, {layout.set_at_sql(name)} as at,"
+            f" {layout.text_sql(name)} as text)"
+            for name in names
+        )
+        return self._current().selectExpr(KEY, f"inline(array({cells}))")
+
     def cells(self) -> DataFrame:
         """The non-null cells, in ``CELL_SCHEMA``, which is the same for all targets."""
         cells = ", ".join(_cell_sql(column) for column in self.schema.columns)
         has_value = " or ".join(f"{name} is not null" for name in VALUE_COLUMNS)
-        return self._by_row_key(f"inline(array({cells}))").where(has_value)
+        return self.by_row_key(f"inline(array({cells}))").where(has_value)
 
     def last_writes(self) -> DataFrame:
         """The op and position of each row's last write, in ``LAST_WRITE_SCHEMA``."""
         written = f"{STATE}.written"
-        return self._by_row_key(f"{written}.op", *(f"{written}.at.{name}" for name in POSITION))
+        return self.by_row_key(f"{written}.op", *(f"{written}.at.{name}" for name in POSITION))
 
-    def _by_row_key(self, *expressions: str) -> DataFrame:
+    def by_row_key(self, *expressions: str, version: int | None = None) -> DataFrame:
+        """``db``, ``tbl`` and ``row_key`` of each row of a version, and ``expressions`` of it."""
         db, tbl = map(literal, self.schema.table)
-        row = (f"{db} as db", f"{tbl} as tbl", f"{ROW_KEY_SQL} as row_key")
-        return self._current().selectExpr(*row, *expressions)
+        row = (f"{db} as db", f"{tbl} as tbl", f"{self.layout.row_key_sql} as row_key")
+        return self._current(version).selectExpr(*row, *expressions)
 
     def _current(self, version: int | None = None) -> DataFrame:
         commit = self.table.commit(version)
-        return _layout(commit).current(self.table.scan(commit))
+        return layout_of(commit).current(self.table.scan(commit))
+
+    def _partition_sql(self, stored_key: str) -> str:
+        # Spark shuffles by the same hash, so a merging task meets few partitions.
+        return f"pmod(hash({stored_key}), {self.options.hash_partitions})"
 
 
-def _layout(commit: Commit) -> RowLayout:
+def layout_of(commit: Commit) -> RowLayout:
+    """The layout of a target's rows in one version."""
     stored = commit.properties
-    schema, deletes = TargetSchema.from_dict(stored["schema"]), DeleteMode(stored["deletes"])
-    return RowLayout(schema, deletes, stored["whole_images"], stored["extras"])
+    return RowLayout(
+        TargetSchema.from_dict(stored["schema"]),
+        DeleteMode(stored["deletes"]),
+        stored["whole_images"],
+        KeyMode(stored["keys"]),
+        stored["zone"],
+        stored["extras"],
+    )
+
+
+def with_layout(commit: Commit, layout: RowLayout) -> Commit:
+    """An unpublished commit of a target, for rows in ``layout``."""
+    if layout == layout_of(commit):
+        return commit
+    schema = StructType.fromDDL(layout.stored_ddl).jsonValue()
+    return replace(commit, schema=schema, properties=commit.properties | asdict(layout))
 
 
-def _partition_sql(stored_key: str) -> str:
-    # Spark shuffles by the same hash, so a merging task meets few partitions and writes few files.
-    return f"pmod(hash({stored_key}), {HASH_PARTITIONS})"
+def with_progress(commit: Commit, progress: LoadProgress) -> Commit:
+    """An unpublished commit of a target that records the progress of its load."""
+    load = {"load": progress._asdict()}
+    return replace(commit, properties=commit.properties | load, report=commit.report | load)
 
 
 def _cell_sql(column: TargetColumn) -> str:
     # A float goes by way of its digits, so that 1.64 doesn't become 1.6399999856948853.
     name = identifier(column.name)
-    value = f"string({name})" if column.type == "float" else name
+    value = shortest_digits_sql(name) if column.type == "float" else name
+    shown_as = "string" if column.type == WIDE_INTEGER else column.type
     values = (
-        f"cast({value if column.type in types else 'null'} as {types[-1]}) as {value_column}"
+        f"cast({value if shown_as in types else 'null'} as {types[-1]}) as {value_column}"
         for value_column, types in VALUE_COLUMNS.items()
     )
     return f"struct({literal(column.name)} as column_name, {', '.join(values)})"

@@ -9,9 +9,10 @@ writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import reduce
 from itertools import islice
 from typing import Any, NamedTuple
 
@@ -20,19 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemirror.frames import as_struct, local_frame
-from lakemirror.model import BatchId
+from lakemirror.functions.sql_text import identifier, is_one_of_sql
+from lakemirror.model import TABLE_NO, BatchId
+from lakemirror.operators.key_filter import MAYBE, SURELY_NOT, filter_by_keys
 from lakemirror.sinks.commits import Commit, CommitLog, Segment
 from lakemirror.sinks.files import Files
 
 _PARTITION = "__part"
-# Appended segments are merged once this many of similar size have piled up.
-_MERGE_FAN_IN = 4
-# Larger segments are left to ``compact``, so that no batch of a stream stalls on rewriting them.
-_MAX_MERGED_BYTES = 64 * 2**30
-# A segment this many times the size of all later ones is kept out of a reader's shuffle, if the
-# later ones have few enough rows to broadcast an eight-byte hash for each.
-_LARGE_SEGMENT_RATIO = 8
-_MAX_BROADCAST_KEYS = 4_000_000
+# A write takes in a partition's newest segments once this many of similar size have piled up.
+_PILE = 3
+# With this much taken in, further partitions wait for later writes, so that no batch stalls.
+_ABSORBED_BYTES = 16 * 2**30
 
 
 class Folding(NamedTuple):
@@ -46,14 +45,26 @@ class Folding(NamedTuple):
     fold: Callable[[DataFrame, Commit], DataFrame]
 
 
+class Layers(NamedTuple):
+    """A version's files: partitions with one row per key, and the two parts of all others."""
+
+    settled: list[Segment]
+    bases: list[Segment]
+    changes: list[Segment]
+
+
 class VersionedTable:
-    """A table at ``location``. The SQL expression ``partition_by`` names each row's folder."""
+    """A table at ``location``.
+
+    The SQL expression ``partition_by`` names each row's folder. If it depends on what the table
+    was created with, it may be given as a function.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        partition_by: str | None = None,
+        partition_by: str | Callable[[], str] | None = None,
         folding: Folding | None = None,
         sort_by: Sequence[str] = (),
     ) -> None:
@@ -76,16 +87,50 @@ class VersionedTable:
         return self.scan(self.commit(version), partitions)
 
     def scan(self, commit: Commit, partitions: Collection[str] | None = None) -> DataFrame:
-        """:meth:`read` for a commit that need not be published."""
-        segments = [segment for segment in commit.segments if self._paths(segment, partitions)]
-        load = partial(self._load, StructType.fromJson(commit.schema), partitions)
-        if self._folding is None or len(segments) < 2:
-            return load(segments)
-        oldest, *later = segments
-        is_large = oldest.size > _LARGE_SEGMENT_RATIO * _size(later)
-        if is_large and load(later).count() <= _MAX_BROADCAST_KEYS:
-            return self._fold_changed_rows(load([oldest]), load(later), commit)
-        return self._folding.fold(load(segments), commit)
+        """:meth:`read` for a commit that need not be published.
+
+        Partitions without changes are plain scans. Of the others, only the changed rows meet in a
+        shuffle.
+        """
+        layers = self.layers(commit, partitions)
+        if not layers.changes:
+            return self.load(commit, layers.settled)
+        settled, bases, changes = (self.load(commit, segments) for segments in layers)
+        changed = filter_by_keys(bases, changes, self._folding.key, MAYBE)
+        unchanged = filter_by_keys(bases, changes, self._folding.key, SURELY_NOT)
+        folded = self._folding.fold(changed.union(changes), commit)
+        return settled.union(unchanged).unionByName(folded)
+
+    def layers(self, commit: Commit, partitions: Collection[str] | None = None) -> Layers:
+        """Sort the segments of a commit, or of some of its ``partitions``, for reading."""
+        layers, holders = Layers([], [], []), commit.holders()
+        for segment in commit.segments:
+            settled, base, changed = [], [], []
+            for name in (segment if partitions is None else segment.only(partitions)).partitions:
+                if self._folding is None or len(holders[name]) == 1:
+                    settled.append(name)
+                else:
+                    (base if segment is holders[name][0] else changed).append(name)
+            for layer, names in zip(layers, (settled, base, changed), strict=True):
+                layer.extend([segment.only(names)] if names else [])
+        return layers
+
+    def load(self, commit: Commit, segments: Iterable[Segment]) -> DataFrame:
+        """The rows of ``segments`` as they were written, perhaps several per key."""
+        schema = StructType.fromJson(commit.schema)
+        paths = [path for segment in segments for path in self._paths(segment)]
+        if not paths:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def load_sql(self, columns: str, segments: Iterable[Segment]) -> str:
+        """:meth:`load` of some ``columns`` of a partitioned table, as a query over its files."""
+        return " union all ".join(
+            f"select {columns}"
+            f" from parquet.{identifier(self._files.absolute(self._path(segment.folder)))}"
+            f" where {is_one_of_sql(f'string({_PARTITION})', segment.partitions)}"
+            for segment in segments
+        )
 
     def reports(self, fields: str) -> DataFrame:
         """The ``version``, ``operation`` and report ``fields`` of each commit since creation."""
@@ -117,8 +162,7 @@ class VersionedTable:
         head = self._head_or_empty(rows.schema)
         if head.includes(batch):
             return head
-        commit = self.with_segment(head.successor("append", batch), self.write(rows))
-        return self.log.publish(commit)
+        return self.log.publish(self.add(head.successor("append", batch), rows))
 
     def overwrite(
         self,
@@ -134,37 +178,55 @@ class VersionedTable:
         changes = {"schema": rows.schema.jsonValue(), "segments": [*kept, new]}
         return self.log.publish(head.successor("overwrite", report=report or {}, **changes))
 
-    def write(self, rows: DataFrame, partitioned: bool = True, rebalance: bool = False) -> Segment:
+    def add(self, commit: Commit, rows: DataFrame) -> Commit:
+        """Write ``rows``, at most one per key, and return the unpublished ``commit`` with them.
+
+        The same write takes in segments that have piled up. So a row is rewritten, and a reader
+        meets segments, only a logarithmic number of times, and nothing has to stop for it.
+        """
+        due = self._due(commit)
+        absorbed = [self.load(commit, due)] if due else []
+        return _replacing(commit, due, self.write(self._together(commit, rows, absorbed)))
+
+    @staticmethod
+    def add_to_each(
+        tables: Mapping[int, VersionedTable], commits: Mapping[int, Commit], rows: DataFrame
+    ) -> dict[int, Commit]:
+        """:meth:`add` for any number of tables of one layout, in one Spark job.
+
+        ``rows`` name their table in ``TABLE_NO``, which the tables' folding must keep apart.
+        """
+        first = min(commits)
+        due = {number: tables[number]._due(commit) for number, commit in commits.items()}
+        absorbed = [
+            tables[number].load(commit, due[number]).withColumn(TABLE_NO, F.lit(number))
+            for number, commit in commits.items()
+            if due[number]
+        ]
+        lead, added = tables[first], dict(commits)
+        written = lead.write_numbered(lead._together(commits[first], rows, absorbed), TABLE_NO)
+        for number, segment in written.items():
+            folder = segment.folder if number == first else _new_folder()
+            if number != first:
+                lead._files.move(lead._path(segment.folder), tables[number]._path(folder))
+            placed = segment._replace(folder=folder)
+            added[number] = _replacing(commits[number], due[number], placed)
+        return added
+
+    def write(self, rows: DataFrame, rebalance: bool = False) -> Segment:
         """Write a segment that no commit names yet. ``rebalance`` shuffles for even file sizes."""
-        folder = _new_folder()
-        if partitioned and self._partition_by:
-            self._write_partitions(rows, folder, [], rebalance)
-            return self._partitioned_segment(folder)
-        rows.write.parquet(self._path(folder))
-        return Segment(folder, self._files.size(self._path(folder)))
-
-    def write_numbered(self, rows: DataFrame, column: str) -> dict[int, Segment]:
-        """Write a partitioned segment for each number in ``column``, all in one Spark job."""
-        folder = _new_folder()
-        self._write_partitions(rows, folder, [column], rebalance=True)
+        return self._segment(self._write(rows, [], rebalance))
+
+    def write_numbered(
+        self, rows: DataFrame, column: str, rebalance: bool = False
+    ) -> dict[int, Segment]:
+        """Write a segment for each number in ``column``, all in one Spark job."""
+        folder = self._write(rows, [column], rebalance)
         return {
-            int(number): self._partitioned_segment(f"{folder}/{column}={number}")
+            int(number): self._segment(f"{folder}/{column}={number}")
             for number in self._folder_values(folder, column)
         }
 
-    def with_segment(self, commit: Commit, segment: Segment) -> Commit:
-        """An unpublished ``commit`` with one more segment, which has at most one row per key.
-
-        The newest segments are merged when enough of similar size have gathered. So a row is
-        rewritten, and a reader meets segments, only a logarithmic number of times.
-        """
-        older, newest = list(commit.segments), [segment]
-        while older and older[-1].size <= min(2 * _size(newest), _MAX_MERGED_BYTES):
-            newest.insert(0, older.pop())
-        if len(newest) >= _MERGE_FAN_IN:
-            newest = [self.write(self.scan(replace(commit, segments=newest)))]
-        return replace(commit, segments=[*older, *newest])
-
     def compact(self) -> Commit:
         """Merge all segments into one, after which reading is a plain scan."""
         head = self.log.head()
@@ -181,36 +243,54 @@ class VersionedTable:
         names = self._files.names(data) if self._files.exists(data) else []
         return sorted(f"{data}/{name}" for name in names if name not in used)
 
-    def _fold_changed_rows(self, base: DataFrame, changes: DataFrame, commit: Commit) -> DataFrame:
-        """Fold only the rows of ``base`` that have changes; all others pass straight through."""
-        key_hash = F.xxhash64(*self._folding.key)
-        changed_keys = F.broadcast(changes.select(key_hash.alias("__changed")))
-        is_changed = key_hash == F.col("__changed")
-        changed = base.join(changed_keys, is_changed, "left_semi").unionByName(changes)
-        unchanged = base.join(changed_keys, is_changed, "left_anti")
-        return unchanged.unionByName(self._folding.fold(changed, commit))
-
-    def _load(
-        self, schema: StructType, partitions: Collection[str] | None, segments: Sequence[Segment]
-    ) -> DataFrame:
-        paths = [path for segment in segments for path in self._paths(segment, partitions)]
-        if not paths:
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _write_partitions(
-        self, rows: DataFrame, folder: str, outer_columns: Sequence[str], rebalance: bool
-    ) -> None:
-        columns = [*outer_columns, _PARTITION]
-        placed = rows.selectExpr("*", f"{self._partition_by} as {_PARTITION}")
+    def _due(self, commit: Commit) -> list[Segment]:
+        """What the next write takes in: the highest piles first, and always at least one."""
+        piles = {name: self._pile(holders) for name, holders in commit.holders().items()}
+        taken, size = defaultdict(list), 0
+        for name in sorted(piles, key=lambda name: -len(piles[name])):
+            if len(piles[name]) < _PILE or size >= _ABSORBED_BYTES:
+                break
+            size += sum(map(_partition_size, piles[name]))
+            for segment in piles[name]:
+                taken[segment.folder].append(name)
+        return [held.only(taken[held.folder]) for held in commit.segments if held.folder in taken]
+
+    def _pile(self, holders: Sequence[Segment]) -> list[Segment]:
+        """The newest segments of a partition, as long as each is not far larger than those after.
+
+        Without folding, merging only saves small files, so large segments stay as they are.
+        """
+        pile, size = [], 0
+        for segment in reversed(holders):
+            own = _partition_size(segment)
+            if pile and own > 2 * size or self._folding is None and own > _ABSORBED_BYTES:
+                break
+            pile.append(segment)
+            size += own
+        return pile
+
+    def _together(self, commit: Commit, rows: DataFrame, absorbed: list[DataFrame]) -> DataFrame:
+        united = reduce(DataFrame.unionByName, absorbed, rows)
+        return self._folding.fold(united, commit) if absorbed and self._folding else united
+
+    def _write(self, rows: DataFrame, outer_columns: Sequence[str], rebalance: bool) -> str:
+        folder, columns = _new_folder(), list(outer_columns)
+        if self._partition_by:
+            partition = self._partition_by() if callable(self._partition_by) else self._partition_by
+            rows = rows.selectExpr("*", f"{partition} as {_PARTITION}")
+            columns.append(_PARTITION)
         if rebalance:
-            placed = placed.hint("rebalance", *columns)
-        placed = placed.sortWithinPartitions(*columns, *self._sort_by)
-        placed.write.partitionBy(*columns).parquet(self._path(folder))
-
-    def _partitioned_segment(self, folder: str) -> Segment:
-        size = self._files.size(self._path(folder))
-        return Segment(folder, size, self._folder_values(folder, _PARTITION))
+            rows = rows.hint("rebalance", *columns)
+        if columns or self._sort_by:
+            rows = rows.sortWithinPartitions(*columns, *map(identifier, self._sort_by))
+        rows.write.partitionBy(columns).parquet(self._path(folder))
+        return folder
+
+    def _segment(self, folder: str) -> Segment:
+        segment = Segment(folder, self._files.size(self._path(folder)))
+        if self._partition_by:
+            return segment._replace(partitions=self._folder_values(folder, _PARTITION))
+        return segment
 
     def _folder_values(self, folder: str, column: str) -> list[str]:
         names = (name.partition("=") for name in self._files.names(self._path(folder)))
@@ -219,12 +299,11 @@ class VersionedTable:
     def _head_or_empty(self, schema: StructType) -> Commit:
         return self.log.head() if self.log.exists() else Commit(0, "", schema.jsonValue())
 
-    def _paths(self, segment: Segment, wanted: Collection[str] | None) -> list[str]:
+    def _paths(self, segment: Segment) -> list[str]:
         path = self._path(segment.folder)
-        if segment.partitions is None:
+        if segment.is_complete:
             return [path]
-        names = segment.partitions if wanted is None else sorted({*segment.partitions} & {*wanted})
-        return [f"{path}/{_PARTITION}={name}" for name in names]
+        return [f"{path}/{_PARTITION}={name}" for name in segment.partitions]
 
     def _path(self, folder: str) -> str:
         """The table's own folders are stored relative to it, and adopted ones in full."""
@@ -235,5 +314,11 @@ def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 
 
-def _size(segments: Iterable[Segment]) -> int:
-    return sum(segment.size for segment in segments)
+def _partition_size(segment: Segment) -> int:
+    return segment.size // len(segment.partitions)
+
+
+def _replacing(commit: Commit, absorbed: Iterable[Segment], new: Segment) -> Commit:
+    gone = {segment.folder: segment.partitions for segment in absorbed}
+    kept = [segment.without(gone.get(segment.folder, ())) for segment in commit.segments]
+    return replace(commit, segments=[*kept, new])

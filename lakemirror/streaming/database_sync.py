@@ -1,4 +1,4 @@
-"""Sync whole databases: any number of tables, with the same two writes per batch."""
+"""Sync whole databases: any number of tables, with the same three writes per batch."""
 
 from __future__ import annotations
 
@@ -7,32 +7,35 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import cached, collect_bounded, spread
+from lakemirror.frames import cached, collect_bounded, side_by_side, spread
 from lakemirror.functions.conversion import VALUE_COLUMNS
-from lakemirror.functions.sql_text import is_one_of_sql, literal
-from lakemirror.model import (
-    HASH_PARTITIONS,
-    MAX_COLUMNS,
-    BatchId,
-    DeleteMode,
-    StartMode,
-    TableName,
-    TargetColumn,
-)
-from lakemirror.operators.catalog import COLUMN
+from lakemirror.functions.sql_text import is_one_of_sql
+from lakemirror.model import MAX_COLUMNS, BatchId, DeleteMode, StartMode, TableName, TargetColumn
+from lakemirror.operators.catalog import COLUMN, primary_keys
 from lakemirror.operators.cells import (
     CELL,
     convert_cells,
+    last_of_each_shape,
     last_writes,
     with_target_type,
     written_cells,
 )
-from lakemirror.operators.events import LOG_ORDER, LOG_ORDER_TYPE, TABLE, all_events
-from lakemirror.operators.keys import ROW_KEY, typed_image, with_catalog_key
-from lakemirror.operators.routing import applied_ops
+from lakemirror.operators.events import DELETE, LOG_ORDER, LOG_ORDER_TYPE, TABLE, parse_messages
+from lakemirror.operators.keys import ROW_KEY, typed_image, with_row_key
+from lakemirror.operators.lookup import Lookup
+from lakemirror.operators.routing import (
+    TABLE_PARTITION_SQL,
+    UNROUTED,
+    applied_ops,
+    is_listed,
+    rejection_reason,
+    table_frame,
+    table_partitions,
+)
 from lakemirror.operators.schema_changes import column_additions, evolved_columns
 from lakemirror.session import cut_lineage
 from lakemirror.sinks.versioned import Folding, VersionedTable
+from lakemirror.sources.change_log import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 _CELLS = (
     f"db string, tbl string, row_key string, column_name string, at {LOG_ORDER_TYPE}, text string"
@@ -41,52 +44,95 @@ _ADDITIONS = (
     "db string, tbl string, column_name string, file_no bigint, pos bigint, row_no int,"
     " msg_id bigint, item_no int, target_type string"
 )
+_SET_ASIDE = f"{MESSAGE_SCHEMA}, reason string, db string, tbl string, op string"
+_CATCH_UP = "catch-up"
 
 
 class DatabaseMirror:
     """All keyed tables of some databases, stored together at ``location``.
 
-    A plan per table, as the listed sync has, does not carry thousands of small tables. Here rows
-    are stored as cells of text and schemas as rows, so no step knows how many tables there are.
-    Values take their types when they are read. Deletes are ignored.
+    Rows are stored as cells of text and schemas as rows, so no step knows how many tables there
+    are. Values take their types when they are read. Deletes are ignored. Every message that cannot
+    be applied is kept, so a table that joins at a later start gets its whole history.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, mode: StartMode = StartMode.INITIAL
+    ) -> None:
+        self._ops = applied_ops(mode, DeleteMode.IGNORE)
+        self._keys: Lookup | None = None
         self._catalog = VersionedTable(spark, f"{location}/catalog")
         self._additions = VersionedTable(spark, f"{location}/additions")
+        self._kept = VersionedTable(spark, f"{location}/set_aside")
+        self._retried = VersionedTable(spark, f"{location}/retried")
         self._cells = VersionedTable(
             spark,
             f"{location}/cells",
-            partition_by=_partition_sql(*TABLE),
+            partition_by=TABLE_PARTITION_SQL,
             folding=Folding(CELL, lambda cells, _: last_writes(cells)),
             sort_by=ROW_KEY,
         )
 
-    def create(self, columns: DataFrame, databases: Collection[str] | None = None) -> None:
-        """Record the catalog ``columns`` of ``databases``, or of all, unless the mirror exists."""
+    def start(self, columns: DataFrame, databases: Collection[str] | None = None) -> None:
+        """Begin a run with the catalog ``columns`` of ``databases``, or of all.
+
+        Keyed tables that the mirror lacks join it and catch up. Those that it has stay as they are.
+        """
         if databases is not None:
             columns = columns.where(is_one_of_sql("db", map(str.lower, databases)))
-        if not self._catalog.log.exists():
-            self._catalog.overwrite(columns)
         self._additions.create(_ADDITIONS)
+        self._kept.create(_SET_ASIDE)
+        self._retried.create("msg_id bigint, reason string")
         self._cells.create(_CELLS)
-
-    def apply(
-        self, messages: DataFrame, batch: BatchId | None = None, mode: StartMode = StartMode.INITIAL
-    ) -> None:
-        """Apply one batch of raw messages: first its added columns, then its rows."""
-        is_applied = is_one_of_sql("op", applied_ops(mode, DeleteMode.IGNORE))
-        events = all_events(spread(messages, "msg_id"), ["after"])
-        keyed = with_catalog_key(events.withColumnRenamed("after", "image"), self._catalog.read())
-        wanted = keyed.where(f"key_columns is not null and (op is null or {is_applied})").select(
-            *ROW_KEY, *LOG_ORDER, "op", "image", "history_record"
+        run_no = self._catalog.create(columns.withColumn("joined_run", F.lit(0)).schema).version
+        keyed = columns.join(primary_keys(columns), list(TABLE), "left_semi")
+        joining = keyed.join(self._catalog.read(), list(TABLE), "left_anti")
+        self._catalog.append(joining.withColumn("joined_run", F.lit(run_no)))
+        self._keys = Lookup(cut_lineage(primary_keys(self._catalog.read())))
+        self._catch_up(BatchId(_CATCH_UP, run_no))
+
+    def apply(self, messages: DataFrame, batch: BatchId | None = None) -> None:
+        """Apply one batch of raw messages, after :meth:`start`."""
+        with cached(self._route(messages)) as routed, side_by_side(routed.sparkSession) as start:
+            kept = routed.where("reason is not null").select("message.*", "reason", *TABLE, "op")
+            start(lambda: self._kept.append(kept, batch))
+            self._store(routed, batch)
+
+    def set_aside(self) -> DataFrame:
+        """The messages that could not be applied when they came.
+
+        ``reason`` says why they still aren't, and is null for those that caught up since.
+        """
+        retried = self._retried.read().selectExpr("msg_id", "struct(reason) as retry")
+        latest = F.expr("if(retry is null, reason, retry.reason)")
+        kept = self._kept.read().join(retried, "msg_id", "left")
+        return kept.withColumn("reason", latest).drop("retry")
+
+    def overview(self) -> DataFrame:
+        """Each table that is mirrored or has row events: since which run, and how much is stored.
+
+        Of its writes, those ``caught_up`` were applied by a later run and those ``set_aside`` not.
+        """
+        is_write = is_one_of_sql("op", self._ops)
+        zeros = dict.fromkeys(("stored_rows", "stored_cells", "caught_up", "set_aside"), "0")
+
+        def counting(rows: DataFrame, joined_run: str = "null", **counts: str) -> DataFrame:
+            figures = (f"int({count}) as {name}" for name, count in (zeros | counts).items())
+            return rows.selectExpr(*TABLE, f"int({joined_run}) as joined_run", *figures)
+
+        of_kept = counting(
+            self.set_aside().where("op is not null"),
+            caught_up=f"{is_write} and reason is null",
+            set_aside=f"{is_write} and reason is not null",
+        )
+        return (
+            counting(self._catalog.read(), "joined_run")
+            .union(counting(self._cells.read().select(*ROW_KEY).distinct(), stored_rows="1"))
+            .union(counting(self.cells(), stored_cells="1"))
+            .union(of_kept)
+            .groupBy(*TABLE)
+            .agg(F.min("joined_run").alias("joined_run"), *(F.sum(n).alias(n) for n in zeros))
         )
-        with cached(wanted):
-            additions = column_additions(wanted.where("history_record is not null"))
-            added = additions.select(*COLUMN, *LOG_ORDER, "item_no", "target_type")
-            self._additions.append(added, batch)
-            cells = written_cells(wanted.where("row_key is not null"))
-            self._cells.append(last_writes(cells), batch)
 
     def schemas(self) -> DataFrame:
         """One row per column of every mirrored table, with its ``ordinal`` and ``target_type``."""
@@ -101,21 +147,51 @@ class DatabaseMirror:
 
     def read(self, table: TableName) -> DataFrame:
         """One table with its own typed columns."""
-        db, tbl = map(literal, table)
-        is_own = f"db = {db} and tbl = {tbl}"
+        is_own = is_listed([table])
         own_columns = self.schemas().where(is_own).select("ordinal", "column_name", "target_type")
         columns = sorted(collect_bounded(own_columns, MAX_COLUMNS, f"columns in {table}"))
         if not columns:
             raise LookupError(f"{table} is not mirrored")
-        partition = self._cells.spark.sql(f"select string({_partition_sql(db, tbl)})").first()
+        names = is_one_of_sql("column_name", (column.column_name for column in columns))
         rows = (
-            self._cells.read(partitions=partition)
-            .where(is_own)
+            self._cells.read(partitions=table_partitions(table_frame(self._cells.spark, [table])))
+            .where(is_own & F.expr(names))
             .groupBy("row_key")
             .agg(F.expr("map_from_entries(collect_list(struct(column_name, text))) as image"))
         )
         return rows.select(*typed_image(TargetColumn(*column[1:]) for column in columns))
 
+    def _catch_up(self, batch: BatchId) -> None:
+        """Apply the kept messages of the tables that joined since this last came to its end."""
+        head = self._retried.commit()
+        done = head.successor("append", batch)
+        if self._kept.commit().segments:
+            joined = self._catalog.read().where(f"joined_run > {head.progress.get(_CATCH_UP, 0)}")
+            theirs = Lookup(joined.select(*TABLE).distinct()).join(self._kept.read(), TABLE)
+            with cached(self._route(theirs.select(*MESSAGE_COLUMNS))) as routed:
+                self._store(routed, batch)
+                done = self._retried.add(done, routed.select("msg_id", "reason"))
+        self._retried.log.publish(done)
+
+    def _route(self, messages: DataFrame) -> DataFrame:
+        """Parse once, into writes with an ``image``, statements and ``message``s with a reason."""
+        parsed = parse_messages(spread(messages, "msg_id"), ["after"])
+        known = self._keys.join(parsed, TABLE, "left")
+        keyed = with_row_key(known.withColumnRenamed("after", "image"))
+        is_wanted = F.expr(f"key_columns is not null and op != '{DELETE}'")
+        unrouted = F.expr(f"if(key_columns is null, '{UNROUTED}', null)")
+        reason = F.coalesce(rejection_reason(is_wanted), unrouted)
+        return keyed.withColumn("reason", reason).selectExpr(
+            *(*ROW_KEY, *LOG_ORDER, "op", "reason"),
+            f"if(reason is null and {is_one_of_sql('op', self._ops)}, image, null) as image",
+            "if(reason is null, history_record, null) as history_record",
+            f"if(reason is null, null, struct({', '.join(MESSAGE_COLUMNS)})) as message",
+        )
 
-def _partition_sql(db: str, tbl: str) -> str:
-    return f"pmod(hash({db}, {tbl}), {HASH_PARTITIONS})"
+    def _store(self, routed: DataFrame, batch: BatchId | None) -> None:
+        """First the added columns, then the rows."""
+        additions = column_additions(routed.where("history_record is not null"))
+        added = additions.select(*COLUMN, *LOG_ORDER, "item_no", "target_type")
+        self._additions.append(added, batch)
+        cells = written_cells(last_of_each_shape(routed.where("image is not null")))
+        self._cells.append(last_writes(cells), batch)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemirror.frames import cached, spread
+from lakemirror.model import HASH_PARTITIONS, BatchId
 from lakemirror.operators.events import (
     IMAGE_OF_BOTH_SQL,
     NO_IMAGES,
@@ -17,6 +19,7 @@ from lakemirror.operators.events import (
     images_digest,
     parse_messages,
 )
+from lakemirror.operators.key_filter import MAYBE, filter_by_keys
 from lakemirror.sinks.versioned import Folding, VersionedTable
 from lakemirror.sources.change_log import MESSAGE_COLUMNS
 from lakemirror.streaming.runner import StreamRun, append_each_batch
@@ -43,24 +46,46 @@ def count_by_kind(split: DataFrame) -> DataFrame:
 
 
 class DistinctLog:
-    """A log with one message per event, its number of ``deliveries`` and the first one's time.
+    """A log with one message per event, and a narrow table of how often each was delivered.
 
     Copies come days apart, too far for a watermark, and state for every event ever seen would
-    outgrow any state store. Each batch drops its own copies, and the table folds away the rest.
+    outgrow any state store. So each batch looks its events up among the stored identities.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        folding = Folding(_SAME_EVENT, lambda deliveries, _: _one_per_event(deliveries))
-        self.table = VersionedTable(spark, location, folding=folding)
+        self.table = VersionedTable(spark, f"{location}/events")
+        self._deliveries = VersionedTable(
+            spark,
+            f"{location}/deliveries",
+            partition_by=f"pmod(hash({', '.join(_SAME_EVENT)}), {HASH_PARTITIONS})",
+            folding=Folding(_SAME_EVENT, lambda deliveries, _: _per_event(deliveries)),
+        )
 
     def follow(self, messages: DataFrame, run: StreamRun) -> None:
         """Add the events of the stream ``messages``."""
-        append_each_batch(self.table, messages, _distinct_deliveries, run)
+        events = _distinct_deliveries(messages)
+        self.table.create(events.select("message.*", *_SAME_EVENT).schema)
+        self._deliveries.create(events.drop("message").schema)
+        run.for_each_batch(messages, self._add)
 
     def read(self) -> DataFrame:
-        """The kept messages, each with its event's table, position and op."""
+        """The first message of each event, with its table, position and op: a plain scan."""
         return self.table.read().drop("images")
 
+    def deliveries(self) -> DataFrame:
+        """Each event's smallest ``msg_id``, its ``deliveries`` and ``first_received``."""
+        return self._deliveries.read().drop("images")
+
+    def _add(self, messages: DataFrame, batch: BatchId) -> None:
+        """Identities are stored last, so a replayed batch doesn't take its events for copies."""
+        head = self._deliveries.commit()
+        with cached(_distinct_deliveries(spread(messages, "msg_id"))) as events:
+            stored = self._deliveries.load(head, head.segments)
+            known = filter_by_keys(stored, events, _SAME_EVENT, MAYBE).select(_identity("known"))
+            new = events.join(known, _identity("own") == F.col("known"), "left_anti")
+            self.table.append(new.select("message.*", *_SAME_EVENT), batch)
+            self._deliveries.append(events.drop("message"), batch)
+
 
 class EventStore:
     """The log's events in parsed form, partitioned by day of arrival and sorted by table.
@@ -86,19 +111,22 @@ def _stored_events(messages: DataFrame) -> DataFrame:
     return all_events(messages).drop("payload", "image")
 
 
+def _identity(name: str) -> Column:
+    """What makes an event, as one value in which nulls are equal."""
+    return F.struct(*_SAME_EVENT).alias(name)
+
+
 def _distinct_deliveries(messages: DataFrame) -> DataFrame:
-    each = {"images": images_digest(), "deliveries": F.lit(1)}
-    events = all_events(messages).withColumns(each)
-    return _one_per_event(events.selectExpr("*", "received_at as first_received"))
-
-
-def _one_per_event(deliveries: DataFrame) -> DataFrame:
-    return (
-        deliveries.groupBy(*_SAME_EVENT)
-        .agg(
-            F.min_by(F.struct(*MESSAGE_COLUMNS), "msg_id").alias("message"),
-            F.sum("deliveries").alias("deliveries"),
-            F.min("first_received").alias("first_received"),
-        )
-        .select("message.*", *_SAME_EVENT, "deliveries", "first_received")
+    events = all_events(messages).withColumn("images", images_digest())
+    each = events.selectExpr("*", "1 as deliveries", "received_at as first_received")
+    first = F.min_by(F.struct(*MESSAGE_COLUMNS), "msg_id").alias("message")
+    return _per_event(each, first)
+
+
+def _per_event(deliveries: DataFrame, *more: Column) -> DataFrame:
+    return deliveries.groupBy(*_SAME_EVENT).agg(
+        F.min("msg_id").alias("msg_id"),
+        F.sum("deliveries").alias("deliveries"),
+        F.min("first_received").alias("first_received"),
+        *more,
     )

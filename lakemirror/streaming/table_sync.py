@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import cached, evaluate_once, local_frame, side_by_side, spread
 from lakemirror.functions.ddl import only_adds_columns_sql
-from lakemirror.functions.sql_text import literal
-from lakemirror.model import BatchId, StartMode, TableName, stamp_text
-from lakemirror.operators.batch_summary import TableBatch, table_batches, widened_schemas
+from lakemirror.model import TABLE_NO, BatchId, StartMode, TableName, stamp_text
+from lakemirror.operators.batch_summary import BatchSummary, TableBatch
 from lakemirror.operators.events import (
     KEY_IMAGE,
     LOG_ORDER,
@@ -28,8 +28,10 @@ from lakemirror.operators.events import (
 )
 from lakemirror.operators.keys import with_row_key
 from lakemirror.operators.routing import UNROUTED, applied_ops, is_listed, rejection_reason
+from lakemirror.operators.row_state import KEY
 from lakemirror.operators.schema_changes import with_statement
-from lakemirror.sinks.target import Target
+from lakemirror.sinks.commits import Commit
+from lakemirror.sinks.target import Target, layout_of, with_layout, with_progress
 from lakemirror.sinks.versioned import VersionedTable
 from lakemirror.sources.change_log import MESSAGE_COLUMNS
 
@@ -37,11 +39,11 @@ _log = logging.getLogger(__name__)
 
 DDL_NOT_APPLIED = "ddl_not_applied"
 
-_TABLES_PER_GROUP = 32
+_LAYOUTS_PER_GROUP = 32
 _EVENTS_PER_PARTITION = 250_000
 _ROUTE_SCHEMA = (
-    "db string, tbl string, key_columns array<string>, ops array<string>,"
-    " start struct<file_no:bigint, pos:bigint, row_no:int>"
+    f"db string, tbl string, {TABLE_NO} int, next_version int, key_columns array<string>,"
+    " ops array<string>, start struct<file_no:bigint, pos:bigint, row_no:int>"
 )
 
 
@@ -52,7 +54,8 @@ class TableSync:
     Snapshot reads count only for the tables in ``initial``. Messages that cannot be applied go
     to ``set_aside`` with a reason, as do those of the listed tables that are ``keyless``. A sync
     that isn't the ``shared`` one for its stream leaves the messages of other tables alone, mostly
-    without parsing them. Rows are stamped with ``stamp``, by default the time of the write.
+    without parsing them. Rows are stamped with ``stamp``, by default the time of the write. A sync
+    that ``is_load`` stores its progress with every commit.
     """
 
     targets: Mapping[TableName, Target]
@@ -61,48 +64,21 @@ class TableSync:
     keyless: Collection[TableName] = ()
     shared: bool = True
     stamp: datetime | None = None
+    is_load: bool = False
 
     def apply(
         self, messages: DataFrame, batch: BatchId | None = None
     ) -> dict[TableName, TableBatch]:
         """Apply one batch, with at most one commit per target. Targets that have it are skipped."""
-        pending = [target.schema for target in self.targets.values() if not target.includes(batch)]
+        targets = dict(enumerate(self.targets.values()))
         with cached(self._route(messages)) as routed, side_by_side(routed.sparkSession) as start:
-            schemas = widened_schemas(routed.where("history_record is not null"), pending)
-            start(lambda: self.set_aside.append(_not_applied(routed), batch))
-            changes = routed.where("image is not null")
-            contents = table_batches(changes, schemas)
-            known = set(pending)
-            changed = [new for new in contents.values() if new.events or new.schema not in known]
-            self._merge_all(changes, changed, batch)
-        return contents
-
-    def _merge_all(
-        self, changes: DataFrame, contents: Sequence[TableBatch], batch: BatchId | None
-    ) -> None:
-        """Merge into every changed target.
-
-        Each merge scans the cached changes. So that hundreds of tables don't each start a task
-        for every partition of the batch, they take their changes out of it in groups.
-        """
-        if len(contents) <= _TABLES_PER_GROUP:
-            with side_by_side(changes.sparkSession) as start:
-                for content in contents:
-                    start(partial(self._merge, changes, content, batch))
-            return
-        for group in batched(contents, _TABLES_PER_GROUP):
-            events = sum(content.events.total() for content in group)
-            own = changes.where(is_listed([content.schema.table for content in group]))
-            dense = own.repartition(1 + events // _EVENTS_PER_PARTITION, "msg_id")
-            with cached(dense.sortWithinPartitions(*TABLE)) as group_changes:
-                self._merge_all(group_changes, group, batch)
-
-    def _merge(self, changes: DataFrame, content: TableBatch, batch: BatchId | None) -> None:
-        table = content.schema.table
-        own = changes.where(f"db = {literal(table.db)} and tbl = {literal(table.tbl)}")
-        self.targets[table].merge(own, content, stamp_text(self.stamp), batch)
-        has_losses = content.failed_conversions or content.unknown_columns
-        _log.log(logging.WARNING if has_losses else logging.INFO, "%s: %s", table, content.report)
+            summary = BatchSummary(routed, {n: target.schema for n, target in targets.items()})
+            if any(figures.kept_whole for figures in summary.tables.values()):
+                start(lambda: self.set_aside.append(_not_applied(routed), batch))
+            merge = _Merge(targets, summary, batch, self.stamp, self.is_load)
+            merge.run(routed.where("image is not null"), merge.drafts_by_layout())
+        tables = enumerate(self.targets)
+        return {table: summary.tables[n] for n, table in tables if n in summary.tables}
 
     def _route(self, messages: DataFrame) -> DataFrame:
         """Parse the batch once, into changes with an ``image`` and whole other ``message``s."""
@@ -114,7 +90,8 @@ class TableSync:
             candidates = mentioning(messages, "table", {table.tbl for table in self.targets})
             parsed = all_events(candidates, KEY_IMAGE).where(listed)
         # One row per target, all of which this process already holds.
-        routes = local_frame(parsed.sparkSession, map(self._route_of, self.targets), _ROUTE_SCHEMA)
+        rows = [self._route_of(number, table) for number, table in enumerate(self.targets)]
+        routes = local_frame(parsed.sparkSession, rows, _ROUTE_SCHEMA)
         keyed = with_row_key(parsed.join(F.broadcast(routes), list(TABLE), "left"))
 
         unrouted = F.expr(f"if(ops is null, '{UNROUTED}', null)")
@@ -125,18 +102,123 @@ class TableSync:
         is_kept_whole = "reason is not null or history_record is not null"
         routed = keyed.withColumn("reason", F.coalesce(rejection_reason(listed), unrouted))
         routed = routed.selectExpr(
-            *(*TABLE, *LOG_ORDER, "op", "commit_ms", "reason", "history_record"),
+            *(*TABLE, TABLE_NO, "next_version", *LOG_ORDER),
+            *("op", "commit_ms", "reason", "history_record"),
             f"if({is_applied}, image, null) as image",
             f"if({is_kept_whole}, struct({', '.join(MESSAGE_COLUMNS)}), null) as message",
         )
         # Sorted by table, so that each target's scan of the cached batch skips the other blocks.
-        return routed.sortWithinPartitions(*TABLE) if len(self.targets) > 1 else routed
+        return routed.sortWithinPartitions(TABLE_NO) if len(self.targets) > 1 else routed
 
-    def _route_of(self, table: TableName) -> tuple:
+    def _route_of(self, number: int, table: TableName) -> tuple:
         """A target's row in ``_ROUTE_SCHEMA``."""
-        schema, options = self.targets[table].schema, self.targets[table].options
+        head, options = self.targets[table].table.commit(), self.targets[table].options
         mode = StartMode.INITIAL if table in self.initial else StartMode.INCREMENTAL
-        return *table, schema.key_names, applied_ops(mode, options.deletes), options.start._asdict()
+        key, ops = layout_of(head).schema.key_names, applied_ops(mode, options.deletes)
+        return *table, number, head.version + 1, key, ops, options.start._asdict()
+
+
+@dataclass(frozen=True)
+class _Merge:
+    """One batch on its way into the numbered ``targets``.
+
+    Targets of one layout, such as the shards of a table, are merged by the same Spark job.
+    """
+
+    targets: Mapping[int, Target]
+    summary: BatchSummary
+    batch: BatchId | None
+    stamp: datetime | None
+    is_load: bool
+
+    def drafts_by_layout(self) -> list[dict[int, Commit]]:
+        """The next commit of each target that the batch changes, still without its rows."""
+        drafts = defaultdict(dict)
+        for number in self.summary.tables.keys() - {None}:
+            target, figures = self.targets[number], self.summary.tables[number]
+            head = target.table.commit()
+            layout = layout_of(head).widened(self.summary.schemas[number].added)
+            is_changed = figures.events or layout != layout_of(head) or self.is_load
+            if is_changed and not head.includes(self.batch):
+                draft = head.successor("merge", self.batch, report=figures.report)
+                alike = drafts[layout.signature, target.options.hash_partitions]
+                alike[number] = with_layout(draft, layout)
+        return list(drafts.values())
+
+    def run(self, changes: DataFrame, layouts: Sequence[Mapping[int, Commit]]) -> None:
+        """Merge and publish the drafts of every layout.
+
+        Each merge scans the cached changes. So that hundreds of layouts don't each start a task
+        for every partition of the batch, they take their changes out of it in groups.
+        """
+        if len(layouts) <= _LAYOUTS_PER_GROUP:
+            with side_by_side(changes.sparkSession) as start:
+                for drafts in layouts:
+                    start(partial(self._merge, changes.where(_is_among(drafts)), drafts))
+            return
+        for group in batched(layouts, _LAYOUTS_PER_GROUP):
+            numbers = [number for drafts in group for number in drafts]
+            messages = sum(self.summary.tables[number].messages for number in numbers)
+            own = changes.where(_is_among(numbers))
+            dense = own.repartition(1 + messages // _EVENTS_PER_PARTITION, "msg_id")
+            with cached(dense.sortWithinPartitions(TABLE_NO)) as group_changes:
+                self.run(group_changes, group)
+
+    def _merge(self, changes: DataFrame, drafts: Mapping[int, Commit]) -> None:
+        """A target's commit comes after that of its lost values, so a retry misses neither."""
+        with side_by_side(changes.sparkSession) as start:
+            start(partial(self._keep_lost_values, changes, drafts))
+            commits = self._with_rows(changes, drafts)
+        for number, commit in commits.items():
+            target, figures = self.targets[number], self.summary.tables[number]
+            if self.is_load:
+                own = changes.where(_is_among([number]))
+                commit = with_progress(commit, target.progress_after(own, figures.messages))
+            target.table.log.publish(commit)
+            level = logging.WARNING if figures.has_losses else logging.INFO
+            _log.log(level, "%s: %s", self.summary.schemas[number].table, commit.report)
+
+    def _with_rows(self, changes: DataFrame, drafts: Mapping[int, Commit]) -> Mapping[int, Commit]:
+        """Write the changed rows, with the earlier values of the columns that are added now."""
+        first, *others = drafts
+        layout, parked = layout_of(drafts[first]), []
+        for number in drafts:
+            target = self.targets[number]
+            new_columns = layout.extras[len(target.layout.extras) :]
+            if new_columns and target.lost_values.commit().segments:
+                parked.append(target.parked(new_columns).withColumn(TABLE_NO, F.lit(number)))
+        if not parked and not any(self.summary.tables[number].events for number in drafts):
+            return drafts
+        merged = partial(
+            layout.from_events,
+            stamp=stamp_text(self.stamp, layout.zone),
+            version="next_version",
+            parked=parked,
+        )
+        tables = {number: self.targets[number].table for number in drafts}
+        if others:
+            return VersionedTable.add_to_each(tables, drafts, merged(changes))
+        return {first: tables[first].add(drafts[first], merged(changes.drop(TABLE_NO)))}
+
+    def _keep_lost_values(self, changes: DataFrame, drafts: Mapping[int, Commit]) -> None:
+        tables = {number: self.targets[number].lost_values for number in drafts}
+        commits = {
+            number: table.commit().successor("append", self.batch)
+            for number, table in tables.items()
+            if self.summary.tables[number].has_losses and not table.commit().includes(self.batch)
+        }
+        if not commits:
+            return
+        key = layout_of(drafts[min(drafts)]).image_key_sql
+        keyed = changes.where(_is_among(commits)).selectExpr("*", f"{key} as {KEY}")
+        at = f"struct({', '.join(LOG_ORDER)}) as at"
+        lost = self.summary.lost_values(keyed, TABLE_NO, KEY, at, "op").hint("rebalance", TABLE_NO)
+        for number, commit in VersionedTable.add_to_each(tables, commits, lost).items():
+            tables[number].log.publish(commit)
+
+
+def _is_among(numbers: Collection[int]) -> str:
+    return f"{TABLE_NO} in ({', '.join(map(str, numbers))})"
 
 
 def _not_applied(routed: DataFrame) -> DataFrame:

@@ -22,4 +22,4 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert result.columns == connection.table("expected").columns
         surplus = connection.sql("from actual except all from expected").fetchall()
         lacking = connection.sql("from expected except all from actual").fetchall()
-    assert (surplus, lacking) == ([], [])
+    assert (surplus, lacking) == ([], []), f"surplus: {surplus[:5]}, lacking: {lacking[:5]}"

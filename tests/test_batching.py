@@ -7,6 +7,7 @@ import pytest
 
 from lakemirror.frames import union_all
 from lakemirror.jobs.sync import sync_tables
+from lakemirror.jobs.sync_reports import loss_report
 from lakemirror.operators.events import POSITION, TABLE
 from lakemirror.plans.inputs import STAMP, Inputs
 from lakemirror.plans.result_sql import result_statements
@@ -41,11 +42,13 @@ def test_sync_of_listed_tables(spark, inputs, stream, warehouse, run):
     targets = sync_tables(stream, columns, tables, warehouse, run, stamp=STAMP)
     cells = union_all(spark, (target.cells() for target in targets.values()), CELL_SCHEMA)
     assert_matches_sql(cells, _STATEMENTS["sync_all_tables_stream"], inputs.data_dir)
+    losses = loss_report(warehouse, targets)
+    assert_matches_sql(losses, _STATEMENTS["sync_loss_report_stream"], inputs.data_dir)
 
 
 def test_sync_of_whole_databases(spark, inputs, stream, run, tmp_path):
     mirror = DatabaseMirror(spark, str(tmp_path / "mirror"))
-    mirror.create(inputs.existing_columns())
+    mirror.start(inputs.existing_columns())
     run.for_each_batch(stream, mirror.apply)
     assert_matches_sql(mirror.cells(), _STATEMENTS["sync_whole_databases_stream"], inputs.data_dir)
 
@@ -53,5 +56,7 @@ def test_sync_of_whole_databases(spark, inputs, stream, run, tmp_path):
 def test_log_without_copies(spark, inputs, stream, run, tmp_path):
     log = DistinctLog(spark, str(tmp_path / "log"))
     log.follow(stream, run)
-    kept = log.read().select("msg_id", *TABLE, "op", *POSITION, "deliveries", "first_received")
+    delivered = log.deliveries()
+    assert log.read().count() == delivered.count()
+    kept = delivered.select("msg_id", *TABLE, "op", *POSITION, "deliveries", "first_received")
     assert_matches_sql(kept, _STATEMENTS["drop_redelivered_stream"], inputs.data_dir)

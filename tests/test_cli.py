@@ -91,6 +91,18 @@ def test_whole_databases_and_monitors(spark, command, landing, settings):
         assert rows_of(table.read(), "messages") == [(1,)]
 
 
+def test_publishing_widening_and_the_exact_mirror(spark, command, landing, settings):
+    settings.write_text(f'publish_in = "from_settings"\n{settings.read_text()}')
+    landing.add(create(1, {"id": 1, "stock": 2**31}), create(2, {"id": 2}), delete(3, {"id": 2}))
+    command("sync-tables --once")
+    assert command("widen shop.item") == (0, {"stock": "bigint"})
+    assert rows_of(spark.table("from_settings.shop_item"), "stock") == [(None,), (2**31,)]
+
+    command("sync-exactly --once")
+    cells = Mirror(spark, Settings.load(settings)).exact.cells()
+    assert rows_of(cells, "value_text") == [("1",), (str(2**31),)]
+
+
 def test_report_is_stored(spark, command, landing):
     landing.add(create(1, {"id": 1}), create(2, {"id": 2}), delete(3, {"id": 2}, commit_ms=7))
     _, stored = command("report stale_rows")

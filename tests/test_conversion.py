@@ -1,8 +1,9 @@
 """Type maps, and the conversion of texts to target types."""
 
+import numpy as np
 import pytest
 
-from lakemirror.functions.conversion import converted_sql, is_unfit_sql
+from lakemirror.functions.conversion import converted_sql, is_unfit_sql, shortest_digits_sql
 from lakemirror.functions.names import folder_name, folder_name_sql
 from lakemirror.functions.sql_text import identifier, literal
 from lakemirror.functions.type_maps import added_type_sql, created_type_sql, is_unmapped_sql
@@ -73,3 +74,9 @@ def test_folder_names_are_distinct_and_agree_with_spark(spark):
     names = {text: folder_name(text) for text in texts}
     assert results_for(spark, texts, folder_name_sql("value")) == names
     assert len({name.lower() for name in names.values()}) == len(texts)
+
+
+def test_floats_are_shown_by_their_shortest_digits(spark):
+    texts = ["1.64", "16777217", "2147483648", "1234567890123", "0.002", "1e-45", "3.4028235e38"]
+    shown = results_for(spark, [*texts, None], f"double({shortest_digits_sql('float(value)')})")
+    assert shown == {None: None} | {text: float(str(np.float32(text))) for text in texts}

@@ -4,7 +4,7 @@ import pytest
 
 from lakemirror.model import TableName
 from lakemirror.streaming.database_sync import DatabaseMirror
-from tests.builders import column_catalog, create, rows_of, statement, update
+from tests.builders import column_catalog, create, delete, rows_of, statement, update
 from tests.one_by_one import ITEM, ITEM_CATALOG, expected_items, random_log
 
 
@@ -18,7 +18,7 @@ def test_tables_are_read_with_their_own_types(spark, landing, crashing_run, tmp_
         create(1, {"id": 1}, table="other.item"),
     )
     mirror = DatabaseMirror(spark, str(tmp_path / "mirror"))
-    mirror.create(column_catalog(spark, ITEM_CATALOG | others), ["Shop"])
+    mirror.start(column_catalog(spark, ITEM_CATALOG | others), ["Shop"])
     crashing_run.for_each_batch(landing.stream(), mirror.apply)
 
     assert rows_of(mirror.read(ITEM.table)) == expected_items(log)
@@ -27,3 +27,39 @@ def test_tables_are_read_with_their_own_types(spark, landing, crashing_run, tmp_
     assert set(rows_of(mirror.cells(), "db", "tbl")) == {("shop", "item"), ("shop", "till")}
     with pytest.raises(LookupError):
         mirror.read(TableName("shop", "keyless"))
+
+
+def test_tables_that_join_later_get_their_history(spark, landing, run, tmp_path, monkeypatch):
+    def sync(tables, databases=None):
+        mirror = DatabaseMirror(spark, str(tmp_path / "mirror"))
+        mirror.start(column_catalog(spark, tables), databases)
+        run.for_each_batch(landing.stream(), mirror.apply)
+        return mirror
+
+    first_catalog = ITEM_CATALOG | {"crm.lead": "*id int"}
+    landing.add(
+        *(create(1, {"id": 1}), delete(2, {"id": 1}), "{"),
+        statement(3, "ALTER TABLE lead ADD score INT", table="crm.lead"),
+        create(4, {"id": 2, "score": 9}, table="crm.lead"),
+        create(5, {"id": None}, table="crm.lead"),
+        create(6, {"code": "A"}, table="shop.till"),
+        create(7, {"id": 3}, table="no.catalog"),
+    )
+    assert sync(first_catalog, ["shop"]).set_aside().where("reason is not null").count() == 6
+
+    landing.add(create(8, {"id": 4}, table="crm.lead"))
+    whole_catalog = first_catalog | {"shop.till": "*code text"}
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(DatabaseMirror, "_store", lambda *_: 1 / 0)
+        sync(whole_catalog)
+    mirror = sync(whole_catalog)
+
+    assert rows_of(mirror.read(TableName("crm", "lead"))) == [(2, 9), (4, None)]
+    assert rows_of(mirror.overview()) == [
+        ("crm", "lead", 2, 2, 3, 1, 1),
+        ("no", "catalog", None, 0, 0, 0, 1),
+        ("shop", "item", 1, 1, 1, 0, 0),
+        ("shop", "till", 2, 1, 1, 1, 0),
+    ]
+    waiting = rows_of(mirror.set_aside().where("reason is not null"), "msg_id", "reason")
+    assert waiting == [(3, "broken"), (6, "no_row_key"), (8, "unrouted")]

@@ -1,13 +1,19 @@
 """The copy-on-write keyed table, compared with a dictionary."""
 
 import random
-from itertools import groupby
+from itertools import groupby, islice
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakemirror.frames import local_frame
-from lakemirror.jobs.keyed_writes import append_batches, apply_batches, first_half, open_table
+from lakemirror.jobs.keyed_writes import (
+    append_batches,
+    apply_batches,
+    batch_numbers,
+    first_half,
+    open_table,
+)
 from lakemirror.operators.record_writes import with_key_count
 from tests.builders import in_order, rows_of
 
@@ -115,6 +121,25 @@ def test_delete_by_keys_rewrites_only_the_partitions_that_hold_them(spark, trips
     assert table.read().inputFiles() == untouched
 
 
+def test_upsert_of_one_key_leaves_most_files_of_its_partition_in_use(spark, trips):
+    table, one_day = trips(), ("'mon' as day", "string(id) as trip", "id as write_id")
+    table.write("insert", spark.range(5000).selectExpr(*one_day), batch_no=1)
+    before = set(table.read().inputFiles())
+    table.write("upsert", spark.range(1).selectExpr(*one_day, "9.5 as fare"), batch_no=2)
+
+    assert len(before - set(table.read().inputFiles())) == 1 < len(before) / 2
+    assert rows_of(table.read(partitions=["mon"]), "count(*)", "sum(fare)") == [(5000, 9.5)]
+
+
+def test_long_backlog_is_worked_off_a_few_batches_at_a_time(spark, trips):
+    own_batch = ("id as write_id", "int(id) as batch_no", "string(id) as day", "'a' as trip")
+    writes, table = spark.range(1_100_000).selectExpr(*own_batch), trips()
+    table.publish(next(table.prepare(writes, F.col("batch_no"), F.lit("upsert"))))
+
+    assert rows_of(table.read(), "day") == [("0",)]
+    assert list(islice(batch_numbers(writes), 1500)) == [*range(1500)]
+
+
 def test_partition_with_most_records_is_written_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")

@@ -36,15 +36,20 @@ def test_second_split_reads_only_new_files(spark, run, tmp_path):
 
 def test_copies_are_recognised_across_restarts(spark, landing, crashing_run, tmp_path):
     event, week_before = create(1, {"id": 1}), START - timedelta(days=7)
-    landing.add(event, event, create(1, {"id": 2}), "{}")
-    landing.add(replace(event, received_at=week_before))
+    of_database = statement(2, "DROP DATABASE shop", table="shop")
+    landing.add(event, event, create(1, {"id": 2}), "{}", of_database)
+    landing.add(replace(event, received_at=week_before), of_database)
     log = DistinctLog(spark, str(tmp_path / "log"))
     log.follow(landing.stream(), crashing_run)
 
-    assert rows_of(log.read(), "msg_id", "deliveries", "first_received", "payload") == [
-        (1, 3, week_before, event.payload),
-        (3, 1, START + timedelta(seconds=3), create(1, {"id": 2}).payload),
+    assert rows_of(log.deliveries(), "msg_id", "deliveries", "first_received") == [
+        (1, 3, week_before),
+        (3, 1, START + timedelta(seconds=3)),
+        (5, 2, START + timedelta(seconds=5)),
     ]
+    kept = [(1, event.payload), (3, create(1, {"id": 2}).payload), (5, of_database.payload)]
+    files = spark.read.parquet(f"{log.table.location}/data", recursiveFileLookup=True)
+    assert rows_of(log.read(), "msg_id", "payload") == rows_of(files, "msg_id", "payload") == kept
 
 
 def test_operators_read_stored_events_without_parsing(spark, landing, crashing_run, tmp_path):
@@ -78,16 +83,22 @@ def test_each_route_is_read_alone(spark, tmp_path):
     assert [rows_of(output, "payload") for output in outputs] == [[(e.payload,)] for e in log]
 
 
-def test_rerun_of_one_day_leaves_the_others(spark, tmp_path):
-    columns = column_catalog(spark, ITEM_CATALOG)
-    first_day, second_day = create(1, {"id": 1}), update(2, {"id": 1}, commit_ms=DAY_MS)
-    for log in ([first_day, second_day], [second_day, replace(second_day, pos=3)]):
-        messages = message_frame(spark, log)
-        table = log_outputs.store_daily_changes(messages, columns, [ITEM.table], str(tmp_path))
-
-    assert rows_of(table.read(), "commit_day", "net_op", "changes") == [
-        (date(1970, 1, 1), "insert", 1),
-        (date(1970, 1, 2), "update", 2),
+def test_only_named_days_are_replaced_so_a_late_event_wipes_nothing(spark, tmp_path):
+    def store(log, days=None):
+        messages, columns = message_frame(spark, log), column_catalog(spark, ITEM_CATALOG)
+        table = log_outputs.store_daily_changes(messages, columns, [ITEM.table], folder, days)
+        return rows_of(table.read(), "day(commit_day)", "row_key", "net_op", "changes")
+
+    folder, late = str(tmp_path), create(2, {"id": 2})
+    first_day, second_day = create(1, {"id": 1}), update(3, {"id": 1}, commit_ms=DAY_MS)
+    whole_log = [first_day, second_day, late, replace(second_day, pos=4)]
+    store([first_day])
+    assert store([second_day, late]) == [(1, "1", "insert", 1), (2, "1", "update", 1)]
+    assert store(whole_log, [date(1970, 1, 2)]) == [(1, "1", "insert", 1), (2, "1", "update", 2)]
+    assert store(whole_log, [date(1970, 1, 1)]) == [
+        (1, "1", "insert", 1),
+        (1, "2", "insert", 1),
+        (2, "1", "update", 2),
     ]
 
 

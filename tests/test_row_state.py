@@ -4,7 +4,7 @@ from functools import reduce
 
 import pytest
 
-from lakemirror.model import STAMP_COLUMN, DeleteMode, StartMode, TargetSchema
+from lakemirror.model import STAMP_COLUMN, DeleteMode, KeyMode, StartMode, TargetSchema
 from lakemirror.operators.keys import target_events
 from lakemirror.operators.routing import applied_ops
 from lakemirror.operators.row_state import KEY, STATE, RowLayout, current_rows
@@ -40,16 +40,18 @@ def test_parts_merged_step_by_step(spark, deletes, whole_images):
     assert rows_of(rows) == expected_items(log, deletes, whole_images)
 
 
-def test_composite_keys_that_spell_the_same_text_stay_apart(spark):
+def test_by_value_composite_keys_that_spell_the_same_text_stay_apart(spark):
     schema = TargetSchema.declare(ITEM.table, ["a", "b"], {"a": "string", "b": "string"})
     keys = [("x|y", "z"), ("x", "y|z"), ("x\\", "y|z"), ("X", "y|z"), ("", "")]
     log = [create(pos, {"a": a, "b": b}) for pos, (a, b) in enumerate(keys)]
-    assert rows_of(current_rows(_events(spark, log, schema), RowLayout(schema))) == sorted(keys)
+    layout = RowLayout(schema, keys=KeyMode.VALUE)
+    assert rows_of(current_rows(_events(spark, log, schema), layout)) == sorted(keys)
 
 
-def test_spellings_of_one_number_are_one_key(spark):
+def test_by_value_spellings_of_one_number_are_one_key(spark):
     log = [create(1, {"id": 7, "name": "a"}), update(2, {"id": "007", "stock": 1})]
-    assert rows_of(current_rows(_events(spark, log), RowLayout(ITEM))) == [(7, "a", 1)]
+    layout = RowLayout(ITEM, keys=KeyMode.VALUE)
+    assert rows_of(current_rows(_events(spark, log), layout)) == [(7, "a", 1)]
 
 
 def test_unfit_value_replaces_a_good_one_with_null(spark):

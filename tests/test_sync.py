@@ -4,12 +4,14 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import batched
 from queue import Queue
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lakemirror.frames import side_by_side
+from lakemirror.jobs.log_reports import LogReports
 from lakemirror.jobs.sync import (
     SHARED_JOB,
     create_targets,
@@ -18,7 +20,7 @@ from lakemirror.jobs.sync import (
     own_sync,
     sync_tables,
 )
-from lakemirror.jobs.sync_reports import loss_report
+from lakemirror.jobs.sync_reports import loss_report, lost_values
 from lakemirror.jobs.validation import repair
 from lakemirror.model import (
     LOG_START,
@@ -33,6 +35,7 @@ from lakemirror.model import (
 from lakemirror.operators.catalog import target_schemas
 from lakemirror.operators.snapshots import snapshot_schema
 from lakemirror.sinks.target import TargetOptions
+from lakemirror.streaming.database_sync import DatabaseMirror
 from lakemirror.streaming.runner import StreamRun
 from tests.builders import (
     Event,
@@ -45,6 +48,7 @@ from tests.builders import (
     statement,
     update,
 )
+from tests.explain import plan_of
 from tests.one_by_one import ITEM, ITEM_CATALOG, expected_items, random_log
 
 _CATALOG = ITEM_CATALOG | {"shop.till": "*id int, cash double", "ops.trail": "line text"}
@@ -172,7 +176,9 @@ def test_unusable_messages_are_set_aside_unchanged(columns, landing, warehouse,
     assert _items(warehouse) == [(1, None, None)]
     assert dict(rows_of(warehouse.set_aside(SHARED_JOB).read(), "payload", "reason")) == reasons
     report = warehouse.target(ITEM.table).merge_reports().first()
-    assert (report.events, report.failed_conversions) == ({"c": 1}, {"stock": 1})
+    assert (report.events, report.failed_conversions) == ({"c": 1}, 1)
+    lost = lost_values(warehouse.target(ITEM.table))
+    assert rows_of(lost, "column_name", "loss") == [("stock", "failed_conversion")]
 
 
 def test_restart_cannot_move_the_start_position(columns, landing, warehouse, run):
@@ -262,9 +268,12 @@ def test_tables_with_the_same_target_name_stay_apart(spark, landing, warehouse,
         warehouse.register_views(tables)
 
 
-def test_many_tables_are_merged_in_groups(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("lakemirror.streaming.table_sync._TABLES_PER_GROUP", 2)
-    schemas = [replace(ITEM, table=TableName("shop", f"item_{number}")) for number in range(3)]
+def test_many_layouts_are_merged_in_groups(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("lakemirror.streaming.table_sync._LAYOUTS_PER_GROUP", 2)
+    schemas = [
+        TargetSchema.declare(TableName("shop", kind), ["id"], {"id": "int", "value": kind})
+        for kind in ("int", "double", "string")
+    ]
     log = [create(1, {"id": key}, table=str(schema.table)) for key, schema in enumerate(schemas)]
     own_sync(warehouse, schemas).apply(message_frame(spark, log))
 
@@ -272,6 +281,171 @@ def test_many_tables_are_merged_in_groups(spark, warehouse, monkeypatch):
     assert stored == [[(0,)], [(1,)], [(2,)]]
 
 
+def test_tables_of_one_layout_share_their_jobs(spark, warehouse):
+    def jobs_for(count):
+        shards = [replace(ITEM, table=TableName(f"of_{count}", f"t{n}")) for n in range(count)]
+        sync = own_sync(warehouse, shards)
+        spark.sparkContext.setJobGroup(f"{count} shards", "")
+        for pos in range(4):
+            images = ({"id": pos % 2, "name": f"{shard.table}@{pos}", "x": 1} for shard in shards)
+            log = [update(pos, image, table=image["name"].split("@")[0]) for image in images]
+            sync.apply(message_frame(spark, log))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"{count} shards")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for table in (shards[0].table, shards[-1].table):
+            target = warehouse.target(table)
+            assert rows_of(target.read(), "id", "name") == [(0, f"{table}@2"), (1, f"{table}@3")]
+            assert lost_values(target).count() == 4
+        return len(jobs)
+
+    assert jobs_for(40) <= jobs_for(3) + 4
+
+
+def test_message_with_thousands_of_unknown_names_widens_nothing(spark, warehouse):
+    sync, target = own_sync(warehouse, [ITEM]), warehouse.target(ITEM.table)
+    sync.apply(message_frame(spark, [create(1, {"id": 1})]))
+    layout = target.layout
+    unknown = {f"ghost_{number}": number for number in range(17_000)}
+    sync.apply(message_frame(spark, [update(2, {"id": 1, "stock": 5} | unknown)]))
+
+    assert _items(warehouse) == [(1, None, 5)]
+    assert rows_of(lost_values(target).groupBy("loss").count()) == [("unknown_column", 17_000)]
+    assert target.layout == layout
+    assert "ghost" not in target.table.commit().to_json() + plan_of(target.read())
+
+    sync.apply(message_frame(spark, [statement(3, "ALTER TABLE item ADD ghost_7 INT")]))
+    assert _items(warehouse) == [(1, None, 5, 7)]
+
+
+@pytest.mark.parametrize("batch_size", [1, 3, 6])
+def test_lost_values_do_not_depend_on_batching(spark, warehouse, batch_size):
+    early = create(5, {"id": 1, "n": "abc", "stock": "many"})
+    log = [
+        *(early, statement(4, "ALTER TABLE item ADD n TEXT"), create(6, {"id": 2, "n": "def"})),
+        *(statement(3, "ALTER TABLE item ADD n INT"), early, create(7, {"id": 3, "n": 1})),
+    ]
+    for part in batched(log, batch_size):
+        own_sync(warehouse, [ITEM]).apply(message_frame(spark, part))
+    assert rows_of(loss_report(warehouse, [ITEM.table]), "column_name", "loss", "lost") == [
+        ("n", "failed_conversion", 2),
+        ("stock", "failed_conversion", 1),
+    ]
+
+
+def test_value_of_a_deleted_row_stays_gone_when_its_column_is_added(spark, warehouse):
+    sync = own_sync(warehouse, [ITEM], options=TargetOptions(DeleteMode.APPLY))
+    recreated = [create(1, {"id": 1, "n": 1}), delete(2, {"id": 1}), create(3, {"id": 1})]
+    cleared = [create(4, {"id": 2, "n": 2}), update(5, {"id": 2, "n": None})]
+    sync.apply(message_frame(spark, [*recreated, *cleared, create(6, {"id": 3, "n": 3})]))
+    sync.apply(message_frame(spark, [statement(7, "ALTER TABLE item ADD n INT")]))
+
+    rows = warehouse.target(ITEM.table).read_traced()
+    assert rows_of(rows, "id", "n", "_trace.upserts") == [(1, None, 2), (2, None, 2), (3, 3, 1)]
+
+
+@pytest.mark.parametrize(("rows", "partitions"), [(1, 1), (500, 16)])
+def test_batches_of_any_size_go_to_the_hash_partitions(spark, warehouse, rows, partitions):
+    log = [create(key, {"id": key}) for key in range(rows)]
+    own_sync(warehouse, [ITEM]).apply(message_frame(spark, log))
+    folders = {path.split("/")[-2] for path in warehouse.target(ITEM.table).read().inputFiles()}
+    assert len(folders) == partitions
+    assert all(folder.startswith("__part=") for folder in folders)
+
+
+def test_row_keys_stay_as_written_in_both_syncs(spark, landing, warehouse, run, tmp_path):
+    tables = {"a.price": "*k decimal(9,2)", "a.code": "*k int", "a.pair": "*k text, *l text"}
+    images = {
+        "a.price": [{"k": "10.50"}],
+        "a.code": [{"k": "007"}, {"k": 7}],
+        "a.pair": [{"k": "p|q", "l": "r"}, {"k": "p", "l": "q|r"}, {"k": "\\", "l": ""}],
+    }
+    log = [create(n, row, table=table) for table in images for n, row in enumerate(images[table])]
+    landing.add(*log)
+    columns, mirror = column_catalog(spark, tables), DatabaseMirror(spark, str(tmp_path / "all"))
+    listed = [TableName.parse(table) for table in tables]
+    targets = sync_tables(landing.stream(), columns, listed, warehouse, run)
+    mirror.start(columns)
+    mirror.apply(message_frame(spark, log))
+
+    unstamped = (t.cells().where(f"column_name != '{STAMP_COLUMN}'") for t in targets.values())
+    cells = [cell for own in unstamped for cell in rows_of(own)]
+    assert [cell[2] for cell in cells if cell[3] == "k"] == ["10.50", "007", "7", "\\|", "p|q|r"]
+    assert set(cells) == set(rows_of(mirror.cells()))
+
+
+def test_new_table_is_loaded_while_the_others_carry_on(columns, landing, warehouse, run):
+    till = {"table": "shop.till"}
+    landing.add(create(1, {"id": 1}), read({"id": 9}), read({"id": 1, "cash": 1}, **till))
+    sync_tables(landing.stream(), columns, [ITEM.table], warehouse, run)
+    own_run = replace(run, checkpoint=f"{run.checkpoint}-till")
+    initial_load(landing.stream(), columns, _TILL, warehouse, own_run)
+
+    landing.add(update(2, {"id": 1, "cash": 5}, **till), read({"id": 2}, **till), read({"id": 8}))
+    landing.add(create(3, {"id": 2}))
+    sync_tables(landing.stream(), columns, [ITEM.table, _TILL], warehouse, run, newcomers=[_TILL])
+
+    assert rows_of(warehouse.target(_TILL).read(), "id", "cash") == [(1, 5.0), (2, None)]
+    items = warehouse.target(ITEM.table).read_traced()
+    assert rows_of(items, "id", "_trace.upserts") == [(1, 1), (2, 1)]
+
+
+def test_load_stores_its_progress_with_each_batch(columns, landing, warehouse, crashing_run):
+    def load():
+        arguments = (landing.stream(), columns, ITEM.table, warehouse, crashing_run)
+        initial_load(*arguments, source_rows=2, resume=True)
+
+    landing.add(read({"id": 1}), read({"id": 1}), create(1, {"id": 2}))
+    load()
+    landing.add(read({"id": 1}), delete(2, {"id": 1}), create(1, {"id": 7}, table="shop.till"))
+    landing.add(read({"id": 2}), statement(3, "TRUNCATE item"), create(4, {"id": 3}))
+    load()
+
+    assert [row[1:] for row in rows_of(warehouse.target(ITEM.table).load_reports())] == [
+        (2, 0, 0, 0, 0.0, False),
+        (2, 3, 1, 2, 0.5, False),
+        (2, 5, 1, 2, 0.5, False),
+        (2, 8, 2, 3, 1.0, True),
+    ]
+
+
+@pytest.mark.parametrize("mode", StartMode)
+def test_stale_row_report_describes_the_written_targets(spark, columns, warehouse, mode):
+    messages = message_frame(spark, [*random_log(seed=3), read({"id": 99})])
+    tables = [ITEM.table, _TILL]
+    own_sync(warehouse, target_schemas(columns, tables), mode).apply(messages)
+    log = SimpleNamespace(messages=lambda: messages, columns=lambda: columns, listed=lambda: tables)
+
+    sizes = [(table.tbl, warehouse.target(table).read().count()) for table in tables]
+    assert rows_of(LogReports(log).stale_rows(mode), "tbl", "target_rows") == sizes
+
+
+def test_time_text_and_stamps_stay_in_the_first_runs_zone(spark, landing, warehouse, run):
+    columns = column_catalog(spark, {"shop.item": "*id int, sold_time datetime, a_time bigint"})
+    stamp = datetime(2024, 1, 15, 12)
+    for key, zone, millis in ((1, "America/New_York", 1704067200000), (2, "UTC", 1688169600999)):
+        landing.add(create(key, {"id": key, "sold_time": millis, "a_time": millis}))
+        settings = {"options": TargetOptions(zone=zone), "stamp": stamp}
+        sync_tables(landing.stream(), columns, [ITEM.table], warehouse, run, **settings)
+
+    target = warehouse.target(ITEM.table)
+    assert rows_of(target.read()) == [
+        (1, "2023-12-31 19:00:00", 1704067200000, "2024-01-15 07:00:00"),
+        (2, "2023-06-30 20:00:00", 1688169600999, "2024-01-15 07:00:00"),
+    ]
+    sold = "make_timestamp_ntz(2025 - id, 6 * id - 5, 1, 0, 0, 0) as sold_time"
+    assert not any(repair(target, spark.range(1, 3).selectExpr("id", sold)).values())
+
+
+def test_repair_keeps_the_logs_spelling_of_a_decimal_key(spark, warehouse):
+    schema = TargetSchema.declare(ITEM.table, ["rate"], {"rate": "double", "note": "string"})
+    sync = own_sync(warehouse, [schema])
+    sync.apply(message_frame(spark, [create(1, {"rate": "1.50"}), create(2, {"rate": "9.00"})]))
+    source = spark.range(2).selectExpr("cast(id + 1.5 as decimal(9, 2)) as rate", "'new' as note")
+    repair(warehouse.target(ITEM.table), source)
+    sync.apply(message_frame(spark, [update(3, {"rate": "2.50", "note": "newer"})]))
+    assert _items(warehouse) == [(1.5, "new"), (2.5, "newer")]
+
+
 def test_any_column_name_is_synced_and_repaired(spark, warehouse):
     names = ["order.id", "select", "a`b", "unit price", "größe", "written", "at", "finding"]
     schema = TargetSchema.declare(ITEM.table, names[:2], dict.fromkeys(names, "string"))

@@ -12,11 +12,11 @@ from tests.explain import plan_of
 _SCHEMA = "key bigint, total bigint"
 
 
-def _sums(spark, folder):
+def _sums(spark, folder, partition_by=None):
     def add_up(rows, _):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
-    return VersionedTable(spark, str(folder), folding=Folding(["key"], add_up))
+    return VersionedTable(spark, str(folder), partition_by, Folding(["key"], add_up))
 
 
 def test_unpublished_rows_are_not_read(spark, tmp_path):
@@ -73,6 +73,26 @@ def test_large_segment_stays_out_of_the_shuffle(spark, tmp_path):
     assert rows_of(rows.where("total > 1")) == [(None, 2), (-1, 5), (7, 3)]
 
 
+def test_writer_folds_a_partition_at_a_time_and_those_become_plain_scans(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("lakemirror.sinks.versioned._ABSORBED_BYTES", 1)
+    table = _sums(spark, tmp_path, "key % 3")
+
+    def shuffled():
+        return [name for name in "012" if "Exchange" in plan_of(table.read(partitions=[name]))]
+
+    for _ in range(3):
+        table.append(spark.range(30).selectExpr("id as key", "1L as total"))
+    for left in (["1", "2"], ["2"], []):
+        table.append(local_frame(spark, [], _SCHEMA))
+        assert shuffled() == left
+    table.append(local_frame(spark, [(4, 10)], _SCHEMA))
+
+    assert shuffled() == ["1"]
+    assert rows_of(table.read()) == [(key, 13 if key == 4 else 3) for key in range(30)]
+
+
 def test_one_partition_is_replaced_and_read_alone(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), partition_by="key")
     table.overwrite(local_frame(spark, [(1, 1), (2, 1)], _SCHEMA))
