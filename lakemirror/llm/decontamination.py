@@ -142,7 +142,7 @@ def find_contamination(
     rule: Containment = Containment(),
     keep: Sequence[str] = DOC_ID,
 ) -> DataFrame:
-    """Per document, whether it is ``contaminated`` by ``items``, which has ``item_id`` and ``text``.
+    """Per document, whether it is ``contaminated`` by ``items``: ``item_id`` and ``text``.
 
     ``matches`` lists the ``item_id`` and exact ``containment`` of every contained item, by id. Case
     and punctuation don't count. An item shorter than a shingle would be found almost anywhere, so

@@ -64,18 +64,18 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, join: SetJoin = SetJoin()
 ) -> DataFrame:
-    """``docs`` with all its columns, but only the representative of each :func:`near_duplicates` group.
+    """All columns of ``docs``, but of each group of :func:`near_duplicates` only one row.
 
     Of a repeated row one stays. Rows without words are in no group, so they all stay.
     """
     row_key = F.unhex(F.sha2(F.to_json("kept"), 256))
     keyed = docs.select(kept(docs.columns), "doc_id", "text").withColumn("row_key", row_key)
-    verdicts = (
-        near_duplicates(keyed, width, join, keep=["row_key"])
-        .groupBy("row_key")
-        .agg(F.bool_or("is_representative").alias("one"), F.bool_and("is_representative").alias("all"))
+    per_row = near_duplicates(keyed, width, join, keep=["row_key"]).groupBy("row_key")
+    verdicts = per_row.agg(
+        F.bool_or("is_representative").alias("one_stays"),
+        F.bool_and("is_representative").alias("all_stay"),
     )
-    verdicts = stored(verdicts.where("not all").selectExpr("row_key", "one as one_stays"), "dropped")
+    verdicts = stored(verdicts.where("not all_stay").drop("all_stay"), "dropped")
     judged = join_lookup(keyed.drop("text"), verdicts, ["row_key"], "left", salt_by="doc_id")
     staying = judged.where("one_stays is null")
     if not verdicts.where("one_stays").isEmpty():
@@ -111,7 +111,11 @@ def _suspects(texts: DataFrame, width: int, join: SetJoin) -> DataFrame:
     return (
         map_slices(texts.select("text", "text_hash"), witnesses, schema)
         .groupBy("shingle")
-        .agg(*map(F.expr, ("min(text_hash) as low", "max(text_hash) as high", "min(credit) as credit")))
+        .agg(
+            F.min("text_hash").alias("low"),
+            F.max("text_hash").alias("high"),
+            F.min("credit").alias("credit"),
+        )
         .where("low = high")
         .groupBy(F.col("low").alias("text_hash"))
         .agg(F.expr("sum(credit) <= 0 as is_suspect"))

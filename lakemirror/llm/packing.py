@@ -13,14 +13,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import collect_bounded, local_frame
-from lakemirror.llm.tables import numbered, scratch, stored
+from lakemirror.llm.tables import numbered, scratch
+from lakemirror.operators.ordered import with_rank
 
-# A row's number holds its partition above this many bits, and its place there below.
-_PLACE_BITS = 33
 _BUCKET_SCHEMA = (
     "bucket int, padded_length int, batch_size bigint, first_rank bigint, first_batch bigint"
 )
@@ -80,7 +79,9 @@ def pack(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
         histogram = dict(collect_bounded(counts, packing.max_length, "sequence lengths"))
         boundaries = optimal_boundaries(histogram, packing.buckets)
         bucket = sum(((F.col("n_tokens") > bound).cast("int") for bound in boundaries), F.lit(0))
-        ranked = _ranked(sequences.withColumn("bucket", bucket), packing.seed)
+        identity = ("doc_id", "part", "n_tokens")
+        shuffled = ["bucket", F.xxhash64(F.lit(packing.seed), *identity), *identity, "row"]
+        ranked = with_rank(sequences.withColumn("bucket", bucket), shuffled, "rank")
     buckets = local_frame(spark, _buckets(histogram, boundaries, packing), _BUCKET_SCHEMA)
     return ranked.join(F.broadcast(buckets), "bucket").selectExpr(
         *("doc_id", "part", "first_token", "n_tokens", "bucket", "padded_length"),
@@ -127,21 +128,6 @@ def _sequences(docs: DataFrame, packing: Packing) -> DataFrame:
     )
 
 
-def _ranked(sequences: DataFrame, seed: int) -> DataFrame:
-    """Add a gapless ``rank`` by bucket and then in shuffled order, without gathering a bucket."""
-    identity = ("doc_id", "part", "n_tokens")
-    order = ["bucket", F.xxhash64(F.lit(seed), *identity), *identity, "row"]
-    in_order = sequences.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = stored(numbered(in_order, "row"), "sequences").selectExpr(
-        "*", f"shiftright(row, {_PLACE_BITS}) as partition", f"row % {2**_PLACE_BITS} as place"
-    )
-    # One row per shuffle partition.
-    earlier = F.sum("count").over(Window.orderBy("partition")) - F.col("count")
-    offsets = placed.groupBy("partition").count().select("partition", earlier.alias("earlier"))
-    ranked = placed.join(F.broadcast(offsets), "partition")
-    return ranked.withColumn("rank", F.col("earlier") + F.col("place"))
-
-
 def _buckets(
     histogram: Mapping[int, int], boundaries: Sequence[int], packing: Packing
 ) -> list[tuple]:

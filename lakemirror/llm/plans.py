@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from lakemirror.llm.toxicity import score_toxicity, train_toxicity
 from lakemirror.llm.url_filter import ALLOW, BLOCK, UrlRule, is_readable, judge_urls
 from lakemirror.sinks.files import Files
 
+# Holds a DuckDB statement for each plan whose whole result SQL can state.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 TOXIC_FROM = 0.7
 URL_RULES = (
@@ -86,7 +90,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, whether it is kept, and the learned rule that rejects it."""
-    verdicts, _ = filter_quality(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    labels = read_table(spark, data_dir, "labels")
+    verdicts, _ = filter_quality(read_documents(spark, data_dir), labels)
     return verdicts
 
 
@@ -137,8 +142,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _joined(structs: Column, *fields: str) -> Column:
-    """An array of structs as text, with colons between the ``fields`` and commas between structs."""
-    texts = F.transform(structs, lambda struct: F.concat_ws(":", *(struct[name] for name in fields)))
+    """An array of structs as text, with commas between them and colons between their ``fields``."""
+    texts = F.transform(structs, lambda item: F.concat_ws(":", *(item[name] for name in fields)))
     return F.array_join(texts, ",")
 
 

@@ -142,7 +142,7 @@ def sanitise(
     rule: Disclosure = Disclosure(),
     keep: Sequence[str] = DOC_ID,
 ) -> DataFrame:
-    """Per document, its ``spans`` of entities and of :func:`revealing_terms`, and its ``clean_text``.
+    """Per document, the ``spans`` of entities and :func:`revealing_terms`, and a ``clean_text``.
 
     Spans are ordered by start, and then by kind as listed, terms last. A term's kind is
     ``generalised`` or ``removed``, and a term within an entity has no span of its own. In the clean
@@ -160,7 +160,8 @@ def sanitise(
     per_text = unsafe.groupBy("digest").agg(
         F.map_from_entries(F.collect_set(F.struct("term", "action"))).alias("actions")
     )
-    marked = join_lookup(texts, stored(per_text, "unsafe-terms"), ["digest"], "left", F.to_json("kept"))
+    per_text = stored(per_text, "unsafe-terms")
+    marked = join_lookup(texts, per_text, ["digest"], "left", salt_by=F.to_json("kept"))
 
     text, actions = F.col("text"), F.col("actions")
     every_term = F.transform(
@@ -192,7 +193,8 @@ def _disclosures(
     texts: DataFrame, kinds: Sequence[SpanKind], rule: Disclosure, store: Store
 ) -> DataFrame:
     """The ``disclosure`` of every ``term`` about every entity that it occurs with."""
-    mentions = store(numbered(_mentions(texts, kinds, rule), "row")).selectExpr("row", "inline(mentions)")
+    per_text = store(numbered(_mentions(texts, kinds, rule), "row"))
+    mentions = per_text.selectExpr("row", "inline(mentions)")
     pairs = store(
         mentions.select(
             *("row", "entity", F.xxhash64("context").alias("context")),
@@ -214,17 +216,18 @@ def _disclosures(
 
 
 def _mentions(texts: DataFrame, kinds: Sequence[SpanKind], rule: Disclosure) -> DataFrame:
-    """Per text with entities, the hash of each ``entity`` and the whole words of its ``context``."""
+    """Per text with entities, each ``entity`` as a hash and the whole words of its ``context``."""
 
     def mention(code_points: Column, span: Column) -> Column:
-        # A blank is put at each end of the text, so the words at the cuts are always incomplete.
+        # One code point too many is taken on each side, and any word that touches it is dropped.
         start, end = span["start"] + 1, span["end"] + 1
         before = excerpt(code_points, start - rule.reach - 1, start)
         after = excerpt(code_points, end, end + rule.reach + 1)
         around = F.concat_ws(" ", before, after)
         context = F.regexp_replace(around, rf"\A{_TERM.pattern}|{_TERM.pattern}+\z", "")
         spelling = F.regexp_replace(F.lower(span["value"]), r"[\x20()-]", "")
-        return F.struct(F.xxhash64(span["kind"], spelling).alias("entity"), context.alias("context"))
+        entity = F.xxhash64(span["kind"], spelling)
+        return F.struct(entity.alias("entity"), context.alias("context"))
 
     mentions = let(
         characters(F.concat(F.lit(" "), "text", F.lit(" "))),

@@ -39,7 +39,8 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
             if old.before >= new.before:
                 other = lower[other]
             elif old.after < new.after:
-                new, swallowed, other = old._replace(end=new.end, after=new.after), other, lower[other]
+                new = old._replace(end=new.end, after=new.after)
+                swallowed, other = other, lower[other]
                 del found[swallowed:], lower[swallowed:]
             else:
                 break

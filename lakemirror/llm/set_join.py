@@ -38,7 +38,7 @@ class SetJoin:
     """Two sets link if their intersection is at least ``percent`` of their union.
 
     Each side of a tile has about ``tile_sets`` sets or ``tile_elements`` elements at most.
-    ``boundary`` overrides the size up to which sets are light. None of the three changes the result.
+    ``boundary`` overrides the size up to which sets are light. These change only the cost.
     """
 
     percent: int = 75
@@ -125,7 +125,8 @@ def _postings(ranked: DataFrame, boundary: int, join: SetJoin) -> DataFrame:
     is_light = f"size <= {boundary}"
     subsets = """flatten(transform(prefix, (a, i) -> transform(
         slice(prefix, i + 2, spare + 1), b -> struct(xxhash64(a, b) as key, true as seeks))))"""
-    singles = f"transform(slice(prefix, 1, spare + 1), a -> struct(a as key, not {is_light} as seeks))"
+    single = f"struct(a as key, not {is_light} as seeks)"
+    singles = f"transform(slice(prefix, 1, spare + 1), a -> {single})"
     keys = f"""concat(
         if({is_light}, {subsets}, array()),
         if(100 * size > {join.percent * boundary}, {singles}, array()))"""

@@ -35,10 +35,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """The running totals of an array of integers that aren't negative, in doubling steps."""
 
     def step(totals: Column, power: Column) -> Column:
-        distance = F.pow(2, power).cast("int")
-        return F.transform(
-            totals, lambda total, i: combine(total, F.coalesce(F.get(totals, i - distance), F.lit(0)))
-        )
+        def with_earlier(total: Column, i: Column) -> Column:
+            earlier = F.get(totals, i - F.pow(2, power).cast("int"))
+            return combine(total, F.coalesce(earlier, F.lit(0)))
+
+        return F.transform(totals, with_earlier)
 
     def all_steps(start: Column) -> Column:
         powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1)).cast("int"))

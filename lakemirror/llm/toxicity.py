@@ -80,7 +80,7 @@ class ToxicityModel(NamedTuple):
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
 ) -> ToxicityModel:
-    """Fit a model to the texts of ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
+    """Fit a model to the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     Null labels and ids are ignored. Equal texts count once, as toxic if any of their labels says
     so. Unless both kinds of documents occur, the model scores every text one half.
@@ -171,35 +171,41 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int) -> Data
     )
 
 
-def _lexicons(sample: DataFrame, training: ToxicityTraining, store: Store) -> list[Lexicon]:
-    """A lexicon without each fold of ``sample`` in turn, and last the one from all of it."""
-    counts = store(_word_counts(sample, training.stem_length))
-    toxic, total = counts.where(f"left_out = {_FOLDS}").selectExpr("sum(toxic)", "sum(total)").first()
-    base = ((toxic or 0) + 1) / ((total or 0) + 2)
+def _log_odds(counts: DataFrame, prior_weight: float, store: Store) -> DataFrame:
+    """The ``odds`` of every word and stem as ``term``, with ``stem_odds`` and its ``support``."""
+    of_all = counts.where(f"left_out = {_FOLDS}")
+    base = of_all.selectExpr("coalesce((sum(toxic) + 1) / (sum(total) + 2), 0.5D)").first()[0]
 
     def shrunk(toxic: str, total: str, prior: str) -> str:
-        return f"({toxic} + {training.prior_weight}D * {prior}) / ({total} + {training.prior_weight}D)"
+        return f"({toxic} + {prior_weight}D * {prior}) / ({total} + {prior_weight}D)"
 
     def log_odds(share: str) -> str:
         return f"ln({share} / (1 - {share}) / {base / (1 - base)}D)"
 
     # A stem counts each of its words once, so that one frequent insult doesn't taint the others.
-    stems = store(
-        counts.groupBy("left_out", "stem", "family").agg(
-            F.expr("sum(toxic / total) as toxic_words"), F.count("*").alias("words")
-        )
-    ).withColumn("stem_odds", F.expr(log_odds(shrunk("toxic_words", "words", f"{base}D"))))
+    families = counts.groupBy("left_out", "stem", "family").agg(
+        F.expr("sum(toxic / total) as toxic_words"), F.count("*").alias("words")
+    )
+    stem_odds = log_odds(shrunk("toxic_words", "words", f"{base}D"))
+    stems = store(families).selectExpr("*", f"{stem_odds} as stem_odds")
     of_relatives = shrunk("toxic_words - toxic / total", "words - 1", f"{base}D")
-    words = join_skewed(counts, stems.drop("left_out", "stem"), "family", "word", counted_in="words")
-    terms = stems.selectExpr("left_out", "stem as term", "stem_odds as odds", "stem_odds", "words").union(
-        words.selectExpr(
-            "left_out", "word", log_odds(shrunk("toxic", "total", of_relatives)), "stem_odds", "total"
-        )
+    word_odds = log_odds(shrunk("toxic", "total", of_relatives))
+    return (
+        join_skewed(counts, stems.drop("left_out", "stem"), "family", "word", counted_in="words")
+        .selectExpr("left_out", "word", word_odds, "stem_odds", "total")
+        .union(stems.select("left_out", "stem", "stem_odds", "stem_odds", "words"))
+        .toDF("left_out", "term", "odds", "stem_odds", "support")
     )
+
+
+def _lexicons(sample: DataFrame, training: ToxicityTraining, store: Store) -> list[Lexicon]:
+    """A lexicon without each fold of ``sample`` in turn, and last the one from all of it."""
+    counts = store(_word_counts(sample, training.stem_length))
+    terms = _log_odds(counts, training.prior_weight, store)
     score = f"if(odds >= {training.min_log_odds}D, odds, {-training.gap_cost}D) as score"
     table = (
         terms.where(f"greatest(odds, stem_odds) >= {training.min_log_odds}D")
-        .orderBy(F.desc("words"), "term", "left_out")
+        .orderBy(F.desc("support"), "term", "left_out")
         .limit(training.max_terms)
         .selectExpr("left_out", "term", score)
         .toArrow()
@@ -247,8 +253,8 @@ def _calibrate(scored: DataFrame, chance: ExtremeValues) -> tuple[float, float]:
     surprise = (
         f"greatest({chance.decay}D * (x - {chance.floor}D) - ln({chance.rate}D * n_words), 0)"
     )
-    steps = scored.groupBy(F.expr(f"round(log1p({_sum_sql('scores', surprise)}) / {_EVIDENCE_STEP}D)"))
-    histogram = steps.agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
+    step = F.expr(f"round(log1p({_sum_sql('scores', surprise)}) / {_EVIDENCE_STEP}D)")
+    histogram = scored.groupBy(step).agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
     rows = collect_bounded(histogram, _EVIDENCE_STEPS, "levels of evidence")
     level, toxic, clean = np.array(sorted(rows), float).reshape(-1, 3).T
     if not toxic.any() or not clean.any():

@@ -109,7 +109,8 @@ def judge_urls(
 
 def _shape(max_depth: int) -> Column:
     """The segments of ``path``, with wildcards for identifiers, numbers and the deepest part."""
-    general = F.regexp_replace(F.regexp_replace("path", "[0-9A-Fa-f-]{16,}", "{id}"), "[0-9]+", "{n}")
+    without_ids = F.regexp_replace("path", "[0-9A-Fa-f-]{16,}", "{id}")
+    general = F.regexp_replace(without_ids, "[0-9]+", "{n}")
     return let(
         F.array_remove(F.split(general, "/"), ""),
         lambda segments: F.when(F.size(segments) <= max_depth, segments).otherwise(
@@ -124,11 +125,9 @@ def _tallied(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 def _grow_tree(urls: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
     """Per host and shape, the tallies and the ``template``."""
-    leaves = store(
-        urls.groupBy("host", "shape")
-        .agg(*map(F.expr, ("count(*) as pages", "count(is_good) as labelled", "count_if(is_good) as good")))
-        .withColumn("template", F.lit(""))
-    )
+    tallies = ("count(*) as pages", "count(is_good) as labelled", "count_if(is_good) as good")
+    leaves = urls.groupBy("host", "shape").agg(*map(F.expr, tallies))
+    leaves = store(leaves.withColumn("template", F.lit("")))
     for level in range(leaves.selectExpr("coalesce(max(cardinality(shape)), 0)").first()[0]):
         stepped = leaves.withColumn("segment", F.get("shape", level))
         names = store(_branch_names(stepped.where("segment is not null"), tree, store))
@@ -173,16 +172,18 @@ def _g_statistic_sql(a: str, b: str) -> str:
 
 
 def _with_purity(leaves: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
-    """Smooth each template's share of good pages towards its host's, and that towards all hosts'."""
+    """Smooth each template's share of good pages towards that of its host's other templates."""
 
-    def smoothed(prior: str) -> str:
-        return f"(good + {tree.prior_weight}D * {prior}) / (labelled + {tree.prior_weight}D)"
+    def smoothed(good: str, labelled: str, prior: str) -> str:
+        return f"({good} + {tree.prior_weight}D * {prior}) / ({labelled} + {tree.prior_weight}D)"
 
     overall = leaves.selectExpr("coalesce(try_divide(sum(good), sum(labelled)), 1)").first()[0]
-    hosts = _tallied(leaves, "host").selectExpr("host", f"{smoothed(f'{overall}D')} as prior")
+    of_others = smoothed("of_host.good - good", "of_host.labelled - labelled", f"{overall}D")
+    purity = f"{smoothed('good', 'labelled', of_others)} as purity"
+    hosts = store(_tallied(leaves, "host").selectExpr("host", "struct(good, labelled) as of_host"))
     templates = _tallied(leaves, "host", "template")
-    templates = join_lookup(templates, store(hosts), ["host"], salt_by="template")
-    templates = store(templates.selectExpr("host", "template", f"{smoothed('prior')} as purity"))
+    templates = join_lookup(templates, hosts, ["host"], salt_by="template")
+    templates = store(templates.selectExpr("host", "template", purity))
     return join_lookup(leaves, templates, ["host", "template"], salt_by="shape").selectExpr(
         "host", "shape", "if(template = '', '/', template) as template", "purity"
     )

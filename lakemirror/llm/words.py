@@ -122,7 +122,8 @@ class Words:
     @classmethod
     def normalised(cls, texts: pa.Array) -> Words:
         """Runs of letters and digits of any script, in lower case."""
-        words = cls._split(pc.replace_substring_regex(texts, _WIDE_SEPARATOR, " "), _LETTER_OR_DIGIT)
+        spaced = pc.replace_substring_regex(texts, _WIDE_SEPARATOR, " ")
+        words = cls._split(spaced, _LETTER_OR_DIGIT)
         lowered = pc.utf8_lower(words.vocabulary).dictionary_encode()
         ids = words.look_up(lowered.indices.to_numpy())
         return cls(lowered.dictionary, ids, words.source, words.starts, words.ends)
@@ -152,7 +153,7 @@ class Words:
         return np.searchsorted(first_bytes, starts), np.searchsorted(first_bytes, ends)
 
     def shingles(self, width: int) -> Ragged:
-        """A 64-bit hash of every run of ``width`` words. A shorter text is one run, unless empty."""
+        """A 64-bit hash of every run of ``width`` words. Fewer words, if any, are one run."""
         lengths = self.ids.lengths
         padded, places = with_margins(self.look_up(hashes(self.vocabulary)), width - 1, 0)
         runs = np.zeros(len(padded) - width + 1, np.int64)
