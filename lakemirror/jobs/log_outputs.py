@@ -21,7 +21,7 @@ from lakemirror.operators.events import (
     parse_messages,
 )
 from lakemirror.operators.keys import keyed_events, with_catalog_key
-from lakemirror.operators.routing import is_listed, rejection_reason
+from lakemirror.operators.routing import Tables, is_listed, rejection_reason
 from lakemirror.operators.row_history import net_changes_by_day
 from lakemirror.sinks.commits import Commit
 from lakemirror.sinks.versioned import VersionedTable
@@ -32,7 +32,7 @@ _MAX_FILES_PER_TASK = 32
 
 
 def quarantine(
-    messages: DataFrame, columns: DataFrame, tables: Collection[TableName], location: str
+    messages: DataFrame, columns: DataFrame, tables: Tables, location: str
 ) -> VersionedTable:
     """Store every message that a sync of ``tables`` could not use, unchanged, with its reason."""
     rejected = (
@@ -45,11 +45,12 @@ def quarantine(
     return table
 
 
-def fan_out(messages: DataFrame, tables: Collection[TableName], location: str) -> VersionedTable:
+def fan_out(messages: DataFrame, tables: Tables, location: str) -> VersionedTable:
     """Store the events of ``tables`` in one pass, with a partition per table."""
     table = VersionedTable(messages.sparkSession, location, folder_name_sql("concat(db, '-', tbl)"))
     events = _whole_events(messages).where(is_listed(tables))
-    table.overwrite(events, rebalance=len(tables) > _MAX_FILES_PER_TASK)
+    are_many = isinstance(tables, DataFrame) or len(tables) > _MAX_FILES_PER_TASK
+    table.overwrite(events, rebalance=are_many)
     return table
 
 
@@ -59,9 +60,7 @@ def read_route(routes: VersionedTable, table: TableName) -> DataFrame:
     return rows.where(is_listed([table]))
 
 
-def keep_unrouted(
-    messages: DataFrame, tables: Collection[TableName], location: str
-) -> VersionedTable:
+def keep_unrouted(messages: DataFrame, tables: Tables, location: str) -> VersionedTable:
     """Store, unchanged, the events that belong to none of ``tables``."""
     table = VersionedTable(messages.sparkSession, location)
     table.overwrite(_whole_events(messages).where(~is_listed(tables)))
@@ -71,7 +70,7 @@ def keep_unrouted(
 def store_daily_changes(
     messages: DataFrame,
     columns: DataFrame,
-    tables: Collection[TableName],
+    tables: Tables,
     location: str,
     days: Collection[date] | None = None,
 ) -> VersionedTable:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from lakemirror.model import DeleteMode, StartMode, TableName
+from lakemirror.model import DeleteMode, StartMode
 from lakemirror.operators import (
     arrivals,
     key_moves,
@@ -30,7 +30,7 @@ from lakemirror.operators.events import (
     row_events,
 )
 from lakemirror.operators.keys import keyed_events
-from lakemirror.operators.routing import applied_ops, is_listed, table_events
+from lakemirror.operators.routing import Tables, applied_ops, is_listed, table_events
 
 LONGEST_SILENCE = timedelta(hours=3)
 
@@ -42,7 +42,7 @@ class LandedLog(Protocol):
 
     def columns(self) -> DataFrame: ...
 
-    def listed(self) -> Collection[TableName]: ...
+    def listed(self) -> Tables: ...
 
 
 class LogReports:

@@ -35,7 +35,9 @@ def validate(
     than ``extra`` if its last change was a delete. The report's commit holds both row counts.
     """
     schema = target.schema
-    findings = _compare(target, source).drop("source_row", "target_row")
+    findings = cut_lineage(_compare(target, source).drop("source_row", "target_row"))
+    source_rows, unmatched = source.count(), _tally(findings, [MISSING, EXTRA])
+    target_rows = source_rows - unmatched[MISSING] + unmatched[EXTRA]
     if messages is not None:
         is_explained = (F.col("finding") == EXTRA) & F.col("was_deleted")
         findings = (
@@ -43,7 +45,7 @@ def validate(
             .withColumn("finding", F.when(is_explained, IGNORED_DELETE).otherwise(F.col("finding")))
             .drop("was_deleted")
         )
-    counts = {"source_rows": source.count(), "target_rows": _live_rows(target).count()}
+    counts = {"source_rows": source_rows, "target_rows": target_rows}
     _log.info("validating %s: %s", schema.table, counts)
     report = VersionedTable(source.sparkSession, location)
     report.overwrite(findings, report=counts)

@@ -31,7 +31,7 @@ from lakemirror.model import (
     TargetSchema,
 )
 from lakemirror.operators.events import TABLE
-from lakemirror.operators.routing import is_listed
+from lakemirror.operators.routing import Tables, is_listed
 
 COLUMN = (*TABLE, "column_name")
 _IS_KEY = "column_key = 'PRI'"
@@ -120,7 +120,7 @@ def alter_statements(evolved: DataFrame, database: str = TARGET_DATABASE) -> Dat
     )
 
 
-def name_collisions(tables: DataFrame, listed: Collection[TableName]) -> DataFrame:
+def name_collisions(tables: DataFrame, listed: Tables) -> DataFrame:
     """Tables that share their target name with another, as ``a_b.c`` does with ``a.b_c``."""
     # A name has no more owners than it has underscores.
     owners = tables.groupBy(target_name().alias("target_name")).agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.operators.events import CREATE, DELETE, POSITION, TABLE, position_chunk
 from lakemirror.operators.ordered import Ordering, least_after, with_running
+from lakemirror.operators.skew import join_skewed
 from lakemirror.session import cut_lineage
 
 
@@ -53,17 +54,16 @@ def _with_successor(moves: DataFrame) -> DataFrame:
 
 
 def _jump(links: DataFrame) -> DataFrame:
-    ahead = links.selectExpr(*TABLE, "position as next", "struct(final_key, hops, next) as ahead")
+    ahead = links.selectExpr(
+        "struct(db, tbl, position as next) as link", "struct(final_key, hops, next) as ahead"
+    )
     # Finished moves stay out of the join, where their null pointers would all meet in one task.
-    jumped = (
-        links.where("next is not null")
-        .join(ahead, [*TABLE, "next"])
-        .withColumns(
-            {
-                "final_key": F.col("ahead.final_key"),
-                "hops": F.expr("hops + ahead.hops"),
-                "next": F.col("ahead.next"),
-            }
-        )
+    unfinished = links.where("next is not null").selectExpr("*", "struct(db, tbl, next) as link")
+    jumped = join_skewed(unfinished, ahead, "link", salt_by="position").withColumns(
+        {
+            "final_key": F.col("ahead.final_key"),
+            "hops": F.expr("hops + ahead.hops"),
+            "next": F.col("ahead.next"),
+        }
     )
-    return links.where("next is null").unionByName(jumped.drop("ahead"))
+    return links.where("next is null").unionByName(jumped.drop("link", "ahead"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from lakemirror.frames import evaluate_once
 from lakemirror.functions.conversion import converted_sql
 from lakemirror.functions.sql_text import identifier, literal
-from lakemirror.model import TableName, TargetColumn, TargetSchema
+from lakemirror.model import TargetColumn, TargetSchema
 from lakemirror.operators.catalog import primary_keys
 from lakemirror.operators.events import KEY_IMAGE, TABLE, distinct_events, row_events
 from lakemirror.operators.lookup import join_lookup
-from lakemirror.operators.routing import is_listed, table_events
+from lakemirror.operators.routing import Tables, is_listed, table_events
 
 ROW_KEY = (*TABLE, "row_key")
 KEY_SEPARATOR = "|"
@@ -30,21 +30,18 @@ def with_row_key(events: DataFrame) -> DataFrame:
 
 
 def with_catalog_key(
-    events: DataFrame, columns: DataFrame, tables: Collection[TableName] | None = None
+    events: DataFrame, columns: DataFrame, tables: Tables | None = None
 ) -> DataFrame:
     """:func:`with_row_key` by the catalog's primary keys, for ``tables`` or for every table."""
-    if tables is None:
-        return with_row_key(join_lookup(events, primary_keys(columns), TABLE, "left"))
-    # At most one short row per listed table, and the list was bounded when it was read.
-    listed_keys = F.broadcast(primary_keys(columns.where(is_listed(tables))))
-    return with_row_key(events.join(listed_keys, list(TABLE), "left"))
+    wanted = columns if tables is None else columns.where(is_listed(tables))
+    return with_row_key(join_lookup(events, primary_keys(wanted), TABLE, "left"))
 
 
 def keyed_events(
     messages: DataFrame,
     columns: DataFrame,
     ops: Sequence[str],
-    tables: Collection[TableName] | None = None,
+    tables: Tables | None = None,
     images: Sequence[str] = KEY_IMAGE,
 ) -> DataFrame:
     """The row events with one of ``ops`` and a row key, of ``tables`` or of every table."""

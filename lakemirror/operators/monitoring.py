@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemirror.functions.date_math import floor_to, millis_of, to_millis
-from lakemirror.model import LOG_START, Position, TableName
+from lakemirror.model import LOG_START, Position
 from lakemirror.operators.events import (
     LOG_ORDER,
     NO_IMAGES,
@@ -19,7 +18,7 @@ from lakemirror.operators.events import (
     commit_day,
 )
 from lakemirror.operators.keys import ROW_KEY
-from lakemirror.operators.routing import is_listed, table_frame
+from lakemirror.operators.routing import Tables, is_listed, table_frame
 from lakemirror.session import cut_lineage
 
 # Percentiles are off by at most one rank in this many.
@@ -39,7 +38,7 @@ def log_end(messages: DataFrame) -> Position:
     return Position(last.file_no, last.pos, last.row_no + 1) if last else LOG_START
 
 
-def table_positions(changes: DataFrame, tables: Collection[TableName]) -> DataFrame:
+def table_positions(changes: DataFrame, tables: Tables) -> DataFrame:
     """Each listed table's last change, and how far it lies behind the newest of the whole log."""
     summary = cut_lineage(
         changes.groupBy(*_listed_or_null(tables)).agg(
@@ -56,7 +55,7 @@ def table_positions(changes: DataFrame, tables: Collection[TableName]) -> DataFr
     )
 
 
-def silences(changes: DataFrame, tables: Collection[TableName], longest: timedelta) -> DataFrame:
+def silences(changes: DataFrame, tables: Tables, longest: timedelta) -> DataFrame:
     """Stretches of the log's span, longer than ``longest``, without a change of a listed table."""
     longest_ms = millis_of(longest)
     # No silence fits inside a slot, so each slot's first and last change are all that matter.
@@ -143,6 +142,6 @@ def hottest_keys(changes: DataFrame, top: int) -> DataFrame:
     )
 
 
-def _listed_or_null(tables: Collection[TableName]) -> list[Column]:
+def _listed_or_null(tables: Tables) -> list[Column]:
     """Grouping columns under which all tables that aren't listed count as one."""
     return [F.when(is_listed(tables), F.col(name)).alias(name) for name in TABLE]

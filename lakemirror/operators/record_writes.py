@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions.names import folder_name_sql
 from lakemirror.functions.sql_text import identifier
+from lakemirror.operators.skew import join_skewed
 
 INSERT, UPSERT, DELETE = "insert", "upsert", "delete"
 # An insert that doesn't look its keys up: faster, and a stored key is then there twice.
@@ -129,10 +130,11 @@ def net_changes(old: DataFrame, new: DataFrame, layout: RecordLayout) -> DataFra
 
 def with_key_count(records: DataFrame, layout: RecordLayout) -> DataFrame:
     """Add ``key_records``: how many records have the same key, which appends allow."""
-    counts = records.groupBy(*layout.key).agg(F.expr("count(*) as key_records"))
-    # Shuffled once more, so that adaptive execution may split a key that has very many records.
-    repeated = counts.where("key_records > 1").hint("rebalance")
-    return records.join(repeated, layout.key, "left").fillna({"key_records": 1})
+    keyed = records.withColumn("__key", F.struct(*layout.key))
+    repeated = keyed.groupBy("__key").count().where("count > 1").toDF("__key", "key_records")
+    order = ", ".join(map(identifier, layout.order))
+    counted = join_skewed(keyed, repeated, "__key", order, "left", counted_in="key_records")
+    return counted.drop("__key").fillna({"key_records": 1})
 
 
 def _by_batch(layout: RecordLayout) -> WindowSpec:

@@ -30,18 +30,25 @@ UNROUTED, UNSUPPORTED = "unrouted", "unsupported"
 # Where the rows of many tables are stored together, each table lies in one of these partitions.
 TABLE_PARTITION_SQL = f"pmod(hash(db, tbl), {HASH_PARTITIONS})"
 
+# Some tables: their names or, if they are very many, different rows of ``db`` and ``tbl``.
+Tables = Collection[TableName] | DataFrame
 
-def is_listed(tables: Collection[TableName]) -> Column:
-    """Whether ``db`` and ``tbl`` name one of ``tables``. A set lookup, not a join; never null."""
+
+def is_listed(tables: Tables) -> Column:
+    """Whether ``db`` and ``tbl`` name one of ``tables``; never null. Names need no join."""
+    name = f"concat(db, {literal(NAME_SEPARATOR)}, tbl)"
+    if isinstance(tables, DataFrame):
+        return F.expr(f"coalesce({name}, '')").isin(tables.selectExpr(name))
     # The test of ``tbl`` alone adds nothing but a filter that a Parquet scan can use.
     by_table = is_one_of_sql("tbl", sorted({tbl for _, tbl in tables}))
-    name = f"concat(db, {literal(NAME_SEPARATOR)}, tbl)"
     by_name = is_one_of_sql(name, map(NAME_SEPARATOR.join, tables))
     return F.expr(f"db is not null and tbl is not null and {by_table} and {by_name}")
 
 
-def table_frame(spark: SparkSession, tables: Collection[TableName]) -> DataFrame:
+def table_frame(spark: SparkSession, tables: Tables) -> DataFrame:
     """``tables`` as rows of ``db`` and ``tbl``."""
+    if isinstance(tables, DataFrame):
+        return tables
     return local_frame(spark, tables, "db string, tbl string")
 
 
@@ -53,13 +60,14 @@ def table_partitions(tables: DataFrame) -> list[str]:
 
 def table_events(
     messages: DataFrame,
-    tables: Collection[TableName],
+    tables: Tables,
     ops: Sequence[str] | None = None,
     images: Sequence[str] = BOTH_IMAGES,
 ) -> DataFrame:
     """The row events of ``tables`` that have one of ``ops``, or any op."""
-    candidates = mentioning(messages, "table", {table.tbl for table in tables})
-    return row_events(candidates, ops, images).where(is_listed(tables))
+    if not isinstance(tables, DataFrame):
+        messages = mentioning(messages, "table", {table.tbl for table in tables})
+    return row_events(messages, ops, images).where(is_listed(tables))
 
 
 def applied_ops(mode: StartMode, deletes: DeleteMode) -> list[str]:

@@ -64,7 +64,7 @@ def unrouted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             *_counts_by_kind(),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
-            route().isin([table.route for table in listed]).alias("route_clash"),
+            route().isin(table_frame(spark, listed).select(route())).alias("route_clash"),
         )
     )
 

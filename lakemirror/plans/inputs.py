@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.model import STAMP_COLUMN, KeyMode, TableName, TargetSchema
 from lakemirror.operators.catalog import existing_columns
+from lakemirror.operators.routing import Tables
 from lakemirror.sinks.target import TargetOptions
-from lakemirror.sources.catalog import catalog_columns, catalog_tables, table_list
+from lakemirror.sources.catalog import catalog_columns, catalog_tables, listed_tables, table_list
 from lakemirror.sources.change_log import read_messages, stream_messages
 from lakemirror.streaming.runner import StreamRun
 
@@ -109,7 +110,10 @@ class Inputs:
     def message_stream(self) -> DataFrame:
         return stream_messages(self.spark, self.path("change_log"))
 
-    def listed(self) -> list[TableName]:
+    def listed(self) -> Tables:
+        return listed_tables(self.table("sync_list"))
+
+    def to_sync(self) -> list[TableName]:
         return table_list(self.table("sync_list"))
 
     def tables(self) -> DataFrame:

@@ -47,7 +47,7 @@ _WIDENED_MEMBERS = declared(
 def sync_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop and create the target of every listed table, and show the columns each one got."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    statuses = create_targets(inputs.existing_columns(), inputs.listed(), warehouse, drop=True)
+    statuses = create_targets(inputs.existing_columns(), inputs.to_sync(), warehouse, drop=True)
     return describe_targets(warehouse, statuses)
 
 
@@ -223,7 +223,7 @@ def _sync_listed(
     inputs: Inputs, warehouse: Warehouse, stamp: datetime, options: TargetOptions = DEFAULT_OPTIONS
 ) -> dict[TableName, Target]:
     stream, run = inputs.message_stream(), catch_up(warehouse.location)
-    columns, tables = inputs.existing_columns(), inputs.listed()
+    columns, tables = inputs.existing_columns(), inputs.to_sync()
     return sync_tables(stream, columns, tables, warehouse, run, options=options, stamp=stamp)
 
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lakemirror.frames import collect_bounded
 from lakemirror.model import TableName
 
-# Each listed table has a plan of its own in every batch. Beyond this, sync whole databases.
+# The listed sync keeps each table's schema in memory and commits each table on its own.
 MAX_LISTED_TABLES = 10_000
 
 _TABLE_NAMES = ("lower(table_schema) as db", "lower(table_name) as tbl")
@@ -29,7 +28,19 @@ def catalog_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def listed_tables(rows: DataFrame) -> list[TableName] | DataFrame:
+    """The distinct tables named by rows of ``db_name`` and ``table_name``, for reports.
+
+    A short list comes as names, which filter the log without a join. A long one stays a table.
+    """
+    names = rows.selectExpr("lower(db_name) as db", "lower(table_name) as tbl").distinct()
+    first = names.take(MAX_LISTED_TABLES + 1)
+    return names if len(first) > MAX_LISTED_TABLES else sorted(TableName(*row) for row in first)
+
+
 def table_list(rows: DataFrame) -> list[TableName]:
-    """The distinct tables named by rows of ``db_name`` and ``table_name``."""
-    names = rows.selectExpr("lower(db_name)", "lower(table_name)").distinct()
-    return sorted(TableName(*row) for row in collect_bounded(names, MAX_LISTED_TABLES, "tables"))
+    """:func:`listed_tables` for a sync that gives each of them a target of its own."""
+    tables = listed_tables(rows)
+    if isinstance(tables, DataFrame):
+        raise ValueError(f"more than {MAX_LISTED_TABLES} tables are listed; sync whole databases")
+    return tables

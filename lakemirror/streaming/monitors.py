@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from lakemirror.functions import ddl
 from lakemirror.functions.date_math import millis_of
 from lakemirror.functions.sql_text import is_one_of_sql, look_up_sql
-from lakemirror.model import StartMode, TableName
+from lakemirror.model import StartMode
 from lakemirror.operators.events import (
     CHANGE_OPS,
     NO_IMAGES,
@@ -21,7 +20,14 @@ from lakemirror.operators.events import (
     commit_hour,
 )
 from lakemirror.operators.monitoring import lag_ms
-from lakemirror.operators.routing import UNROUTED, UNSUPPORTED, is_listed, row_action, table_events
+from lakemirror.operators.routing import (
+    UNROUTED,
+    UNSUPPORTED,
+    Tables,
+    is_listed,
+    row_action,
+    table_events,
+)
 from lakemirror.operators.schema_changes import with_statement
 from lakemirror.sinks.versioned import Folding, VersionedTable
 from lakemirror.streaming.runner import StreamRun, append_each_batch
@@ -78,7 +84,7 @@ class Monitors:
         run.for_each_batch(counts, lambda changed, _: self.progress.append(changed), "update")
 
     def log_events(
-        self, messages: DataFrame, tables: Collection[TableName], run: StreamRun
+        self, messages: DataFrame, tables: Tables, run: StreamRun
     ) -> None:
         """Count what an incremental sync does with each table's events, and raise alerts."""
 
@@ -96,7 +102,7 @@ class Monitors:
     def watch_lag(
         self,
         messages: DataFrame,
-        tables: Collection[TableName],
+        tables: Tables,
         slow_after: timedelta,
         run: StreamRun,
     ) -> None:
@@ -115,7 +121,7 @@ class Monitors:
         append_each_batch(self.lag, messages, hourly, run)
 
 
-def _action(tables: Collection[TableName]) -> Column:
+def _action(tables: Tables) -> Column:
     of_statement = F.expr(look_up_sql(ddl.ddl_class_sql("ddl"), _DDL_ACTIONS))
     of_listed = F.nvl2("op", row_action(StartMode.INCREMENTAL), of_statement)
     return F.when(is_listed(tables), of_listed).otherwise(UNROUTED)

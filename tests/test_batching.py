@@ -38,7 +38,7 @@ def stream(spark, inputs, tmp_path):
 
 
 def test_sync_of_listed_tables(spark, inputs, stream, warehouse, run):
-    columns, tables = inputs.existing_columns(), inputs.listed()
+    columns, tables = inputs.existing_columns(), inputs.to_sync()
     targets = sync_tables(stream, columns, tables, warehouse, run, stamp=STAMP)
     cells = union_all(spark, (target.cells() for target in targets.values()), CELL_SCHEMA)
     assert_matches_sql(cells, _STATEMENTS["sync_all_tables_stream"], inputs.data_dir)

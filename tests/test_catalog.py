@@ -1,13 +1,17 @@
 """Target definitions from the source's catalog."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakemirror.frames import local_frame
 from lakemirror.model import TableName
 from lakemirror.operators import catalog
 from lakemirror.operators.routing import table_frame
+from lakemirror.plans import events, monitoring
+from lakemirror.plans.result_sql import result_statements
 from lakemirror.sources.catalog import table_list
 from tests.builders import column_catalog, rows_of
+from tests.duck import assert_matches_sql
 
 _TABLES = {"Shop.Item": "*Shop_ID int, note blob, *s`ku varchar(9)", "ops.trail": "line text"}
 
@@ -66,3 +70,20 @@ def test_stamp_displaces_a_column_of_its_name(spark):
 def test_table_may_be_listed_any_number_of_times(spark):
     entries = spark.range(10_001).selectExpr("'Shop' as db_name", "'item' as table_name")
     assert table_list(entries) == [TableName("shop", "item")]
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        events.quarantine_bad_messages,
+        events.route_events_by_table,
+        events.unrouted_tables,
+        monitoring.sync_event_log_stream,
+        monitoring.sync_positions,
+        monitoring.silent_table_alerts,
+        monitoring.hot_keys,
+    ],
+)
+def test_reports_join_a_list_that_is_too_long_to_collect(spark, data_dir, monkeypatch, plan):
+    monkeypatch.setattr("lakemirror.sources.catalog.MAX_LISTED_TABLES", 3)
+    assert_matches_sql(plan(spark, data_dir), result_statements()[plan.__name__], data_dir)

@@ -29,8 +29,8 @@ def test_each_column_gets_the_first_type_that_fits_and_keeps_it(spark, warehouse
     assert widen_columns(target, message_frame(spark, log)) == []
     assert target.table.commit().version == 3
 
-    later = [statement(1, "ALTER TABLE item ADD f INT"), update(6, {"id": 2, "b": 2**63, "f": 2**33})]
-    sync.apply(message_frame(spark, later))
+    late = statement(1, "ALTER TABLE item ADD f INT")
+    sync.apply(message_frame(spark, [late, update(6, {"id": 2, "b": 2**63, "f": 2**33})]))
     assert rows_of(target.read().drop(STAMP_COLUMN)) == [
         (1, 2**31, Decimal(2**64), 1.5, "x", 6, 2**40),
         (2, 1, Decimal(2**63), 3.0, "012", 5, 2**33),
