@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.llm.tables import Store, join_skewed
+from lakemirror.llm.tables import Store
+from lakemirror.operators.skew import join_skewed
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:

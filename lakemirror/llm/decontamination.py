@@ -169,7 +169,8 @@ def find_contamination(
             ids, shingles = block["item_id"].to_pylist(), Ragged.of_lists(block["shingles"])
             index = ItemIndex(ids, shingles, rule)
             if number < passes - 1:
-                texts = stored(_search(texts, index, rule, ["kept", "text"]), "searched")
+                texts = _search(texts, index, rule, ["kept", "text"])
+                texts = store(texts) if number < passes - 2 else stored(texts, "searched")
     searched = _search(texts, index, rule, ["kept"]).selectExpr(
         "kept", "cardinality(matches) > 0 as contaminated", "sort_array(matches) as matches"
     )

@@ -6,10 +6,11 @@ partners in the inverted lists of these first elements. *Light* sets enumerate t
 subsets, which are more numerous but far more selective. The boundary minimises the estimated cost
 of both together.
 
-No list is ever expanded into pairs. Lists that have the same leading member merge into a block, so
-that a group of near copies meets about once and not once per element. Blocks are cut into tiles
-of bounded size. A task counts the overlaps within a tile and reports, for each set, only how many
-links it has there and the lowest set that it is connected with.
+No list is ever expanded into pairs. *Twins*, which differ only in elements that no other set has,
+as the copies of a template do, enter the join as one. Lists that have the same leading member merge
+into a block, so that a group of near copies meets about once and not once per element. Blocks are
+cut into tiles of bounded size. A task counts the overlaps within a tile and reports, for each set,
+only how many links it has there and the lowest set that it is connected with.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import collect_bounded, evaluate_once
-from lakemirror.llm.tables import Store, join_skewed
+from lakemirror.llm.tables import Store
 from lakemirror.llm.words import Ragged, find_sorted
+from lakemirror.operators.skew import join_skewed
 
 # Larger sets are always heavy, so that the subsets of one set fit into a row.
 _MAX_LIGHT_SIZE = 2048
@@ -63,18 +65,15 @@ def link_sets(sets: DataFrame, join: SetJoin, store: Store) -> DataFrame:
     ``connected`` have the same components as the links themselves.
     """
     ranked = store(_rank_elements(sets, join, store))
-    # Different sets that are more than half alike share two elements; others may share only one.
-    if join.percent <= 50:
-        boundary = 0
-    else:
-        boundary = cheapest_boundary(ranked) if join.boundary is None else join.boundary
-    members = store(_block_members(store(_postings(ranked, boundary, join)), store))
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, join.percent)
-
-    tiles = _tiles(ranked, members, join, store).groupBy("block", "low", "high")
-    return store(tiles.applyInArrow(link_tile, "set_id bigint, connected bigint, links bigint"))
+    stand_ins = store(
+        ranked.groupBy("twin_key").agg(
+            *(F.min("set_id").alias("set_id"), F.sum("weight").alias("weight")),
+            *(F.first(name).alias(name) for name in ("size", "spare", "shared", "list_entries")),
+            F.count("*").alias("twins"),
+        )
+    )
+    found = _link_stand_ins(stand_ins, join, store)
+    return found.union(store(_links_of_twins(ranked, stand_ins, found, join)))
 
 
 def cheapest_boundary(ranked: DataFrame) -> int:
@@ -94,7 +93,7 @@ def _rank_elements(sets: DataFrame, join: SetJoin, store: Store) -> DataFrame:
     """Each set's ``shared`` elements, rarest first, if they are enough for a link.
 
     A link can do without ``spare`` of them. ``list_entries`` is the length of the inverted lists
-    that the set would scan.
+    that the set would scan. Twins have the same ``twin_key``.
     """
     entries = sets.selectExpr("set_id", "explode(elements) as element")
     holders = store(entries.groupBy("element").count().where("count > 1"))
@@ -113,6 +112,42 @@ def _rank_elements(sets: DataFrame, join: SetJoin, store: Store) -> DataFrame:
             *("set_id", "weight", "size", "spare", "entries.element as shared"),
             "aggregate(slice(entries.count, 1, spare + 1), 0L, (a, b) -> a + b) as list_entries",
         )
+        .withColumn("twin_key", F.array(F.xxhash64("size", "shared"), F.xxhash64("shared")))
+    )
+
+
+def _link_stand_ins(ranked: DataFrame, join: SetJoin, store: Store) -> DataFrame:
+    # Different sets that are more than half alike share two elements; others may share only one.
+    if join.percent <= 50:
+        boundary = 0
+    else:
+        boundary = cheapest_boundary(ranked) if join.boundary is None else join.boundary
+    members = store(_block_members(store(_postings(ranked, boundary, join)), store))
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, join.percent)
+
+    tiles = _tiles(ranked, members, join, store).groupBy("block", "low", "high")
+    return store(tiles.applyInArrow(link_tile, "set_id bigint, connected bigint, links bigint"))
+
+
+def _links_of_twins(
+    ranked: DataFrame, stand_ins: DataFrame, found: DataFrame, join: SetJoin
+) -> DataFrame:
+    """Twins have the links ``found`` for their stand-in, and all or none link with each other."""
+    are_linked = f"100 * cardinality(shared) >= {join.percent} * (2 * size - cardinality(shared))"
+    families = (
+        stand_ins.where("twins > 1")
+        .selectExpr("twin_key", "twins", "set_id", "weight", f"{are_linked} as are_linked")
+        .join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+        .selectExpr("twin_key", "twins", "struct(set_id, weight, are_linked, links) as family")
+    )
+    within = "if(family.are_linked, family.weight - weight, 0)"
+    beyond = "if(set_id = family.set_id, 0, coalesce(family.links, 0))"
+    return (
+        join_skewed(ranked, families, "twin_key", "set_id", counted_in="twins")
+        .selectExpr("set_id", "family.set_id as connected", f"{within} + {beyond} as links")
+        .where("links > 0")
     )
 
 

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and a join of large tables that splits hot keys."""
+"""Intermediate tables in the shared folder, which outlive any executor."""
 
 from __future__ import annotations
 
@@ -13,13 +13,9 @@ from lakemirror.session import new_work_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-# A key outside the most frequent ones has at most one row in this many.
-_HOT_KEYS = 100_000
-_ROWS_PER_SALT = 200
-
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into a table that stays, as a result may be read at any time."""
     return _written(rows, new_work_folder(rows.sparkSession, purpose))
 
 
@@ -39,38 +35,6 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.monotonically_increasing_id())
 
 
-def join_skewed(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    salt_by: str,
-    how: str = "inner",
-    counted_in: str | None = None,
-) -> DataFrame:
-    """Join ``rows`` with a ``lookup`` of any size that has one row per ``key``.
-
-    The rows of the most frequent keys are dealt out by ``salt_by``, and only those keys are
-    repeated in the lookup. If the lookup has the number of rows per key, ``counted_in`` names that
-    column and saves counting them.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if counted_in:
-        counts = lookup.select(key, F.col(counted_in).alias("count"))
-    else:
-        counts = rows.groupBy(key).count()
-    hot = F.broadcast(
-        counts.where(f"count > {_ROWS_PER_SALT}")
-        .orderBy(F.desc("count"), key)
-        .limit(_HOT_KEYS)
-        .selectExpr(key, f"int(least(ceil(count / {_ROWS_PER_SALT}), {partitions})) as _salts")
-    )
-    salt = f"pmod(hash({salt_by}), coalesce(_salts, 1)) as _salt"
-    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1)) as _salt"
-    salted = rows.join(hot, key, "left").selectExpr("* except (_salts)", salt)
-    repeated = lookup.join(hot, key, "left").selectExpr("* except (_salts)", every_salt)
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
-
-
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import collect_bounded
 from lakemirror.llm.segments import ExtremeValues, Segment, maximal_segments
-from lakemirror.llm.tables import Store, join_skewed, scratch
+from lakemirror.llm.tables import Store, scratch
 from lakemirror.llm.texts import DOC_ID, Columns, annotate, kept, map_slices, unpacked, whole_text
 from lakemirror.llm.words import Words, find_sorted, hashes
+from lakemirror.operators.skew import join_skewed
 
 _FOLDS = 3
 # The calibration sees the logarithm of the evidence in steps of this size, so at most this many.

@@ -10,7 +10,7 @@ from lakemirror.llm import plans
 from lakemirror.llm.components import connected_components
 from lakemirror.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from lakemirror.llm.set_join import SetJoin, cheapest_boundary
-from lakemirror.llm.tables import join_skewed, scratch
+from lakemirror.llm.tables import scratch
 from lakemirror.plans.result_sql import result_statements
 from tests.builders import rows_of
 from tests.duck import assert_matches_sql
@@ -61,6 +61,18 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, join):
     assert rows_of(found) == _all_pairs(texts, join.percent)
 
 
+def test_filled_templates_link_with_each_other_or_only_with_the_template(spark):
+    chance = random.Random(2)
+    template, absent = prose(chance, 34), prose(chance, 34)
+    texts = [template] + [
+        words + [f"own{length}_{number}"] * length
+        for words in (template, absent)
+        for length in (1, 8, 20)
+        for number in (1, 2, 3, 3)
+    ]
+    assert rows_of(near_duplicates(documents(spark, texts))) == _all_pairs(texts, 75)
+
+
 def test_threshold_is_inclusive_and_only_ascii_case_is_ignored(spark):
     texts = ["a b c d e f g", "A\tB c d e f g h", "a b c d e f", "É", "é", " ", " "]
     assert rows_of(near_duplicates(documents(spark, texts)), "doc_id", "component_id") == [
@@ -93,19 +105,6 @@ def test_long_chain_becomes_one_component(spark):
     assert found == [*((node, 1) for node in range(1, 300)), (500, 500), (501, 500)]
 
 
-def test_hot_key_is_dealt_to_several_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) as key")
-    lookup = session.range(100).selectExpr("id as key", "-id as value")
-    joined = join_skewed(rows, lookup, "key", "id", "left")
-
-    assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
-    placed = joined.selectExpr("key", "spark_partition_id() as task").where("key = 0")
-    assert placed.distinct().count() > 3
-
-
 def test_sample_groups_equal_sql(spark, data_dir):
     statement = result_statements(plans.SQL_FOLDER)["near_duplicate_groups"]
     assert_matches_sql(plans.near_duplicate_groups(spark, data_dir), statement, data_dir)
