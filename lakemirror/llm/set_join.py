@@ -8,9 +8,8 @@ of both together.
 
 No list is ever expanded into pairs. *Twins*, which differ only in elements that no other set has,
 as the copies of a template do, enter the join as one. Lists that have the same leading member merge
-into a block, so that a group of near copies meets about once and not once per element. Blocks are
-cut into tiles of bounded size. A task counts the overlaps within a tile and reports, for each set,
-only how many links it has there and the lowest set that it is connected with.
+into a block, so that a group of near copies meets about once and not once per element, and
+:mod:`lakemirror.llm.set_blocks` finds the links within the blocks.
 """
 
 from __future__ import annotations
@@ -18,34 +17,30 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import collect_bounded, evaluate_once
+from lakemirror.llm.set_blocks import TileSize, link_blocks
 from lakemirror.llm.tables import Store
-from lakemirror.llm.words import Ragged, find_sorted
 from lakemirror.operators.skew import join_skewed
 
 # Larger sets are always heavy, so that the subsets of one set fit into a row.
 _MAX_LIGHT_SIZE = 2048
 # Scanning an entry of an inverted list within a task, compared with shuffling a row.
 _SCAN_COST = 0.02
-_LISTS_PER_PRODUCT = 4096
 
 
 @dataclass(frozen=True)
 class SetJoin:
     """Two sets link if their intersection is at least ``percent`` of their union.
 
-    Each side of a tile has about ``tile_sets`` sets or ``tile_elements`` elements at most.
-    ``boundary`` overrides the size up to which sets are light. These change only the cost.
+    ``tile`` bounds what one task compares at a time, and ``boundary`` overrides the size up to
+    which sets are light. These two change only the cost.
     """
 
     percent: int = 75
-    tile_sets: int = 512
-    tile_elements: int = 1_000_000
+    tile: TileSize = TileSize()
     boundary: int | None = None
 
     def __post_init__(self) -> None:
@@ -123,12 +118,7 @@ def _link_stand_ins(ranked: DataFrame, join: SetJoin, store: Store) -> DataFrame
     else:
         boundary = cheapest_boundary(ranked) if join.boundary is None else join.boundary
     members = store(_block_members(store(_postings(ranked, boundary, join)), store))
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, join.percent)
-
-    tiles = _tiles(ranked, members, join, store).groupBy("block", "low", "high")
-    return store(tiles.applyInArrow(link_tile, "set_id bigint, connected bigint, links bigint"))
+    return link_blocks(ranked, members, join.percent, join.tile, store)
 
 
 def _links_of_twins(
@@ -179,83 +169,3 @@ def _block_members(postings: DataFrame, store: Store) -> DataFrame:
     lists = store(lists.where("members > 1 and is_sought"))
     members = join_skewed(postings, lists, "key", "set_id", counted_in="members")
     return members.select("block", "set_id", "size").distinct()
-
-
-def _tiles(ranked: DataFrame, members: DataFrame, join: SetJoin, store: Store) -> DataFrame:
-    """Deal each block's sets into sides, and copy each side into a tile with every side."""
-    sides = f"ceil(greatest(count(*) / {join.tile_sets}, sum(size) / {join.tile_elements}))"
-    blocks = members.groupBy("block").agg(
-        F.expr(f"int(least({sides}, count(*))) as sides"), F.count("*").alias("members")
-    )
-    # A set is in no more blocks than it has keys.
-    blocks_of_sets = (
-        join_skewed(members, store(blocks), "block", "set_id", counted_in="members")
-        .groupBy("set_id")
-        .agg(F.expr("collect_list(struct(block, sides)) as blocks"))
-    )
-    carried = ("block", "set_id", "weight", "size", "shared")
-    return (
-        ranked.join(blocks_of_sets, "set_id")
-        .selectExpr("*", "inline(blocks)")
-        .selectExpr(
-            *carried,
-            "filter(blocks.block, other -> other < block) as earlier_blocks",
-            "int(pmod(xxhash64(set_id), sides)) as side",
-            "explode(sequence(0, sides - 1)) as facing",
-        )
-        .selectExpr(
-            *(*carried, "earlier_blocks", "side"),
-            *("least(side, facing) as low", "greatest(side, facing) as high"),
-        )
-    )
-
-
-def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """The links between a tile's two sides. Sets that share an earlier block are left to that."""
-    is_diagonal = tile["low"][0] == tile["high"][0]
-    left, right = (tile.filter(pc.equal(tile["side"], tile[end])) for end in ("low", "high"))
-    left_ids, right_ids = left["set_id"].to_numpy(), right["set_id"].to_numpy()
-    shared = _overlaps(left["shared"], right["shared"])
-    unions = left["size"].to_numpy()[:, None] + right["size"].to_numpy() - shared
-    is_same = left_ids[:, None] == right_ids
-    is_linked = (100 * shared >= percent * unions) & ~is_same
-    is_linked &= _overlaps(left["earlier_blocks"], right["earlier_blocks"]) == 0
-
-    left_lowest, right_lowest = _lowest_connected(is_linked | is_same, left_ids, right_ids)
-    found = np.array([left_ids, left_lowest, is_linked @ right["weight"].to_numpy()])
-    if not is_diagonal:
-        found = np.hstack([found, [right_ids, right_lowest, left["weight"].to_numpy() @ is_linked]])
-    return pa.table(list(found[:, found[2] > 0]), ["set_id", "connected", "links"])
-
-
-def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """How many elements each left set shares with each right one.
-
-    The inverted lists of both sides become rows of ones and zeros, which a matrix product scans.
-    """
-    sides = Ragged.of_lists(left), Ragged.of_lists(right)
-    common = np.intersect1d(*(side.values for side in sides))
-    entries = [(find_sorted(common, side.values), side.owners, len(side)) for side in sides]
-    counts = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(common), _LISTS_PER_PRODUCT):
-        end = min(first + _LISTS_PER_PRODUCT, len(common))
-        matrices = []
-        for lists, owners, width in entries:
-            inside = (first <= lists) & (lists < end)
-            matrices.append(np.zeros((end - first, width), np.float32))
-            matrices[-1][lists[inside] - first, owners[inside]] = 1
-        counts += (matrices[0].T @ matrices[1]).astype(np.int64)
-    return counts
-
-
-def _lowest_connected(
-    is_linked: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pass the lowest id back and forth along the links until nothing changes."""
-    none = np.iinfo(np.int64).max
-    while True:
-        right = np.minimum(right, np.where(is_linked, left[:, None], none).min(0, initial=none))
-        lowered = np.minimum(left, np.where(is_linked, right, none).min(1, initial=none))
-        if np.array_equal(lowered, left):
-            return left, right
-        left = lowered

@@ -9,6 +9,7 @@ from lakemirror.frames import local_frame
 from lakemirror.llm import plans
 from lakemirror.llm.components import connected_components
 from lakemirror.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from lakemirror.llm.set_blocks import TileSize, link_blocks
 from lakemirror.llm.set_join import SetJoin, cheapest_boundary
 from lakemirror.llm.tables import scratch
 from lakemirror.plans.result_sql import result_statements
@@ -48,8 +49,8 @@ def _all_pairs(texts, percent):
     "join",
     [
         SetJoin(),
-        SetJoin(boundary=0, tile_sets=4),
-        SetJoin(boundary=25, tile_elements=300),
+        SetJoin(boundary=0, tile=TileSize(sets=4)),
+        SetJoin(boundary=25, tile=TileSize(elements=300)),
         SetJoin(boundary=1000),
         SetJoin(percent=40),
     ],
@@ -73,6 +74,25 @@ def test_filled_templates_link_with_each_other_or_only_with_the_template(spark):
     assert rows_of(near_duplicates(documents(spark, texts))) == _all_pairs(texts, 75)
 
 
+def test_large_group_with_a_tight_core_and_a_loose_fringe(spark):
+    chance = random.Random(3)
+    base, spare_words, texts = prose(chance, 150), prose(chance, 3), []
+    for edits in [1, 2, 2, 3, 6] * 60:
+        changes = {chance.randrange(150): chance.choice(spare_words) for _ in range(edits)}
+        texts.append([changes.get(place, word) for place, word in enumerate(base)])
+    found = near_duplicates(documents(spark, texts), join=SetJoin(tile=TileSize(sets=32)))
+    assert rows_of(found) == _all_pairs(texts, 75)
+
+
+def test_clique_is_counted_without_any_tile(spark):
+    all_but_one = "array_remove(sequence(0L, 99L), id) as shared"
+    sets = spark.range(100).selectExpr("id as set_id", "2L as weight", "99L as size", all_but_one)
+    members = sets.selectExpr("0L as block", "set_id", "size")
+    with scratch(spark, "test") as store:
+        found = rows_of(link_blocks(sets, members, 75, TileSize(sets=4), store))
+    assert found == [(set_id, 0, 198) for set_id in range(100)]
+
+
 def test_threshold_is_inclusive_and_only_ascii_case_is_ignored(spark):
     texts = ["a b c d e f g", "A\tB c d e f g h", "a b c d e f", "É", "é", " ", " "]
     assert rows_of(near_duplicates(documents(spark, texts)), "doc_id", "component_id") == [
