@@ -71,9 +71,13 @@ def link_sets(sets: DataFrame, join: SetJoin, store: Store) -> DataFrame:
     return found.union(store(_links_of_twins(ranked, stand_ins, found, join)))
 
 
-def cheapest_boundary(ranked: DataFrame) -> int:
-    """The size up to which enumerating subsets saves most, compared with scanning lists."""
-    subsets, lists = "(spare + 2) * (spare + 1) / 2", f"spare + 1 + {_SCAN_COST}D * list_entries"
+def cheapest_boundary(ranked: DataFrame, total_sets: int) -> int:
+    """The size up to which enumerating subsets saves most, compared with scanning lists.
+
+    Lists are merged before they are scanned, so no set meets more partners than there are sets.
+    """
+    subsets = "(spare + 2) * (spare + 1) / 2"
+    lists = f"spare + 1 + {_SCAN_COST}D * least(list_entries, {total_sets})"
     savings = (
         ranked.where(f"size <= {_MAX_LIGHT_SIZE}")
         .groupBy("size")
@@ -115,8 +119,10 @@ def _link_stand_ins(ranked: DataFrame, join: SetJoin, store: Store) -> DataFrame
     # Different sets that are more than half alike share two elements; others may share only one.
     if join.percent <= 50:
         boundary = 0
+    elif join.boundary is None:
+        boundary = cheapest_boundary(ranked, ranked.count())
     else:
-        boundary = cheapest_boundary(ranked) if join.boundary is None else join.boundary
+        boundary = join.boundary
     members = store(_block_members(store(_postings(ranked, boundary, join)), store))
     return link_blocks(ranked, members, join.percent, join.tile, store)
 

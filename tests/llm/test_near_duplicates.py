@@ -109,12 +109,14 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 
 def test_boundary_follows_the_cost_of_scanning(spark):
-    def boundary(*sets):
-        return cheapest_boundary(local_frame(spark, sets, "size int, spare int, list_entries int"))
+    def boundary(*sets, total_sets=10**9):
+        ranked = local_frame(spark, sets, "size int, spare int, list_entries int")
+        return cheapest_boundary(ranked, total_sets)
 
     assert boundary((10, 2, 6), (400, 100, 200)) == 0
     assert boundary((10, 2, 50_000), (400, 100, 200)) == 10
     assert boundary((10, 2, 6), (400, 100, 5_000_000)) == 400
+    assert boundary((10, 2, 6), (400, 100, 5_000_000), total_sets=50_000) == 0
 
 
 def test_long_chain_becomes_one_component(spark):
