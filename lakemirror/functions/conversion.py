@@ -5,8 +5,11 @@ Arguments named ``text``, ``type_column`` and ``name_column`` are SQL expression
 
 from __future__ import annotations
 
-from lakemirror.functions.sql_text import literal
-from lakemirror.model import DEFAULT_ZONE
+from collections import defaultdict
+from collections.abc import Iterable
+
+from lakemirror.functions.sql_text import is_one_of_sql, literal
+from lakemirror.model import DEFAULT_ZONE, TargetColumn
 
 # String columns with this word in their name hold epoch milliseconds as 13 digits.
 TIME_WORD = "time"
@@ -53,6 +56,15 @@ def converted_values_sql(text: str, name_column: str, type_column: str) -> list[
     return values
 
 
+def type_of_sql(name_column: str, columns: Iterable[TargetColumn]) -> str:
+    """The type that a name has among one target's ``columns``; null if it isn't there."""
+    names = defaultdict(list)
+    for column in columns:
+        names[column.type].append(column.name)
+    cases = (f"when {is_one_of_sql(name_column, names[kind])} then '{kind}'" for kind in names)
+    return f"case {' '.join(cases)} end"
+
+
 def is_unfit_sql(text: str, type_column: str) -> str:
     """Whether a value is there and its conversion fails. Never null."""
     tests = {name: f"{_parsed_sql(text, name)} is null" for name in _FORMS}

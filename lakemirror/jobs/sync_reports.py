@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import local_frame, union_all
-from lakemirror.functions.conversion import is_unfit_sql
-from lakemirror.functions.sql_text import identifier, literal, look_up_sql
+from lakemirror.functions.conversion import is_unfit_sql, type_of_sql
+from lakemirror.functions.sql_text import identifier, literal
 from lakemirror.jobs.sync import CREATED, SHARED_JOB
 from lakemirror.model import TARGET_DATABASE, TableName
 from lakemirror.operators.events import POSITION, TABLE
@@ -96,7 +96,7 @@ def lost_values(target: Target) -> DataFrame:
     if schema.added:
         # A late statement may have given an added column a type that its stored texts don't fit.
         values = values.unionByName(target.deciding_cells([c.name for c in schema.added]))
-    target_type = look_up_sql("column_name", {c.name: c.type for c in schema.columns})
+    target_type = type_of_sql("column_name", schema.columns)
     loss = f"""case
         when target_type is null then '{UNKNOWN_COLUMN}'
         when {is_unfit_sql("text", "target_type")} then '{FAILED_CONVERSION}' end"""

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import collect_bounded
-from lakemirror.functions.conversion import WIDE_INTEGER, is_unfit_sql
-from lakemirror.functions.sql_text import identifier, is_one_of_sql, literal, look_up_sql
+from lakemirror.functions.conversion import WIDE_INTEGER, is_unfit_sql, type_of_sql
+from lakemirror.functions.sql_text import identifier, is_one_of_sql, literal
 from lakemirror.jobs.sync_reports import FAILED_CONVERSION, lost_values
 from lakemirror.model import MAX_COLUMNS
 from lakemirror.operators.events import WRITE_OPS, log_order
@@ -53,7 +53,7 @@ def widen_columns(target: Target, messages: DataFrame) -> list[Widening]:
     if not suspects:
         return []
     texts = cut_lineage(_source_texts(target, messages, suspects))
-    old_type = look_up_sql("column_name", {c.name: c.type for c in target.schema.columns})
+    old_type = type_of_sql("column_name", target.schema.columns)
     kinds = map(literal, _WIDER_TYPES)
     choices = (f"if(bool_or({is_unfit_sql('text', kind)}), null, {kind})" for kind in kinds)
     per_column = (

@@ -16,17 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import collect_bounded, local_frame
-from lakemirror.functions.conversion import is_unfit_sql
+from lakemirror.functions.conversion import is_unfit_sql, type_of_sql
 from lakemirror.model import MAX_COLUMNS, TABLE_NO, TargetColumn, TargetSchema
 from lakemirror.operators.catalog import COLUMN
 from lakemirror.operators.events import ALL_OPS, DELETE, LOG_ORDER
-from lakemirror.operators.lookup import Lookup
+from lakemirror.operators.lookup import join_lookup
 from lakemirror.operators.routing import is_listed
 from lakemirror.operators.schema_changes import column_additions
 
 REPORT_FIELDS = "events map<string,bigint>, failed_conversions bigint, unknown_values bigint"
 
 _TYPES_SCHEMA = f"{TABLE_NO} int, column_name string, target_type string"
+_CELLS = f"posexplode_outer(if(op = '{DELETE}', null, image)) as (place, column_name, text)"
 _IS_UNKNOWN = "column_name is not null and target_type is null"
 _IS_UNFIT = is_unfit_sql("text", "target_type")
 
@@ -55,43 +56,52 @@ class TableBatch(NamedTuple):
         return {name: getattr(self, name) for name in names}
 
 
-class BatchSummary:
-    """The batch ``routed``, as the targets with these numbered ``schemas`` see it.
+class BatchSummary(NamedTuple):
+    """The numbered targets' ``schemas`` with the batch's added columns, and their figures.
 
-    ``schemas`` gain the batch's added columns. ``tables`` has the figures of every target that has
-    messages, and under ``None`` those of all other messages.
+    ``tables`` has every target that has messages, and under ``None`` all other messages.
     """
 
-    def __init__(self, routed: DataFrame, schemas: Mapping[int, TargetSchema]) -> None:
-        self.schemas = _widened(routed.where("history_record is not null"), schemas)
-        types = [(n, c.name, c.type) for n, schema in self.schemas.items() for c in schema.columns]
-        self._types = Lookup(local_frame(routed.sparkSession, types, _TYPES_SCHEMA))
-        self.tables = self._figures(routed)
-
-    def lost_values(self, changes: DataFrame, *keep: str) -> DataFrame:
-        """``keep``, ``column_name`` and ``text`` of each value that no column can hold."""
-        lost = self._cells(changes).where(f"{_IS_UNKNOWN} or {_IS_UNFIT}")
-        return lost.selectExpr(*keep, "column_name", "text")
-
-    def _cells(self, routed: DataFrame) -> DataFrame:
-        cells = f"posexplode_outer(if(op = '{DELETE}', null, image)) as (place, column_name, text)"
-        return self._types.join(routed.selectExpr("*", cells), [TABLE_NO, "column_name"], "left")
-
-    def _figures(self, routed: DataFrame) -> dict[int | None, TableBatch]:
-        once = "coalesce(place, 0) = 0"
-        per_op = (f"'{op}', count_if({once} and is_applied and op = '{op}')" for op in ALL_OPS)
-        figures = (
-            f"count_if({once})",
-            f"map_filter(map({', '.join(per_op)}), (_, events) -> events > 0)",
-            f"count_if({once} and is_whole)",
-            f"count_if({_IS_UNFIT})",
-            f"count_if({_IS_UNKNOWN})",
-        )
-        flags = ("image is not null as is_applied", "message is not null as is_whole")
-        cells = self._cells(routed.selectExpr(TABLE_NO, "msg_id", "op", "image", *flags))
-        per_table = cells.groupBy(TABLE_NO).agg(*map(F.expr, figures))
-        rows = collect_bounded(per_table, len(self.schemas) + 1, "tables in one batch")
-        return {number: TableBatch(*counts) for number, *counts in rows}
+    schemas: Mapping[int, TargetSchema]
+    tables: Mapping[int | None, TableBatch]
+
+
+def summarise(routed: DataFrame, schemas: Mapping[int, TargetSchema]) -> BatchSummary:
+    """Sum up a batch for all targets at once."""
+    widened = _widened(routed.where("history_record is not null"), schemas)
+    return BatchSummary(widened, _figures(routed, widened))
+
+
+def unstorable_values(changes: DataFrame, schema: TargetSchema, *keep: str) -> DataFrame:
+    """``keep``, ``column_name`` and ``text`` of each value that ``schema`` cannot hold."""
+    return (
+        changes.selectExpr(*keep, _CELLS)
+        .selectExpr("*", f"{type_of_sql('column_name', schema.columns)} as target_type")
+        .where(f"{_IS_UNKNOWN} or {_IS_UNFIT}")
+        .drop("place", "target_type")
+    )
+
+
+def _figures(
+    routed: DataFrame, schemas: Mapping[int, TargetSchema]
+) -> dict[int | None, TableBatch]:
+    once = "coalesce(place, 0) = 0"
+    per_op = (f"'{op}', count_if({once} and is_applied and op = '{op}')" for op in ALL_OPS)
+    figures = (
+        f"count_if({once})",
+        f"map_filter(map({', '.join(per_op)}), (_, events) -> events > 0)",
+        f"count_if({once} and is_whole)",
+        f"count_if({_IS_UNFIT})",
+        f"count_if({_IS_UNKNOWN})",
+    )
+    flags = ("image is not null as is_applied", "message is not null as is_whole")
+    cells = routed.selectExpr(TABLE_NO, "msg_id", "op", *flags, _CELLS)
+    columns = [(n, c.name, c.type) for n, schema in schemas.items() for c in schema.columns]
+    types = local_frame(routed.sparkSession, columns, _TYPES_SCHEMA)
+    typed = join_lookup(cells, types, [TABLE_NO, "column_name"], "left")
+    per_table = typed.groupBy(TABLE_NO).agg(*map(F.expr, figures))
+    rows = collect_bounded(per_table, len(schemas) + 1, "tables in one batch")
+    return {number: TableBatch(*counts) for number, *counts in rows}
 
 
 def _widened(statements: DataFrame, schemas: Mapping[int, TargetSchema]) -> dict[int, TargetSchema]:

@@ -13,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Small batches spend their time opening files, so even those are shared among the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Every batch runs the same generated code for each table, far more than Spark keeps otherwise.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, which the rows of wide tables would bring about.

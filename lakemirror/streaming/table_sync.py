@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from lakemirror.frames import cached, evaluate_once, local_frame, side_by_side, spread
 from lakemirror.functions.ddl import only_adds_columns_sql
 from lakemirror.model import TABLE_NO, BatchId, StartMode, TableName, stamp_text
-from lakemirror.operators.batch_summary import BatchSummary, TableBatch
+from lakemirror.operators.batch_summary import (
+    BatchSummary,
+    TableBatch,
+    summarise,
+    unstorable_values,
+)
 from lakemirror.operators.events import (
     KEY_IMAGE,
     LOG_ORDER,
@@ -72,7 +77,7 @@ class TableSync:
         """Apply one batch, with at most one commit per target. Targets that have it are skipped."""
         targets = dict(enumerate(self.targets.values()))
         with cached(self._route(messages)) as routed, side_by_side(routed.sparkSession) as start:
-            summary = BatchSummary(routed, {n: target.schema for n, target in targets.items()})
+            summary = summarise(routed, {n: target.schema for n, target in targets.items()})
             if any(figures.kept_whole for figures in summary.tables.values()):
                 start(lambda: self.set_aside.append(_not_applied(routed), batch))
             merge = _Merge(targets, summary, batch, self.stamp, self.is_load)
@@ -209,11 +214,12 @@ class _Merge:
         }
         if not commits:
             return
-        key = layout_of(drafts[min(drafts)]).image_key_sql
-        keyed = changes.where(_is_among(commits)).selectExpr("*", f"{key} as {KEY}")
-        at = f"struct({', '.join(LOG_ORDER)}) as at"
-        lost = self.summary.lost_values(keyed, TABLE_NO, KEY, at, "op").hint("rebalance", TABLE_NO)
-        for number, commit in VersionedTable.add_to_each(tables, commits, lost).items():
+        layout = layout_of(drafts[min(drafts)])
+        key, at = f"{layout.image_key_sql} as {KEY}", f"struct({', '.join(LOG_ORDER)}) as at"
+        own = changes.where(_is_among(commits))
+        lost = unstorable_values(own, layout.schema, TABLE_NO, key, at, "op")
+        written = VersionedTable.add_to_each(tables, commits, lost.hint("rebalance", TABLE_NO))
+        for number, commit in written.items():
             tables[number].log.publish(commit)
 
 
