@@ -31,7 +31,7 @@ from lakemirror.model import (
     TargetSchema,
 )
 from lakemirror.operators.batch_summary import REPORT_FIELDS
-from lakemirror.operators.events import LOG_ORDER_TYPE, POSITION, READ
+from lakemirror.operators.events import LOG_ORDER_TYPE, POSITION
 from lakemirror.operators.key_filter import MAYBE, SURELY_NOT, filter_by_keys, filter_by_keys_sql
 from lakemirror.operators.row_state import (
     DELETED_MS,
@@ -157,12 +157,28 @@ class Target:
     def progress_after(self, changes: DataFrame, events_read: int) -> LoadProgress:
         """The load's progress once it has read so many more events and applied ``changes``."""
         head, before = self.table.commit(), self.load_progress
-        key = F.expr(f"{layout_of(head).image_key_sql} as {KEY}")
-        arriving = changes.groupBy(key).agg(F.expr(f"bool_or(op = '{READ}') as is_read"))
-        stored = filter_by_keys(self.table.load(head, head.segments), arriving, [KEY], MAYBE)
-        known = stored.groupBy(KEY).agg(F.expr(f"bool_or({STATE}.snapshot_read) as was_read"))
-        news = ("count_if(is_read and was_read is not true)", "count_if(was_read is null)")
-        newly_read, newly_stored = arriving.join(known, KEY, "left").selectExpr(*news).first()
+        layout, marks = layout_of(head), (KEY, STATE)
+        arriving = layout.from_events(changes).select(*marks)
+        stored = self.table.load(head, head.segments).select(*marks)
+        known = filter_by_keys(stored, arriving, [KEY], MAYBE)
+
+        def state(rows: str) -> str:
+            written, deleted, is_read = (
+                f"max(if({rows}, {STATE}.{mark}, null))"
+                for mark in ("written.at", "deleted.at", "snapshot_read")
+            )
+            is_live = f"{written} is not null and ({deleted} > {written}) is not true"
+            return f"struct({is_read} is true as is_read, {is_live} as is_live)"
+
+        gains = (f"count_if(new.{fact}) - count_if(old.{fact})" for fact in ("is_read", "is_live"))
+        newly_read, newly_stored = (
+            known.selectExpr("*", "true as is_old")
+            .union(arriving.selectExpr("*", "false"))
+            .groupBy(KEY)
+            .agg(F.expr(f"{state('is_old')} as old"), F.expr(f"{state('true')} as new"))
+            .selectExpr(*gains)
+            .first()
+        )
         return before._replace(
             events_read=before.events_read + events_read,
             snapshot_rows=before.snapshot_rows + newly_read,
@@ -179,6 +195,7 @@ class Target:
         segments = [self.table.write(stored, rebalance=True)]
         properties = head.properties | {"start": hand_over, "loaded": True}
         commit = head.successor("load", segments=segments, properties=properties)
+        self.lost_values.create(LOST_VALUE_SCHEMA, drop=True)
         return self.table.log.publish(commit)
 
     def parked(self, names: Collection[str]) -> DataFrame:

@@ -44,6 +44,14 @@ def data_dir(sample_tables: Path) -> str:
     return str(sample_tables / "sf0.01")
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def each_sample(request: pytest.FixtureRequest, sample_tables: Path) -> str:
+    """The ordinary sample, and a copy with nulls, repeated rows and repeated keys."""
+    if not (sample_tables / request.param).exists():
+        pytest.skip(f"the sample tables have no folder {request.param}")
+    return str(sample_tables / request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

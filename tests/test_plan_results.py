@@ -19,29 +19,24 @@ from tests.duck import assert_matches_sql
 
 _MODULES = (dates, events, keyed_tables, monitoring, rows, schemas, sync, validation)
 _STATEMENTS = result_statements()
-# The ordinary sample, and a copy with nulls, repeated rows and repeated keys.
-_SAMPLES = ("sf0.01", "odd")
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_tables):
     """The selected comparisons, run four at a time because one leaves most cores idle."""
 
-    def compare(name, sample):
-        data_dir = str(sample_tables / sample)
+    def compare(name, data_dir):
         (plan,) = (getattr(module, name) for module in _MODULES if hasattr(module, name))
         assert_matches_sql(plan(spark, data_dir), _STATEMENTS[name], data_dir)
 
     tests = (test for test in request.session.items if test.module is request.module)
-    cases = [(test.callspec.params["name"], test.callspec.params["sample"]) for test in tests]
+    chosen = (test.callspec.params for test in tests)
+    cases = [(case["name"], str(sample_tables / case["each_sample"])) for case in chosen]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(compare, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", _STATEMENTS)
-@pytest.mark.parametrize("sample", _SAMPLES)
-def test_result_equals_sql(comparisons, sample_tables, name, sample):
-    if not (sample_tables / sample).exists():
-        pytest.skip(f"the sample tables have no folder {sample}")
-    comparisons[name, sample].result()
+def test_result_equals_sql(comparisons, each_sample, name):
+    comparisons[name, each_sample].result()

@@ -408,6 +408,14 @@ def test_load_stores_its_progress_with_each_batch(columns, landing, warehouse, c
     ]
 
 
+def test_load_that_applies_deletes_counts_the_rows_left(columns, landing, warehouse, run):
+    landing.add(read({"id": 1}), read({"id": 2}), delete(1, {"id": 3}))
+    landing.add(delete(2, {"id": 1}), read({"id": 3}))
+    options = TargetOptions(DeleteMode.APPLY)
+    initial_load(landing.stream(), columns, ITEM.table, warehouse, run, options=options)
+    assert warehouse.target(ITEM.table).load_progress == (None, 5, 3, len(_items(warehouse)))
+
+
 @pytest.mark.parametrize("mode", StartMode)
 def test_stale_row_report_describes_the_written_targets(spark, columns, warehouse, mode):
     messages = message_frame(spark, [*random_log(seed=3), read({"id": 99})])

@@ -158,7 +158,7 @@ def test_swaps_replacements_and_the_log_of_statements(spark, tmp_path):
     assert dict(rows_of(mirror.schema_log(), "ddl", "applied")) == applied
 
 
-def test_sample_log(spark, data_dir):
+def test_sample_log(spark, each_sample):
     keys = """-- uses: source_tables, source_columns
         SELECT db || '.' || tbl, list(column_name ORDER BY ordinal_position)
         FROM source_columns JOIN source_tables USING (db, tbl) WHERE is_key GROUP BY 1"""
@@ -166,11 +166,11 @@ def test_sample_log(spark, data_dir):
         SELECT db || '.' || tbl, op, if(op = 'd', before_image, after_image), history
         FROM log_events JOIN first_copies USING (msg_id)
         WHERE history IS NULL OR json_valid(history) ORDER BY place"""
-    with connect(data_dir) as connection:
+    with connect(each_sample) as connection:
         server = _Server(dict(connection.sql(complete_statement(keys)).fetchall()))
         for table, op, image, history in connection.sql(complete_statement(events)).fetchall():
             if history:
                 server.execute(table, json.loads(history)["ddl"])
             else:
                 server.write(table, op, image)
-    assert rows_of(mirror_schema_changes_stream(spark, data_dir)) == server.cells()
+    assert rows_of(mirror_schema_changes_stream(spark, each_sample)) == server.cells()
