@@ -9,7 +9,8 @@ import numpy as np
 
 from lakemirror.llm.words import Ragged, with_margins
 
-_BATCH_TOKENS = 1024
+# Training starts with small batches, which learn most per token, and lets them grow to full size.
+_FIRST_BATCH_TOKENS, _BATCH_TOKENS, _BATCH_GROWTH = 96, 1024, 1.003
 # An embedding takes part in few of a batch's windows, so it learns at a higher rate.
 _EMBEDDING_BOOST = 32
 # Keeps the network finite on degenerate text, such as a few words repeated endlessly.
@@ -46,6 +47,7 @@ class WindowNetwork:
         ends = np.cumsum([math.prod(layer) for layer in shape.layers])
         layers = map(np.reshape, np.split(self.weights, ends[:-1]), shape.layers)
         self._embeddings, self._inner, self._inner_bias, self._outer, self._outer_bias = layers
+        self._batch_tokens = float(_FIRST_BATCH_TOKENS)
 
     @classmethod
     def untrained(cls, shape: NetworkShape, class_counts: np.ndarray) -> WindowNetwork:
@@ -69,9 +71,11 @@ class WindowNetwork:
         """Mask every token once, in shuffled order, with a step of gradient descent per batch."""
         padded, places = with_margins(inputs, self.shape.reach, self.shape.inputs)
         order = np.random.default_rng(len(places)).permutation(len(places))
-        for start in range(0, len(order), _BATCH_TOKENS):
-            batch = order[start : start + _BATCH_TOKENS]
-            self._descend(self._windows(padded, places[batch]), classes[batch], rate)
+        while len(order):
+            size = int(self._batch_tokens)
+            batch, order = order[:size], order[size:]
+            self._descend(self._windows(padded, places[batch]), classes[batch], rate / size)
+            self._batch_tokens = min(self._batch_tokens * _BATCH_GROWTH, _BATCH_TOKENS)
 
     def _windows(self, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
         distances = np.arange(1, self.shape.reach + 1)
@@ -88,9 +92,8 @@ class WindowNetwork:
         odds -= odds.max(0)
         return embedded, hidden, np.exp(odds, out=odds)
 
-    def _descend(self, windows: np.ndarray, classes: np.ndarray, rate: float) -> None:
+    def _descend(self, windows: np.ndarray, classes: np.ndarray, step: float) -> None:
         embedded, hidden, outer_error = self._forward(windows)
-        step = rate / _BATCH_TOKENS
         outer_error *= step / outer_error.sum(0)
         outer_error[classes, np.arange(len(classes))] -= step
         inner_error = self._outer.T @ outer_error
