@@ -21,7 +21,7 @@ class Lookup:
     """
 
     def __init__(self, facts: DataFrame) -> None:
-        self._facts, self._is_small = facts, _fits_broadcast(facts)
+        self._facts, self.is_small = facts, _fits_broadcast(facts)
 
     def join(
         self,
@@ -31,7 +31,7 @@ class Lookup:
         salt_by: str | Column = "msg_id",
     ) -> DataFrame:
         """An ``inner``, ``left`` or ``left_semi`` join of ``events`` with the facts."""
-        if self._is_small:
+        if self.is_small:
             return events.join(F.broadcast(self._facts), list(on), how)
         salted = events.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
         repeated = self._facts.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) as _salt")
