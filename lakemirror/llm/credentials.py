@@ -4,6 +4,9 @@ Some patterns are sure enough to report alone. Others are weak: a short password
 string, a user name, a server. A credential usually has a secret together with an identifier or an
 endpoint, so an interval join links such parts within a scope, and a weak part is reported only if
 it has a link. All of it runs as Spark expressions.
+
+Only texts with parts of both roles enter the join. All others are finished where they are read, so
+the corpus is not shuffled, whatever its size.
 """
 
 from __future__ import annotations
@@ -19,14 +22,14 @@ from lakemirror.llm.spans import (
     SpanKind,
     find_spans,
     let,
+    may_have,
     placeholder,
     replace_spans,
     running,
     without_covered,
 )
-from lakemirror.llm.tables import scratch, stored
-from lakemirror.llm.texts import DOC_ID, computed, kept, text_digest, unpacked, whole_text
-from lakemirror.operators.lookup import join_lookup
+from lakemirror.llm.tables import numbered, scratch, stored
+from lakemirror.llm.texts import DOC_ID, computed, kept, unpacked, whole_text
 
 DEFAULT_REACH = 200
 
@@ -75,7 +78,16 @@ _WEAK_COMPANIONS = (
     _setting("endpoint", "host(?:name)?|server|endpoint|url"),
     # A URL's scheme, with its host unless a password comes first; then an IP address.
     SpanKind("endpoint", r"(?<![a-z0-9+])[a-z0-9+]++://(?:(?![^\s/@]*+@)[\w.:-]++)?", clue="://"),
-    SpanKind("endpoint", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])(?::[0-9]+)?"),
+    SpanKind(
+        "endpoint",
+        r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])(?::[0-9]+)?",
+        clue=r"\.[0-9]",
+    ),
+)
+_PARTS = (
+    *SURE_PARTS,
+    *(Part(kind, is_secret=True) for kind in _WEAK_SECRETS),
+    *(Part(kind, is_secret=False) for kind in _WEAK_COMPANIONS),
 )
 # A scope ends with an empty line or before the header of a section.
 _SCOPE_END = SpanKind("scope_end", r"\n[\x20\t\r]*+(?:\n|(?=\[))")
@@ -95,34 +107,37 @@ def scan_secrets(
     repeated rows and null ids each keep their row. Columns outside ``keep`` are ignored; no rows
     give no rows.
     """
-    texts = docs.select(kept(keep), whole_text()).withColumn("digest", text_digest())
+    text = F.col("text")
+    has_companion, has_secret = (
+        may_have(text, [part.kind for part in _PARTS if part.is_secret == role])
+        for role in (False, True)
+    )
+    texts = computed(docs.select(kept(keep), whole_text()), may_link=has_companion & has_secret)
+    sure = find_spans(text, [part.kind for part in SURE_PARTS])
+    unlinked = F.transform(sure, lambda span: span.withField("linked_to", F.expr("int(null)")))
+    without_links = _redacted(computed(texts.where("not may_link"), spans=unlinked))
     with scratch(docs.sparkSession, "credentials") as store:
-        parts = store(_parts(texts).distinct())
-        reported = parts.join(_links(parts, reach), ["digest", "start", "rank"], "left").where(
-            f"rank < {len(SURE_PARTS)} or linked_to is not null"
-        )
-        # A text has no more parts of a kind than it has characters.
-        spans = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "linked_to")))
-        listed = without_covered(F.col("spans"), lambda span: span["rank"] >= len(SURE_PARTS))
-        findings = reported.groupBy("digest").agg(spans.alias("spans"))
-        findings = findings.withColumn("spans", F.transform(listed, lambda s: s.dropFields("rank")))
-        findings = stored(findings, "secrets")
-    results = join_lookup(texts, findings, ["digest"], "left", F.to_json("kept")).select(
+        candidates = store(numbered(texts.where("may_link"), "row"))
+        spans = _reported(store(_parts(candidates)), reach)
+        with_links = stored(_redacted(candidates.join(spans, "row", "left")), "secrets")
+    return unpacked(without_links.unionByName(with_links), "spans", "clean_text")
+
+
+def _redacted(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``clean_text``, and take the secrets themselves out of the ``spans``."""
+
+    def described(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("start", "end", "kind", "linked_to")))
+
+    return texts.select(
         "kept",
-        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce(F.transform("spans", described), F.array()).alias("spans"),
         replace_spans(F.col("text"), F.col("spans"), placeholder).alias("clean_text"),
     )
-    return unpacked(results, "spans", "clean_text")
 
 
 def _parts(texts: DataFrame) -> DataFrame:
-    """One row per sure or weak part, with its ``scope`` but without its value.
-
-    Only texts with a sure part or a weak secret are searched for identifiers and endpoints.
-    """
-    leading = [*SURE_PARTS, *(Part(kind, is_secret=True) for kind in _WEAK_SECRETS)]
-    secret_ranks = [rank for rank, part in enumerate(leading) if part.is_secret]
-    text = F.col("text")
+    """One row per sure or weak part of each ``row``, with its ``scope`` but without its value."""
 
     def with_scopes(spans: Column) -> Column:
         ends = F.transform(spans, lambda span: (span["kind"] == _SCOPE_END.name).cast("int"))
@@ -132,17 +147,30 @@ def _parts(texts: DataFrame) -> DataFrame:
             lambda span, scope: span.dropFields("value").withField("scope", scope),
         )
 
-    found = computed(texts.select("text"), found=find_spans(text, [part.kind for part in leading]))
-    others = find_spans(text, [*_WEAK_COMPANIONS, _SCOPE_END], len(leading))
-    parts = let(F.sort_array(F.concat("found", others)), with_scopes)
+    found = find_spans(F.col("text"), [*(part.kind for part in _PARTS), _SCOPE_END])
+    secret_ranks = [rank for rank, part in enumerate(_PARTS) if part.is_secret]
     return (
-        computed(found.where("cardinality(found) > 0"), digest=text_digest(), parts=parts)
-        .select("digest", F.inline("parts"))
+        computed(texts, parts=let(found, with_scopes))
+        .select("row", F.inline("parts"))
         .where(F.col("kind") != _SCOPE_END.name)
         .withColumn("is_secret", F.col("rank").isin(secret_ranks))
     )
 
 
+def _reported(parts: DataFrame, reach: int) -> DataFrame:
+    """Per ``row``, the ``spans`` of its sure parts and of the weak ones that have a link."""
+    # A text has no more parts of a kind than it has characters.
+    spans = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "linked_to")))
+    listed = without_covered(F.col("spans"), lambda span: span["rank"] >= len(SURE_PARTS))
+    return (
+        parts.join(_links(parts, reach), ["row", "start", "rank"], "left")
+        .where(f"rank < {len(SURE_PARTS)} or linked_to is not null")
+        .groupBy("row")
+        .agg(spans.alias("spans"))
+        .withColumn("spans", listed)
+    )
+
+
 def _links(parts: DataFrame, reach: int) -> DataFrame:
     """The start of each part's nearest complementary part, as ``linked_to``.
 
@@ -155,13 +183,13 @@ def _links(parts: DataFrame, reach: int) -> DataFrame:
         return parts.selectExpr("*", f"explode({cells}) as cell")
 
     partners = in_cells(0).selectExpr(
-        *("digest", "scope", "cell"), "not is_secret as is_secret", "struct(start, end) as partner"
+        *("row", "scope", "cell"), "not is_secret as is_secret", "struct(start, end) as partner"
     )
     return (
         in_cells(reach)
-        .join(partners, ["digest", "scope", "cell", "is_secret"])
+        .join(partners, ["row", "scope", "cell", "is_secret"])
         .withColumn("gap", F.expr("greatest(partner.start - end, start - partner.end)"))
         .where(F.col("gap").between(0, reach))
-        .groupBy("digest", "start", "rank")
+        .groupBy("row", "start", "rank")
         .agg(F.expr("min(struct(gap, partner.start as start)).start as linked_to"))
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -57,6 +58,16 @@ def find_spans(text: Column, kinds: Sequence[SpanKind], first_rank: int = 0) ->
     return F.sort_array(F.concat(*spans))
 
 
+def may_have(text: Column, kinds: Sequence[SpanKind]) -> Column:
+    """Whether a pattern of ``kinds`` matches at all, which is cheaper than finding spans."""
+
+    def matches(kind: SpanKind) -> Column:
+        found = text.rlike(kind.pattern)
+        return text.rlike(kind.clue) & found if kind.clue else found
+
+    return reduce(operator.or_, map(matches, kinds))
+
+
 def without_covered(spans: Column, is_optional: Callable[[Column], Column]) -> Column:
     """Ordered ``spans`` without the optional ones that lie within an earlier span."""
 
