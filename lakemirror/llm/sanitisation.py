@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemirror.llm.findings import with_findings
 from lakemirror.llm.spans import (
     SpanKind,
     characters,
@@ -28,13 +29,15 @@ from lakemirror.llm.spans import (
 )
 from lakemirror.llm.tables import Store, numbered, scratch, stored
 from lakemirror.llm.texts import DOC_ID, computed, kept, text_digest, unpacked, whole_text
-from lakemirror.operators.lookup import join_lookup
+from lakemirror.operators.lookup import Lookup
 from lakemirror.operators.skew import join_skewed
 
 GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = SpanKind("term", r"[\p{L}\p{N}\p{M}]+")
 _ELLIPSIS = "\N{HORIZONTAL ELLIPSIS}"
+# A term is common if it makes up one in this many of all uses, so there cannot be more of them.
+_COMMON_TERMS = 1_000_000
 
 
 def _digits(value: Column) -> Column:
@@ -116,25 +119,13 @@ def revealing_terms(
 ) -> DataFrame:
     """Each unsafe ``term`` of a corpus with its greatest ``disclosure``, and the ``action`` on it.
 
-    Probabilities are shares of all documents. An entity that is in every document has no
-    information to disclose.
+    ``with_term`` counts the documents that have it. Probabilities are shares of all documents. An
+    entity that is in every document has no information to disclose.
     """
     texts = docs.select(whole_text())
     with scratch(docs.sparkSession, "disclosure") as store:
-        unsafe = store(
-            _disclosures(texts, kinds, rule, store)
-            .where(F.col("disclosure") >= rule.max_share)
-            .groupBy("term")
-            .agg(F.max("disclosure").alias("disclosure"))
-        )
-        terms = unsafe.where(~F.col("term").endswith(_ELLIPSIS))
-        # A term without a general form stands for itself, and so is found unsafe again.
-        terms = terms.withColumn("general", F.coalesce(rule.general_form(F.col("term")), "term"))
-        forms = unsafe.selectExpr("term as general", f"'{REMOVED}' as action")
-        decided = join_skewed(terms, forms, "general", "term", "left").selectExpr(
-            "term", "disclosure", f"coalesce(action, '{GENERALISED}') as action"
-        )
-        return stored(decided, "revealing-terms")
+        unsafe = _unsafe_terms(texts, _term_counts(texts, rule), kinds, rule, store)
+        return stored(unsafe, "revealing-terms")
 
 
 def sanitise(
@@ -153,16 +144,13 @@ def sanitise(
     Repeated rows and null ids each count and keep their row. Columns outside ``keep`` are ignored;
     no rows give no rows.
     """
+    corpus = docs.select(whole_text())
+    with scratch(docs.sparkSession, "disclosure") as store:
+        counts = store(_term_counts(corpus, rule))
+        unsafe = store(_unsafe_terms(corpus, counts, kinds, rule, store))
+        per_text = stored(_actions_per_text(corpus, counts, unsafe), "unsafe-terms")
     texts = docs.select(kept(keep), whole_text()).withColumn("digest", text_digest())
-    terms = computed(texts.select("text"), digest=text_digest())
-    terms = terms.select("digest", F.explode(_distinct_terms(F.col("text"))).alias("term"))
-    unsafe = join_lookup(terms, revealing_terms(docs, kinds, rule), ["term"], salt_by="digest")
-    # A text has no more unsafe terms than it has words.
-    per_text = unsafe.groupBy("digest").agg(
-        F.map_from_entries(F.collect_set(F.struct("term", "action"))).alias("actions")
-    )
-    per_text = stored(per_text, "unsafe-terms")
-    marked = join_lookup(texts, per_text, ["digest"], "left", salt_by=F.to_json("kept"))
+    marked = with_findings(texts, per_text, "digest", F.to_json("kept"))
 
     text, actions = F.col("text"), F.col("actions")
     every_term = F.transform(
@@ -190,8 +178,54 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.transform(written, lambda term: F.lower(term)))
 
 
+def _term_counts(texts: DataFrame, rule: Disclosure) -> DataFrame:
+    """For every ``term`` and general form, the number of texts ``with_term``."""
+    terms = texts.select(F.explode(rule.terms_of(F.col("text"))).alias("term"))
+    return terms.groupBy("term").agg(F.count("*").alias("with_term"))
+
+
+def _unsafe_terms(
+    texts: DataFrame, counts: DataFrame, kinds: Sequence[SpanKind], rule: Disclosure, store: Store
+) -> DataFrame:
+    unsafe = store(
+        _disclosures(texts, counts, kinds, rule, store)
+        .where(F.col("disclosure") >= rule.max_share)
+        .groupBy("term", "with_term")
+        .agg(F.max("disclosure").alias("disclosure"))
+    )
+    terms = unsafe.where(~F.col("term").endswith(_ELLIPSIS))
+    # A term without a general form stands for itself, and so is found unsafe again.
+    terms = terms.withColumn("general", F.coalesce(rule.general_form(F.col("term")), "term"))
+    forms = unsafe.selectExpr("term as general", f"'{REMOVED}' as action")
+    return join_skewed(terms, forms, "general", "term", "left").selectExpr(
+        "term", "with_term", "disclosure", f"coalesce(action, '{GENERALISED}') as action"
+    )
+
+
+def _actions_per_text(texts: DataFrame, counts: DataFrame, unsafe: DataFrame) -> DataFrame:
+    """The ``digest`` of every text with ``unsafe`` terms, and a map from those to ``actions``.
+
+    If there are too many to broadcast, the common safe terms are dropped before the shuffle. They
+    are most of the words of any text, however large the corpus is.
+    """
+    terms = computed(texts, digest=text_digest())
+    terms = terms.select("digest", F.explode(_distinct_terms(F.col("text"))).alias("term"))
+    lookup = Lookup(unsafe.select("term", "action"))
+    if lookup.is_small:
+        found = lookup.join(terms, ["term"])
+    else:
+        uses = counts.selectExpr("coalesce(sum(with_term), 0)").first()[0]
+        common = counts.where(F.col("with_term") >= uses / _COMMON_TERMS)
+        safe = common.join(unsafe, "term", "left_anti").select("term")
+        rare = terms.join(F.broadcast(safe), "term", "left_anti")
+        found = join_skewed(rare, unsafe, "term", "digest", counted_in="with_term")
+    # A text has no more unsafe terms than it has words.
+    actions = F.map_from_entries(F.collect_set(F.struct("term", "action")))
+    return found.groupBy("digest").agg(actions.alias("actions"))
+
+
 def _disclosures(
-    texts: DataFrame, kinds: Sequence[SpanKind], rule: Disclosure, store: Store
+    texts: DataFrame, counts: DataFrame, kinds: Sequence[SpanKind], rule: Disclosure, store: Store
 ) -> DataFrame:
     """The ``disclosure`` of every ``term`` about every entity that it occurs with."""
     per_text = store(numbered(_mentions(texts, kinds, rule), "row"))
@@ -206,14 +240,12 @@ def _disclosures(
         .where(F.col("contexts") >= rule.min_contexts)
     )
     entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    terms = texts.select(F.explode(rule.terms_of(F.col("text"))).alias("term"))
-    terms = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    counted = store(join_skewed(pairs, terms, "term", "entity"))
+    counted = store(join_skewed(pairs, counts, "term", "entity"))
     total = texts.count()
     mutual_information = f"ln({total}D / with_entity * (both / with_term))"
-    return join_skewed(counted, entities, "entity", "term").selectExpr(
-        "term", f"try_divide({mutual_information}, ln({total}D / with_entity)) as disclosure"
-    )
+    disclosure = f"try_divide({mutual_information}, ln({total}D / with_entity)) as disclosure"
+    with_entities = join_skewed(counted, entities, "entity", "term")
+    return with_entities.selectExpr("term", "with_term", disclosure)
 
 
 def _mentions(texts: DataFrame, kinds: Sequence[SpanKind], rule: Disclosure) -> DataFrame:
