@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.llm.components import connected_components
+from lakemirror.llm.findings import with_findings
 from lakemirror.llm.set_join import SetJoin, link_sets
 from lakemirror.llm.tables import Store, numbered, scratch, stored
 from lakemirror.llm.texts import DOC_ID, Columns, annotate, kept, map_slices, unpacked, whole_text
 from lakemirror.llm.words import Ragged, Words
-from lakemirror.operators.lookup import join_lookup
 from lakemirror.operators.skew import join_skewed
 
 SHINGLE_WORDS = 5
@@ -77,7 +77,7 @@ def drop_near_duplicates(
         F.bool_and("is_representative").alias("all_stay"),
     )
     verdicts = stored(verdicts.where("not all_stay").drop("all_stay"), "dropped")
-    judged = join_lookup(keyed.drop("text"), verdicts, ["row_key"], "left", salt_by="doc_id")
+    judged = with_findings(keyed.drop("text"), verdicts, "row_key", F.col("doc_id"))
     staying = judged.where("one_stays is null")
     if not verdicts.where("one_stays").isEmpty():
         staying = staying.unionByName(judged.where("one_stays").dropDuplicates(["row_key"]))
@@ -133,7 +133,7 @@ def _shingle_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFram
         is_suspect = rows["is_suspect"].is_valid().to_numpy(zero_copy_only=False)
         return [sets.lengths, digests, sets.where(np.repeat(is_suspect, sets.lengths)).to_lists()]
 
-    marked = join_lookup(texts, suspects, ["text_hash"], "left", salt_by="doc_id")
+    marked = with_findings(texts, suspects, "text_hash", F.col("doc_id"))
     results = "n_shingles bigint, digest binary, elements array<bigint>"
     return annotate(marked, describe, results, ["kept", "doc_id"])
 
