@@ -24,7 +24,8 @@ class ChunkedLoad:
     """A target at ``location`` that is filled one *chunk*, a range of keys, at a time.
 
     Each chunk is read with a filter that a database answers from its primary index, and becomes a
-    commit of its own. A database must order text keys by their bytes, as Spark does.
+    commit of its own. A database must order text keys by their bytes, as Spark does. A null in a
+    key, as an export may hold, comes before all values.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str]) -> None:
@@ -90,7 +91,10 @@ def _is_between(after: Row | None, last: Row | None, source: DataFrame) -> Colum
             part, kind = F.col(identifier(name)), source.schema[name].dataType
             # As a literal, a time without a zone would be taken for one in this machine's zone.
             limit = F.lit(str(value) if kind == TimestampNTZType() else value).cast(kind)
-            above = (part > limit) | ((part == limit) & above)
+            if value is None:
+                above = part.isNotNull() | above
+            else:
+                above = part.isNotNull() & ((part > limit) | ((part == limit) & above))
         return above
 
     return (is_above(after) if after else F.lit(True)) & (~is_above(last) if last else F.lit(True))

@@ -50,3 +50,14 @@ def test_small_table_has_a_chunk_per_row(spark, tmp_path, size):
     load = ChunkedLoad(spark, str(tmp_path), ["id"])
     assert load.run(spark.range(size)).complete
     assert rows_of(load.read(), "id", "chunk_no") == [(key, key + 1) for key in range(size)]
+
+
+@pytest.mark.parametrize("chunks", [2, 9])
+def test_null_key_parts_come_first_and_lose_no_row(spark, tmp_path, chunks):
+    keys = [(name, number) for name in (None, "", "a") for number in (None, 1, 2)]
+    load = ChunkedLoad(spark, str(tmp_path), ["name", "number"])
+    assert load.run(local_frame(spark, keys, "name string, number int"), chunks).complete
+
+    chunk_of = {row[:2]: row.chunk_no for row in load.read().collect()}
+    numbers = [chunk_of[key] for key in keys]
+    assert numbers == sorted(numbers) and set(numbers) == {*range(1, chunks + 1)}
