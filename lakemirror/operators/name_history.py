@@ -64,7 +64,9 @@ def mirror_histories(keys: DataFrame, statements: DataFrame) -> DataFrame:
     column_id = f"if(born.since = {_EVER}, born.name, chr(0) || to_json(born)) as id"
     start = "span -> struct(span.since as at, to_json(array(span.name, span.source)) as move)"
     end = "span -> struct(span.until as at, '' as move)"
-    moves = f"transform(names, {start}) || transform(columns, {start}) || transform(names, {end})"
+    # A column's first span appears with the first statement that names it, but changes no past.
+    moved = f"filter(columns, span -> span.since != {_EVER})"
+    moves = f"transform(names, {start}) || transform({moved}, {start}) || transform(names, {end})"
     return (
         mirrors.join(_gathered(names, "names"), "mirror")
         .join(_gathered(columns, "columns", column_id), "mirror", "left")

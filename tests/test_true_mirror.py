@@ -11,6 +11,7 @@ from lakemirror.functions.ddl import actions_sql, plain_sql
 from lakemirror.model import TableName
 from lakemirror.plans.result_sql import complete_statement
 from lakemirror.plans.sync import mirror_schema_changes_stream
+from lakemirror.sinks.versioned import VersionedTable
 from lakemirror.streaming.true_mirror import TrueMirror
 from tests.builders import (
     Event,
@@ -158,6 +159,17 @@ def test_swaps_replacements_and_the_log_of_statements(spark, tmp_path):
     assert dict(rows_of(mirror.schema_log(), "ddl", "applied")) == applied
 
 
+def test_statements_that_arrive_in_order_rewrite_no_cell(spark, tmp_path):
+    mirror = TrueMirror(spark, str(tmp_path))
+    mirror.create(column_catalog(spark, {"db.a": "*k int"}))
+    row = create(1, {"k": 1, "x": "x", "y": "y"}, table="db.a")
+    for event in (row, statement(2, "ALTER TABLE a DROP x, CHANGE y z TEXT", table="db.a")):
+        mirror.apply(message_frame(spark, [event]))
+
+    assert rows_of(mirror.cells(), "column_name", "value_text") == [("k", "1"), ("z", "y")]
+    assert VersionedTable(spark, f"{tmp_path}/cells").read().count() == 3
+
+
 def test_sample_log(spark, each_sample):
     keys = """-- uses: source_tables, source_columns
         SELECT db || '.' || tbl, list(column_name ORDER BY ordinal_position)
