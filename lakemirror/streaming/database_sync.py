@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import cached, collect_bounded, side_by_side, spread
+from lakemirror.frames import cached, collect_bounded, spread
 from lakemirror.functions.conversion import VALUE_COLUMNS
 from lakemirror.functions.sql_text import is_one_of_sql
 from lakemirror.model import MAX_COLUMNS, BatchId, DeleteMode, StartMode, TableName, TargetColumn
@@ -92,10 +92,14 @@ class DatabaseMirror:
         self._catch_up(BatchId(_CATCH_UP, run_no))
 
     def apply(self, messages: DataFrame, batch: BatchId | None = None) -> None:
-        """Apply one batch of raw messages, after :meth:`start`."""
-        with cached(self._route(messages)) as routed, side_by_side(routed.sparkSession) as start:
+        """Apply one batch of raw messages, after :meth:`start`.
+
+        What is set aside is committed first. A replay skips rows that are stored already, so a
+        table that joined in between must find its messages there.
+        """
+        with cached(self._route(messages)) as routed:
             kept = routed.where("reason is not null").select("message.*", "reason", *TABLE, "op")
-            start(lambda: self._kept.append(kept, batch))
+            self._kept.append(kept, batch)
             self._store(routed, batch)
 
     def set_aside(self) -> DataFrame:

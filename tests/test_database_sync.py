@@ -2,9 +2,10 @@
 
 import pytest
 
-from lakemirror.model import TableName
+from lakemirror.model import BatchId, TableName
+from lakemirror.sinks.commits import CommitLog
 from lakemirror.streaming.database_sync import DatabaseMirror
-from tests.builders import column_catalog, create, delete, rows_of, statement, update
+from tests.builders import column_catalog, create, delete, message_frame, rows_of, statement, update
 from tests.one_by_one import ITEM, ITEM_CATALOG, expected_items, random_log
 
 
@@ -63,3 +64,22 @@ def test_tables_that_join_later_get_their_history(spark, landing, run, tmp_path,
     ]
     waiting = rows_of(mirror.set_aside().where("reason is not null"), "msg_id", "reason")
     assert waiting == [(3, "broken"), (6, "no_row_key"), (8, "unrouted")]
+
+
+def test_table_that_joins_after_a_half_written_batch_misses_nothing(spark, tmp_path, monkeypatch):
+    def run(*tables):
+        mirror = DatabaseMirror(spark, str(tmp_path))
+        mirror.start(column_catalog(spark, dict.fromkeys(tables, "*k int")))
+        log = [create(1, {"k": 1}, table="db.old"), create(2, {"k": 2}, table="db.new")]
+        mirror.apply(message_frame(spark, log), BatchId("stream", 0))
+        return mirror
+
+    def publish_all_but_set_aside(log, commit, publish=CommitLog.publish):
+        if "/set_aside/" in log.folder and commit.segments:
+            raise InterruptedError("lost before the kept messages were committed")
+        return publish(log, commit)
+
+    with monkeypatch.context() as crashing, pytest.raises(InterruptedError):
+        crashing.setattr(CommitLog, "publish", publish_all_but_set_aside)
+        run("db.old")
+    assert rows_of(run("db.old", "db.new").cells(), "tbl", "long_value") == [("new", 2), ("old", 1)]
