@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemirror.frames import hash_first
 from lakemirror.operators.cells import last_writes, since_last_delete
 from lakemirror.operators.events import (
     ALL_OPS,
@@ -15,7 +16,8 @@ from lakemirror.operators.events import (
     all_events,
     images_digest,
 )
-from lakemirror.operators.keys import with_catalog_key
+from lakemirror.operators.keys import ROW_KEY, with_catalog_key
+from lakemirror.operators.portions import portion_count
 
 
 def needed_messages(messages: DataFrame, columns: DataFrame) -> DataFrame:
@@ -40,7 +42,15 @@ def needed_messages(messages: DataFrame, columns: DataFrame) -> DataFrame:
         F.struct("row_key", own_row).alias("row_key"),
         F.struct(*POSITION, F.bitwise_not("msg_id").alias("complement")).alias("at"),
         kept_as.alias("text"),
-        F.explode_outer(F.when(kept_as == "values", F.map_keys("after"))).alias("column_name"),
+        F.when(kept_as == "values", F.map_keys("after")).alias("names"),
     )
-    standing = since_last_delete(last_writes(claims))
+    # Of a row's claims to the same columns only the last can stand. It is taken apart in the task
+    # that has its whole row, so no cell is shuffled.
+    cells = (
+        claims.groupBy(*hash_first(*ROW_KEY, "names"))
+        .agg(F.max(F.struct("at", "text")).alias("last"))
+        .repartition(portion_count(messages), *ROW_KEY)
+        .select(*ROW_KEY, "last.*", F.explode_outer("names").alias("column_name"))
+    )
+    standing = since_last_delete(last_writes(cells))
     return standing.selectExpr("~at.complement as msg_id", "text as kept_as").distinct()
