@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import cached, side_by_side, spread
+from lakemirror.frames import cached, side_by_side
 from lakemirror.functions.sql_text import is_one_of_sql
 from lakemirror.model import BatchId, TableName
 from lakemirror.operators import name_history
@@ -24,6 +24,7 @@ from lakemirror.operators.events import (
 )
 from lakemirror.operators.keys import ROW_KEY, with_row_key
 from lakemirror.operators.lookup import join_lookup
+from lakemirror.operators.portions import in_portions
 from lakemirror.operators.routing import TABLE_PARTITION_SQL, is_listed, table_partitions
 from lakemirror.sinks.commits import Commit
 from lakemirror.sinks.versioned import Folding, VersionedTable
@@ -67,7 +68,7 @@ class TrueMirror:
         head = self._cells.commit()
         if head.includes(batch):
             return
-        parsed = all_events(spread(messages, "msg_id"), KEY_IMAGE)
+        parsed = all_events(in_portions(messages), KEY_IMAGE)
         with cached(parsed.select(*TABLE, *LOG_ORDER, "op", "image", "history_record")) as events:
             rows = events.where(f"image is not null and {is_one_of_sql('op', ALL_OPS)}").selectExpr(
                 *TABLE, f"{name_history.EVENT_PLACE_SQL} as at", "op", "image"
@@ -137,7 +138,7 @@ class TrueMirror:
     def _rebuilt(self, histories: DataFrame) -> DataFrame:
         """The cells that all stored events give some mirrors, read only where their names lie."""
         partitions = table_partitions(histories.selectExpr("inline(names.name)"))
-        return _cells_of(self._events.read(partitions=partitions), histories)
+        return _cells_of(in_portions(self._events.read(partitions=partitions), "at"), histories)
 
 
 def _cells_of(events: DataFrame, histories: DataFrame) -> DataFrame:

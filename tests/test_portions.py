@@ -6,8 +6,9 @@ import pytest
 
 from lakemirror.model import TableName
 from lakemirror.operators.compaction import needed_messages
-from lakemirror.operators.portions import PORTION_BYTES_SETTING
-from tests.builders import column_catalog, create, delete, message_frame, rows_of, update
+from lakemirror.operators.portions import PORTION_BYTES_SETTING, in_portions
+from lakemirror.streaming import true_mirror
+from tests.builders import column_catalog, create, delete, message_frame, rows_of, statement, update
 from tests.explain import plan_of
 
 _ITEM = TableName("shop", "item")
@@ -46,3 +47,28 @@ def test_compaction_takes_rows_apart_in_portions_and_shuffles_no_cell(spark, col
     assert int(tasks) * _MOST_PER_TASK >= len(_IDS)
     values = [(msg_id, "values") for msg_id in (2, *range(4, 1003))]
     assert rows_of(needed) == [*values, (1003, "delete")]
+
+
+def test_partitions_that_fit_a_portion_are_not_dealt_anew(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    for payload in ("'{}'", "string(null)"):
+        messages = spark.range(0, 100, 1, tasks).selectExpr("id as msg_id", f"{payload} as payload")
+        assert in_portions(messages) is messages
+
+
+def test_exact_mirror_applies_and_rebuilds_in_portions(spark, columns, tmp_path, monkeypatch):
+    shares, cells_of = [], true_mirror._cells_of
+
+    def watched(events, histories):
+        shares.append(_largest_task(events))
+        return cells_of(events, histories)
+
+    monkeypatch.setattr(true_mirror, "_cells_of", watched)
+    mirror = true_mirror.TrueMirror(spark, str(tmp_path / "mirror"))
+    mirror.create(columns)
+    mirror.apply(message_frame(spark, _creates(note="x" * 120)[1:]).coalesce(1))
+    mirror.apply(message_frame(spark, [statement(1, "ALTER TABLE item DROP COLUMN stock")]))
+
+    assert len(shares) == 3 and 0 < max(shares) <= _MOST_PER_TASK
+    stock = mirror.cells().where("column_name = 'stock'")
+    assert rows_of(stock, "int(row_key)", "int(value_text)") == [(n, n) for n in _IDS[1:]]
