@@ -44,10 +44,11 @@ def written_cells(events: DataFrame) -> DataFrame:
 def last_of_each_shape(writes: DataFrame) -> DataFrame:
     """Of a row's writes that set the same columns, only the last; the others can leave no cell.
 
-    Most tables log whole rows, so this leaves one event per row to be taken apart.
+    Most tables log whole rows, so this leaves one event per row to be taken apart. Deletes have
+    a shape of their own.
     """
     last = F.max_by(F.struct(*LOG_ORDER, "op", "image"), log_order()).alias("last")
-    same_shape = (*hash_first(*ROW_KEY), F.map_keys("image"))
+    same_shape = (*hash_first(*ROW_KEY), F.when(F.col("op") != DELETE, F.map_keys("image")))
     return writes.groupBy(*same_shape).agg(last).select(*ROW_KEY, "last.*")
 
 
@@ -70,7 +71,13 @@ def since_last_delete(cells: DataFrame) -> DataFrame:
     )
 
 
-def replay(events: DataFrame) -> DataFrame:
-    """The non-null cells left when keyed events are applied to empty tables, deletes included."""
-    cells = since_last_delete(last_writes(written_cells(events)))
+def replay(events: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The non-null cells left when keyed events are applied to empty tables, deletes included.
+
+    Superseded events go first. The others are taken apart in the task that has their whole row,
+    so no cell is shuffled. Unless their number is given, Spark decides how many ``tasks`` do that.
+    """
+    last = last_of_each_shape(events)
+    by_row = last.repartition(tasks, *ROW_KEY) if tasks else last.repartition(*ROW_KEY)
+    cells = since_last_delete(last_writes(written_cells(by_row)))
     return cells.where("text is not null").select(*CELL, "text")

@@ -15,6 +15,7 @@ from lakemirror.operators import row_history
 from lakemirror.operators.cells import replay
 from lakemirror.operators.events import ALL_OPS, BOTH_IMAGES, CHANGE_OPS, UPDATE, WRITE_OPS
 from lakemirror.operators.keys import ROW_KEY, keyed_events, target_events
+from lakemirror.operators.portions import portion_count
 from lakemirror.operators.row_state import RowLayout, current_rows
 from lakemirror.plans.inputs import STOCK_ITEM, WALLET, Inputs, declared
 from lakemirror.session import new_work_folder
@@ -52,9 +53,10 @@ def restore_to_point_in_time(
 ) -> DataFrame:
     """The cells of all listed tables as they stood at ``moment``, rebuilt from the log."""
     inputs = Inputs(spark, data_dir)
-    events = keyed_events(inputs.messages(), inputs.columns(), ALL_OPS, inputs.listed())
+    messages = inputs.messages()
+    events = keyed_events(messages, inputs.columns(), ALL_OPS, inputs.listed())
     until_then = events.where(F.col("commit_ms") <= millis_of(moment))
-    return replay(until_then).withColumnRenamed("text", "value_text")
+    return replay(until_then, portion_count(messages)).withColumnRenamed("text", "value_text")
 
 
 def daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from lakemirror.model import TableName
+from lakemirror.operators.cells import replay
 from lakemirror.operators.compaction import needed_messages
-from lakemirror.operators.portions import PORTION_BYTES_SETTING, in_portions
+from lakemirror.operators.events import ALL_OPS
+from lakemirror.operators.keys import keyed_events
+from lakemirror.operators.portions import PORTION_BYTES_SETTING, in_portions, portion_count
 from lakemirror.streaming import true_mirror
 from tests.builders import column_catalog, create, delete, message_frame, rows_of, statement, update
 from tests.explain import plan_of
@@ -72,3 +75,14 @@ def test_exact_mirror_applies_and_rebuilds_in_portions(spark, columns, tmp_path,
     assert len(shares) == 3 and 0 < max(shares) <= _MOST_PER_TASK
     stock = mirror.cells().where("column_name = 'stock'")
     assert rows_of(stock, "int(row_key)", "int(value_text)") == [(n, n) for n in _IDS[1:]]
+
+
+def test_replay_takes_rows_apart_in_portions_and_shuffles_no_cell(spark, columns):
+    recreated = [delete(2001, {"id": 1}), create(2002, {"id": 1})]
+    messages = message_frame(spark, [*_creates(), *recreated, delete(2003, {"id": 2, "stock": 2})])
+    cells = replay(keyed_events(messages, columns, ALL_OPS), portion_count(messages))
+
+    assert not re.search("Exchange hashpartitioning.*column_name", plan_of(cells))
+    assert _largest_task(cells.where("column_name = 'id'")) <= _MOST_PER_TASK
+    untouched = [(n, name, str(n)) for n in _IDS[2:] for name in ("id", "stock")]
+    assert rows_of(cells, "int(row_key)", "column_name", "text") == [(1, "id", "1"), *untouched]
