@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import cached, collect_bounded, spread
+from lakemirror.frames import cached, collect_bounded
 from lakemirror.functions.conversion import VALUE_COLUMNS
 from lakemirror.functions.sql_text import is_one_of_sql
 from lakemirror.model import MAX_COLUMNS, BatchId, DeleteMode, StartMode, TableName, TargetColumn
@@ -23,6 +23,7 @@ from lakemirror.operators.cells import (
 from lakemirror.operators.events import DELETE, LOG_ORDER, LOG_ORDER_TYPE, TABLE, parse_messages
 from lakemirror.operators.keys import ROW_KEY, typed_image, with_row_key
 from lakemirror.operators.lookup import Lookup
+from lakemirror.operators.portions import in_portions
 from lakemirror.operators.routing import (
     TABLE_PARTITION_SQL,
     UNROUTED,
@@ -179,7 +180,7 @@ class DatabaseMirror:
 
     def _route(self, messages: DataFrame) -> DataFrame:
         """Parse once, into writes with an ``image``, statements and ``message``s with a reason."""
-        parsed = parse_messages(spread(messages, "msg_id"), ["after"])
+        parsed = parse_messages(in_portions(messages), ["after"])
         known = self._keys.join(parsed, TABLE, "left")
         keyed = with_row_key(known.withColumnRenamed("after", "image"))
         is_wanted = F.expr(f"key_columns is not null and op != '{DELETE}'")

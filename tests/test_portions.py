@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from lakemirror.frames import cached
 from lakemirror.model import TableName
 from lakemirror.operators.cells import replay
 from lakemirror.operators.compaction import needed_messages
 from lakemirror.operators.events import ALL_OPS
 from lakemirror.operators.keys import keyed_events
 from lakemirror.operators.portions import PORTION_BYTES_SETTING, in_portions, portion_count
-from lakemirror.streaming import true_mirror
+from lakemirror.streaming import database_sync, true_mirror
 from tests.builders import column_catalog, create, delete, message_frame, rows_of, statement, update
 from tests.explain import plan_of
 
@@ -41,6 +42,18 @@ def _largest_task(rows):
     return max((count for _, count in counts.collect()), default=0)
 
 
+def _watch_cache(monkeypatch, module):
+    """A list that gets the rows of the largest block of each batch that ``module`` caches."""
+    blocks = []
+
+    def watched(rows):
+        blocks.append(_largest_task(rows))
+        return cached(rows)
+
+    monkeypatch.setattr(module, "cached", watched)
+    return blocks
+
+
 def test_compaction_takes_rows_apart_in_portions_and_shuffles_no_cell(spark, columns):
     later = [update(2001, {"id": 1, "stock": 0}), update(2002, {"id": 2}), delete(2003, {"id": 3})]
     needed = needed_messages(message_frame(spark, [*_creates(), *later]), columns)
@@ -86,3 +99,14 @@ def test_replay_takes_rows_apart_in_portions_and_shuffles_no_cell(spark, columns
     assert _largest_task(cells.where("column_name = 'id'")) <= _MOST_PER_TASK
     untouched = [(n, name, str(n)) for n in _IDS[2:] for name in ("id", "stock")]
     assert rows_of(cells, "int(row_key)", "column_name", "text") == [(1, "id", "1"), *untouched]
+
+
+def test_joining_database_catches_up_in_portions(spark, columns, tmp_path, monkeypatch):
+    blocks = _watch_cache(monkeypatch, database_sync)
+    mirror = database_sync.DatabaseMirror(spark, str(tmp_path / "mirror"))
+    mirror.start(columns, ["crm"])
+    mirror.apply(message_frame(spark, _creates()).coalesce(1))
+    mirror.start(columns)
+
+    assert len(blocks) == 2 and max(blocks) <= _MOST_PER_TASK
+    assert rows_of(mirror.overview()) == [(*_ITEM, 2, 1000, 2000, 1000, 0)]
