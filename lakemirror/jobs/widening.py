@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import collect_bounded
+from lakemirror.frames import collect_bounded, side_by_side
 from lakemirror.functions.conversion import WIDE_INTEGER, is_unfit_sql, type_of_sql
 from lakemirror.functions.sql_text import identifier, is_one_of_sql, literal
 from lakemirror.jobs.sync_reports import FAILED_CONVERSION, lost_values
 from lakemirror.model import MAX_COLUMNS
 from lakemirror.operators.events import WRITE_OPS, log_order
+from lakemirror.operators.key_filter import MAYBE, filter_by_keys
 from lakemirror.operators.keys import target_events
 from lakemirror.operators.row_state import KEY
 from lakemirror.session import cut_lineage
@@ -73,6 +75,19 @@ def widen_columns(target: Target, messages: DataFrame) -> list[Widening]:
     return widenings
 
 
+def widen_targets(targets: Collection[Target], messages: DataFrame) -> dict[Target, list[Widening]]:
+    """:func:`widen_columns` for several targets side by side. Returns those that have changed."""
+    widenings = {}
+
+    def widen(target: Target) -> None:
+        widenings[target] = widen_columns(target, messages)
+
+    with side_by_side(messages.sparkSession) as start:
+        for target in targets:
+            start(partial(widen, target))
+    return {target: widenings[target] for target in targets if widenings[target]}
+
+
 def widened_cells(target: Target, widenings: Collection[Widening]) -> DataFrame:
     """The non-null cells that the last commit widened, in ``WIDENED_CELL_SCHEMA``."""
 
@@ -100,10 +115,12 @@ def widened_cells(target: Target, widenings: Collection[Widening]) -> DataFrame:
 def _source_texts(target: Target, messages: DataFrame, names: Collection[str]) -> DataFrame:
     """The unconverted ``text`` behind each non-null cell of the named columns.
 
-    A cell whose event the log doesn't hold, as after a bulk copy, stands for its own text.
+    A cell whose event the log doesn't hold, as after a bulk copy, stands for its own text. The
+    target knows which message decides each cell, so the others are skipped unparsed.
     """
-    layout = target.layout
-    logged = target_events(messages, layout.schema, WRITE_OPS).select(
+    layout, deciding = target.layout, target.deciding_cells(names)
+    candidates = filter_by_keys(messages, deciding.select("at.msg_id"), ["msg_id"], MAYBE)
+    logged = target_events(candidates, layout.schema, WRITE_OPS).select(
         F.expr(layout.image_key_sql).alias(KEY),
         log_order().alias("at"),
         F.explode("image").alias("column_name", "text"),
@@ -115,8 +132,7 @@ def _source_texts(target: Target, messages: DataFrame, names: Collection[str]) -
         .agg(F.max("text").alias("logged"))
     )
     return (
-        target.deciding_cells(names)
-        .join(arrived, [KEY, "column_name", "at"], "left")
+        deciding.join(arrived, [KEY, "column_name", "at"], "left")
         .selectExpr(KEY, "column_name", "coalesce(logged, text) as text")
         .where("text is not null")
     )

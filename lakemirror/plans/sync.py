@@ -14,7 +14,7 @@ from lakemirror.functions.conversion import TIME_WORD
 from lakemirror.jobs.chunked_load import ChunkedLoad
 from lakemirror.jobs.sync import create_targets, initial_load, load_snapshot, own_sync, sync_tables
 from lakemirror.jobs.sync_reports import describe_targets, loss_report
-from lakemirror.jobs.widening import WIDENED_CELL_SCHEMA, widen_columns, widened_cells
+from lakemirror.jobs.widening import WIDENED_CELL_SCHEMA, widen_targets, widened_cells
 from lakemirror.model import DeleteMode, Position, StartMode, TableName, TargetColumn
 from lakemirror.operators.catalog import target_schemas
 from lakemirror.operators.events import POSITION
@@ -73,10 +73,9 @@ def sync_local_time_stream(
 def widen_and_backfill_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync all listed tables, widen the columns that lost values, and show those refilled."""
     inputs = Inputs(spark, data_dir)
-    messages, cells = inputs.messages(), []
-    for target in _sync_listed(inputs, new_warehouse(spark), STAMP).values():
-        if widenings := widen_columns(target, messages):
-            cells.append(widened_cells(target, widenings))
+    targets = _sync_listed(inputs, new_warehouse(spark), STAMP)
+    widened = widen_targets(targets.values(), inputs.messages())
+    cells = (widened_cells(target, widenings) for target, widenings in widened.items())
     return union_all(spark, cells, WIDENED_CELL_SCHEMA)
 
 

@@ -2,9 +2,11 @@
 
 from decimal import Decimal
 
+from lakemirror.jobs import widening
 from lakemirror.jobs.sync import load_snapshot, own_sync
-from lakemirror.jobs.widening import widen_columns, widened_cells
-from lakemirror.model import STAMP_COLUMN, DeleteMode, TargetSchema
+from lakemirror.jobs.widening import widen_columns, widen_targets, widened_cells
+from lakemirror.model import STAMP_COLUMN, DeleteMode, TableName, TargetSchema
+from lakemirror.operators.keys import target_events
 from lakemirror.sinks.target import TargetOptions
 from tests.builders import create, delete, message_frame, rows_of, statement, update
 from tests.one_by_one import ITEM
@@ -47,3 +49,26 @@ def test_copied_values_stay_and_deleted_ones_do_not_return(spark, warehouse):
 
     assert widen_columns(target, messages) == [("stock", "int", "bigint")]
     assert rows_of(target.read(), "id", "stock") == [(0, 7), (1, None), (2, 2**31)]
+
+
+def test_targets_are_widened_together_from_their_deciding_messages(spark, warehouse, monkeypatch):
+    parsed = {}
+
+    def watched(messages, schema, ops):
+        parsed[schema.table.tbl] = rows_of(messages, "msg_id")
+        return target_events(messages, schema, ops)
+
+    monkeypatch.setattr(widening, "target_events", watched)
+    tables = [TableName("shop", name) for name in ("item", "bin", "rack")]
+    schemas = [TargetSchema.declare(table, ["id"], {"id": "int", "n": "int"}) for table in tables]
+    log = [update(pos, {"id": 1, "n": 2**31 + pos}) for pos in range(1, 51)]
+    log += [create(51, {"id": key, "n": n}, table="shop.bin") for key, n in ((1, "x"), (2, "07"))]
+    messages = message_frame(spark, [*log, create(52, {"id": 1, "n": 1}, table="shop.rack")])
+    own_sync(warehouse, schemas).apply(messages)
+    items, bins, racks = map(warehouse.target, tables)
+
+    widened = widen_targets([items, bins, racks], messages)
+    assert widened == {items: [("n", "int", "bigint")], bins: [("n", "int", "string")]}
+    assert parsed == {"item": [(50,)], "bin": [(51,), (52,)]}
+    assert rows_of(items.read(), "n") == [(2**31 + 50,)]
+    assert rows_of(bins.read(), "n") == [("07",), ("x",)]
