@@ -110,3 +110,14 @@ def test_joining_database_catches_up_in_portions(spark, columns, tmp_path, monke
 
     assert len(blocks) == 2 and max(blocks) <= _MOST_PER_TASK
     assert rows_of(mirror.overview()) == [(*_ITEM, 2, 1000, 2000, 1000, 0)]
+
+
+def test_whole_databases_are_synced_in_portions(spark, columns, landing, run, monkeypatch):
+    blocks = _watch_cache(monkeypatch, database_sync)
+    mirror = database_sync.DatabaseMirror(spark, f"{landing.folder}-mirror")
+    mirror.start(columns)
+    landing.add(*_creates())
+    run.for_each_batch(landing.stream(), mirror.apply)
+
+    assert max(blocks) <= _MOST_PER_TASK
+    assert rows_of(mirror.read(_ITEM), "id", "stock") == [(n, n) for n in _IDS]
