@@ -13,7 +13,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import cached, evaluate_once, local_frame, side_by_side, spread
+from lakemirror.frames import cached, evaluate_once, local_frame, side_by_side
 from lakemirror.functions.ddl import only_adds_columns_sql
 from lakemirror.model import TABLE_NO, BatchId, StartMode, TableName, stamp_text
 from lakemirror.operators.batch_summary import (
@@ -32,6 +32,7 @@ from lakemirror.operators.events import (
     parse_messages,
 )
 from lakemirror.operators.keys import with_row_key
+from lakemirror.operators.portions import in_portions
 from lakemirror.operators.routing import UNROUTED, applied_ops, is_listed, rejection_reason
 from lakemirror.operators.row_state import KEY
 from lakemirror.operators.schema_changes import with_statement
@@ -88,12 +89,11 @@ class TableSync:
     def _route(self, messages: DataFrame) -> DataFrame:
         """Parse the batch once, into changes with an ``image`` and whole other ``message``s."""
         listed = is_listed([*self.targets, *self.keyless])
-        messages = spread(messages, "msg_id")
         if self.shared:
-            parsed = parse_messages(messages, KEY_IMAGE)
+            parsed = parse_messages(in_portions(messages), KEY_IMAGE)
         else:
             candidates = mentioning(messages, "table", {table.tbl for table in self.targets})
-            parsed = all_events(candidates, KEY_IMAGE).where(listed)
+            parsed = all_events(in_portions(candidates), KEY_IMAGE).where(listed)
         # One row per target, all of which this process already holds.
         rows = [self._route_of(number, table) for number, table in enumerate(self.targets)]
         routes = local_frame(parsed.sparkSession, rows, _ROUTE_SCHEMA)

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from lakemirror.frames import cached
+from lakemirror.jobs.sync import sync_tables
 from lakemirror.model import TableName
 from lakemirror.operators.cells import replay
 from lakemirror.operators.compaction import needed_messages
 from lakemirror.operators.events import ALL_OPS
 from lakemirror.operators.keys import keyed_events
 from lakemirror.operators.portions import PORTION_BYTES_SETTING, in_portions, portion_count
-from lakemirror.streaming import database_sync, true_mirror
+from lakemirror.streaming import database_sync, table_sync, true_mirror
 from tests.builders import column_catalog, create, delete, message_frame, rows_of, statement, update
 from tests.explain import plan_of
 
@@ -121,3 +122,13 @@ def test_whole_databases_are_synced_in_portions(spark, columns, landing, run, mo
 
     assert max(blocks) <= _MOST_PER_TASK
     assert rows_of(mirror.read(_ITEM), "id", "stock") == [(n, n) for n in _IDS]
+
+
+def test_listed_tables_are_synced_in_portions(columns, landing, warehouse, run, monkeypatch):
+    blocks = _watch_cache(monkeypatch, table_sync)
+    hot_row = [update(2000 + number, {"id": 1, "stock": -number}) for number in range(300)]
+    landing.add(*_creates(), *hot_row)
+    target = sync_tables(landing.stream(), columns, [_ITEM], warehouse, run)[_ITEM]
+
+    assert max(blocks) <= _MOST_PER_TASK
+    assert rows_of(target.read(), "id", "stock") == [(1, -299), *((n, n) for n in _IDS[1:])]
