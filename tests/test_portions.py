@@ -12,6 +12,7 @@ from lakemirror.operators.compaction import needed_messages
 from lakemirror.operators.events import ALL_OPS
 from lakemirror.operators.keys import keyed_events
 from lakemirror.operators.portions import PORTION_BYTES_SETTING, in_portions, portion_count
+from lakemirror.sinks.target import TargetOptions
 from lakemirror.streaming import database_sync, table_sync, true_mirror
 from tests.builders import column_catalog, create, delete, message_frame, rows_of, statement, update
 from tests.explain import plan_of
@@ -132,3 +133,12 @@ def test_listed_tables_are_synced_in_portions(columns, landing, warehouse, run,
 
     assert max(blocks) <= _MOST_PER_TASK
     assert rows_of(target.read(), "id", "stock") == [(1, -299), *((n, n) for n in _IDS[1:])]
+
+
+def test_local_time_is_synced_in_portions(columns, landing, warehouse, run, monkeypatch):
+    blocks, options = _watch_cache(monkeypatch, table_sync), TargetOptions(zone="Asia/Tokyo")
+    landing.add(*_creates(sale_time=1_704_067_200_000))
+    targets = sync_tables(landing.stream(), columns, [_ITEM], warehouse, run, options=options)
+
+    assert max(blocks) <= _MOST_PER_TASK
+    assert rows_of(targets[_ITEM].read(), "sale_time") == [("2024-01-01 09:00:00",)] * len(_IDS)
