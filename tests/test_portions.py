@@ -6,6 +6,7 @@ import pytest
 
 from lakemirror.frames import cached
 from lakemirror.jobs.sync import sync_tables
+from lakemirror.jobs.sync_reports import loss_report
 from lakemirror.model import TableName
 from lakemirror.operators.cells import replay
 from lakemirror.operators.compaction import needed_messages
@@ -142,3 +143,15 @@ def test_local_time_is_synced_in_portions(columns, landing, warehouse, run, monk
 
     assert max(blocks) <= _MOST_PER_TASK
     assert rows_of(targets[_ITEM].read(), "sale_time") == [("2024-01-01 09:00:00",)] * len(_IDS)
+
+
+def test_losses_are_counted_over_all_portions(columns, landing, warehouse, run, monkeypatch):
+    blocks = _watch_cache(monkeypatch, table_sync)
+    landing.add(*_creates(stock="many", colour="red"))
+    targets = sync_tables(landing.stream(), columns, [_ITEM], warehouse, run)
+
+    assert max(blocks) <= _MOST_PER_TASK
+    assert rows_of(loss_report(warehouse, targets)) == [
+        (*_ITEM, "failed_conversion", "stock", len(_IDS)),
+        (*_ITEM, "unknown_column", "colour", len(_IDS)),
+    ]
