@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lakemirror.frames import cached
-from lakemirror.jobs.sync import sync_tables
+from lakemirror.jobs.sync import initial_load, sync_tables
 from lakemirror.jobs.sync_reports import loss_report
 from lakemirror.model import TableName
 from lakemirror.operators.cells import replay
@@ -15,7 +15,16 @@ from lakemirror.operators.keys import keyed_events
 from lakemirror.operators.portions import PORTION_BYTES_SETTING, in_portions, portion_count
 from lakemirror.sinks.target import TargetOptions
 from lakemirror.streaming import database_sync, table_sync, true_mirror
-from tests.builders import column_catalog, create, delete, message_frame, rows_of, statement, update
+from tests.builders import (
+    column_catalog,
+    create,
+    delete,
+    message_frame,
+    read,
+    rows_of,
+    statement,
+    update,
+)
 from tests.explain import plan_of
 
 _ITEM = TableName("shop", "item")
@@ -155,3 +164,13 @@ def test_losses_are_counted_over_all_portions(columns, landing, warehouse, run,
         (*_ITEM, "failed_conversion", "stock", len(_IDS)),
         (*_ITEM, "unknown_column", "colour", len(_IDS)),
     ]
+
+
+def test_new_table_is_loaded_in_portions(columns, landing, warehouse, run, monkeypatch):
+    blocks = _watch_cache(monkeypatch, table_sync)
+    landing.add(*(read({"id": number, "stock": number}) for number in _IDS))
+    report = initial_load(landing.stream(), columns, _ITEM, warehouse, run, source_rows=len(_IDS))
+
+    assert max(blocks) <= _MOST_PER_TASK
+    assert report.complete
+    assert rows_of(warehouse.target(_ITEM).read(), "id", "stock") == [(n, n) for n in _IDS]
