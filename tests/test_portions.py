@@ -174,3 +174,12 @@ def test_new_table_is_loaded_in_portions(columns, landing, warehouse, run, monke
     assert max(blocks) <= _MOST_PER_TASK
     assert report.complete
     assert rows_of(warehouse.target(_ITEM).read(), "id", "stock") == [(n, n) for n in _IDS]
+
+
+def test_published_name_shows_all_portions(spark, columns, landing, warehouse, run, monkeypatch):
+    blocks = _watch_cache(monkeypatch, table_sync)
+    landing.add(*_creates())
+    sync_tables(landing.stream(), columns, [_ITEM], warehouse, run, publish_in="portioned")
+
+    assert max(blocks) <= _MOST_PER_TASK
+    assert rows_of(spark.table("portioned.shop_item"), "id", "stock") == [(n, n) for n in _IDS]
